@@ -96,7 +96,9 @@ def late_ticks_by_day(history: DataFrame, late_after: timedelta = timedelta(hour
     produced, loaded = F.col("produced_at"), F.col("etl_loading_ts")
     load_day = F.to_date(loaded).alias("load_day")
 
-    spans = history.groupBy(load).agg(F.min(produced).alias("oldest"), F.max(produced).alias("newest"))
+    spans = history.groupBy(load).agg(
+        F.min(produced).alias("oldest"), F.max(produced).alias("newest")
+    )
     overtaken = with_running(
         spans, ["symbol"], ["etl_loading_ts"], load_day, reached=earlier(F.max, F.col("newest"))
     ).where(F.col("oldest") < F.col("reached"))

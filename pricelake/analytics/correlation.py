@@ -34,9 +34,8 @@ def correlated_pairs(
     def pairs(tile: pd.DataFrame) -> pd.DataFrame:
         first, second, shared, correlation = _links(tile, min_days, min_correlation)
         names = tile.company.to_numpy()
-        return pd.DataFrame(
-            {"a": names[first], "b": names[second], "shared_days": shared, "correlation": correlation}
-        )
+        linked = pd.DataFrame({"a": names[first], "b": names[second]})
+        return linked.assign(shared_days=shared, correlation=correlation)
 
     schema = "a string, b string, shared_days bigint, correlation double"
     return _map_tiles(closes, min_days, block_size, pairs, schema).selectExpr(

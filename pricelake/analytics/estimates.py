@@ -1,11 +1,10 @@
 """Figures over the whole history from mergeable summaries, so that no tick is ever shuffled."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.times import seconds_between
+from pricelake.schemas import TICK
 
 PRICE_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 DELAY_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
@@ -33,7 +32,9 @@ def price_quantiles(history: DataFrame, accuracy: int = 1000) -> DataFrame:
         F.max(ordinary).alias("greatest"),
     )
 
-    from_outside = Window.partitionBy(*group, is_high).orderBy(F.when(is_high, -price).otherwise(price))
+    from_outside = Window.partitionBy(*group, is_high).orderBy(
+        F.when(is_high, -price).otherwise(price)
+    )
     extremes = ticks.where(is_low | is_high).groupBy(*group, "price").count()
     extremes = extremes.withColumn("reach", F.sum("count").over(from_outside))
 
@@ -51,13 +52,11 @@ def price_quantiles(history: DataFrame, accuracy: int = 1000) -> DataFrame:
 def load_delay_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Estimate the usual and the worst delays from event to load, for each month of loading."""
     delay = F.floor(seconds_between(F.col("produced_at"), F.col("etl_loading_ts"))).cast("bigint")
-    months = history.groupBy(F.trunc("etl_loading_ts", "month").alias("load_month"))
-    return months.agg(F.count("*").alias("tick_count"), *_sketched(delay, DELAY_QUANTILES, accuracy))
-
-
-def _sketched(value: Column, quantiles: Mapping[str, float], accuracy: int) -> list[Column]:
-    estimates = F.percentile_approx(value, list(quantiles.values()), accuracy)
-    return [estimates[n].alias(name) for n, name in enumerate(quantiles)]
+    estimates = F.percentile_approx(delay, list(DELAY_QUANTILES.values()), accuracy)
+    return history.groupBy(F.trunc("etl_loading_ts", "month").alias("load_month")).agg(
+        F.count("*").alias("tick_count"),
+        *(estimates[n].alias(name) for n, name in enumerate(DELAY_QUANTILES)),
+    )
 
 
 def distinct_counts(history: DataFrame, precision_bits: int = 14) -> DataFrame:
@@ -71,7 +70,7 @@ def distinct_counts(history: DataFrame, precision_bits: int = 14) -> DataFrame:
         .agg(
             F.count("*").alias("tick_count"),
             F.hll_sketch_agg(F.xxhash64("symbol"), precision_bits).alias("symbols"),
-            F.hll_sketch_agg(F.xxhash64("symbol", "price", "produced_at"), precision_bits).alias("ticks"),
+            F.hll_sketch_agg(F.xxhash64(*TICK), precision_bits).alias("ticks"),
         )
     )
     periods = F.expr("map('day', day, 'month', trunc(day, 'month'), 'year', trunc(day, 'year'))")

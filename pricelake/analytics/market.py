@@ -26,7 +26,7 @@ def top_daily_movers(closes: DataFrame, places: int = 5) -> DataFrame:
 
 
 def market_index(closes: DataFrame, base_level: float = 100.0) -> DataFrame:
-    """Compound each day's mean return into an equal-weighted index, and count risers and fallers."""
+    """Compound the daily mean returns into an equal-weighted index; count risers and fallers."""
     change = F.col("price_change")
     returns = daily_returns(closes).where(change.isNotNull())
     days = returns.groupBy("close_date").agg(

@@ -32,7 +32,8 @@ def clip_price_outliers(
     Return, for each group, the ticks ``kept`` and ``removed``, how many passes removed any, and the
     range and mean of the kept prices.
     """
-    ticks = history.where(F.isnotnull("symbol")).withColumn("month_start", F.trunc("produced_at", "month"))
+    named = history.where(F.isnotnull("symbol"))
+    ticks = named.withColumn("month_start", F.trunc("produced_at", "month"))
     prices = checkpointed(count_copies(ticks, [*_GROUP, "price"]))
     large = prices.groupBy(_GROUP).count().where(F.col("count") > prices_per_task).select(_GROUP)
     if large.isEmpty():
@@ -62,7 +63,7 @@ def _clip_in_tasks(prices: DataFrame, sigmas: int) -> DataFrame:
     """Find each small group's final price range in one go, from prefix sums over its prices."""
 
     def final_range(values: list[int], copies: list[int]) -> dict[str, int]:
-        sums = [[0, *accumulate(n * v**power for v, n in zip(values, copies))] for power in (0, 1, 2)]
+        sums = [[0, *accumulate(n * v**k for v, n in zip(values, copies))] for k in (0, 1, 2)]
         start, end, passes = 0, len(values), 0
         while True:
             low, high = _limits(*(prefix[end] - prefix[start] for prefix in sums), sigmas)

@@ -33,7 +33,8 @@ def price_summary_rollup(closes: DataFrame) -> DataFrame:
 
     The coarser grains are built from the months, so the closes themselves are aggregated once.
     """
-    year, month = F.year("close_date").alias("close_year"), F.month("close_date").alias("close_month")
+    year = F.year("close_date").alias("close_year")
+    month = F.month("close_date").alias("close_month")
     months = closes.groupBy("company", year, month).agg(
         F.min("close_date").alias("first_date"),
         F.count("*").alias("close_count"),

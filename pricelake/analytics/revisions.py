@@ -16,7 +16,8 @@ def price_revisions(delivered: DataFrame) -> DataFrame:
     """
     rows = with_even_slices(delivered.select(*DAILY_KEY, *_ORDER, "close_price"), DAILY_KEY, _ORDER)
     in_order = {"keys": DAILY_KEY, "order": _ORDER, "slices": F.col("slice_no")}
-    compared = with_running(rows, **in_order, previous=earlier(F.max, F.struct(*_ORDER, "close_price")))
+    row_before = earlier(F.max, F.struct(*_ORDER, "close_price"))
+    compared = with_running(rows, **in_order, previous=row_before)
     versions = with_running(
         compared.where("close_price IS DISTINCT FROM previous.close_price"),
         **in_order,

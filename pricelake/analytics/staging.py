@@ -1,9 +1,10 @@
-"""Checks on the staged files, before anything is loaded from them."""
+"""Checks on staged files and batches, before anything is loaded from them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.json_text import json_members, json_type
+from pricelake.functions.values import exact
 from pricelake.schemas import TICK
 from pricelake.sources.notifications import announcements, queue_messages
 from pricelake.sources.objects import ADDRESS
@@ -26,7 +27,7 @@ def tick_field_drift(files: DataFrame) -> DataFrame:
 
 
 def reconcile_files_with_queue(files: DataFrame, envelopes: DataFrame) -> DataFrame:
-    """Tell of each address whether its file is ``missing``, ``unannounced``, ``ok`` or ``repeated``.
+    """Mark each address as ``missing``, ``unannounced``, ``ok`` or ``repeated``.
 
     An address that was written more than once stands for its newest file.
     """
@@ -45,3 +46,30 @@ def reconcile_files_with_queue(files: DataFrame, envelopes: DataFrame) -> DataFr
     )
     both = staged.join(announced, list(ADDRESS), "full").fillna(0, ["mentions", "envelopes"])
     return both.withColumn("outcome", outcome)
+
+
+def resent_batches(raw: DataFrame) -> DataFrame:
+    """Return each batch that repeats the rows of an earlier one, in any order, under a new id.
+
+    The loader would append such a batch again. Batches are compared by their size and two sums of
+    64-bit row hashes, so no batch is gathered in one place and no two are joined row by row.
+    """
+    row = F.to_json(F.struct(*TICK))
+    batches = raw.groupBy("batch_id").agg(
+        F.min("received_at").alias("received_at"),
+        F.count("*").alias("row_count"),
+        F.array(*(F.sum(exact(F.xxhash64(F.lit(seed), row))) for seed in (1, 2))).alias("content"),
+    )
+    same_rows = ["row_count", "content"]
+    first = F.min(F.struct("received_at", "batch_id")).alias("original")
+    return (
+        batches.join(batches.groupBy(same_rows).agg(first), same_rows)
+        .where(F.col("batch_id") != F.col("original.batch_id"))
+        .selectExpr(
+            "batch_id",
+            "received_at",
+            "row_count",
+            "original.batch_id AS original_batch_id",
+            "original.received_at AS original_received_at",
+        )
+    )

@@ -37,9 +37,9 @@ def time_weighted_price(history: DataFrame) -> DataFrame:
     )
     time = F.col("produced_at")
     next_time = F.lead(time).over(Window.partitionBy("symbol", "price_day").orderBy(time))
-    weighted = F.try_divide(F.sum(F.col("price") * F.col("held")), F.sum("held"))
+    weighted = F.try_divide(F.sum(F.col("price") * F.col("held")).cast("double"), F.sum("held"))
     return (
-        points.withColumn("held", seconds_between(time, next_time).cast("double"))
+        points.withColumn("held", seconds_between(time, next_time).cast("decimal(11,6)"))
         .groupBy("symbol", "price_day")
         .agg(
             F.count("*").alias("point_count"),
@@ -59,8 +59,9 @@ def ticks_with_previous_close(history: DataFrame, closes: DataFrame) -> DataFram
 
 def month_end_snapshots(history: DataFrame) -> DataFrame:
     """Return each symbol's latest tick as of every month end from its first month on."""
-    months = latest_ticks(history.where(is_well_filed()), F.trunc("produced_at", "month").alias("month"))
-    final_month = months.agg(F.trunc(F.max("produced_at"), "month")).scalar()
+    ticks, month = history.where(is_well_filed()), F.trunc("produced_at", "month")
+    months = latest_ticks(ticks, month.alias("month"))
+    final_month = ticks.agg(F.max(month)).scalar()
     next_month = F.lead("month").over(Window.partitionBy("symbol").orderBy("month"))
     shown = F.explode(F.sequence("month", "last_month", F.expr("INTERVAL 1 MONTH")))
     return (
@@ -73,9 +74,11 @@ def month_end_snapshots(history: DataFrame) -> DataFrame:
 def snapshot_change_log(history: DataFrame) -> DataFrame:
     """Return every price that the snapshot has shown, with the loads that began and ended it."""
     by_load = {"keys": ["symbol"], "order": ["valid_from"], "slices": F.to_date("valid_from")}
-    loads = latest_ticks(history.where(is_well_filed()), F.col("etl_loading_ts").alias("valid_from"))
+    loads = latest_ticks(
+        history.where(is_well_filed()), F.col("etl_loading_ts").alias("valid_from")
+    )
     shown = with_running(loads, **by_load, previous=earlier(F.max, recency()))
     changes = shown.where(F.isnull("previous") | (recency() > F.col("previous")))
-    return with_running(changes, **by_load, valid_to=later(F.min, F.col("valid_from"))).selectExpr(
-        "symbol", "valid_from", "valid_to", "price", "produced_at", "previous.price AS previous_price"
-    )
+    ended = with_running(changes, **by_load, valid_to=later(F.min, F.col("valid_from")))
+    previous_price = F.col("previous.price").alias("previous_price")
+    return ended.select("symbol", "valid_from", "valid_to", "price", "produced_at", previous_price)

@@ -18,7 +18,7 @@ _BLOCK_FADE = 300
 
 
 def moving_average_crossovers(closes: DataFrame, short: int = 20, long: int = 50) -> DataFrame:
-    """Return the means of the last ``short`` and ``long`` closes, and where one crosses the other."""
+    """Return the means of the last ``short`` and ``long`` closes, and where they cross."""
 
     def last_sum(count: int) -> Column:
         before = F.lag("total", count, 0).over(by_date())

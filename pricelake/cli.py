@@ -1,0 +1,306 @@
+"""Load, maintain and query a lake of market prices."""
+
+import dataclasses
+import json
+import logging
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from pricelake import handlers, schemas
+from pricelake.errors import LakeError
+from pricelake.functions.times import utc_now
+from pricelake.lake import PriceLake, history_table
+from pricelake.operators.reports import FAILED
+from pricelake.plans import corrections, daily_load, maintenance, tick_load
+from pricelake.plans.snapshot import refresh_snapshot
+from pricelake.queries.catalog import QUERIES
+from pricelake.session import build_session
+from pricelake.sources import daily_files, records, tick_files
+from pricelake.sources.objects import bucket_store
+from pricelake.sources.table import LoadId
+from pricelake.streaming import loads, transport
+from pricelake.streaming.schedule import Schedule
+
+Command = Callable[[Namespace], Any]
+Option = tuple[str, dict[str, Any]]
+
+_PARSERS = {
+    "lines": tick_files.parse_ticks,
+    "unframed": tick_files.parse_unframed_ticks,
+    "extra-fields": tick_files.parse_ticks_with_extras,
+}
+_HANDLERS = {
+    "daily-notification": handlers.on_daily_notification,
+    "tick-notification": handlers.on_tick_notification,
+    "tick-messages": handlers.on_tick_messages,
+}
+_COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, print its report as JSON, and return the exit code."""
+    parser = ArgumentParser(prog="pricelake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (run, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for flag, settings in options:
+            command.add_argument(flag, **settings)
+    args = parser.parse_args(argv)
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("pricelake").setLevel(logging.INFO)
+    try:
+        report = args.run(args)
+    except LakeError as error:
+        print(f"pricelake: {error}", file=sys.stderr)
+        return 1
+    if report is not None:
+        print(json.dumps(report, default=dataclasses.asdict))
+    return int(isinstance(report, dict) and report.get("status") == FAILED)
+
+
+def _option(flag: str, meaning: str, **settings: Any) -> Option:
+    return flag, {"help": meaning, **settings}
+
+
+def _command(name: str, *options: Option) -> Callable[[Command], Command]:
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = run, options
+        return run
+
+    return register
+
+
+_LAKE = (
+    _option("--lake", "folder that holds the three tables", required=True),
+    _option("--database", "database in which to keep a view of each table that is written"),
+)
+_SCHEDULE = (
+    _option("--checkpoint", "folder in which the job remembers its progress", required=True),
+    _option("--every", "interval such as '1 minute'; without it, work off the backlog and stop"),
+)
+_WATCH = (
+    _option("folder", "staging folder"),
+    _option("--max-files", "most files in one batch", type=int, default=10_000),
+)
+_PATHS = _option("paths", "files or folders", nargs="+")
+_LAYOUT = _option("--layout", "how to read a line", choices=_PARSERS, default="lines")
+_OUTPUT = _option("--output", "new folder for the result as Parquet; without it, show 20 rows")
+
+
+@_command(
+    "init",
+    *_LAKE,
+    _option("--daily", "existing Parquet table of closes to start from"),
+    _option("--history", "existing Parquet table of ticks to start from"),
+)
+def _init(args: Namespace) -> None:
+    """Create the three tables, empty or from existing Parquet tables."""
+    lake, spark = _lake(args), build_session()
+    for table, source in ((lake.daily, args.daily), (lake.history, args.history)):
+        empty = table.read([])
+        table.import_rows(spark.read.schema(empty.schema).parquet(source) if source else empty)
+    refresh_snapshot(lake.history, lake.snapshot, utc_now())
+
+
+@_command("load-daily", _PATHS, *_LAKE)
+def _load_daily(args: Namespace) -> Any:
+    """Load CSV files of closes, appending only keys that aren't stored."""
+    return daily_load.load_daily_files(args.paths, _lake(args).daily)
+
+
+@_command("load-ticks", _PATHS, *_LAKE, _LAYOUT, _option("--load-id", "makes a rerun harmless"))
+def _load_ticks(args: Namespace) -> Any:
+    """Load JSON-lines files of ticks into the history, and refresh the latest prices."""
+    lake, load = _lake(args), LoadId(args.load_id) if args.load_id else None
+    parse = _PARSERS[args.layout]
+    return tick_load.load_tick_files(
+        args.paths, lake.history, lake.snapshot, load=load, parse=parse
+    )
+
+
+@_command(
+    "handle",
+    _option("kind", "what the event is", choices=_HANDLERS),
+    *_LAKE,
+    _option("--prefix", "what stands before a bucket's name", default="s3://"),
+)
+def _handle(args: Namespace) -> Any:
+    """Load the files that the JSON event on standard input names."""
+    return _HANDLERS[args.kind](json.load(sys.stdin), _lake(args), bucket_store(args.prefix))
+
+
+@_command("watch-daily", *_WATCH, *_LAKE, *_SCHEDULE)
+def _watch_daily(args: Namespace) -> None:
+    """Load CSV files of closes as they arrive."""
+    _wait(loads.stream_daily_files(args.folder, _lake(args).daily, _schedule(args), args.max_files))
+
+
+@_command("watch-ticks", *_WATCH, *_LAKE, *_SCHEDULE, _LAYOUT)
+def _watch_ticks(args: Namespace) -> None:
+    """Load JSON-lines files of ticks as they arrive, and keep the latest prices current."""
+    lake, parse = _lake(args), _PARSERS[args.layout]
+    query = loads.stream_tick_files(
+        args.folder, lake.history, _schedule(args), lake.snapshot, args.max_files, parse
+    )
+    _wait(query)
+
+
+@_command(
+    "publish",
+    _option("ticks", "Parquet table with symbol, price and produced_at"),
+    _option("stream", "folder of the stream"),
+    _option("--no-newline", "end records without a line feed", action="store_true"),
+)
+def _publish(args: Namespace) -> Any:
+    """Publish ticks as JSON records keyed by symbol."""
+    ticks = build_session().read.parquet(args.ticks)
+    return records.publish_ticks(ticks, records.FolderStream(args.stream), not args.no_newline)
+
+
+@_command(
+    "deliver",
+    _option("stream", "folder of the stream"),
+    _option("staging", "folder for the JSON-lines files"),
+    _option("--set-aside", "folder for records that aren't UTF-8", required=True),
+    *_SCHEDULE,
+)
+def _deliver(args: Namespace) -> None:
+    """Land a stream's records as JSON-lines files."""
+    stream = records.FolderStream(args.stream).read(build_session(), streaming=True)
+    _wait(*transport.deliver_records(stream, args.staging, args.set_aside, _schedule(args)))
+
+
+@_command("refresh-snapshot", *_LAKE)
+def _refresh_snapshot(args: Namespace) -> None:
+    """Bring the latest prices up to the current history."""
+    lake = _lake(args)
+    refresh_snapshot(lake.history, lake.snapshot, utc_now())
+
+
+@_command("compact", *_LAKE, _option("--target-mb", "file size to aim at", type=int, default=128))
+def _compact(args: Namespace) -> Any:
+    """Merge the small files in each year of the history and the daily table."""
+    lake, target = _lake(args), args.target_mb * 1024 * 1024
+    years = {
+        "history": maintenance.compact(lake.history, target),
+        "daily": maintenance.compact(lake.daily, target, *schemas.DAILY_KEY),
+    }
+    return {table: [year._asdict() for year in report] for table, report in years.items()}
+
+
+@_command("dedupe", *_LAKE)
+def _dedupe(args: Namespace) -> None:
+    """Rewrite the history with one row per distinct tick."""
+    maintenance.dedupe_history(_lake(args).history)
+    _refresh_snapshot(args)
+
+
+@_command("repair", *_LAKE)
+def _repair(args: Namespace) -> Any:
+    """Move history rows that are filed under the wrong year."""
+    years = maintenance.repair_year_partitions(_lake(args).history)
+    _refresh_snapshot(args)
+    return [year.asDict() for year in years.orderBy("p_year").collect()]
+
+
+@_command(
+    "archive",
+    _option("archive", "folder of the archive table"),
+    _option("--before", "event time to cut at", type=datetime.fromisoformat, required=True),
+    *_LAKE,
+)
+def _archive(args: Namespace) -> None:
+    """Move old ticks out of the history, keeping each symbol's latest."""
+    archive = history_table(build_session(), args.archive)
+    maintenance.archive_old_ticks(_lake(args).history, archive, args.before)
+
+
+@_command("backfill", *_LAKE)
+def _backfill(args: Namespace) -> Any:
+    """Fill missing daily closes with the last tick of their day."""
+    lake = _lake(args)
+    return {"records_appended": corrections.backfill_daily(lake.history.read(), lake.daily).count()}
+
+
+@_command("unused", *_LAKE)
+def _unused(args: Namespace) -> Any:
+    """List the folders that no table uses any more. Nothing is deleted."""
+    return [folder for table in _lake(args).tables.values() for folder in table.unused_folders()]
+
+
+@_command(
+    "export-daily",
+    _option("folder", "folder in which to create the export"),
+    _option("--cr", "end lines with CR instead of LF", action="store_true"),
+    *_LAKE,
+)
+def _export_daily(args: Namespace) -> Any:
+    """Export the daily table as CSV, under a name taken from the current time."""
+    daily, line_end = _lake(args).daily.read(), "\r" if args.cr else "\n"
+    return daily_files.export_daily_csv(daily, args.folder, utc_now(), line_end)._asdict()
+
+
+@_command("export-ticks", _option("folder", "new folder for the export"), *_LAKE)
+def _export_ticks(args: Namespace) -> None:
+    """Export the history as JSON lines."""
+    tick_files.export_ticks_json(_lake(args).history.read(), args.folder)
+
+
+@_command("register", _LAKE[0], _option("--database", "database for the views", required=True))
+def _register(args: Namespace) -> None:
+    """Check that the three tables exist, and create a view of each in a database."""
+    _lake(args).register()
+
+
+@_command("sql", _option("statement", "SQL that names the tables"), *_LAKE, _OUTPUT)
+def _sql(args: Namespace) -> None:
+    """Run SQL over price_by_date, stream_prices_history and latest_prices."""
+    _emit(_lake(args).sql(args.statement), args.output)
+
+
+@_command(
+    "query",
+    _option("name", "one of the names that 'queries' lists", choices=QUERIES, metavar="name"),
+    _option("data_dir", "folder of Parquet tables, or a lake"),
+    _OUTPUT,
+)
+def _query(args: Namespace) -> None:
+    """Run a report, or try a job on a copy of the data."""
+    _emit(QUERIES[args.name](build_session(), args.data_dir), args.output)
+
+
+@_command("queries")
+def _queries(_: Namespace) -> None:
+    """List the queries."""
+    for name, query in QUERIES.items():
+        print(f"{name:30} {query.__doc__.splitlines()[0]}")
+
+
+def _lake(args: Namespace) -> PriceLake:
+    return PriceLake.at(build_session(), args.lake, f"{args.database}." if args.database else None)
+
+
+def _schedule(args: Namespace) -> Schedule:
+    return Schedule(args.checkpoint, args.every)
+
+
+def _wait(*queries: StreamingQuery) -> None:
+    """Wait for all queries to end, and raise as soon as any of them fails."""
+    running = list(queries)
+    while running:
+        running = [query for query in running if not query.awaitTermination(1)]
+
+
+def _emit(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()

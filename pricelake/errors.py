@@ -5,19 +5,23 @@ from typing import TypeVar
 T = TypeVar("T")
 
 
-class MissingSettingError(ValueError):
+class LakeError(Exception):
+    """Base of all errors that this package raises on purpose."""
+
+
+class MissingSettingError(LakeError):
     """A path or name that the job cannot run without was left empty."""
 
 
-class MissingTableError(LookupError):
+class MissingTableError(LakeError):
     """A table that must exist has never been written."""
 
 
-class TableConflictError(RuntimeError):
+class TableConflictError(LakeError):
     """A destination is not in the state that the writer relies on."""
 
 
-class RowCountError(RuntimeError):
+class RowCountError(LakeError):
     """A rewrite that must keep every row came out with a different number of rows."""
 
 

@@ -17,6 +17,12 @@ def csv_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Tell whether a line opens a quoted field that it doesn't close."""
+    closed = rf'(?:{_QUOTED}|(?!"))[^,]*+'
+    return line.contains('"') & ~line.rlike(rf"\A{closed}(?:,{closed})*+\z")
+
+
 def csv_fields(record: Column) -> Column:
     """Split a record at commas outside quotes. The fields keep their quotes."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -5,6 +5,8 @@ and it passes fractions through a double even when asked for text. Here regular
 where values begin and end, and ``from_json`` still validates and decodes them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,19 +53,24 @@ def json_object(text: Column, fields: str) -> Column:
     return F.from_json(whole, f"{fields}, {_UNREADABLE} string", _STRICT)
 
 
+def parsed_object(**fields: Column) -> Column:
+    """Build a successful `json_object` result from fields that were found in another way."""
+    values = fields | {_UNREADABLE: F.lit(None).cast("string")}
+    return F.struct(*(value.alias(name) for name, value in values.items()))
+
+
 def is_parsed(parsed: Column) -> Column:
     """Tell whether `json_object` succeeded. Where it didn't, its fields mean nothing."""
     return parsed.isNotNull() & parsed[_UNREADABLE].isNull()
 
 
-def json_objects(line: Column, fields: str) -> Column:
-    """Parse objects that stand back to back into an array of `json_object` results.
+def json_objects(line: Column, parse: Callable[[Column], Column]) -> Column:
+    """Split objects that stand back to back, and ``parse`` each into a `json_object` result.
 
     The first piece that isn't an object stands for the whole rest of the line and ends the array.
     """
     pieces = F.regexp_extract_all(line, F.lit(_NEXT_PIECE), 1)
-    parsed = F.transform(pieces, lambda piece: json_object(piece, fields))
-    return F.get(F.transform(F.array(parsed), _through_first_failure), 0)
+    return _let(F.transform(pieces, parse), _through_first_failure)
 
 
 def _through_first_failure(parsed: Column) -> Column:
@@ -78,7 +85,7 @@ def json_members(text: Column) -> Column:
     """
     names = F.json_object_keys(text).alias("name")
     values = F.regexp_extract_all(text, F.lit(_NEXT_VALUE), 1).alias("json")
-    return F.get(F.transform(F.array(F.reverse(F.arrays_zip(names, values))), _first_by_name), 0)
+    return _let(F.reverse(F.arrays_zip(names, values)), _first_by_name)
 
 
 def _first_by_name(members: Column) -> Column:
@@ -87,6 +94,11 @@ def _first_by_name(members: Column) -> Column:
     return F.when(F.size(F.array_distinct(names)) == F.size(names), members).otherwise(first)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def json_type(value: Column) -> Column:
     """Name the type of a valid JSON value, which its first character gives away."""
     first = F.substring(value, 1, 1)

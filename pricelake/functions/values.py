@@ -15,6 +15,7 @@ _CLOCK = r"[ T]\d\d:\d\d:\d\d(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
 # The group is the wall time. A zone may follow a time of day, but not a bare date.
 _TIME = rf"\A *+({_DATE}(?:{_CLOCK}|(?= *+\z))){_ZONE}? *+\z"
+_DATE_FIELDS = {"yyyy": r"(?<year>(?!0000)\d{4})", "MM": r"(?<month>\d\d)", "dd": r"(?<day>\d\d)"}
 
 _BIGINT_DIGITS = 19
 
@@ -65,15 +66,12 @@ def formatted_day(text: Column, formats: Sequence[str]) -> Column:
 
 
 def _day_in(text: Column, form: str) -> Column:
-    fields = re.findall("yyyy|MM|dd|[A-Za-z]", form)
-    if sorted(fields) != ["MM", "dd", "yyyy"]:
+    if sorted(re.findall("yyyy|MM|dd|[A-Za-z]", form)) != sorted(_DATE_FIELDS):
         raise ValueError(f"a date format must hold yyyy, MM and dd once each, not {form!r}")
-    layout = re.sub("yyyy|MM|dd", lambda field: rf"(\d{{{len(field[0])}}})", re.escape(form))
-    parts = (
-        F.regexp_extract(text, rf"\A *+{layout} *+\z", fields.index(field) + 1)
-        for field in ("yyyy", "MM", "dd")
-    )
-    return exact_day(F.concat_ws("-", *parts))
+    layout = re.sub("yyyy|MM|dd", lambda field: _DATE_FIELDS[field[0]], re.escape(form))
+    pattern = rf"\A *+{layout} *+\z"
+    iso = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
+    return F.when(text.rlike(pattern), iso.try_cast("date"))
 
 
 def exact(number: Column | str) -> Column:

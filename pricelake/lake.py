@@ -30,21 +30,28 @@ def snapshot_table(spark: SparkSession, path: str, view: str | None = None) -> T
 
 @dataclass(frozen=True)
 class PriceLake:
-    """Daily closes, tick history and latest prices, each with a name in SQL."""
+    """Daily closes, tick history and latest prices."""
 
     daily: Table
     history: Table
     snapshot: Table
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, database: str | None = None) -> "PriceLake":
-        """Open the tables below ``root``. Without a database, their names last for the session."""
-        root = required(root, "the lake path")
-        prefix = f"{database}." if database else ""
+    def at(cls, spark: SparkSession, root: str, view_prefix: str | None = None) -> "PriceLake":
+        """Open the tables below ``root``.
+
+        With a ``view_prefix``, every write also updates a view named after its table. A prefix like
+        ``"stock_market."`` puts the views in that database; one without a dot, in the session.
+        """
+        required(root, "the lake path")
+
+        def place(name: str) -> tuple[str, str | None]:
+            return f"{root}/{name}", None if view_prefix is None else view_prefix + name
+
         return cls(
-            daily=daily_table(spark, f"{root}/{DAILY}", prefix + DAILY),
-            history=history_table(spark, f"{root}/{HISTORY}", prefix + HISTORY),
-            snapshot=snapshot_table(spark, f"{root}/{SNAPSHOT}", prefix + SNAPSHOT),
+            daily=daily_table(spark, *place(DAILY)),
+            history=history_table(spark, *place(HISTORY)),
+            snapshot=snapshot_table(spark, *place(SNAPSHOT)),
         )
 
     @property
@@ -59,7 +66,7 @@ class PriceLake:
             table.register()
 
     def sql(self, statement: str) -> DataFrame:
-        """Run SQL that names the tables without a database, over their current versions."""
+        """Run SQL that names the tables without any prefix, over their current versions."""
         for name, table in self.tables.items():
             table.require()
             table.read().createOrReplaceTempView(name)

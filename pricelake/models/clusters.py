@@ -23,7 +23,9 @@ _ROUNDING = 1e-14
 Centre = tuple[float, float]
 
 
-def cluster_companies(closes: DataFrame, min_returns: int = 60, unsettled: float = 0.001) -> DataFrame:
+def cluster_companies(
+    closes: DataFrame, min_returns: int = 60, unsettled: float = 0.005
+) -> DataFrame:
     """Give each company its ``mean_return``, ``volatility`` and ``cluster_no``.
 
     The search stops when at most the share ``unsettled`` of companies is nearer to another centre.
@@ -56,8 +58,9 @@ def _standardised(features: DataFrame) -> DataFrame:
         F.struct(F.avg(name), F.stddev_pop(name), F.percentile_approx(name, 0.5, _MEDIAN_ACCURACY))
         for name in _FEATURES.values()
     )
+    statistics = features.agg(*summaries).first()
     columns = {"quadrant": F.lit(0)}
-    for (axis, name), (mean, spread, median) in zip(_FEATURES.items(), features.agg(*summaries).first()):
+    for (axis, name), (mean, spread, median) in zip(_FEATURES.items(), statistics):
         varies = spread is not None and spread > _ROUNDING
         columns[axis] = (F.col(name) - mean) / spread if varies else F.lit(0.0)
         columns["quadrant"] = columns["quadrant"] * 2 + (F.col(name) > median).cast("int")

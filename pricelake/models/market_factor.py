@@ -87,7 +87,8 @@ def _leading_eigenpair(
     multiply: Callable[[np.ndarray], np.ndarray], size: int, width: int
 ) -> tuple[float, np.ndarray]:
     """Run restarted block Lanczos on a symmetric matrix that is known only by its products."""
-    basis = np.linalg.qr(np.random.default_rng(0).normal(size=(size, width))).Q
+    random = np.random.default_rng(0)
+    basis = np.eye(size) if width == size else np.linalg.qr(random.normal(size=(size, width)))[0]
     image = multiply(basis)
     for _ in range(_MAX_PASSES):
         values, vectors = np.linalg.eigh(basis.T @ image)
@@ -96,6 +97,6 @@ def _leading_eigenpair(
         residuals = image - basis * values
         if np.linalg.norm(residuals[:, 0]) <= _TOLERANCE * values[0]:
             return float(values[0]), basis[:, 0]
-        fresh = np.linalg.qr(np.hstack([basis, residuals[:, :width]])).Q[:, len(values) :]
+        fresh = np.linalg.qr(np.hstack([basis, residuals[:, :width]]))[0][:, len(values) :]
         basis, image = np.hstack([basis, fresh]), np.hstack([image, multiply(fresh)])
     raise ArithmeticError(f"the leading factor did not converge in {_MAX_PASSES} passes")

@@ -31,9 +31,12 @@ def fit_volatility_model(closes: DataFrame, min_returns: int = 100) -> DataFrame
             fits = pd.DataFrame(map(_fit, batch.returns), columns=_FITTED, index=batch.index)
             yield batch[["company", "return_count"]].join(fits)
 
-    series = return_series(closes, min_returns).where("exists(returns, r -> r != 0)")
+    # Fitting takes far longer than a series' bytes suggest, so Spark must not merge the tasks.
+    tasks = closes.sparkSession.sparkContext.defaultParallelism
+    series = return_series(closes.repartition(tasks, "company"), min_returns)
+    moving = series.where("exists(returns, r -> r != 0)").drop("days")
     fitted = ", ".join(f"{name} double" for name in _FITTED)
-    return series.drop("days").mapInPandas(fit_all, f"company string, return_count bigint, {fitted}")
+    return moving.mapInPandas(fit_all, f"company string, return_count bigint, {fitted}")
 
 
 def _fit(returns: np.ndarray) -> np.ndarray:
@@ -52,12 +55,24 @@ def _fit(returns: np.ndarray) -> np.ndarray:
 
 
 def _evaluate(squares: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Return the fitted columns for each candidate."""
+    """Return the fitted columns for each candidate.
+
+    Unrolled, the recurrence is linear in ``omega`` and ``alpha``, so it is run once per ``beta``.
+    """
     alpha, beta, level = candidates.T
-    omega = squares.mean() * (1 - alpha - beta) * np.exp(level)
-    variance = np.vstack([np.full_like(omega, squares.mean()), omega + np.outer(squares, alpha)])
-    # Each step doubles how far back the recurrence has been carried.
-    for lag in 2 ** np.arange(len(squares).bit_length()):
-        variance[lag:] += beta**lag * variance[:-lag]
+    first = squares.mean()
+    omega = first * (1 - alpha - beta) * np.exp(level)
+    betas, which = np.unique(beta, return_inverse=True)
+    faded = np.vander(betas, len(squares) + 1, increasing=True)[which].T
+    past_squares = _faded_sums(squares, betas)[which].T
+    variance = first * faded + omega / (1 - beta) * (1 - faded) + alpha * past_squares
     surprise = np.log(2 * np.pi * variance[:-1]) + squares[:, None] / variance[:-1]
     return np.column_stack([omega, alpha, beta, -surprise.sum(axis=0) / 2, variance[-1]])
+
+
+def _faded_sums(values: np.ndarray, betas: np.ndarray) -> np.ndarray:
+    """Sum, for each beta and position, the values before it, each faded by beta per step back."""
+    sums = np.tile(np.concatenate([[0.0], values]), (len(betas), 1))
+    for lag in 2 ** np.arange(len(values).bit_length()):
+        sums[:, lag:] += betas[:, None] ** lag * sums[:, :-lag]
+    return sums

@@ -21,7 +21,8 @@ def by_date() -> WindowSpec:
 
 def usable_closes(daily: DataFrame) -> DataFrame:
     """Keep named companies' positive prices. A repeated key counts once, at its highest price."""
-    return daily.where(_is_usable()).groupBy(*DAILY_KEY).agg(F.max("close_price").alias("close_price"))
+    keys = daily.where(_is_usable()).groupBy(*DAILY_KEY)
+    return keys.agg(F.max("close_price").alias("close_price"))
 
 
 def closes_before(daily: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judge whole deliveries: which are refused, and what became of the rows of each."""
+"""Whole deliveries: which are refused, and what became of the rows of each."""
 
 from collections.abc import Sequence
 
@@ -51,8 +51,11 @@ def daily_report(typed: DataFrame, appended: DataFrame, delivery: Sequence[str])
     )
 
 
-def tick_report(typed: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Report on each of ``deliveries``, empty ones included, when all valid ticks are appended."""
-    counts = delivery_counts(typed, deliveries.columns).withColumnRenamed("valid", "records_appended")
-    report = deliveries.join(counts, deliveries.columns, "left").fillna(0)
-    return report.withColumn("status", load_status())
+def tick_report(
+    typed: DataFrame, delivery: Sequence[str], expected: DataFrame | None = None
+) -> DataFrame:
+    """Report on each delivery of ticks, and on those ``expected`` that turn out to be empty."""
+    counts = delivery_counts(typed, delivery).withColumnRenamed("valid", "records_appended")
+    if expected is not None:
+        counts = expected.join(counts, list(delivery), "left").fillna(0)
+    return counts.withColumn("status", load_status())

@@ -68,7 +68,7 @@ def _over(
 def with_even_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add a ``slice_no`` for `with_running` where no calendar period bounds a key's rows.
 
-    The cuts come from a sample, so the result is checkpointed to keep them the same for all readers.
+    The cuts come from a sample, so the result is checkpointed to pin them down.
     """
     in_order = rows.repartitionByRange(*keys, *order)
     return checkpointed(in_order.withColumn("slice_no", F.spark_partition_id()))

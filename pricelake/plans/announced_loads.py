@@ -70,7 +70,8 @@ def load_ticks_from_queue(
         typed = type_ticks(parse_ticks(tick_lines(files))).select(*_FILE, *TICK, "fault")
         with cached(typed):
             per_file = checkpointed(delivery_counts(typed, _FILE))
-            history.append(as_history(valid(typed).join(_granted(resolved), _FILE), load_time), load)
+            once_per_request = valid(typed).join(_granted(resolved), _FILE)
+            history.append(as_history(once_per_request, load_time), load)
     refresh_snapshot(history, snapshot, load_time)
 
     loads = resolved.join(per_file.withColumnRenamed("valid", "records_appended"), _FILE, "left")

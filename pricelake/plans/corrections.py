@@ -50,7 +50,7 @@ def upsert_daily(raw: DataFrame, daily: Table) -> None:
     """Merge deliveries into the daily table, so that corrected closes replace old ones.
 
     Repeated stored keys collapse too. A year is rewritten only if the deliveries touch it or it
-    has changed since the last merge; ``outcome`` tells what the last merge of its year did to a row.
+    has changed since the last merge; ``outcome`` is that of the last merge of a row's year.
     """
     version = daily.version()
     merged = set(version.notes.get(_MERGED_FOLDERS, ()))
@@ -58,7 +58,8 @@ def upsert_daily(raw: DataFrame, daily: Table) -> None:
     with cached(clean_closes(raw).drop("price_date")) as delivered:
         touched = as_daily(delivered).unionByName(unmerged, allowMissingColumns=True)
         both_years = F.explode(F.array("p_year", F.year("close_date")))
-        folders = version.folders_of(row[0] for row in touched.select(both_years).distinct().collect())
+        years = [year for (year,) in touched.select(both_years).distinct().collect()]
+        folders = version.folders_of(years)
         staged = daily.stage(merge_closes(daily.read(folders), delivered))
     after = sorted(set(version.folders).difference(folders).union(staged.folders))
     daily.publish(staged, version, folders, notes={_MERGED_FOLDERS: after})

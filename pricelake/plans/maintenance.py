@@ -55,7 +55,7 @@ def compact(
             place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
             laid_out = rows.repartitionByRange(files, time, place)
             in_order = laid_out.sortWithinPartitions(table.partition_by, ticker, time)
-            staged = table.stage(in_order, rebalance=False)
+            staged = table.stage(in_order)
             _check_count(table.read(staged.folders), rows.count())
             table.publish(staged, version, folders)
             after = table.root.usage(*staged.folders)
@@ -65,7 +65,7 @@ def compact(
 
 
 def dedupe_history(history: Table) -> None:
-    """Keep one row per tick, as first loaded and filed under its own year, and count its ``copies``."""
+    """Keep one row per tick, as first loaded and under its own year, and count its ``copies``."""
     rows = history.read()
     copies = F.coalesce("copies", F.lit(1)) if "copies" in rows.columns else F.lit(1)
     known = {*TICK, "etl_loading_ts", "p_year", "copies"}
@@ -122,7 +122,8 @@ def archive_old_ticks(history: Table, archive: Table, cutoff: datetime) -> None:
         remaining = history.stage(touched.where(~is_old).unionByName(spared))
 
     move = LoadId(archive.root.uri, target.number + 1)
-    archive.publish(moved, target, unfinished, notes={history.root.uri: (move.number, moved.folders)})
+    note = {history.root.uri: (move.number, moved.folders)}
+    archive.publish(moved, target, unfinished, notes=note)
     history.publish(remaining, source, folders, load=move)
 
 

@@ -21,7 +21,7 @@ from pricelake.operators.reports import FAILED, LoadReport, count_valid, finish_
 from pricelake.plans.snapshot import refresh_snapshot
 from pricelake.session import cached, checkpointed
 from pricelake.sources.table import LoadId, Table
-from pricelake.sources.tick_files import TickParser, list_tick_files, parse_ticks, read_tick_lines
+from pricelake.sources.tick_files import TickParser, files_behind, parse_ticks, read_tick_lines
 
 _log = logging.getLogger(__name__)
 
@@ -71,8 +71,8 @@ def append_ticks(
 
     counts = Observation()
     rows = as_history(typed, load_time, "fault", *{"extra_fields"}.intersection(raw.columns))
-    counted = rows.hint("rebalance", F.col("p_year")).observe(counts, *quality_counts())
-    staged = history.stage(valid(counted), rebalance=False)
+    counted = history.balanced(rows).observe(counts, *quality_counts())
+    staged = history.stage(valid(counted))
     if staged.folders:
         history.publish(staged, version, load=load)
     return finish_load(counts.get, count_valid(counts.get), started)
@@ -82,10 +82,10 @@ def load_each_file(
     paths: Sequence[str], history: Table, snapshot: Table, load_time: datetime
 ) -> DataFrame:
     """Load many files together, and report on each ``file_path`` as if it were loaded alone."""
-    lines, files = read_tick_lines(history.spark, paths), list_tick_files(history.spark, paths)
+    lines = read_tick_lines(history.spark, paths)
     ticks = type_ticks(parse_ticks(lines)).select("file_path", *schemas.TICK, "fault")
     with cached(ticks) as typed:
-        report = checkpointed(tick_report(typed, files))
+        report = checkpointed(tick_report(typed, ["file_path"], files_behind(lines)))
         history.append(as_history(valid(typed), load_time))
     refresh_snapshot(history, snapshot, load_time)
     return report

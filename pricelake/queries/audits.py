@@ -89,8 +89,11 @@ def reconcile_daily_with_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SILENT_SYMBOLS_SQL = """
-WITH ticks AS (SELECT symbol, max(produced_at) AS last_tick_at FROM stream_prices_history GROUP BY 1),
-closes AS (SELECT company AS symbol, max(close_date) AS last_close_date FROM price_by_date GROUP BY 1)
+WITH ticks AS (
+    SELECT symbol, max(produced_at) AS last_tick_at FROM stream_prices_history GROUP BY 1
+), closes AS (
+    SELECT company AS symbol, max(close_date) AS last_close_date FROM price_by_date GROUP BY 1
+)
 FROM (
     SELECT symbol, last_tick_at,
         ((SELECT max(etl_loading_ts)::DATE FROM stream_prices_history) - last_tick_at::DATE)::INT

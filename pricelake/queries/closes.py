@@ -185,8 +185,8 @@ def price_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_MOVERS_SQL = f"""
 WITH {sql.CLOSES}
 SELECT close_date, if(close_price > previous_price, 'gainer', 'loser') AS side,
-    (row_number() OVER (PARTITION BY close_date, side ORDER BY abs(daily_return) DESC, company))::INT
-        AS place,
+    CAST(row_number() OVER (PARTITION BY close_date, side ORDER BY abs(daily_return) DESC, company)
+        AS INT) AS place,
     company, close_price, daily_return
 FROM returns WHERE close_price != previous_price QUALIFY place <= 5
 """

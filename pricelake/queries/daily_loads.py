@@ -25,13 +25,13 @@ QUALIFY rank() OVER (PARTITION BY company, close_date ORDER BY modified_at, file
 
 def stream_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily load as CSV files arrive, across a restart; return the rows it appended."""
-    data, box = Dataset(spark, data_dir), Sandbox(spark)
+    data, box = Dataset(spark, data_dir), Sandbox(spark, views=True)
     daily = box.with_daily(data.daily)
-    before = daily.version()
+    before, order = daily.version(), daily_load.BY_FILE_NAME
     box.replay_files(
         data.table("daily_files"),
         "csv",
-        lambda folder: stream_daily_files(folder, daily, box.schedule, order=daily_load.BY_FILE_NAME),
+        lambda folder: stream_daily_files(folder, daily, box.schedule, order=order),
     )
     return daily.added_since(before)
 
@@ -40,12 +40,12 @@ DAILY_TABLE_AFTER_LOAD_SQL = f"FROM price_by_date UNION ALL FROM ({CLOSES_GAINED
 
 
 def load_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all staged CSV files, appending only new keys; return the whole daily table."""
-    data, box = Dataset(spark, data_dir), Sandbox(spark)
+    """Load all staged CSV files, appending only new keys; return the daily table as SQL sees it."""
+    data, box = Dataset(spark, data_dir), Sandbox(spark, views=True)
     daily = box.with_daily(data.daily)
     staging = box.stage(data.table("daily_files"), "csv")
     daily_load.load_daily_files([staging], daily, daily_load.BY_FILE_NAME)
-    return daily.read()
+    return spark.table(daily.view)
 
 
 NOTIFICATION_STATUSES_SQL = f"""
@@ -161,8 +161,10 @@ FROM incoming i LEFT JOIN price_by_date s
 def compare_daily_with_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each valid raw close beside the stored prices of its key."""
     data = Dataset(spark, data_dir)
-    compared = compare_with_stored(clean_closes(data.table("raw_daily_prices")), data.daily)
-    return compared.select("batch_id", "line_no", *DAILY_KEY, "new_price", "stored_price", "outcome")
+    compared = compare_with_stored(clean_closes(data.raw("raw_daily_prices")), data.daily)
+    return compared.select(
+        "batch_id", "line_no", *DAILY_KEY, "new_price", "stored_price", "outcome"
+    )
 
 
 RESCUED_CLOSES_SQL = rf"""

@@ -1,4 +1,7 @@
-"""A folder that holds the stored tables and the raw inputs, each as ``<name>.parquet``."""
+"""A folder that holds the stored tables and the raw inputs, each as ``<name>.parquet``.
+
+The root of a lake serves as well, for the queries that read only its stored tables.
+"""
 
 from dataclasses import dataclass
 
@@ -6,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelake import lake, schemas
 from pricelake.operators.closes import usable_closes
+from pricelake.session import spread
+from pricelake.sources.folders import Folder
 
 TABLES = {
     lake.HISTORY: schemas.HISTORY,
@@ -29,8 +34,14 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """Return one table by name."""
+        if name in (lake.HISTORY, lake.DAILY) and Folder(self.spark, self.folder).exists(name):
+            return lake.PriceLake.at(self.spark, self.folder).tables[name].read()
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def raw(self, name: str) -> DataFrame:
+        """Return a table that is costly to parse, in enough partitions to keep all cores busy."""
+        return spread(self.table(name))
+
     @property
     def history(self) -> DataFrame:
         """The stored tick history."""

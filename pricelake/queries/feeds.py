@@ -58,7 +58,9 @@ GROUP BY 1, 2, 3
 def reconcile_files_with_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find tick files announced never or repeatedly, and announcements without a file."""
     data = Dataset(spark, data_dir)
-    return staging.reconcile_files_with_queue(data.table("tick_files"), data.table("queue_envelopes"))
+    return staging.reconcile_files_with_queue(
+        data.table("tick_files"), data.table("queue_envelopes")
+    )
 
 
 TICK_FIELD_TYPES_SQL = f"""
@@ -76,7 +78,25 @@ FROM fields GROUP BY ALL
 
 def tick_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the JSON fields and value types that staged ticks carry."""
-    return staging.tick_field_drift(Dataset(spark, data_dir).table("tick_files"))
+    return staging.tick_field_drift(Dataset(spark, data_dir).raw("tick_files"))
+
+
+RESENT_BATCHES_SQL = """
+WITH batches AS (
+    SELECT batch_id, min(received_at) AS received_at, count(*) AS row_count,
+        list([symbol, price, produced_at] ORDER BY symbol, price, produced_at) AS content
+    FROM raw_ticks GROUP BY batch_id
+)
+SELECT batch_id, received_at, row_count, first(batch_id) OVER same AS original_batch_id,
+    first(received_at) OVER same AS original_received_at
+FROM batches WINDOW same AS (PARTITION BY content ORDER BY received_at, batch_id)
+QUALIFY batch_id != original_batch_id
+"""
+
+
+def resent_tick_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find raw batches that were sent again under a new id, and would be loaded twice."""
+    return staging.resent_batches(Dataset(spark, data_dir).table("raw_ticks"))
 
 
 OLDEST_RECORDS_SQL = """
@@ -102,7 +122,9 @@ def read_stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the stream from its oldest record, and return every payload as a typed tick."""
     retained, box = Dataset(spark, data_dir).records, Sandbox(spark)
     folder = box.path("decoded")
-    box.replay(lambda stream: transport.consume_records(stream, folder, box.schedule), arrived_at=retained)
+    box.replay(
+        lambda stream: transport.consume_records(stream, folder, box.schedule), arrived_at=retained
+    )
     stored = spark.read.schema(records.decode_records(retained).schema).parquet(folder)
     return stored.select("record_id", F.col("key").alias("partition_key"), "well_formed", *TICK)
 
@@ -180,7 +202,9 @@ FROM price_by_date
 """
 
 
-def export_daily_csv(spark: SparkSession, data_dir: str, export_time: datetime = RUN_TIME) -> DataFrame:
+def export_daily_csv(
+    spark: SparkSession, data_dir: str, export_time: datetime = RUN_TIME
+) -> DataFrame:
     """Export the daily table as CSV; return the files as the daily loader reads them."""
     daily, folder = Dataset(spark, data_dir).daily, Sandbox(spark).path("exports")
     export = daily_files.export_daily_csv(daily, folder, export_time)

@@ -8,7 +8,6 @@ from pricelake.plans.snapshot import rebuild_snapshot
 from pricelake.queries import shared_sql as sql
 from pricelake.queries.dataset import Dataset
 from pricelake.queries.sandbox import RUN_TIME, Sandbox
-from pricelake.schemas import TICK
 from pricelake.sources.records import decode_records
 from pricelake.streaming import alerts, loads, summaries
 from pricelake.streaming.delivery_check import DeliveryCheck
@@ -21,7 +20,9 @@ WITH {sql.FILE_TICKS} SELECT symbol, price, produced_at, year(produced_at)::INT
 """
 
 
-def stream_ticks_to_history(spark: SparkSession, data_dir: str, max_files: int = 10_000) -> DataFrame:
+def stream_ticks_to_history(
+    spark: SparkSession, data_dir: str, max_files: int = 10_000
+) -> DataFrame:
     """Load tick files as they arrive, at most ``max_files`` at a time; return the new history."""
     box = Sandbox(spark)
     history = box.lake.history
@@ -246,4 +247,6 @@ def stream_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
         arrived_at=data.records,
         etl_loading_ts=data.history,
     )
-    return check.verdicts.read().select("record_id", "symbol", "arrived_at", "loaded_at", "delivered")
+    return check.verdicts.read().select(
+        "record_id", "symbol", "arrived_at", "loaded_at", "delivered"
+    )

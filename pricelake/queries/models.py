@@ -65,5 +65,5 @@ def forecast_next_close(
 def score_tick_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every valid raw tick against what its symbol's history makes plausible."""
     data = Dataset(spark, data_dir)
-    ticks = clean_ticks(data.table("raw_ticks")).select("batch_id", "line_no", *TICK)
+    ticks = clean_ticks(data.raw("raw_ticks")).select("batch_id", "line_no", *TICK)
     return anomalies.score_ticks(ticks, anomalies.learn_profiles(data.history))

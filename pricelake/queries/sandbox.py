@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.lake import PriceLake
-from pricelake.session import batched_listing, scratch_folder
+from pricelake.session import batched_listing, scratch_folder, spread
 from pricelake.sources.objects import write_files
 from pricelake.sources.table import Table
 from pricelake.streaming.schedule import Schedule
@@ -22,10 +23,10 @@ Started = StreamingQuery | Sequence[StreamingQuery]
 class Sandbox:
     """An empty ``lake``, a ``staging`` folder, and a ``schedule`` that works off the backlog."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, views: bool = False):
         self.spark = spark
         self.root = scratch_folder(spark)
-        self.lake = PriceLake.at(spark, self.root)
+        self.lake = PriceLake.at(spark, self.root, f"box_{uuid4().hex}_" if views else None)
         self.staging = self.path("staging")
         self.schedule = Schedule(self.path("checkpoint"))
 
@@ -44,7 +45,7 @@ class Sandbox:
     def stage(self, files: DataFrame, extension: str) -> str:
         """Write a table of files into the staging folder, and return that folder.
 
-        A file is named ``<modified_at>_<sortable id>_<file_id>``, so names sort in order of arrival.
+        A file is named ``<modified_at>_<sortable id>_<file_id>``, so names sort by arrival.
         """
         stamp = F.rpad(F.regexp_replace(F.col("modified_at").cast("string"), r"\D", ""), 20, "0")
         sortable_id = F.lpad(F.hex(F.col("file_id").bitwiseXOR(-(2**63))), 16, "0")
@@ -57,7 +58,9 @@ class Sandbox:
         """Return the ``file_id`` of a file that `stage` wrote."""
         return F.regexp_extract(path, r"_(-?\d+)\.\w+\z", 1).cast("bigint").alias("file_id")
 
-    def replay_files(self, files: DataFrame, extension: str, start: Callable[[str], Started]) -> None:
+    def replay_files(
+        self, files: DataFrame, extension: str, start: Callable[[str], Started]
+    ) -> None:
         """Let files arrive in two waves, running the job that ``start`` begins after each."""
         for (wave,) in _halves([files], ["modified_at"]):
             self.run(lambda: start(self.stage(wave, extension)))
@@ -71,7 +74,7 @@ class Sandbox:
             streams = []
             for order, wave in zip(tables, waves):
                 inbox = self.path(f"inbox/{order}")
-                wave.write.mode("append").parquet(inbox)
+                spread(wave).write.mode("append").parquet(inbox)
                 streams.append(self.spark.readStream.schema(wave.schema).parquet(inbox))
             self.run(lambda: start(*streams))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake.operators.cleaning import type_ticks
 from pricelake.operators.copies import count_copies
+from pricelake.operators.deliveries import tick_report
 from pricelake.operators.keys import join_null_safe
 from pricelake.plans import announced_loads, corrections, tick_load
 from pricelake.plans.snapshot import refresh_snapshot
@@ -14,6 +15,7 @@ from pricelake.queries import shared_sql as sql
 from pricelake.queries.dataset import Dataset
 from pricelake.queries.sandbox import RUN_TIME, Sandbox
 from pricelake.schemas import HISTORY_WITH_EXTRAS, TICK
+from pricelake.session import spread
 from pricelake.sources import tick_files
 from pricelake.sources.objects import table_store
 from pricelake.sources.table import LoadId, Table
@@ -32,7 +34,9 @@ FROM stream_prices_history UNION ALL SELECT {_AS_HISTORY} FROM ticks
 """
 
 
-def load_tick_files(spark: SparkSession, data_dir: str, load_time: datetime = RUN_TIME) -> DataFrame:
+def load_tick_files(
+    spark: SparkSession, data_dir: str, load_time: datetime = RUN_TIME
+) -> DataFrame:
     """Load all staged JSON-lines files as one load; return the whole history."""
     data, box = Dataset(spark, data_dir), Sandbox(spark)
     history = box.with_history(data.history)
@@ -66,7 +70,7 @@ def load_ticks_from_queue(
     data, box = Dataset(spark, data_dir), Sandbox(spark)
     history, snapshot = box.with_history(data.history), box.lake.snapshot
     refresh_snapshot(history, snapshot, load_time)
-    envelopes, store = data.table("queue_envelopes"), table_store(data.table("tick_files"))
+    envelopes, store = data.table("queue_envelopes"), table_store(data.raw("tick_files"))
     return announced_loads.load_ticks_from_queue(envelopes, store, history, snapshot, load_time)
 
 
@@ -88,15 +92,29 @@ def load_ticks_per_file(
     return report.select(box.file_id(F.col("file_path")), *report.drop("file_path").columns)
 
 
+TICK_BATCH_COUNTS_SQL = f"""
+WITH {sql.RAW_TICKS},
+counts AS (SELECT batch_id, {_COUNTS} FROM (SELECT *, line_no AS line FROM typed) GROUP BY ALL)
+SELECT *, {sql.STATUS} AS status FROM counts
+"""
+
+
+def tick_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for each raw batch, the ticks that a load would reject and append."""
+    return tick_report(type_ticks(Dataset(spark, data_dir).raw("raw_ticks")), ["batch_id"])
+
+
 FLAWLESS_BATCH_TICKS_SQL = f"""
 WITH {sql.RAW_TICKS}, {sql.FLAWLESS_BATCHES} SELECT {_AS_HISTORY} FROM flawless
 """
 
 
-def load_ticks_strict(spark: SparkSession, data_dir: str, load_time: datetime = RUN_TIME) -> DataFrame:
+def load_ticks_strict(
+    spark: SparkSession, data_dir: str, load_time: datetime = RUN_TIME
+) -> DataFrame:
     """Load the raw batches in which every row is valid into a new history, and return it."""
     history = Sandbox(spark).lake.history
-    tick_load.load_ticks_strict(Dataset(spark, data_dir).table("raw_ticks"), history, load_time)
+    tick_load.load_ticks_strict(Dataset(spark, data_dir).raw("raw_ticks"), history, load_time)
     return history.read()
 
 
@@ -138,7 +156,7 @@ def quarantine_bad_ticks(
     spark: SparkSession, data_dir: str, load_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Split the raw ticks between a new history and a quarantine; return the quarantine."""
-    raw, box = Dataset(spark, data_dir).table("raw_ticks"), Sandbox(spark)
+    raw, box = Dataset(spark, data_dir).raw("raw_ticks"), Sandbox(spark)
     quarantine = tick_load.quarantine_table(spark, box.path("quarantine"))
     tick_load.load_ticks_with_quarantine(raw, box.lake.history, quarantine, load_time)
     return quarantine.read().drop("received_at")
@@ -146,7 +164,7 @@ def quarantine_bad_ticks(
 
 def read_unframed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every piece of every tick file, also where objects run together without line ends."""
-    files = Dataset(spark, data_dir).table("tick_files").select("file_id", "file_text")
+    files = Dataset(spark, data_dir).raw("tick_files").select("file_id", "file_text")
     pieces = type_ticks(tick_files.numbered_pieces(files))
     return pieces.select("file_id", "piece_no", (~F.col("well_formed")).alias("malformed"), *TICK)
 
@@ -162,7 +180,9 @@ FROM history WHERE p_year = year(produced_at) QUALIFY {sql.IS_LATEST}
 """
 
 
-def resume_tick_load(spark: SparkSession, data_dir: str, load_time: datetime = RUN_TIME) -> DataFrame:
+def resume_tick_load(
+    spark: SparkSession, data_dir: str, load_time: datetime = RUN_TIME
+) -> DataFrame:
     """Run only the append of a tick load, then the whole load again under the same id.
 
     Return the final snapshot, with each symbol's number of ``history_rows``.
@@ -170,7 +190,7 @@ def resume_tick_load(spark: SparkSession, data_dir: str, load_time: datetime = R
     data, box = Dataset(spark, data_dir), Sandbox(spark)
     history, snapshot = box.with_history(data.history), box.lake.snapshot
     refresh_snapshot(history, snapshot, load_time)
-    raw, load = data.table("raw_ticks"), LoadId("raw_ticks")
+    raw, load = data.raw("raw_ticks"), LoadId("raw_ticks")
     tick_load.append_ticks(raw, history, load_time, load)
     tick_load.load_ticks(raw, history, snapshot, load_time, load)
     sizes = count_copies(history.read(), ["symbol"], "history_rows")
@@ -192,4 +212,5 @@ def replay_missing_ticks(
     """Append the ticks of the retained stream that never reached the history, and return them."""
     data, box = Dataset(spark, data_dir), Sandbox(spark)
     history = box.with_history(data.history)
-    return corrections.replay_missing_ticks(data.records, history, box.lake.snapshot, load_time)
+    records = spread(data.records)
+    return corrections.replay_missing_ticks(records, history, box.lake.snapshot, load_time)

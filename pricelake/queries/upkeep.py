@@ -42,9 +42,11 @@ GROUP BY table_name, data_year
 TABLE_SIZES_SQL = f"WITH latest_prices AS ({LATEST_PRICES_SQL}) {_TABLE_SIZES}"
 
 
-def register_price_tables(spark: SparkSession, data_dir: str, statement: str = _TABLE_SIZES) -> DataFrame:
+def register_price_tables(
+    spark: SparkSession, data_dir: str, statement: str = _TABLE_SIZES
+) -> DataFrame:
     """Store and register the three tables and run SQL over them, by default to count their rows."""
-    data, box = Dataset(spark, data_dir), Sandbox(spark)
+    data, box = Dataset(spark, data_dir), Sandbox(spark, views=True)
     box.with_daily(data.daily)
     refresh_snapshot(box.with_history(data.history), box.lake.snapshot, RUN_TIME)
     box.lake.register()
@@ -122,7 +124,7 @@ def _by_load_day(history: DataFrame) -> DataFrame:
 
 KEPT_AND_ARCHIVED_SQL = f"""
 WITH {sql.WELL_FILED}, latest AS (FROM well_filed QUALIFY {sql.IS_LATEST}),
-judged AS (
+marked AS (
     SELECT *, produced_at >= TIMESTAMP '2024-07-01' OR p_year = year(produced_at) AND EXISTS (
         FROM latest l WHERE l.symbol IS NOT DISTINCT FROM h.symbol
             AND l.price = h.price AND l.produced_at = h.produced_at) AS kept
@@ -130,7 +132,7 @@ judged AS (
 )
 SELECT symbol, count(*) FILTER (kept) AS kept_rows, count(*) FILTER (NOT kept) AS archived_rows,
     min(produced_at) FILTER (kept) AS oldest_kept_at
-FROM judged GROUP BY symbol
+FROM marked GROUP BY symbol
 """
 
 

@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake.errors import MissingSettingError
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def build_session(app_name: str = "pricelake") -> SparkSession:
@@ -48,22 +49,33 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a block. Lost parts are recomputed from lineage."""
-    rows.persist()
+    with _setting(rows.sparkSession, _RESIZE_CACHED_PARTITIONS, True):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer partitions than there are cores, before heavy work on it."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List files with one task per core instead of Spark's default of one task per path.
 
     Staged files are small and many, so scheduling a task for each costs more than reading them.
     """
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return _setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_LISTING_TASKS, before)
+        spark.conf.set(name, before)

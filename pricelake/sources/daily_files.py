@@ -1,20 +1,26 @@
 """CSV files of daily closes: reading them by header name, and exporting them."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.errors import required
-from pricelake.functions.csv_text import csv_fields, csv_records, csv_value
+from pricelake.functions.csv_text import csv_fields, csv_records, csv_value, ends_inside_quotes
+from pricelake.session import batched_listing
+from pricelake.sources.folders import literal_path
 
 # Header names in the files, and the raw columns that they become.
 HEADER = {"company": "company", "date": "price_date", "close_price": "close_price"}
 
-_BYTE_ORDER_MARK = "\ufeff"
-_ROWS_PER_EXPORT_FILE = 1_000_000
+SMALL_FILE_BYTES = 16 * 1024 * 1024
+
+_ORIGIN = ("_metadata.file_path AS file_path", "_metadata.file_modification_time AS modified_at")
+_BYTE_ORDER_MARK = r"\A\ufeff"
 
 
 class Export(NamedTuple):
@@ -25,27 +31,25 @@ class Export(NamedTuple):
     rows: int
 
 
-def read_daily_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read files or folders as raw closes with their ``file_path`` and ``modified_at``."""
-    distinct_paths = sorted(set(required(paths, "a CSV path")))
-    return _rows_of(spark.read.text(distinct_paths, wholetext=True, recursiveFileLookup=True))
-
-
-def watch_daily_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Stream the files that arrive below ``folder``, oldest first, like `read_daily_files`."""
-    reader = spark.readStream.options(**({"maxFilesPerTrigger": max_files} if max_files else {}))
-    folder = required(folder, "the staging folder")
-    return _rows_of(reader.text(folder, wholetext=True, recursiveFileLookup=True))
-
+def read_daily_files(
+    spark: SparkSession, paths: Sequence[str], small_file_bytes: int = SMALL_FILE_BYTES
+) -> DataFrame:
+    """Read files or folders as raw closes with their ``file_path`` and ``modified_at``.
 
-def _rows_of(texts: DataFrame) -> DataFrame:
-    return daily_rows(
-        texts.select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.col("value").alias("file_text"),
-        )
-    )
+    Small files are read whole in a single scan, each with its own header. Larger ones are grouped
+    by their header and go through Spark's CSV reader, which splits them between tasks.
+    """
+    paths = sorted(set(required(paths, "a CSV path")))
+    is_small = F.col("_metadata.file_size") <= small_file_bytes
+    with batched_listing(spark):
+        texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+    rows = daily_rows(texts.where(is_small).selectExpr(*_ORIGIN, "value AS file_text"))
+    if not texts.where(~is_small).rdd.getNumPartitions():
+        return rows
+    lines = spark.read.text(paths, recursiveFileLookup=True).where(~is_small)
+    for (places, multi_line), large_paths in _layouts(lines).items():
+        rows = rows.unionByName(_read_layout(spark, large_paths, places, multi_line))
+    return rows
 
 
 def daily_rows(files: DataFrame) -> DataFrame:
@@ -54,25 +58,54 @@ def daily_rows(files: DataFrame) -> DataFrame:
     Each file's own header says where the columns are. One that it lacks is null in all its rows.
     """
     kept = [name for name in files.columns if name != "file_text"]
-    text = F.ltrim("file_text", F.lit(_BYTE_ORDER_MARK))
-    records = F.col("records")
-    header = F.transform(csv_fields(F.get(records, 0)), csv_value)
-    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in HEADER))
+    text = F.regexp_replace("file_text", _BYTE_ORDER_MARK, "")
     values = [
         csv_value(F.get("fields", F.col("places")[n])).alias(column)
         for n, column in enumerate(HEADER.values())
     ]
     return (
         files.select(*kept, csv_records(text).alias("records"))
-        .withColumn("header", header)
-        .withColumn("places", places)
-        .select(*kept, "places", F.posexplode(records).alias("record_no", "record"))
+        .withColumn("places", _places(F.get("records", 0)))
+        .select(*kept, "places", F.posexplode("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         .withColumn("fields", csv_fields(F.col("record")))
         .select(*kept, *values)
     )
 
 
+def _places(header: Column) -> Column:
+    """Return where each `HEADER` name stands in a header line, from 0, or -1."""
+    names = F.transform(csv_fields(header), csv_value)
+    return F.array(*(F.array_position(names, name).cast("int") - 1 for name in HEADER))
+
+
+def _layouts(lines: DataFrame) -> dict[tuple[tuple[int, ...], bool], list[str]]:
+    """Group files by where their columns are, and by whether a quoted field spans lines."""
+    line = F.col("value")
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    header = F.regexp_replace(F.min_by(line, "position"), _BYTE_ORDER_MARK, "")
+    files = (
+        lines.where(line != "")
+        .select("_metadata.file_path", line, position.alias("position"))
+        .groupBy("file_path")
+        .agg(header.alias("header"), F.bool_or(ends_inside_quotes(line)).alias("multi_line"))
+        .select("file_path", _places(F.col("header")), "multi_line")
+    )
+    layouts = defaultdict(list)
+    for uri, places, multi_line in files.collect():
+        layouts[tuple(places), multi_line].append(literal_path(unquote(uri)))
+    return layouts
+
+
+def _read_layout(
+    spark: SparkSession, paths: list[str], places: Sequence[int], multi_line: bool
+) -> DataFrame:
+    schema = ", ".join(f"field_{n} string" for n in range(max(0, *places) + 1))
+    rows = spark.read.csv(paths, schema, header=True, escape='"', multiLine=multi_line)
+    fields = (f"field_{place}" if place >= 0 else "string(NULL)" for place in places)
+    return rows.selectExpr(*_ORIGIN, *fields).toDF("file_path", "modified_at", *HEADER.values())
+
+
 def export_daily_csv(
     daily: DataFrame, root: str, export_time: datetime, line_end: str = "\n"
 ) -> Export:
@@ -84,8 +117,7 @@ def export_daily_csv(
     path = f"{required(root, 'the export folder')}/{name}"
     written = Observation()
     rows = daily.select("company", "close_date", "close_price").toDF(*HEADER)
-    writer = rows.observe(written, F.count("*").alias("rows")).write
-    writer.option("maxRecordsPerFile", _ROWS_PER_EXPORT_FILE).csv(
+    rows.observe(written, F.count("*").alias("rows")).write.csv(
         path,
         header=True,
         lineSep=line_end,

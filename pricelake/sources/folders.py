@@ -1,10 +1,38 @@
 """Small file operations through the file system that Spark itself is configured for."""
 
+import re
 from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from pricelake.errors import required
+
+_WATCHED_SCHEMAS = {
+    "text": "value string",
+    "binaryFile": "path string, modificationTime timestamp, length bigint, content binary",
+}
+
+
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def watch(spark: SparkSession, folder: str, file_format: str, max_files: int | None) -> DataFrame:
+    """Stream the files that arrive in a folder or below it, at most ``max_files`` in one batch.
+
+    Spark would by default pass over a file whose time is a week behind the newest, as a restored
+    one may be. Here no file is too old.
+    """
+    reader = spark.readStream.format(file_format).schema(_WATCHED_SCHEMAS[file_format])
+    return reader.load(
+        required(folder, "the staging folder"),
+        recursiveFileLookup=True,
+        maxFileAge="36500d",
+        **({"maxFilesPerTrigger": max_files} if max_files else {}),
+    )
 
 
 class Usage(NamedTuple):

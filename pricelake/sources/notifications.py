@@ -54,7 +54,7 @@ def announcements(notifications: DataFrame) -> DataFrame:
 def announced_paths(
     notifications: DataFrame, kept: Sequence[str], prefix: str = "s3://"
 ) -> DataFrame:
-    """Return each announced file's ``path`` as written and its ``decoded_path``, repeats included."""
+    """Return each announced ``path`` as written and its ``decoded_path``, repeats included."""
     paths = announcements(notifications).select(
         *kept,
         "record_no",

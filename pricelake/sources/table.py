@@ -79,6 +79,7 @@ class Table:
         self.root = Folder(spark, required(path, "the table path"))
         self.partition_by = partition_by
         self.view = view
+        self._partitioning = [partition_by] if partition_by else []
         self._columns = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schema)}
 
     def version(self, number: int | None = None) -> Version:
@@ -117,7 +118,7 @@ class Table:
         version = self.version()
         if version.number:
             raise TableConflictError(f"there is a table at {self.root.uri} already")
-        self.publish(self.stage(rows, rebalance=False), version)
+        self.publish(self.stage(rows), version)
         return self
 
     def append(self, rows: DataFrame, load: LoadId | None = None) -> list[str]:
@@ -125,7 +126,7 @@ class Table:
         version = self.version()
         if version.has(load):
             return []
-        staged = self.stage(rows)
+        staged = self.stage(self.balanced(rows))
         if staged.folders:
             self.publish(staged, version, load=load)
         return staged.folders
@@ -142,17 +143,19 @@ class Table:
         replacing = version.folders if folders is None else folders
         self.publish(self.stage(rows), version, replacing, load, notes)
 
-    def stage(self, rows: DataFrame, rebalance: bool = True) -> Staged:
-        """Write rows to a new folder that readers don't see yet.
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that they make few files of a good size.
 
-        Rebalancing merges small partitions and splits large ones, so a year that holds most rows
-        is still written by many tasks. Turn it off when the rows are laid out as they should be.
+        Small partitions are merged and large ones split, so a year that holds most of the rows is
+        still written by many tasks.
         """
+        return rows.hint("rebalance", *map(F.col, self._partitioning))
+
+    def stage(self, rows: DataFrame) -> Staged:
+        """Write rows, as they are laid out, to a new folder that readers don't see yet."""
         folder = f"{_WRITE}=w{uuid4().hex}"
-        partition_by = [self.partition_by] if self.partition_by else []
-        laid_out = rows.hint("rebalance", *map(F.col, partition_by)) if rebalance else rows
-        laid_out.write.partitionBy(*partition_by).parquet(self.root / folder)
-        written = self.root.matching(f"{folder}/*=*") if partition_by else [folder]
+        rows.write.partitionBy(*self._partitioning).parquet(self.root / folder)
+        written = self.root.matching(f"{folder}/*=*") if self.partition_by else [folder]
         return Staged(written, dict(rows.dtypes))
 
     def publish(

@@ -13,14 +13,22 @@ from pricelake.functions.json_text import (
     json_members,
     json_object,
     json_objects,
+    parsed_object,
 )
 from pricelake.operators.columns import with_columns_once
 from pricelake.schemas import TICK
+from pricelake.session import batched_listing
+from pricelake.sources.folders import watch
 
 # Turns rows with a ``line`` into raw ticks.
 TickParser = Callable[[DataFrame], DataFrame]
 
 _FIELDS = ", ".join(f"{name} string" for name in TICK)
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_USUAL_LAYOUT = (
+    rf'\A\{{"symbol": ?{_PLAIN_STRING}, ?"price": ?[1-9]\d*+(?:\.\d++)?, ?'
+    rf'"produced_at": ?{_PLAIN_STRING}\}}\n?\z'
+)
 _NOT_BLANK = r"\S"
 _JSON_OUTPUT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
@@ -31,20 +39,21 @@ def read_tick_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Large files are split between tasks.
     """
     distinct_paths = sorted(set(required(paths, "a JSON path")))
-    return _lines_of(spark.read.text(distinct_paths, recursiveFileLookup=True))
+    with batched_listing(spark):
+        return _lines_of(spark.read.text(distinct_paths, recursiveFileLookup=True))
 
 
-def list_tick_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Return the ``file_path`` of every file that `read_tick_lines` reads, empty ones included."""
-    names = read_tick_lines(spark, paths).inputFiles()
-    files = spark.createDataFrame(pa.table({"file_path": pa.array(names, pa.string())}))
+def files_behind(lines: DataFrame) -> DataFrame:
+    """Return the ``file_path`` of every file that `read_tick_lines` found, empty ones included."""
+    uris = pa.table({"file_path": pa.array(lines.inputFiles(), pa.string())})
+    files = lines.sparkSession.createDataFrame(uris)
+    # The listing writes an address without a host as file:///a, and the scan as file:/a.
     return files.withColumn("file_path", F.regexp_replace("file_path", r"\A(\w+):///", "$1:/"))
 
 
 def watch_tick_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Stream the files that arrive below ``folder``, at most ``max_files`` in one batch."""
-    reader = spark.readStream.options(**({"maxFilesPerTrigger": max_files} if max_files else {}))
-    return _lines_of(reader.text(required(folder, "the staging folder"), recursiveFileLookup=True))
+    return _lines_of(watch(spark, folder, "text", max_files))
 
 
 def _lines_of(text: DataFrame) -> DataFrame:
@@ -68,7 +77,7 @@ def parse_ticks(lines: DataFrame) -> DataFrame:
 
     The fields are null unless the line is exactly one JSON object.
     """
-    return _with_fields(with_columns_once(lines, parsed=json_object(F.col("line"), _FIELDS)))
+    return _with_fields(with_columns_once(lines, parsed=_tick_object(F.col("line"))))
 
 
 def parse_ticks_with_extras(lines: DataFrame) -> DataFrame:
@@ -87,18 +96,29 @@ def parse_ticks_with_extras(lines: DataFrame) -> DataFrame:
 
 def parse_unframed_ticks(lines: DataFrame) -> DataFrame:
     """Like `parse_ticks`, but a line may hold many objects back to back, and each gives a row."""
-    pieces = lines.withColumn("parsed", F.explode(json_objects(F.col("line"), _FIELDS)))
+    pieces = lines.withColumn("parsed", F.explode(json_objects(F.col("line"), _tick_object)))
     return _with_fields(pieces.drop("line"))
 
 
 def numbered_pieces(files: DataFrame) -> DataFrame:
     """Like `parse_unframed_ticks` for each ``file_text``, with each row's ``piece_no`` from 1."""
     lines = F.filter(split_lines(F.col("file_text")), lambda line: line.rlike(_NOT_BLANK))
-    pieces = F.flatten(F.transform(lines, lambda line: json_objects(line, _FIELDS)))
+    pieces = F.flatten(F.transform(lines, lambda line: json_objects(line, _tick_object)))
     numbered = files.select("*", F.posexplode(pieces).alias("piece_no", "parsed"))
     return _with_fields(numbered.drop("file_text").withColumn("piece_no", F.col("piece_no") + 1))
 
 
+def _tick_object(text: Column) -> Column:
+    """Parse one tick. The layout that publishers write is cut at its quotes, which is faster."""
+
+    def before_quote(n: int) -> Column:
+        return F.substring_index(F.substring_index(text, '"', n), '"', -1)
+
+    price = F.btrim(before_quote(7), F.lit(":, "))
+    cut = parsed_object(symbol=before_quote(4), price=price, produced_at=before_quote(10))
+    return F.when(text.rlike(_USUAL_LAYOUT), cut).otherwise(json_object(text, _FIELDS))
+
+
 def _with_fields(rows: DataFrame) -> DataFrame:
     parsed = F.col("parsed")
     well_formed = is_parsed(parsed)

@@ -71,7 +71,7 @@ def stream_price_jumps(
     """Store an alert for each new tick that moves its symbol's price by more than ``percent``.
 
     ``current`` is a snapshot table of this job's own. It is advanced after the alerts are stored,
-    so a replayed batch is judged against the same prices as the first time.
+    so a replayed batch is compared with the same prices as the first time.
     """
 
     def check(batch: DataFrame, load: LoadId) -> None:
@@ -97,8 +97,11 @@ def price_jumps(ticks: DataFrame, current: DataFrame, percent: int) -> DataFrame
         order=["arrived_at", "record_id"],
         slices=period_start(F.col("arrived_at"), 60),
         previous=earlier(F.max, recency()),
-    ).selectExpr(
-        "record_id", *TICK, "previous.price AS previous_price", "previous.produced_at AS previous_at"
+    ).select(
+        "record_id",
+        *TICK,
+        F.col("previous.price").alias("previous_price"),
+        F.col("previous.produced_at").alias("previous_at"),
     )
-    is_newer = F.col("produced_at") > F.col("previous_at")
-    return compared.where(is_newer & moves_more_than(percent, F.col("price"), F.col("previous_price")))
+    has_jumped = moves_more_than(percent, F.col("price"), F.col("previous_price"))
+    return compared.where(has_jumped & (F.col("produced_at") > F.col("previous_at")))

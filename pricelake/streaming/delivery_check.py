@@ -4,7 +4,7 @@ Every record has a verdict as soon as it arrives, and a later load revises it. S
 memory for the input to end, and it doesn't matter which of the two streams is ahead.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricelake import schemas
 from pricelake.functions.times import period_start
 from pricelake.operators.cleaning import valid
-from pricelake.operators.keys import join_null_safe
+from pricelake.operators.keys import candidates, join_null_safe
 from pricelake.schemas import TICK
 from pricelake.session import cached
 from pricelake.sources.records import decode_records
@@ -61,18 +61,19 @@ class DeliveryCheck:
 
             relevant = self._periods(records, arrived_at, arrived_at + F.lit(DEADLINE))
             seen = self.loads.read(self.loads.version().folders_of(relevant))
-            verdicts = self._filed(judge_deliveries(records, seen), arrived_at)
+            matched = match_loads(records, candidates(seen, records, TICK, "produced_at"))
+            verdicts = self.verdicts.balanced(self._filed(matched, arrived_at))
             self.verdicts.replace(verdicts, folders, load, notes={"period": self.period})
 
     def _filed(self, rows: DataFrame, time: Column) -> DataFrame:
         return rows.withColumn("period", period_of(time, self.period))
 
-    def _periods(self, rows: DataFrame, *times: Column) -> list:
+    def _periods(self, rows: DataFrame, *times: Column) -> list[date]:
         periods = F.array(*(period_of(time, self.period) for time in times))
         return distinct_periods(rows.select(F.explode(periods).alias("period")).dropna())
 
 
-def judge_deliveries(records: DataFrame, loads: DataFrame) -> DataFrame:
+def match_loads(records: DataFrame, loads: DataFrame) -> DataFrame:
     """Add ``loaded_at``, the first load of the record's tick by the deadline, and ``delivered``.
 
     Loads are grouped by tick and by the hours of arrival that they can serve. Each record then
@@ -85,7 +86,8 @@ def judge_deliveries(records: DataFrame, loads: DataFrame) -> DataFrame:
         .groupBy(*TICK, "hour")
         .agg(F.collect_set(loaded_at).alias("load_times"))
     )
-    in_time = F.filter("load_times", lambda at: at.between(arrived_at, arrived_at + F.lit(DEADLINE)))
+    deadline = arrived_at + F.lit(DEADLINE)
+    in_time = F.filter("load_times", lambda time: time.between(arrived_at, deadline))
     hourly = records.withColumn("hour", period_start(arrived_at, 60))
     return (
         join_null_safe(hourly, by_hour, [*TICK, "hour"], "left")

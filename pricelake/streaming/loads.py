@@ -12,12 +12,12 @@ from pricelake.operators.cleaning import as_history, clean_ticks, type_ticks
 from pricelake.operators.deliveries import strict_verdicts
 from pricelake.operators.keys import candidates, new_records
 from pricelake.operators.reports import LOADED, LoadReport
-from pricelake.plans.daily_load import BY_FILE_TIME, load_daily
+from pricelake.plans.daily_load import BY_FILE_TIME, load_daily_files
 from pricelake.plans.snapshot import advance_snapshot
 from pricelake.plans.tick_load import append_ticks, load_ticks
 from pricelake.schemas import TICK
 from pricelake.session import cached
-from pricelake.sources.daily_files import watch_daily_files
+from pricelake.sources.folders import literal_path, watch
 from pricelake.sources.table import LoadId, Table
 from pricelake.sources.tick_files import TickParser, parse_ticks, watch_tick_lines
 from pricelake.streaming.schedule import Schedule
@@ -36,10 +36,16 @@ def stream_daily_files(
 ) -> StreamingQuery:
     """Run the daily load on the CSV files that arrive in ``folder``.
 
-    A replayed batch adds nothing, since all its keys are stored by then.
+    The stream carries only the names of new files, because how a file is best read depends on its
+    size and header. A replayed batch adds nothing, since all its keys are stored by then.
     """
-    rows = watch_daily_files(daily.spark, folder, max_files)
-    return schedule.for_each_batch(rows, lambda raw, _: on_report(load_daily(raw, daily, order)))
+
+    def load_batch(files: DataFrame, _: LoadId) -> None:
+        if paths := [literal_path(file.path) for file in files.collect()]:
+            on_report(load_daily_files(paths, daily, order))
+
+    arrivals = watch(daily.spark, folder, "binaryFile", max_files).select("path")
+    return schedule.for_each_batch(arrivals, load_batch)
 
 
 def stream_tick_files(

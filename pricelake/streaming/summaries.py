@@ -69,7 +69,7 @@ class Summary(ABC):
         with cached(self._merged(parts)) as new:
             folders = version.folders_of(self.touched(new))
             rows = self._merged(new.unionByName(self.table.read(folders))) if folders else new
-            self.table.replace(rows, folders, load, notes={"period": self.period})
+            self.table.replace(self.table.balanced(rows), folders, load, {"period": self.period})
 
     def _merged(self, parts: DataFrame) -> DataFrame:
         return self.merge(parts).withColumn("period", period_of(self.time, self.period))
@@ -191,6 +191,7 @@ class FeedHealth(Summary):
 
     def parts(self, rows: DataFrame) -> DataFrame:
         well_formed, accepted = F.col("well_formed"), F.isnull("fault")
+        delay = F.col("arrived_at") - F.col("produced_at")
         counts = {
             "record_count": F.lit(1),
             "payload_bytes": F.octet_length("value"),
@@ -198,7 +199,7 @@ class FeedHealth(Summary):
             BAD_PRICE: well_formed & F.col("fault").eqNullSafe(BAD_PRICE),
             BAD_TIME: F.col("fault").eqNullSafe(BAD_TIME),
             "accepted": accepted,
-            "late": accepted & (F.col("arrived_at") > F.col("produced_at") + F.lit(self.late_after)),
+            "late": accepted & (delay > F.lit(self.late_after)),
         }
         return rows.select(
             period_start(F.col("arrived_at"), 60).alias("hour_start"),

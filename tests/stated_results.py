@@ -27,6 +27,7 @@ STATED_RESULTS = {
     tick_loads.load_tick_files: tick_loads.HISTORY_AFTER_LOAD_SQL,
     tick_loads.load_ticks_from_queue: tick_loads.ENVELOPE_STATUSES_SQL,
     tick_loads.load_ticks_per_file: tick_loads.TICK_FILE_COUNTS_SQL,
+    tick_loads.tick_load_report: tick_loads.TICK_BATCH_COUNTS_SQL,
     tick_loads.load_ticks_strict: tick_loads.FLAWLESS_BATCH_TICKS_SQL,
     tick_loads.load_ticks_with_extra_fields: tick_loads.EXTRA_FIELDS_SQL,
     tick_loads.quarantine_bad_ticks: tick_loads.REJECTED_TICKS_SQL,
@@ -36,6 +37,7 @@ STATED_RESULTS = {
     feeds.queue_paths: feeds.QUEUED_PATHS_SQL,
     feeds.reconcile_files_with_queue: feeds.FILES_BESIDE_MENTIONS_SQL,
     feeds.tick_field_drift: feeds.TICK_FIELD_TYPES_SQL,
+    feeds.resent_tick_batches: feeds.RESENT_BATCHES_SQL,
     feeds.peek_stream: feeds.OLDEST_RECORDS_SQL,
     feeds.read_stream_records: feeds.DECODED_RECORDS_SQL,
     feeds.deliver_stream_records: feeds.LANDED_LINES_SQL,
