@@ -2,7 +2,7 @@
 
 A pair's correlation covers just the dates that both have, so no summary of a single series can rule
 a pair out. Pairs are therefore never rows. Companies are hashed into blocks, each combination of
-two blocks is one task of a few matrix products, and only the pairs that pass leave that task.
+two blocks takes a few matrix products in a task, and only the pairs that pass leave that task.
 """
 
 import math
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from pricelake.operators.closes import as_matrix, return_series
 from pricelake.operators.components import component_roots
+from pricelake.operators.keys import join_null_safe
 from pricelake.session import checkpointed
 
 COMPANIES_PER_BLOCK = 1500
 
+_TASKS_PER_CORE = 16
 # Sums of squares that cancel to less than this share are recomputed around their mean.
 _CANCELLATION = 1e-4
 
@@ -67,7 +69,7 @@ def comovement_groups(
         .select("company", F.coalesce("root", "company").alias("group_name"))
     )
     followers = roots.groupBy(F.col("root").alias("group_name")).count()
-    return members.join(followers, "group_name", "left").select(
+    return join_null_safe(members, followers, ["group_name"], "left").select(
         "company", "group_name", (F.zeroifnull("count") + 1).alias("group_size")
     )
 
@@ -88,7 +90,7 @@ def _map_tiles(
         series.withColumn("block", F.pmod(F.hash("company"), F.lit(blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumn("tile", (high * (high + 1) / 2 + low).cast("int"))
-        .repartitionById(blocks * (blocks + 1) // 2, "tile")
+        .repartitionById(min(blocks * (blocks + 1) // 2, _TASKS_PER_CORE * cores), "tile")
         .groupBy("tile")
         .applyInPandas(function, schema)
     )

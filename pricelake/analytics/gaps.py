@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.operators.closes import by_date
+from pricelake.operators.closes import by_date, join_by_date
 
 
 def trading_days(closes: DataFrame) -> DataFrame:
@@ -21,12 +21,10 @@ def daily_gaps(closes: DataFrame) -> DataFrame:
         "next_no - 1 AS end_no",
         "CAST(next_no - day_no - 1 AS bigint) AS missing_days",
     )
-    return (
-        gaps.where(F.col("missing_days") > 0)
-        .join(calendar.toDF("gap_start", "start_no"), "start_no")
-        .join(calendar.toDF("gap_end", "end_no"), "end_no")
-        .select("company", "gap_start", "gap_end", "missing_days")
-    )
+    gaps = gaps.where(F.col("missing_days") > 0)
+    for end in ("start", "end"):
+        gaps = join_by_date(gaps, calendar.toDF(f"gap_{end}", f"{end}_no"), f"{end}_no")
+    return gaps.select("company", "gap_start", "gap_end", "missing_days")
 
 
 def fill_daily_gaps(closes: DataFrame) -> DataFrame:
@@ -39,11 +37,11 @@ def fill_daily_gaps(closes: DataFrame) -> DataFrame:
         "close_price",
         F.col("close_date").alias("source_date"),
     )
-    return carried.join(calendar, "day_no").selectExpr(
+    return join_by_date(carried, calendar, "day_no").selectExpr(
         "company", "close_date", "close_price", "source_date", "source_date != close_date AS filled"
     )
 
 
 def _with_day_numbers(closes: DataFrame, calendar: DataFrame) -> DataFrame:
-    numbered = closes.join(calendar, "close_date")
+    numbered = join_by_date(closes, calendar, "close_date")
     return numbered.withColumn("next_no", F.lead("day_no").over(by_date()))

@@ -12,15 +12,27 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from pricelake.functions.values import exact
 from pricelake.operators.copies import count_copies
+from pricelake.operators.keys import join_null_safe
 from pricelake.session import checkpointed
 
 # A group with up to this many distinct prices is clipped inside one task.
 PRICES_PER_TASK = 50_000
 
 _GROUP = ["symbol", "month_start"]
+_OUTCOME = pa.struct(
+    {
+        "kept": pa.int64(),
+        "removed": pa.int64(),
+        "rounds": pa.int32(),
+        "low_price": pa.int64(),
+        "high_price": pa.int64(),
+        "mean_price": pa.float64(),
+    }
+)
 _LIMB_BITS = 32
 
 
@@ -37,20 +49,10 @@ def clip_price_outliers(
     prices = checkpointed(count_copies(ticks, [*_GROUP, "price"]))
     large = prices.groupBy(_GROUP).count().where(F.col("count") > prices_per_task).select(_GROUP)
     if large.isEmpty():
-        ranges = _clip_in_tasks(prices, sigmas)
-    else:
-        ranges = _clip_in_tasks(prices.join(large, _GROUP, "left_anti"), sigmas).unionByName(
-            _clip_across_tasks(prices.join(large, _GROUP, "left_semi"), sigmas)
-        )
-
-    is_kept = F.col("price").between(F.col("low_price"), F.col("high_price"))
-    kept = F.when(is_kept, F.col("copies"))
-    totals = prices.join(ranges, _GROUP).groupBy(*_GROUP, "rounds", "low_price", "high_price")
-    return totals.agg(
-        F.sum(kept).alias("kept"),
-        (F.sum("copies") - F.sum(kept)).alias("removed"),
-        (F.sum(exact("price") * kept).cast("double") / F.sum(kept)).alias("mean_price"),
-    ).select(*_GROUP, "kept", "removed", "rounds", "low_price", "high_price", "mean_price")
+        return _clip_in_tasks(prices, sigmas)
+    small_groups = _clip_in_tasks(join_null_safe(prices, large, _GROUP, "left_anti"), sigmas)
+    large_groups = _clip_across_tasks(join_null_safe(prices, large, _GROUP, "left_semi"), sigmas)
+    return small_groups.unionByName(large_groups)
 
 
 def _limits(count: int, total: int, squares: int, sigmas: int) -> tuple[int, int]:
@@ -59,33 +61,34 @@ def _limits(count: int, total: int, squares: int, sigmas: int) -> tuple[int, int
     return -((reach - total) // count), (total + reach) // count
 
 
-def _clip_in_tasks(prices: DataFrame, sigmas: int) -> DataFrame:
-    """Find each small group's final price range in one go, from prefix sums over its prices."""
+def _clip_group(prices: list[int], copies: list[int], sigmas: int) -> tuple:
+    """Return the `_OUTCOME` of one group, from prefix sums over its ascending prices."""
+    sums = [[0, *accumulate(n * p**k for p, n in zip(prices, copies))] for k in (0, 1, 2)]
+    start, end, passes = 0, len(prices), 0
+    while True:
+        count, total, squares = (prefix[end] - prefix[start] for prefix in sums)
+        low, high = _limits(count, total, squares, sigmas)
+        if low <= prices[start] and prices[end - 1] <= high:
+            return count, sum(copies) - count, passes, prices[start], prices[end - 1], total / count
+        start, end = bisect_left(prices, low, start, end), bisect_right(prices, high, start, end)
+        passes += 1
 
-    def final_range(values: list[int], copies: list[int]) -> dict[str, int]:
-        sums = [[0, *accumulate(n * v**k for v, n in zip(values, copies))] for k in (0, 1, 2)]
-        start, end, passes = 0, len(values), 0
-        while True:
-            low, high = _limits(*(prefix[end] - prefix[start] for prefix in sums), sigmas)
-            kept = bisect_left(values, low, start, end), bisect_right(values, high, start, end)
-            if kept == (start, end):
-                return {"rounds": passes, "low_price": values[start], "high_price": values[end - 1]}
-            (start, end), passes = kept, passes + 1
 
-    result = pa.struct({"rounds": pa.int32(), "low_price": pa.int64(), "high_price": pa.int64()})
+def _clip_in_tasks(prices: DataFrame, sigmas: int) -> DataFrame:
+    """Take each small group through all its passes in one go."""
 
-    @F.arrow_udf("rounds int, low_price bigint, high_price bigint")
-    def final_ranges(values: pa.Array, copies: pa.Array) -> pa.Array:
-        return pa.array([final_range(*group) for group in _rows(values, copies)], result)
+    @F.arrow_udf(from_arrow_type(_OUTCOME))
+    def clip(values: pa.Array, copies: pa.Array) -> pa.Array:
+        return pa.array([_clip_group(*group, sigmas) for group in _rows(values, copies)], _OUTCOME)
 
     counts = F.sort_array(F.collect_list(F.struct("price", "copies"))).alias("counts")
     groups = prices.groupBy(_GROUP).agg(counts)
-    ranges = groups.withColumn("range", final_ranges("counts.price", "counts.copies"))
-    return ranges.select(*_GROUP, "range.*")
+    clipped = groups.withColumn("outcome", clip("counts.price", "counts.copies"))
+    return clipped.select(*_GROUP, "outcome.*")
 
 
 def _clip_across_tasks(prices: DataFrame, sigmas: int) -> DataFrame:
-    """Find the large groups' final price ranges with one distributed aggregate per pass."""
+    """Narrow each large group's ``allowed`` range with one distributed aggregate per pass."""
 
     @F.arrow_udf("array<bigint>")
     def narrowed(*moments: pa.Array) -> pa.Array:
@@ -97,21 +100,29 @@ def _clip_across_tasks(prices: DataFrame, sigmas: int) -> DataFrame:
         return pa.array(ranges, pa.list_(pa.int64()))
 
     moments = _moments()
-    is_settled = F.col("next") == F.array("low_price", "high_price")
-    settled, passes = None, 0
-    while not (prices := checkpointed(prices)).isEmpty():
-        groups = prices.groupBy(_GROUP).agg(*(value.alias(name) for name, value in moments.items()))
-        groups = checkpointed(
-            groups.select(*_GROUP, "low_price", "high_price", narrowed(*moments).alias("next"))
-        )
-        done = groups.where(is_settled).drop("next").withColumn("rounds", F.lit(passes))
-        settled, passes = done if settled is None else settled.unionByName(done), passes + 1
-        prices = (
-            prices.join(groups.where(~is_settled), _GROUP)
-            .where(F.col("price").between(F.col("next")[0], F.col("next")[1]))
-            .select(prices.columns)
+
+    def summarise(kept: DataFrame, ticks: Column, passes: Column) -> DataFrame:
+        aggregates = moments | {"ticks": ticks, "rounds": passes}
+        groups = kept.groupBy(_GROUP).agg(*(v.alias(name) for name, v in aggregates.items()))
+        return groups.withColumn("allowed", narrowed(*moments))
+
+    is_settled = F.col("allowed") == F.array("low_price", "high_price")
+    groups = checkpointed(summarise(prices, F.sum("copies"), F.lit(0)))
+    while not (unsettled := groups.where(~is_settled)).isEmpty():
+        kept = join_null_safe(prices, unsettled, _GROUP).where(
+            "price BETWEEN allowed[0] AND allowed[1]"
         )
-    return settled
+        revised = summarise(kept, F.max("ticks"), F.max("rounds") + 1)
+        groups = checkpointed(groups.where(is_settled).unionByName(revised))
+    return groups.selectExpr(
+        *_GROUP,
+        "kept",
+        "ticks - kept AS removed",
+        "rounds",
+        "low_price",
+        "high_price",
+        "double(total) / kept AS mean_price",
+    )
 
 
 def _moments() -> dict[str, Column]:
@@ -121,7 +132,7 @@ def _moments() -> dict[str, Column]:
     return {
         "low_price": F.min(price),
         "high_price": F.max(price),
-        "count": F.sum(copies),
+        "kept": F.sum(copies),
         "total": F.sum(exact(price) * copies),
         "squares_0": F.sum(low * low * copies),
         "squares_1": F.sum(low * high * copies * 2),

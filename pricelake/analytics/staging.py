@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.json_text import json_members, json_type
 from pricelake.functions.values import exact
+from pricelake.operators.keys import join_null_safe
 from pricelake.schemas import TICK
 from pricelake.sources.notifications import announcements, queue_messages
 from pricelake.sources.objects import ADDRESS
@@ -63,7 +64,7 @@ def resent_batches(raw: DataFrame) -> DataFrame:
     same_rows = ["row_count", "content"]
     first = F.min(F.struct("received_at", "batch_id")).alias("original")
     return (
-        batches.join(batches.groupBy(same_rows).agg(first), same_rows)
+        join_null_safe(batches, batches.groupBy(same_rows).agg(first), same_rows)
         .where(F.col("batch_id") != F.col("original.batch_id"))
         .selectExpr(
             "batch_id",

@@ -4,7 +4,7 @@ Spark's ``date_trunc``, ``date_format`` and ``timestampdiff`` pass through the s
 and go wrong around clock changes. These expressions don't.
 """
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def in_utc(instant: Column) -> Column:
+    """Return the UTC wall time of a timestamp with zone."""
+    return time_literal(datetime(1970, 1, 1)) + F.unix_micros(instant) * F.lit(timedelta.resolution)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Return ``end - start`` in seconds, exact to the microsecond."""
     return (end - start).cast("decimal(18,6)")

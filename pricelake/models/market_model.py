@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.operators.closes import log_returns
+from pricelake.operators.closes import join_by_date, log_returns
 
 # Means of equal numbers can differ in their last bits, and still count as constant.
 _ROUNDING = 1e-12
@@ -16,7 +16,7 @@ def fit_market_model(closes: DataFrame, min_returns: int = 60) -> DataFrame:
     """
     returns = log_returns(closes).select("company", "close_date", F.col("log_return").alias("own"))
     market = returns.groupBy("close_date").agg(F.avg("own").alias("market"))
-    companies = returns.join(market, "close_date").groupBy("company")
+    companies = join_by_date(returns, market, "close_date").groupBy("company")
     return companies.agg(
         F.count("*").alias("return_count"),
         F.when(_varies("market"), F.regr_intercept("own", "market")).alias("alpha"),

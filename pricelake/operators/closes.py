@@ -39,6 +39,14 @@ def closes_before(daily: DataFrame, first_day: date | None, last_day: date | Non
     )
 
 
+def join_by_date(rows: DataFrame, calendar: DataFrame, on: str) -> DataFrame:
+    """Join a table that has at most one row per date, without shuffling ``rows``.
+
+    Its size doesn't grow with the data: even all dates of the years 1 to 9999 are 3.7 million rows.
+    """
+    return rows.join(F.broadcast(calendar), on)
+
+
 def with_previous(closes: DataFrame) -> DataFrame:
     """Add the ``previous_date`` and ``previous_price`` of each close, however old they are."""
     return closes.withColumns(

@@ -14,7 +14,11 @@ MAX_BROADCAST_KEYS = 2_000_000
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on equal ``keys``, where null matches null. The result has the left side's keys."""
+    """Join on equal ``keys``, where null matches null. The result has the left side's keys.
+
+    Spark can split a dominant key of this join even if one side is an aggregate on the same keys,
+    because it shuffles both sides anew. In a plain equi-join it would not.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
@@ -44,9 +48,8 @@ def new_records(
 ) -> DataFrame:
     """Keep the incoming rows, repeats included, whose key isn't stored."""
     stored_keys = stored.select(*keys).distinct()
-    if nulls_match:
-        return join_null_safe(incoming, stored_keys, keys, "left_anti")
-    return incoming.join(stored_keys, list(keys), "left_anti")
+    matchable = stored_keys if nulls_match else stored_keys.dropna()
+    return join_null_safe(incoming, matchable, keys, "left_anti")
 
 
 def first_arrivals(
@@ -72,15 +75,11 @@ def compare_with_stored(closes: DataFrame, daily: DataFrame) -> DataFrame:
     """Put each incoming close's ``new_price`` beside every ``stored_price`` of its key.
 
     ``outcome`` is ``new``, ``same`` or ``different``; an insert-only load ignores the last two.
+    Spark can split only one side of an outer join, so this is an inner join plus the new rows.
     """
-    stored = daily.select(
-        *DAILY_KEY, F.col("close_price").alias("stored_price"), F.lit(True).alias("is_stored")
-    )
-    outcome = (
-        F.when(F.isnull("is_stored"), "new")
-        .when(F.col("new_price") == F.col("stored_price"), "same")
-        .otherwise("different")
-    )
     incoming = closes.withColumnRenamed("close_price", "new_price")
-    compared = join_null_safe(incoming, stored, DAILY_KEY, "left")
-    return compared.withColumn("outcome", outcome).drop("is_stored")
+    stored = daily.select(*DAILY_KEY, F.col("close_price").alias("stored_price"))
+    outcome = F.when(F.col("new_price") == F.col("stored_price"), "same").otherwise("different")
+    known = join_null_safe(incoming, stored, DAILY_KEY).withColumn("outcome", outcome)
+    new = new_records(incoming, stored, DAILY_KEY).withColumn("outcome", F.lit("new"))
+    return known.unionByName(new, allowMissingColumns=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake.operators.cleaning import as_daily, as_history, clean_closes, valid
 from pricelake.operators.copies import count_copies, expand_copies
-from pricelake.operators.keys import candidates, join_null_safe, new_records
+from pricelake.operators.keys import candidates, join_null_safe
 from pricelake.operators.latest import last_prices_by_day
 from pricelake.plans.snapshot import refresh_snapshot
 from pricelake.schemas import DAILY_KEY, TICK
@@ -70,7 +70,8 @@ def backfill_daily(history: DataFrame, daily: Table) -> DataFrame:
     closes = last_prices_by_day(history).withColumnsRenamed(
         {"symbol": "company", "price_day": "close_date", "price": "close_price"}
     )
-    missing = new_records(closes, daily.read(), DAILY_KEY, nulls_match=False)
+    stored_keys = daily.read().select(*DAILY_KEY).distinct()
+    missing = closes.join(stored_keys, list(DAILY_KEY), "left_anti")
     return daily.read(daily.append(as_daily(missing)))
 
 

@@ -4,7 +4,6 @@ Ticks have no key, so repeated and late ones all go in. To make a load safe to r
 a `LoadId`: the history takes each id once, and a second run only finishes the snapshot.
 """
 
-import logging
 import time
 from collections.abc import Sequence
 from dataclasses import replace
@@ -23,8 +22,6 @@ from pricelake.session import cached, checkpointed
 from pricelake.sources.table import LoadId, Table
 from pricelake.sources.tick_files import TickParser, files_behind, parse_ticks, read_tick_lines
 
-_log = logging.getLogger(__name__)
-
 
 def load_tick_files(
     paths: Sequence[str],
@@ -34,7 +31,12 @@ def load_tick_files(
     load: LoadId | None = None,
     parse: TickParser = parse_ticks,
 ) -> LoadReport:
-    """Load JSON-lines files or folders as one load. Tables that are absent are created."""
+    """Load JSON-lines files or folders as one load. Tables that are absent are created.
+
+    Both tables are opened first, so that an unreadable one stops the load before it writes.
+    """
+    history.read()
+    snapshot.read()
     raw = parse(read_tick_lines(history.spark, paths))
     return load_ticks(raw, history, snapshot, load_time or utc_now(), load)
 
@@ -42,13 +44,8 @@ def load_tick_files(
 def load_ticks(
     raw: DataFrame, history: Table, snapshot: Table, load_time: datetime, load: LoadId | None = None
 ) -> LoadReport:
-    """Append raw ticks to the history, then refresh the snapshot.
-
-    Both tables are opened first, so that an unreadable one stops the load before it writes.
-    """
+    """Append raw ticks to the history, then refresh the snapshot. Empty input changes neither."""
     started = time.monotonic()
-    history.read()
-    snapshot.read()
     report = append_ticks(raw, history, load_time, load)
     if report.ingested:
         refresh_snapshot(history, snapshot, load_time)
@@ -91,16 +88,20 @@ def load_each_file(
     return report
 
 
+def refusal_table(spark: SparkSession, path: str) -> Table:
+    """Return the table of batches that the strict load refused, at ``path``."""
+    schema = "batch_id bigint, received_at timestamp_ntz, ingested bigint, first_bad_line bigint"
+    return Table(spark, path, schema)
+
+
 def load_ticks_strict(
-    raw: DataFrame, history: Table, load_time: datetime, load: LoadId | None = None
-) -> DataFrame:
-    """Append only the batches in which every row is valid; return a verdict for each batch."""
+    raw: DataFrame, history: Table, refusals: Table, load_time: datetime, load: LoadId | None = None
+) -> None:
+    """Append the batches in which every row is valid, and list each other one in ``refusals``."""
     with cached(type_ticks(raw)) as typed:
         verdicts = checkpointed(strict_verdicts(typed))
+        refusals.append(verdicts.where(F.col("status") == FAILED).drop("status"), load)
         history.append(as_history(accepted_rows(typed, verdicts), load_time), load)
-    if refused := verdicts.where(F.col("status") == FAILED).count():
-        _log.warning("%d tick batches were refused", refused)
-    return verdicts
 
 
 def quarantine_table(spark: SparkSession, path: str) -> Table:

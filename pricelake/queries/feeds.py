@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.analytics import staging
 from pricelake.functions.values import exact
@@ -13,6 +14,7 @@ from pricelake.queries import shared_sql as sql
 from pricelake.queries.dataset import Dataset
 from pricelake.queries.sandbox import RUN_TIME, Sandbox
 from pricelake.schemas import TICK
+from pricelake.session import spread
 from pricelake.sources import daily_files, records, tick_files
 from pricelake.sources.notifications import announced_paths, queue_messages
 from pricelake.streaming import transport
@@ -160,7 +162,7 @@ FROM (
 def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole history to a stream; return each record with its parsed payload."""
     stream = records.FolderStream(Sandbox(spark).path("stream"))
-    records.publish_ticks(Dataset(spark, data_dir).history, stream)
+    records.publish_ticks(spread(Dataset(spark, data_dir).history), stream)
     published = stream.read(spark).selectExpr("key AS partition_key", "string(value) AS payload")
     return published.select("*", _written_tick("payload"))
 
@@ -182,7 +184,7 @@ def publish_deliver_load_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     stream, lake = records.FolderStream(box.path("stream")), box.lake
     publish, deliver, load = map(box.schedule.of, ("publish", "deliver", "load"))
 
-    def start_stages(raw: DataFrame):
+    def start_stages(raw: DataFrame) -> StreamingQuery:
         box.run(lambda: transport.publish_stream(raw, stream, publish))
         published, set_aside = stream.read(spark, streaming=True), box.path("undecodable")
         box.run(lambda: transport.deliver_records(published, box.staging, set_aside, deliver))
@@ -206,7 +208,7 @@ def export_daily_csv(
     spark: SparkSession, data_dir: str, export_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Export the daily table as CSV; return the files as the daily loader reads them."""
-    daily, folder = Dataset(spark, data_dir).daily, Sandbox(spark).path("exports")
+    daily, folder = spread(Dataset(spark, data_dir).daily), Sandbox(spark).path("exports")
     export = daily_files.export_daily_csv(daily, folder, export_time)
     columns = (F.col(column).alias(name) for name, column in daily_files.HEADER.items())
     exported = daily_files.read_daily_files(spark, [export.path])
@@ -222,7 +224,7 @@ FROM stream_prices_history
 def export_ticks_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history as JSON lines; return each line's values and number of fields."""
     folder = Sandbox(spark).path("export")
-    tick_files.export_ticks_json(Dataset(spark, data_dir).history, folder)
+    tick_files.export_ticks_json(spread(Dataset(spark, data_dir).history), folder)
     field_count = F.size(F.json_object_keys("line")).alias("field_count")
     return tick_files.read_tick_lines(spark, [folder]).select(_written_tick("line"), field_count)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.operators.bars import BAR_VALUES
-from pricelake.operators.cleaning import clean_ticks, valid
+from pricelake.operators.cleaning import type_ticks
 from pricelake.plans.snapshot import rebuild_snapshot
 from pricelake.queries import shared_sql as sql
 from pricelake.queries.dataset import Dataset
@@ -102,7 +102,7 @@ def stream_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark)
     bars = summaries.LiveBars(spark, box.path("bars"), _REPLAY_PERIOD)
     box.replay(
-        lambda records: bars.start(valid(decode_records(records)), box.schedule),
+        lambda records: bars.start(decode_records(records), box.schedule),
         arrived_at=Dataset(spark, data_dir).records,
     )
     return bars.table.read().select("symbol", "bar_start", *BAR_VALUES)
@@ -121,7 +121,7 @@ def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark)
     averages = summaries.SlidingAverages(spark, box.path("averages"), _REPLAY_PERIOD)
     box.replay(
-        lambda raw: averages.start(clean_ticks(raw), box.schedule),
+        lambda raw: averages.start(type_ticks(raw), box.schedule),
         received_at=Dataset(spark, data_dir).table("raw_ticks"),
     )
     return averages.table.read().drop("price_sum", "period")
@@ -149,7 +149,7 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark)
     sessions = summaries.FeedSessions(spark, box.path("sessions"), _REPLAY_PERIOD)
     box.replay(
-        lambda raw: sessions.start(clean_ticks(raw), box.schedule),
+        lambda raw: sessions.start(type_ticks(raw), box.schedule),
         received_at=Dataset(spark, data_dir).table("raw_ticks"),
     )
     return sessions.table.read().drop("period")

@@ -113,9 +113,10 @@ def load_ticks_strict(
     spark: SparkSession, data_dir: str, load_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Load the raw batches in which every row is valid into a new history, and return it."""
-    history = Sandbox(spark).lake.history
-    tick_load.load_ticks_strict(Dataset(spark, data_dir).raw("raw_ticks"), history, load_time)
-    return history.read()
+    raw, box = Dataset(spark, data_dir).raw("raw_ticks"), Sandbox(spark)
+    refusals = tick_load.refusal_table(spark, box.path("refusals"))
+    tick_load.load_ticks_strict(raw, box.lake.history, refusals, load_time)
+    return box.lake.history.read()
 
 
 EXTRA_FIELDS_SQL = f"""

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.values import exact
 from pricelake.lake import history_table
+from pricelake.operators.closes import join_by_date
 from pricelake.plans import maintenance
 from pricelake.plans.snapshot import rebuild_snapshot, refresh_snapshot
 from pricelake.queries import shared_sql as sql
 from pricelake.queries.dataset import Dataset
 from pricelake.queries.sandbox import RUN_TIME, Sandbox
+from pricelake.session import checkpointed
 
 LATEST_PRICES_SQL = f"""
 WITH {sql.WELL_FILED}
@@ -113,13 +115,18 @@ def compact_tick_history(
     )
 
 
-def _by_load_day(history: DataFrame) -> DataFrame:
-    """Give each day of loading a Spark partition, and so files, of its own."""
-    dated = history.withColumn("load_day", F.to_date("etl_loading_ts"))
-    days = dated.select("load_day").distinct()
-    numbered = days.withColumn("day_no", F.row_number().over(Window.orderBy("load_day")))
-    spread = dated.join(numbered, "load_day").repartitionById(max(days.count(), 1), "day_no")
-    return spread.select(history.columns)
+def _by_load_day(history: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
+    """Give each day of loading tasks, and so files, of its own. A busy day gets several."""
+    load_day = F.to_date("etl_loading_ts").alias("load_day")
+    days = history.groupBy(load_day).agg(F.ceil(F.count("*") / rows_per_task).alias("tasks"))
+    days = checkpointed(
+        days.withColumn("last_task", F.sum("tasks").over(Window.orderBy("load_day")))
+    )
+    (tasks,) = days.agg(F.sum("tasks")).first()
+    dated = history.select("*", load_day, F.col("_metadata.row_index").alias("row_no"))
+    task = (F.col("last_task") - F.pmod("row_no", "tasks")).cast("int")
+    laid_out = join_by_date(dated, days, "load_day").repartitionById(tasks or 1, task)
+    return laid_out.select(history.columns)
 
 
 KEPT_AND_ARCHIVED_SQL = f"""

@@ -1,4 +1,8 @@
-"""The keyed tick stream: records with a ``key`` and a binary ``value``."""
+"""The keyed tick stream.
+
+A record is written as a ``key`` and a binary ``value``. Readers also get its ``shard``, a
+``record_id`` and the time it ``arrived_at``.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pricelake.errors import TableConflictError, required
+from pricelake.functions.times import in_utc
 from pricelake.operators.cleaning import type_ticks
 from pricelake.operators.columns import with_columns_once
 from pricelake.sources.folders import Folder
@@ -31,9 +36,15 @@ class FolderStream:
         required(self.name, "the stream name")
 
     def read(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
-        """Read ``key``, ``value`` and ``shard`` from the oldest record on."""
+        """Read from the oldest record on. A record's id and arrival time come from its file."""
         reader = spark.readStream if streaming else spark.read
-        return reader.schema("key string, value binary, shard int").parquet(self.name)
+        first_id_of_file = F.shiftright(F.xxhash64("_metadata.file_path"), 1)
+        return (
+            reader.schema("key string, value binary, shard int")
+            .parquet(self.name)
+            .withColumn("record_id", first_id_of_file + F.col("_metadata.row_index"))
+            .withColumn("arrived_at", in_utc(F.col("_metadata.file_modification_time")))
+        )
 
     def write(self, records: DataFrame) -> None:
         """Append a batch of records."""
@@ -64,10 +75,16 @@ class KafkaStream:
         required(self.name, "the stream name")
 
     def read(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
-        """Read ``key``, ``value`` and ``shard`` from the oldest record on."""
+        """Read from the oldest record on. A record's id is made of its partition and offset."""
         reader = (spark.readStream if streaming else spark.read).format("kafka")
         records = reader.load(subscribe=self.name, startingOffsets="earliest", **self.options)
-        return records.selectExpr("CAST(key AS string) AS key", "value", "partition AS shard")
+        return records.select(
+            F.col("key").cast("string"),
+            "value",
+            F.col("partition").alias("shard"),
+            F.expr("shiftleft(bigint(`partition`), 48) + `offset`").alias("record_id"),
+            in_utc(F.col("timestamp")).alias("arrived_at"),
+        )
 
     def write(self, records: DataFrame) -> None:
         """Append a batch of records."""
@@ -90,11 +107,16 @@ def encode_records(ticks: DataFrame, newline: bool = True) -> DataFrame:
     return ticks.select(F.col("symbol").alias("key"), text.cast("binary").alias("value"))
 
 
-def publish_ticks(ticks: DataFrame, stream: RecordStream, newline: bool = True) -> dict[str, int]:
-    """Publish every tick and report the counts. A record that can't be written fails the job."""
+def publish_ticks(
+    ticks: DataFrame, stream: RecordStream | str, newline: bool = True
+) -> dict[str, int]:
+    """Publish every tick to a stream, or to the `FolderStream` of that name, and report the counts.
+
+    A record that can't be written fails the job, so a report never has failed records.
+    """
+    sink = stream if isinstance(stream, RecordStream) else FolderStream(stream)
     written = Observation()
-    records = encode_records(ticks, newline).observe(written, F.count("*").alias("records"))
-    required(stream, "the stream name").write(records)
+    sink.write(encode_records(ticks, newline).observe(written, F.count("*").alias("records")))
     return {"FailedRecordCount": 0, "SuccessRecordCount": written.get["records"]}
 
 

@@ -43,6 +43,11 @@ class Version:
     loads: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def schema(self) -> str:
+        """The columns as DDL."""
+        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
+
     def has(self, load: LoadId | None) -> bool:
         """Tell whether that load has been published already."""
         return load is not None and self.loads.get(load.source, -1) >= load.number
@@ -99,14 +104,23 @@ class Table:
         folders = version.folders if folders is None else folders
         if not folders:
             return self.spark.sql(_no_rows(version.columns))
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in version.columns.items())
-        reader = self.spark.read.schema(schema).option("basePath", self.root.uri)
+        reader = self.spark.read.schema(version.schema).option("basePath", self.root.uri)
         return reader.parquet(*(self.root / folder for folder in folders)).select(*version.columns)
 
     def added_since(self, earlier: Version) -> DataFrame:
         """Return the rows of the folders that ``earlier`` didn't have."""
         return self.read(sorted(set(self.version().folders) - set(earlier.folders)))
 
+    def follow(self) -> DataFrame:
+        """Stream every row that is written to the table, at least once.
+
+        The stream sees files, not versions: rewritten rows come again, and so do those of a write
+        that stopped just before it was published.
+        """
+        version = self.version()
+        reader = self.spark.readStream.schema(f"{version.schema}, {_WRITE} string")
+        return reader.parquet(self.root.uri).select(*version.columns)
+
     def require(self) -> None:
         """Fail unless the table exists and all its folders can be listed. No row is scanned."""
         if not self.version().number:
@@ -218,6 +232,13 @@ class Table:
         )
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Return the current rows of any existing table, whose versions record its columns."""
+    table = Table(spark, path, "struct<>")
+    table.require()
+    return table.read()
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricelake.functions.times import period_start
 from pricelake.functions.values import exact
 from pricelake.operators.bars import merge_bars, single_tick_bars
-from pricelake.operators.cleaning import BAD_PRICE, BAD_TIME
+from pricelake.operators.cleaning import BAD_PRICE, BAD_TIME, valid
 from pricelake.session import cached
 from pricelake.sources.table import LoadId, Table
 from pricelake.streaming.schedule import Schedule
@@ -46,8 +46,8 @@ class Summary(ABC):
         self.period = self.table.version().notes.get("period", period)
 
     @abstractmethod
-    def parts(self, rows: DataFrame) -> DataFrame:
-        """Turn each input row into summary rows that stand for it alone."""
+    def parts(self, typed: DataFrame) -> DataFrame:
+        """Turn each typed tick into summary rows that stand for it alone."""
 
     @abstractmethod
     def merge(self, parts: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ class Summary(ABC):
         return distinct_periods(new)
 
     def start(self, stream: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Keep the table current from ``stream``."""
+        """Keep the table current from a stream of typed ticks."""
         return schedule.for_each_batch(self.parts(stream), self.add)
 
     def add(self, parts: DataFrame, load: LoadId) -> None:
@@ -86,8 +86,8 @@ class LiveBars(Summary):
     time = "bar_start"
     minutes = 5
 
-    def parts(self, rows: DataFrame) -> DataFrame:
-        return single_tick_bars(rows, self.minutes)
+    def parts(self, typed: DataFrame) -> DataFrame:
+        return single_tick_bars(valid(typed), self.minutes)
 
     def merge(self, parts: DataFrame) -> DataFrame:
         return merge_bars(parts)
@@ -104,8 +104,8 @@ class SlidingAverages(Summary):
     length = "15 minutes"
     step = "5 minutes"
 
-    def parts(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.isnotnull("symbol")).select(
+    def parts(self, typed: DataFrame) -> DataFrame:
+        return valid(typed).where(F.isnotnull("symbol")).select(
             "symbol",
             F.window("produced_at", self.length, self.step)["start"].alias("period_start"),
             F.lit(1).alias("tick_count"),
@@ -131,8 +131,8 @@ class FeedSessions(Summary):
     time = "last_at"
     longest_pause = timedelta(minutes=5)
 
-    def parts(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.isnotnull("symbol")).selectExpr(
+    def parts(self, typed: DataFrame) -> DataFrame:
+        return valid(typed).where(F.isnotnull("symbol")).selectExpr(
             "symbol",
             "produced_at AS first_at",
             "produced_at AS last_at",
@@ -189,7 +189,7 @@ class FeedHealth(Summary):
     time = "hour_start"
     late_after = timedelta(minutes=5)
 
-    def parts(self, rows: DataFrame) -> DataFrame:
+    def parts(self, typed: DataFrame) -> DataFrame:
         well_formed, accepted = F.col("well_formed"), F.isnull("fault")
         delay = F.col("arrived_at") - F.col("produced_at")
         counts = {
@@ -201,7 +201,7 @@ class FeedHealth(Summary):
             "accepted": accepted,
             "late": accepted & (delay > F.lit(self.late_after)),
         }
-        return rows.select(
+        return typed.select(
             period_start(F.col("arrived_at"), 60).alias("hour_start"),
             *(count.cast("bigint").alias(name) for name, count in counts.items()),
         )

@@ -15,6 +15,7 @@ from tests import awkward_data
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "4",

@@ -5,9 +5,11 @@ import json
 
 import pytest
 
+from pricelake import schemas
 from pricelake.cli import main
 from pricelake.queries.catalog import QUERIES
-from tests.support import bag, history_of, put
+from pricelake.sources.table import read_table
+from tests.support import bag, batch, history_of, put
 
 
 @pytest.fixture
@@ -47,6 +49,30 @@ def test_ticks_travel_from_the_publisher_to_sql(spark, lake, run, tmp_path):
     assert run("backfill", *at_lake) == {"records_appended": 1}
 
 
+def test_live_jobs_read_what_the_publisher_wrote(spark, lake, run, tmp_path):
+    def kept(*command, table="", options=()):
+        name = "-".join(command)
+        run(*command, "@stream", f"@{name}", "--checkpoint", f"@progress/{name}", *options)
+        return read_table(spark, str(tmp_path / name / table))
+
+    at_lake = ("--lake", "@lake")
+    ticks = history_of(spark, ("A", 100, "2024-01-02 10:00"), ("A", 200, "2024-01-02 10:01"))
+    ticks.coalesce(1).write.parquet(str(tmp_path / "ticks"))
+    closes = batch(1, "2024-01-01", ("A", "2024-01-01", "100"))
+    spark.createDataFrame(closes, schemas.RAW_DAILY).write.parquet(str(tmp_path / "closes"))
+    run("correct", "@closes", *at_lake)
+    run("publish", "@ticks", "@stream")
+    assert '"price":100' in run("peek", "@stream")
+    assert run("replay", "@stream", *at_lake) == {"records_appended": 2}
+
+    assert bag(kept("summarise", "bars"), "open_price", "close_price") == {(100, 200): 1}
+    assert bag(kept("band-alerts", options=at_lake), "price") == {(200,): 1}
+    assert bag(kept("jump-alerts"), "previous_price") == {(100,): 1}
+    verdicts = kept("check-delivery", table="verdicts", options=at_lake)
+    assert bag(verdicts, "delivered") == {(True,): 2}
+    assert "above" in run("show", "@band-alerts")
+
+
 def test_closes_arrive_by_path_by_watching_and_by_event(run, tmp_path, monkeypatch):
     at_lake = ("--lake", "@lake")
     for company in "AB":

@@ -6,7 +6,8 @@ import pytest
 
 from pricelake import schemas
 from pricelake.errors import MissingSettingError, TableConflictError
-from pricelake.operators.cleaning import clean_ticks
+from pricelake.functions.times import utc_now
+from pricelake.operators.cleaning import type_ticks
 from pricelake.sources.records import FolderStream, publish_ticks
 from pricelake.streaming import alerts, loads, summaries, transport
 from pricelake.streaming.delivery_check import DeliveryCheck
@@ -93,11 +94,11 @@ def test_the_last_batch_snapshot_never_goes_back(spark, raw, tmp_path, schedule)
 def test_a_late_tick_revises_its_bar_and_no_other_day(spark, raw, tmp_path, schedule):
     bars = summaries.LiveBars(spark, str(tmp_path / "bars"))
     raw.send(batch(1, "2025-01-01", ("A", "5", "2020-01-01 10:04:00"), ("A", "1", "2024-01-01")))
-    bars.start(clean_ticks(raw.stream), schedule).awaitTermination()
+    bars.start(type_ticks(raw.stream), schedule).awaitTermination()
     other_day = bars.table.version().folders_of(["2024-01-01"])
 
     raw.send(batch(2, "2025-01-02", ("A", "7", "2020-01-01 10:00:00")))
-    crash_and_resume(lambda: bars.start(clean_ticks(raw.stream), schedule), bars.table)
+    crash_and_resume(lambda: bars.start(type_ticks(raw.stream), schedule), bars.table)
     stored = bag(bars.table.read(), "open_price", "close_price", "tick_count")
     assert stored == {(7, 5, 2): 1, (1, 1, 1): 1}
     assert other_day and bars.table.version().folders_of(["2024-01-01"]) == other_day
@@ -112,7 +113,7 @@ def test_late_ticks_unite_sessions_across_midnight(spark, raw, tmp_path, schedul
     ]
     for times, expected_counts in waves:
         raw.send(batch(1, "2025-01-01", *(("A", "1", time) for time in times)))
-        sessions.start(clean_ticks(raw.stream), schedule).awaitTermination()
+        sessions.start(type_ticks(raw.stream), schedule).awaitTermination()
         assert sorted(row.tick_count for row in sessions.table.read().collect()) == expected_counts
 
 
@@ -185,10 +186,12 @@ def test_publishing_keeps_a_key_in_one_shard_and_reports_counts(spark, tmp_path)
     published = stream.read(spark).collect()
     assert len({(row.key, row.shard) for row in published}) == 20
     assert len({row.shard for row in published}) == 4
+    assert len({row.record_id for row in published}) == 200
+    assert all(abs(utc_now() - row.arrived_at).total_seconds() < 1800 for row in published)
     assert sum(row.value.endswith(b"}\n") for row in published) == 100
     assert sum(row.value.endswith(b"}") for row in published) == 100
     with pytest.raises(MissingSettingError):
-        FolderStream("")
+        publish_ticks(ticks, "")
 
 
 def test_batch_and_streaming_publishers_do_not_share_a_folder(spark, raw, tmp_path, schedule):

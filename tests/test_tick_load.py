@@ -118,8 +118,9 @@ def test_refused_batches_are_reported_and_rejected_rows_kept(spark, lake, tmp_pa
     rows = batch(1, "2025-01-01", ("A", "1", "2024-01-01"), ("A", "x", "y"), ("A", "2", "y"))
     rows += batch(2, "2025-01-01", (None, "3", "2024-01-01"))
     raw = spark.createDataFrame(rows, schemas.RAW_TICKS)
-    verdicts = tick_load.load_ticks_strict(raw, lake.history, NOW)
-    assert bag(verdicts, "first_bad_line", "status") == {(2, "failed"): 1, (None, "loaded"): 1}
+    refusals = tick_load.refusal_table(spark, str(tmp_path / "refusals"))
+    tick_load.load_ticks_strict(raw, lake.history, refusals, NOW)
+    assert bag(refusals.read(), "batch_id", "first_bad_line") == {(1, 2): 1}
     assert bag(lake.history.read(), "price") == {(3,): 1}
 
     quarantine = tick_load.quarantine_table(spark, str(tmp_path / "quarantine"))
