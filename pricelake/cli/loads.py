@@ -18,21 +18,27 @@ _HANDLERS = {
     "tick-messages": handlers.on_tick_messages,
 }
 _PATHS = option("paths", "files or folders", nargs="+")
+_STRICT = option("--strict", "load nothing if any value is unparseable", action="store_true")
+_LOAD_ID = option("--load-id", "name of the load, which makes running it again harmless")
 
 
-@command("load-daily", _PATHS, *LAKE)
+@command("load-daily", _PATHS, *LAKE, _STRICT)
 def _load_daily(args: Namespace) -> Any:
     """Load CSV files of closes, appending only keys that aren't stored."""
-    return daily_load.load_daily_files(args.paths, open_lake(args).daily)
+    return daily_load.load_daily_files(args.paths, open_lake(args).daily, strict=args.strict)
 
 
-@command("load-ticks", _PATHS, *LAKE, LAYOUT, option("--load-id", "makes a rerun harmless"))
+@command("load-ticks", _PATHS, *LAKE, LAYOUT, _STRICT, _LOAD_ID)
 def _load_ticks(args: Namespace) -> Any:
     """Load JSON-lines files of ticks into the history, and refresh the latest prices."""
-    lake, load = open_lake(args), LoadId(args.load_id) if args.load_id else None
-    parse = PARSERS[args.layout]
+    lake = open_lake(args)
     return tick_load.load_tick_files(
-        args.paths, lake.history, lake.snapshot, load=load, parse=parse
+        args.paths,
+        lake.history,
+        lake.snapshot,
+        load=LoadId(args.load_id) if args.load_id else None,
+        parse=PARSERS[args.layout],
+        strict=args.strict,
     )
 
 

@@ -21,6 +21,10 @@ class TableConflictError(LakeError):
     """A destination is not in the state that the writer relies on."""
 
 
+class BadValueError(LakeError):
+    """A strict load met a value that it cannot parse."""
+
+
 class RowCountError(LakeError):
     """A rewrite that must keep every row came out with a different number of rows."""
 

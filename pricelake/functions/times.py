@@ -4,7 +4,8 @@ Spark's ``date_trunc``, ``date_format`` and ``timestampdiff`` pass through the s
 and go wrong around clock changes. These expressions don't.
 """
 
-from datetime import datetime, timedelta, timezone
+from collections.abc import Collection
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,12 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def is_one_of_days(column: str, days: Collection[date]) -> Column:
+    """Like ``isin``, but built in one call to Spark instead of several for each date."""
+    literals = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{column} IN ({literals})") if days else F.lit(False)
+
+
 def in_utc(instant: Column) -> Column:
     """Return the UTC wall time of a timestamp with zone."""
     return time_literal(datetime(1970, 1, 1)) + F.unix_micros(instant) * F.lit(timedelta.resolution)

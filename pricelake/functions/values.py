@@ -15,7 +15,7 @@ _CLOCK = r"[ T]\d\d:\d\d:\d\d(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
 # The group is the wall time. A zone may follow a time of day, but not a bare date.
 _TIME = rf"\A *+({_DATE}(?:{_CLOCK}|(?= *+\z))){_ZONE}? *+\z"
-_DATE_FIELDS = {"yyyy": r"(?<year>(?!0000)\d{4})", "MM": r"(?<month>\d\d)", "dd": r"(?<day>\d\d)"}
+_FIELD = "yyyy|MM|dd|HH|mm|ss"
 
 _BIGINT_DIGITS = 19
 
@@ -57,21 +57,31 @@ def exact_day(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
 
 
-def formatted_day(text: Column, formats: Sequence[str]) -> Column:
-    """Read a date written exactly in the first of the numeric ``formats`` that fits it.
+def formatted_time(text: Column, formats: Sequence[str]) -> Column:
+    """Read a time written exactly in the first of the numeric ``formats`` that fits it.
 
-    A format holds ``yyyy``, ``MM`` and ``dd`` once each, with any separators.
+    A format holds ``yyyy``, ``MM`` and ``dd``, perhaps ``HH``, ``mm`` and ``ss``, and separators.
+    Spark's own patterns would also accept signed years, and apply the session's time zone.
     """
-    return F.coalesce(*(_day_in(text, form) for form in formats), F.lit(None).cast("date"))
+    times = (_time_in(text, form) for form in formats)
+    return F.coalesce(*times, F.lit(None).cast("timestamp_ntz"))
 
 
-def _day_in(text: Column, form: str) -> Column:
-    if sorted(re.findall("yyyy|MM|dd|[A-Za-z]", form)) != sorted(_DATE_FIELDS):
-        raise ValueError(f"a date format must hold yyyy, MM and dd once each, not {form!r}")
-    layout = re.sub("yyyy|MM|dd", lambda field: _DATE_FIELDS[field[0]], re.escape(form))
-    pattern = rf"\A *+{layout} *+\z"
-    iso = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
-    return F.when(text.rlike(pattern), iso.try_cast("date"))
+def formatted_day(text: Column, formats: Sequence[str]) -> Column:
+    """Read the calendar day of a `formatted_time`."""
+    return formatted_time(text, formats).cast("date")
+
+
+def _time_in(text: Column, form: str) -> Column:
+    fields = re.findall(f"{_FIELD}|[A-Za-z]", form)
+    if sorted(fields) not in (["MM", "dd", "yyyy"], ["HH", "MM", "dd", "mm", "ss", "yyyy"]):
+        raise ValueError(f"{form!r} is not a numeric date or time format")
+    layout = re.sub(_FIELD, lambda field: rf"(?<{field[0]}>\d{{{len(field[0])}}})", re.escape(form))
+    pattern = rf"\A *+{layout} *+\z".replace("<yyyy>", "<yyyy>(?!0000)")
+    iso = "${yyyy}-${MM}-${dd}" + (" ${HH}:${mm}:${ss}" if "HH" in fields else "")
+    return F.when(
+        text.rlike(pattern), F.regexp_replace(text, pattern, iso).try_cast("timestamp_ntz")
+    )
 
 
 def exact(number: Column | str) -> Column:

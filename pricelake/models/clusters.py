@@ -5,8 +5,6 @@ and since no step raises the total distance, it ends at least as well as that si
 own k-means takes no starting point, so each step is one small aggregate here.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +42,7 @@ def cluster_companies(
         cluster = F.col("quadrant")
         centres, _ = _step(points, cluster, cluster)
         while centres:
-            nearest = _nearest(_completed(points, centres))
+            nearest = _nearest(_completed(points, centres))["cluster_no"]
             centres, moved = _step(points, nearest, cluster)
             if moved <= unsettled:
                 break
@@ -83,19 +81,17 @@ def _step(points: DataFrame, cluster: Column, before: Column) -> tuple[dict[int,
 def _completed(points: DataFrame, centres: dict[int, Centre]) -> dict[int, Centre]:
     """Restart each empty cluster at the point that lies farthest from all centres."""
     for number in sorted(set(range(CLUSTERS)) - set(centres)):
-        gap = F.array_min(_distances(list(centres.values())))
-        ((distance, x, y),) = points.agg(F.max(F.struct(gap, "x", "y"))).first()
+        farthest = F.max(F.struct(_nearest(centres)["distance"], "x", "y"))
+        ((distance, x, y),) = points.agg(farthest).first()
         if distance > _ROUNDING:
             centres = centres | {number: (x, y)}
     return centres
 
 
 def _nearest(centres: dict[int, Centre]) -> Column:
-    numbers = sorted(centres)
-    distances = _distances([centres[number] for number in numbers])
-    place = F.array_position(distances, F.array_min(distances)).cast("int")
-    return F.element_at(F.lit(numbers), place)
-
-
-def _distances(centres: Sequence[Centre]) -> Column:
-    return F.array(*(F.expr(f"pow(x - {x!r}d, 2) + pow(y - {y!r}d, 2)") for x, y in centres))
+    """Return the squared ``distance`` to the nearest centre, and its ``cluster_no``."""
+    options = (
+        f"struct(pow(x - {x!r}D, 2) + pow(y - {y!r}D, 2) AS distance, {number} AS cluster_no)"
+        for number, (x, y) in centres.items()
+    )
+    return F.expr(f"array_min(array({', '.join(options)}))")

@@ -16,6 +16,8 @@ from pricelake.schemas import DAILY_KEY
 from pricelake.sources.table import Table
 
 _RECENT_CLOSES = 5
+# Added to both prices, so that a very cheap share's step from 1 to 2 doesn't look like a spike.
+_DAMPING = 10.0
 _REGIME_EDGES = (0.02, 0.1, 0.5, 1.5)
 _PULLS = [tenths / 10 for tenths in range(11)]
 # A regime that was seen less often than this gets no pull.
@@ -73,7 +75,7 @@ def _with_features(closes: DataFrame) -> DataFrame:
     median = F.get("recent", ((F.size("recent") - 1) / 2).cast("int"))
     return (
         log_returns(closes.withColumn("recent", F.sort_array(F.array_compact(F.array(*earlier)))))
-        .withColumn("gap", F.ln(median / F.col("previous_price")))
+        .withColumn("gap", F.ln((median + _DAMPING) / (F.col("previous_price") + _DAMPING)))
         .withColumn("regime", _regime(F.col("gap")))
     )
 

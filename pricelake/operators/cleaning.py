@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.times import time_literal
-from pricelake.functions.values import event_day, event_time, exact_day, formatted_day, whole_price
+from pricelake.functions.values import (
+    event_day,
+    event_time,
+    exact_day,
+    formatted_day,
+    formatted_time,
+    whole_price,
+)
 from pricelake.operators.columns import with_columns_once
 from pricelake.schemas import DAILY_KEY, TICK
 
@@ -25,11 +32,14 @@ def valid(typed: DataFrame) -> DataFrame:
     return typed.where(F.isnull("fault")).drop("fault")
 
 
-def type_ticks(raw: DataFrame) -> DataFrame:
-    """Type ``price`` and ``produced_at`` in place, and add the row's ``fault``."""
-    typed = with_columns_once(
-        raw, price=whole_price(F.col("price")), produced_at=event_time(F.col("produced_at"))
-    )
+def type_ticks(raw: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
+    """Type ``price`` and ``produced_at`` in place, and add the row's ``fault``.
+
+    The time is read as ISO, or else in one of ``time_formats``.
+    """
+    text = F.col("produced_at")
+    time = F.coalesce(event_time(text), formatted_time(text, time_formats))
+    typed = with_columns_once(raw, price=whole_price(F.col("price")), produced_at=time)
     return typed.withColumn("fault", fault("price", "produced_at"))
 
 

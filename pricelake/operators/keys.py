@@ -27,10 +27,10 @@ def join_null_safe(
 def candidates(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Narrow a large table to a superset of the rows that share a key with ``incoming``.
 
-    ``time`` is one of the keys. Its range reaches the scan, which skips files by their statistics;
-    the partition year isn't used, since rows can be filed under the wrong one. When the incoming
-    rows are counted to be few, their key hashes also filter the scan, so that a small load never
-    shuffles the table. ``incoming`` is read here, so callers cache it.
+    ``time`` is one of the keys, and only its incoming range is kept. For a date, the scan skips
+    files by their statistics, which unlike the partition year also holds for misfiled rows. When
+    the incoming rows are counted to be few, their key hashes filter the scan as well, so that a
+    small load never shuffles the table. ``incoming`` is read here, so callers cache it.
     """
     count, first, last = incoming.agg(
         F.count("*"), F.min(time).cast("string"), F.max(time).cast("string")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricelake.errors import BadValueError
 from pricelake.operators.cleaning import BAD_PRICE, BAD_TIME
 
 SUCCESS = "success"
@@ -49,6 +50,12 @@ def count_valid(counts: Mapping[str, int]) -> int:
     return counts["ingested"] - counts[BAD_PRICE] - counts[BAD_TIME]
 
 
+def refuse_faults(counts: Mapping[str, int]) -> None:
+    """Fail a strict load if any of its rows has a fault."""
+    if count_valid(counts) < counts["ingested"]:
+        raise BadValueError(f"{counts[BAD_PRICE]} bad prices and {counts[BAD_TIME]} bad times")
+
+
 def finish_load(counts: Mapping[str, int], appended: int, started: float) -> LoadReport:
     """Build and log the report of a load that began at the monotonic time ``started``."""
     report = LoadReport(

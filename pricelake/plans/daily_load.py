@@ -17,7 +17,7 @@ from pricelake.operators.deliveries import (
     with_appended,
 )
 from pricelake.operators.keys import candidates, first_arrivals, new_records
-from pricelake.operators.reports import LoadReport, finish_load, quality_counts
+from pricelake.operators.reports import LoadReport, finish_load, quality_counts, refuse_faults
 from pricelake.schemas import DAILY_KEY
 from pricelake.session import cached, checkpointed
 from pricelake.sources.daily_files import read_daily_files
@@ -30,22 +30,29 @@ BY_RECEIPT = ("received_at", "batch_id")
 
 
 def load_daily_files(
-    paths: Sequence[str], daily: Table, order: Sequence[str] = BY_FILE_TIME
+    paths: Sequence[str], daily: Table, order: Sequence[str] = BY_FILE_TIME, strict: bool = False
 ) -> LoadReport:
     """Load CSV files or folders into ``daily``, which is created if it is absent."""
-    return load_daily(read_daily_files(daily.spark, paths), daily, order)
+    return load_daily(read_daily_files(daily.spark, paths), daily, order, strict=strict)
 
 
 def load_daily(
-    raw: DataFrame, daily: Table, order: Sequence[str] = (), nulls_match: bool = True
+    raw: DataFrame,
+    daily: Table,
+    order: Sequence[str] = (),
+    nulls_match: bool = True,
+    strict: bool = False,
 ) -> LoadReport:
     """Load raw closes. The columns in ``order`` tell deliveries apart; without any, there is one.
 
-    With ``nulls_match`` off, keys compare as in SQL: a row without a company is always new.
+    With ``nulls_match`` off, keys compare as in SQL: a row without a company is always new. A
+    ``strict`` load stores missing prices as null, but fails as a whole on an unparseable value.
     """
     started = time.monotonic()
-    with cached(_typed(raw, order)) as typed:
+    with cached(_typed(raw, order, strict)) as typed:
         counts = typed.agg(*quality_counts()).first().asDict()
+        if strict:
+            refuse_faults(counts)
         with cached(as_daily(new_closes(valid(typed), daily.read(), order, nulls_match))) as new:
             appended = new.count()
             if appended:
@@ -91,5 +98,6 @@ def new_closes(
     return named.unionByName(closes.where("company IS NULL"))
 
 
-def _typed(raw: DataFrame, order: Sequence[str]) -> DataFrame:
-    return type_closes(raw).select(*order, *DAILY_KEY, "close_price", "fault")
+def _typed(raw: DataFrame, order: Sequence[str], strict: bool = False) -> DataFrame:
+    typed = type_closes_strictly(raw) if strict else type_closes(raw)
+    return typed.select(*order, *DAILY_KEY, "close_price", "fault")

@@ -18,7 +18,7 @@ from pricelake.operators.keys import join_null_safe
 from pricelake.operators.latest import latest_prices
 from pricelake.schemas import TICK
 from pricelake.session import cached, checkpointed
-from pricelake.sources.table import LoadId, Table
+from pricelake.sources.table import LoadId, Table, partitions_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -44,7 +44,7 @@ def compact(
     Each new file covers one stretch of ``time``, so that readers can skip it by its statistics.
     """
     report = []
-    for partition in table.version().partitions():
+    for partition in partitions_of(table.version().folders):
         version = table.version()
         folders = version.folders_of([partition])
         before = after = table.root.usage(*folders)
@@ -54,7 +54,7 @@ def compact(
             # A row's place in its old file spreads very many rows of one instant over the files.
             place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
             laid_out = rows.repartitionByRange(files, time, place)
-            in_order = laid_out.sortWithinPartitions(table.partition_by, ticker, time)
+            in_order = laid_out.sortWithinPartitions(*table.partition_columns, ticker, time)
             staged = table.stage(in_order)
             _check_count(table.read(staged.folders), rows.count())
             table.publish(staged, version, folders)
@@ -66,7 +66,8 @@ def compact(
 
 def dedupe_history(history: Table) -> None:
     """Keep one row per tick, as first loaded and under its own year, and count its ``copies``."""
-    rows = history.read()
+    folders = history.version().folders
+    rows = history.read(folders)
     copies = F.coalesce("copies", F.lit(1)) if "copies" in rows.columns else F.lit(1)
     known = {*TICK, "etl_loading_ts", "p_year", "copies"}
     distinct = rows.groupBy(*TICK).agg(
@@ -75,7 +76,7 @@ def dedupe_history(history: Table) -> None:
         F.sum(copies).alias("copies"),
         *(F.min_by(c, "etl_loading_ts").alias(c) for c in rows.columns if c not in known),
     )
-    history.replace(distinct)
+    history.replace(distinct, folders)
 
 
 def repair_year_partitions(history: Table) -> DataFrame:
@@ -87,7 +88,8 @@ def repair_year_partitions(history: Table) -> DataFrame:
     event_year = F.year("produced_at")
     flows = checkpointed(history.read().groupBy("p_year", event_year.alias("event_year")).count())
     misfiled = F.col("p_year") != F.col("event_year")
-    if folders := version.folders_of(_years(flows.where(misfiled))):
+    losing = flows.where(misfiled).select("p_year").distinct()
+    if folders := version.folders_of(year for (year,) in losing.collect()):
         history.replace(history.read(folders).withColumn("p_year", event_year), folders)
 
     moved = F.when(misfiled, F.col("count"))
@@ -107,18 +109,17 @@ def archive_old_ticks(history: Table, archive: Table, cutoff: datetime) -> None:
     number, last_copy = target.notes.get(history.root.uri, (0, []))
     unfinished = [] if source.has(LoadId(archive.root.uri, number)) else last_copy
 
-    rows = history.read()
+    rows = history.read(source.folders)
     is_old = F.col("produced_at") < time_literal(cutoff)
-    filed_tick = [*TICK, "p_year"]
+    key = [*TICK, "p_year"]
     old_latest = latest_prices(rows).where(is_old).withColumn("p_year", F.year("produced_at"))
     with cached(old_latest) as protected:
-        moving = join_null_safe(rows.where(is_old), protected, filed_tick, "left_anti")
-        folders = source.folders_of(_years(moving))
+        moved = archive.stage(join_null_safe(rows.where(is_old), protected, key, "left_anti"))
+        folders = source.folders_of(partitions_of(moved.folders))
         if not folders and not unfinished:
             return
         touched = history.read(folders)
-        spared = join_null_safe(touched.where(is_old), protected, filed_tick, "left_semi")
-        moved = archive.stage(moving)
+        spared = join_null_safe(touched.where(is_old), protected, key, "left_semi")
         remaining = history.stage(touched.where(~is_old).unionByName(spared))
 
     move = LoadId(archive.root.uri, target.number + 1)
@@ -127,10 +128,6 @@ def archive_old_ticks(history: Table, archive: Table, cutoff: datetime) -> None:
     history.publish(remaining, source, folders, load=move)
 
 
-def _years(rows: DataFrame) -> list[int]:
-    return [row.p_year for row in rows.select("p_year").distinct().collect()]
-
-
 def _check_count(written: DataFrame, expected: int) -> None:
     if (found := written.count()) != expected:
         raise RowCountError(f"the new files hold {found} rows instead of {expected}")

@@ -9,40 +9,43 @@ from pricelake.operators.latest import is_well_filed, latest_prices, latest_tick
 from pricelake.schemas import TICK
 from pricelake.sources.table import LoadId, Table
 
+# The note that lists the folders of the history that the snapshot shows, if that is known.
+_COVERED = "history_folders"
 
-def rebuild_snapshot(
-    history: DataFrame, snapshot: Table, load_time: datetime, load: LoadId | None = None
-) -> None:
-    """Replace the snapshot with the latest prices of the whole history."""
-    snapshot.replace(_stamped(latest_prices(history), load_time), load=load)
+
+def rebuild_snapshot(history: DataFrame, snapshot: Table, load_time: datetime) -> None:
+    """Replace the snapshot with the latest prices of the given history rows."""
+    snapshot.replace(_stamped(latest_prices(history), load_time), notes={_COVERED: None})
 
 
 def advance_snapshot(
     ticks: DataFrame, snapshot: Table, load_time: datetime, load: LoadId | None = None
 ) -> None:
     """Fold clean ticks into the snapshot. A late or repeated tick displaces no newer price."""
-    known = snapshot.read().select(*TICK).unionByName(ticks.select(*TICK))
-    snapshot.replace(_stamped(latest_ticks(known), load_time), load=load)
+    latest = _stamped(_folded(snapshot, ticks), load_time)
+    snapshot.replace(latest, load=load, notes={_COVERED: None})
 
 
 def refresh_snapshot(history: Table, snapshot: Table, load_time: datetime) -> None:
     """Bring the snapshot up to the current history, reading no more of it than needed.
 
-    The snapshot remembers which version of the history it shows. If rows were only appended since,
-    just those are read, so the cost follows the load and not the age of the table. That also
-    completes a load that stopped before its snapshot. After a rewrite it is built anew.
+    If rows were only appended since the last refresh, just those are read, so the cost follows the
+    load and not the age of the table. That also completes a load that stopped before its snapshot.
+    After a rewrite of the history the snapshot is built anew.
     """
-    current, shown = history.version(), snapshot.version()
-    load = LoadId(history.root.uri, current.number)
-    if shown.has(load) or not current.number:
+    current, covered = history.version(), snapshot.version().notes.get(_COVERED)
+    if covered == current.folders or not current.number:
         return
-    number = shown.loads.get(load.source)
-    covered = history.version(number) if number else None
-    if covered and set(covered.folders) <= set(current.folders):
-        appended = history.added_since(covered).where(is_well_filed())
-        advance_snapshot(appended, snapshot, load_time, load)
+    if covered is not None and set(covered) <= set(current.folders):
+        appended = history.read(set(current.folders) - set(covered))
+        latest = _folded(snapshot, appended.where(is_well_filed()))
     else:
-        rebuild_snapshot(history.read(current.folders), snapshot, load_time, load)
+        latest = latest_prices(history.read(current.folders))
+    snapshot.replace(_stamped(latest, load_time), notes={_COVERED: current.folders})
+
+
+def _folded(snapshot: Table, ticks: DataFrame) -> DataFrame:
+    return latest_ticks(snapshot.read().select(*TICK).unionByName(ticks.select(*TICK)))
 
 
 def _stamped(latest: DataFrame, load_time: datetime) -> DataFrame:

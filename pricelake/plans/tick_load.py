@@ -16,7 +16,14 @@ from pricelake import schemas
 from pricelake.functions.times import utc_now
 from pricelake.operators.cleaning import as_history, type_ticks, valid
 from pricelake.operators.deliveries import accepted_rows, strict_verdicts, tick_report
-from pricelake.operators.reports import FAILED, LoadReport, count_valid, finish_load, quality_counts
+from pricelake.operators.reports import (
+    FAILED,
+    LoadReport,
+    count_valid,
+    finish_load,
+    quality_counts,
+    refuse_faults,
+)
 from pricelake.plans.snapshot import refresh_snapshot
 from pricelake.session import cached, checkpointed
 from pricelake.sources.table import LoadId, Table
@@ -30,6 +37,7 @@ def load_tick_files(
     load_time: datetime | None = None,
     load: LoadId | None = None,
     parse: TickParser = parse_ticks,
+    strict: bool = False,
 ) -> LoadReport:
     """Load JSON-lines files or folders as one load. Tables that are absent are created.
 
@@ -38,27 +46,36 @@ def load_tick_files(
     history.read()
     snapshot.read()
     raw = parse(read_tick_lines(history.spark, paths))
-    return load_ticks(raw, history, snapshot, load_time or utc_now(), load)
+    return load_ticks(raw, history, snapshot, load_time or utc_now(), load, strict)
 
 
 def load_ticks(
-    raw: DataFrame, history: Table, snapshot: Table, load_time: datetime, load: LoadId | None = None
+    raw: DataFrame,
+    history: Table,
+    snapshot: Table,
+    load_time: datetime,
+    load: LoadId | None = None,
+    strict: bool = False,
 ) -> LoadReport:
     """Append raw ticks to the history, then refresh the snapshot. Empty input changes neither."""
     started = time.monotonic()
-    report = append_ticks(raw, history, load_time, load)
+    report = append_ticks(raw, history, load_time, load, strict)
     if report.ingested:
         refresh_snapshot(history, snapshot, load_time)
     return replace(report, duration_seconds=round(time.monotonic() - started))
 
 
 def append_ticks(
-    raw: DataFrame, history: Table, load_time: datetime, load: LoadId | None = None
+    raw: DataFrame,
+    history: Table,
+    load_time: datetime,
+    load: LoadId | None = None,
+    strict: bool = False,
 ) -> LoadReport:
     """Append the valid ticks, and their ``extra_fields`` if they have that column.
 
     The input is parsed once. Rows are counted in the stage that writes them, where a task that
-    has to be run again isn't counted twice.
+    has to be run again isn't counted twice. A ``strict`` load fails if any tick is invalid.
     """
     started = time.monotonic()
     version = history.version()
@@ -67,9 +84,12 @@ def append_ticks(
         return finish_load(typed.agg(*quality_counts()).first().asDict(), 0, started)
 
     counts = Observation()
-    rows = as_history(typed, load_time, "fault", *{"extra_fields"}.intersection(raw.columns))
+    extras = ["extra_fields"] if "extra_fields" in raw.columns else []
+    rows = as_history(typed, load_time, "fault", *extras)
     counted = history.balanced(rows).observe(counts, *quality_counts())
     staged = history.stage(valid(counted))
+    if strict:
+        refuse_faults(counts.get)
     if staged.folders:
         history.publish(staged, version, load=load)
     return finish_load(counts.get, count_valid(counts.get), started)

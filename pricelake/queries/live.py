@@ -47,7 +47,7 @@ def stream_distinct_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda raw: loads.stream_distinct_ticks(raw, box.lake.history, box.schedule),
         received_at=Dataset(spark, data_dir).table("raw_ticks"),
     )
-    return box.lake.history.read().drop("etl_loading_ts")
+    return box.lake.history.read().drop("etl_loading_ts", "event_day")
 
 
 LATEST_OF_STORED_AND_RAW_SQL = f"""

@@ -56,7 +56,7 @@ class Sandbox:
     @staticmethod
     def file_id(path: Column) -> Column:
         """Return the ``file_id`` of a file that `stage` wrote."""
-        return F.regexp_extract(path, r"_(-?\d+)\.\w+\z", 1).cast("bigint").alias("file_id")
+        return F.regexp_extract(path, r"\d{20}_\w{16}_(-?\d+)\.", 1).cast("bigint").alias("file_id")
 
     def replay_files(
         self, files: DataFrame, extension: str, start: Callable[[str], Started]

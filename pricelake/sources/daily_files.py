@@ -66,7 +66,7 @@ def daily_rows(files: DataFrame) -> DataFrame:
     return (
         files.select(*kept, csv_records(text).alias("records"))
         .withColumn("places", _places(F.get("records", 0)))
-        .select(*kept, "places", F.posexplode("records").alias("record_no", "record"))
+        .select(*kept, "places", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         .withColumn("fields", csv_fields(F.col("record")))
         .select(*kept, *values)

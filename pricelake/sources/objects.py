@@ -68,6 +68,8 @@ def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``file_text`` to ``folder`` under its ``file_name``.
 
     A file gets its name only once it is whole, so a retried task or a watching stream is safe.
+    On a store that Arrow cannot open, Spark writes each file into a folder of that name, which is
+    much slower.
     """
     uri = Folder(files.sparkSession, folder).uri
 
@@ -81,9 +83,14 @@ def write_files(files: DataFrame, folder: str) -> None:
                 store.move(draft, f"{root}/{name.as_py()}")
             yield batch.select(["file_name"])
 
-    store, root = _open(uri)
-    store.create_dir(root)
-    files.select("file_name", "file_text").mapInArrow(write, "file_name string").count()
+    named = files.select("file_name", "file_text")
+    try:
+        store, root = _open(uri)
+    except (pa.ArrowInvalid, OSError):
+        named.write.mode("append").partitionBy("file_name").text(uri)
+    else:
+        store.create_dir(root)
+        named.mapInArrow(write, "file_name string").count()
 
 
 def _open(uri: str) -> tuple[FileSystem, str]:

@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelake.errors import MissingTableError, TableConflictError, required
+from pricelake.session import batched_listing
 from pricelake.sources.folders import Folder
 
 _WRITE = "write"
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class LoadId(NamedTuple):
@@ -52,10 +54,6 @@ class Version:
         """Tell whether that load has been published already."""
         return load is not None and self.loads.get(load.source, -1) >= load.number
 
-    def partitions(self) -> list[str]:
-        """Return the partition values that have rows."""
-        return sorted({_partition(folder) for folder in self.folders})
-
     def folders_of(self, partitions: Iterable[object]) -> list[str]:
         """Return the folders that hold the given partition values."""
         wanted = {str(value) for value in partitions}
@@ -84,13 +82,12 @@ class Table:
         self.root = Folder(spark, required(path, "the table path"))
         self.partition_by = partition_by
         self.view = view
-        self._partitioning = [partition_by] if partition_by else []
+        self.partition_columns = [partition_by] if partition_by else []
         self._columns = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schema)}
 
-    def version(self, number: int | None = None) -> Version:
-        """Return the current version, or an earlier one."""
-        name = _version_file(number) if number else self.root.last_matching("_versions/*.json")
-        if name:
+    def version(self) -> Version:
+        """Return the current version."""
+        if name := self.root.last_matching("_versions/*.json"):
             return Version(**json.loads(self.root.read_text(name)))
         if self.root.last_matching(f"{{*.parquet,{self.partition_by}=*}}"):
             raise TableConflictError(
@@ -105,11 +102,13 @@ class Table:
         if not folders:
             return self.spark.sql(_no_rows(version.columns))
         reader = self.spark.read.schema(version.schema).option("basePath", self.root.uri)
-        return reader.parquet(*(self.root / folder for folder in folders)).select(*version.columns)
+        with batched_listing(self.spark):
+            rows = reader.parquet(*(self.root / folder for folder in sorted(folders)))
+        return rows.select(*version.columns)
 
     def added_since(self, earlier: Version) -> DataFrame:
         """Return the rows of the folders that ``earlier`` didn't have."""
-        return self.read(sorted(set(self.version().folders) - set(earlier.folders)))
+        return self.read(set(self.version().folders) - set(earlier.folders))
 
     def follow(self) -> DataFrame:
         """Stream every row that is written to the table, at least once.
@@ -141,8 +140,10 @@ class Table:
         if version.has(load):
             return []
         staged = self.stage(self.balanced(rows))
-        if staged.folders:
-            self.publish(staged, version, load=load)
+        # Without rows, Spark writes no partition folder but does write an unpartitioned file.
+        if not staged.folders or (not self.partition_by and self.read(staged.folders).isEmpty()):
+            return []
+        self.publish(staged, version, load=load)
         return staged.folders
 
     def replace(
@@ -163,12 +164,13 @@ class Table:
         Small partitions are merged and large ones split, so a year that holds most of the rows is
         still written by many tasks.
         """
-        return rows.hint("rebalance", *map(F.col, self._partitioning))
+        return rows.hint("rebalance", *map(F.col, self.partition_columns))
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows, as they are laid out, to a new folder that readers don't see yet."""
         folder = f"{_WRITE}=w{uuid4().hex}"
-        rows.write.partitionBy(*self._partitioning).parquet(self.root / folder)
+        writer = rows.write.option(_SUCCESS_MARKER, False).partitionBy(*self.partition_columns)
+        writer.parquet(self.root / folder)
         written = self.root.matching(f"{folder}/*=*") if self.partition_by else [folder]
         return Staged(written, dict(rows.dtypes))
 
@@ -198,7 +200,8 @@ class Table:
             loads=base.loads | ({load.source: load.number} if load else {}),
             notes=base.notes | dict(notes or {}),
         )
-        if not self.root.create_text(_version_file(version.number), json.dumps(asdict(version))):
+        name = f"_versions/{version.number:010d}.json"
+        if not self.root.create_text(name, json.dumps(asdict(version))):
             raise TableConflictError(f"another job wrote to {self.root.uri} at the same time")
         if self.view:
             self.register()
@@ -239,12 +242,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return table.read()
 
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
+def partitions_of(folders: Iterable[str]) -> list[str]:
+    """Return the partition values that folders hold. An unpartitioned table has one, ``""``."""
+    return sorted({_partition(folder) for folder in folders})
 
 
 def _partition(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return folder.partition("/")[2].partition("=")[2]
 
 
 def _no_rows(columns: Mapping[str, str]) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelake import schemas
-from pricelake.functions.times import utc_now
+from pricelake.functions.times import is_one_of_days, utc_now
 from pricelake.operators.cleaning import as_history, clean_ticks, type_ticks
 from pricelake.operators.deliveries import strict_verdicts
 from pricelake.operators.keys import candidates, new_records
@@ -69,12 +69,20 @@ def stream_tick_files(
 
 
 def stream_distinct_ticks(raw: DataFrame, history: Table, schedule: Schedule) -> StreamingQuery:
-    """Append each tick only once. The history itself tells a repeat, however late it comes."""
+    """Append each tick only once. The history itself tells a repeat, however late it comes.
+
+    Spark can skip Parquet data by a date but not by a time without zone. So the rows also get an
+    ``event_day``, and a batch reads only the days that its own ticks fall on.
+    """
 
     def append_new(batch: DataFrame, load: LoadId) -> None:
-        with cached(batch.distinct()) as ticks:
-            stored = candidates(history.read(), ticks, TICK, "produced_at")
-            history.append(as_history(new_records(ticks, stored, TICK), utc_now()), load)
+        with cached(batch.distinct().withColumn("event_day", F.to_date("produced_at"))) as ticks:
+            stored = history.read()
+            if "event_day" in stored.columns:
+                days = [day for (day,) in ticks.select("event_day").distinct().collect()]
+                stored = stored.where(F.isnull("event_day") | is_one_of_days("event_day", days))
+            new = new_records(ticks, candidates(stored, ticks, TICK, "produced_at"), TICK)
+            history.append(as_history(new, utc_now(), "event_day"), load)
 
     return schedule.for_each_batch(clean_ticks(raw).select(*TICK), append_new)
 

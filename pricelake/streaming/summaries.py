@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.functions.times import period_start
+from pricelake.functions.times import is_one_of_days, period_start
 from pricelake.functions.values import exact
 from pricelake.operators.bars import merge_bars, single_tick_bars
 from pricelake.operators.cleaning import BAD_PRICE, BAD_TIME, valid
@@ -159,7 +159,7 @@ class FeedSessions(Summary):
             return []
         stored = self.table.read().where(F.col("period") >= min(near_new))
         reaching = stored.withColumn("reach", self._reach(timedelta(0)))
-        return distinct_periods(reaching.where(F.col("reach").isin(near_new)))
+        return distinct_periods(reaching.where(is_one_of_days("reach", near_new)))
 
     def _reach(self, margin: timedelta) -> Column:
         """Generate every period that comes within ``margin`` of a session."""

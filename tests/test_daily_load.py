@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pricelake import schemas
-from pricelake.errors import MissingSettingError
+from pricelake.errors import BadValueError, MissingSettingError
 from pricelake.plans.corrections import backfill_daily, upsert_daily
 from pricelake.plans.daily_load import BY_RECEIPT, load_daily, load_daily_files
 from pricelake.sources.daily_files import export_daily_csv
@@ -56,6 +56,13 @@ def test_an_empty_file_is_a_warning(lake, tmp_path, text):
     assert not (tmp_path / "lake").exists()
 
 
+def test_a_strict_load_fails_on_bad_values_but_keeps_missing_prices(lake, tmp_path):
+    with pytest.raises(BadValueError):
+        load_daily_files([put(tmp_path / "bad.csv", DELIVERY)], lake.daily, strict=True)
+    load_daily_files([put(tmp_path / "in.csv", HEADER + "A,2024-1-2,")], lake.daily, strict=True)
+    assert bag(lake.daily.read(), "company", "close_price") == {("A", None): 1}
+
+
 def test_missing_input_fails(lake, tmp_path):
     with pytest.raises(MissingSettingError):
         load_daily_files([], lake.daily)

@@ -41,6 +41,13 @@ def test_compaction_spreads_copies_of_one_tick_over_files_of_the_target_size(spa
     assert max(bag(lake.history.read(), F.input_file_name()).values()) < 600
 
 
+def test_an_unpartitioned_table_skips_empty_appends_and_is_compacted_whole(spark, lake):
+    for ticks in (TICKS, [], TICKS):
+        lake.snapshot.append(history_of(spark, *ticks).drop("p_year"))
+    assert compact(lake.snapshot) == [("", 2, 1)]
+    assert lake.snapshot.read().count() == 10
+
+
 def test_compaction_keeps_the_old_files_if_rows_went_missing(spark, lake, monkeypatch):
     for _ in range(2):
         lake.history.append(history_of(spark, *TICKS))

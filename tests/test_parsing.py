@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from pricelake.functions import values
 from pricelake.functions.json_text import json_content, json_members, json_type
+from pricelake.operators.cleaning import type_ticks
 from pricelake.queries.tick_loads import read_unframed_ticks
 from pricelake.schemas import TICK
 from pricelake.sources.daily_files import daily_rows, read_daily_files
 from pricelake.sources.notifications import announced_paths
 from pricelake.sources.tick_files import numbered_pieces, parse_ticks
 from tests import plain
-from tests.support import bag, put, run_sql
+from tests.support import at, bag, put, run_sql
 
 TICK_LINES = [
     '{"symbol": "A", "price": 412, "produced_at": "2025-01-02 09:30:00"}',
@@ -84,6 +85,13 @@ def test_further_date_formats_must_fit_exactly(spark):
         values.formatted_day(F.col("text"), ["dd MMM yyyy"])
 
 
+def test_ticks_can_be_typed_with_further_time_formats(spark):
+    times = ["01/05/2024 09:30:00", "2024-01-05 09:30:00", "01/05/2024 24:00:00", "01/05/2024"]
+    raw = spark.createDataFrame([("1", time) for time in times], "price string, produced_at string")
+    typed = type_ticks(raw, ["MM/dd/yyyy HH:mm:ss"])
+    assert bag(typed, "produced_at") == {(at("2024-01-05 09:30"),): 2, (None,): 2}
+
+
 def test_a_line_is_a_tick_only_if_it_is_exactly_one_object(spark):
     others = ["[{}]", "17", "null", "{'price': 1}", '{"price": NaN}', '{"price": 1,}', "{}{}"]
     lines = corrupted(TICK_LINES + others, '{}[]":,\\ 0.e\t')

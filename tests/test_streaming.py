@@ -68,15 +68,16 @@ def test_a_late_tick_never_displaces_a_newer_price(lake, raw, schedule):
     assert len(bag(lake.snapshot.read(), "etl_loading_ts")) == 1
 
 
-def test_a_repeated_tick_is_recognised_after_a_restart(lake, raw, schedule):
+def test_a_repeated_tick_is_recognised_after_a_restart(spark, lake, raw, schedule):
     def start():
         return loads.stream_distinct_ticks(raw.stream, lake.history, schedule)
 
     raw.send(batch(1, "2025-01-01", (None, "5", "2019-01-01"), ("A", "5", "2024-06-01")))
     crash_and_resume(start, lake.history)
-    raw.send(batch(2, "2025-01-02", (None, "5.9", "2019-01-01")))
+    lake.history.append(history_of(spark, ("B", 1, "2020-01-01", 2021)))
+    raw.send(batch(2, "2025-01-02", (None, "5.9", "2019-01-01"), ("B", "1", "2020-01-01")))
     start().awaitTermination()
-    assert lake.history.read().count() == 2
+    assert lake.history.read().count() == 3
 
 
 def test_the_last_batch_snapshot_never_goes_back(spark, raw, tmp_path, schedule):

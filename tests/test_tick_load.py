@@ -2,15 +2,16 @@
 
 import json
 from dataclasses import astuple
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from pricelake import handlers, schemas
-from pricelake.errors import MissingTableError
+from pricelake.errors import BadValueError, MissingTableError
 from pricelake.plans import snapshot, tick_load
 from pricelake.plans.corrections import replay_missing_ticks
-from pricelake.sources.objects import bucket_store
+from pricelake.sources.objects import bucket_store, write_files
 from pricelake.sources.records import encode_records
 from pricelake.sources.table import LoadId
 from pricelake.sources.tick_files import (
@@ -71,6 +72,25 @@ def test_input_without_a_valid_tick_changes_no_table(lake, load):
     assert lake.history.version().number == lake.snapshot.version().number == 0
 
 
+def test_a_strict_load_takes_all_ticks_or_none(lake, load):
+    load(FIRST, strict=True)
+    with pytest.raises(BadValueError):
+        load(SECOND, strict=True)
+    assert lake.history.read().count() == 4
+
+
+@pytest.mark.parametrize("arrow_knows_store", [True, False])
+def test_each_staged_file_gets_a_report(spark, lake, tmp_path, monkeypatch, arrow_knows_store):
+    if not arrow_knows_store:
+        monkeypatch.setattr("pricelake.sources.objects._open", mock.Mock(side_effect=OSError))
+    texts = {"a b+5%.json": FIRST, "second.json": SECOND, "empty.json": ""}
+    staging = str(tmp_path / "by hand")
+    write_files(spark.createDataFrame(texts.items(), "file_name string, file_text string"), staging)
+    report = tick_load.load_each_file([staging], lake.history, lake.snapshot, NOW)
+    assert bag(report, "ingested", "records_appended") == {(4, 4): 1, (6, 3): 1, (0, 0): 1}
+    assert bag(lake.snapshot.read(), "symbol", "price") == LATEST
+
+
 def test_an_unreadable_snapshot_stops_the_load_before_it_appends(lake, load, tmp_path):
     load(FIRST)
     (folder,) = lake.snapshot.version().folders
@@ -98,7 +118,7 @@ def test_a_load_that_stopped_between_its_writes_is_finished_once(lake, load, tmp
 def test_the_snapshot_is_rebuilt_only_after_a_rewrite(spark, lake, load, monkeypatch):
     load(FIRST)
     with monkeypatch.context() as patch:
-        patch.delattr(snapshot, "rebuild_snapshot")
+        patch.delattr(snapshot, "latest_prices")
         load(SECOND)
     lake.history.replace(history_of(spark, ("AAA", 1, "2020-01-01")))
     snapshot.refresh_snapshot(lake.history, lake.snapshot, NOW)
