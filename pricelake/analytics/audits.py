@@ -96,15 +96,14 @@ def late_ticks_by_day(history: DataFrame, late_after: timedelta = timedelta(hour
     produced, loaded = F.col("produced_at"), F.col("etl_loading_ts")
     load_day = F.to_date(loaded).alias("load_day")
 
-    spans = history.groupBy(load).agg(
-        F.min(produced).alias("oldest"), F.max(produced).alias("newest")
-    )
+    span = F.struct(F.max(produced).alias("newest"), F.min(produced).alias("oldest"))
+    spans = history.groupBy(load).agg(span.alias("span"))
     overtaken = with_running(
-        spans, ["symbol"], ["etl_loading_ts"], load_day, reached=earlier(F.max, F.col("newest"))
-    ).where(F.col("oldest") < F.col("reached"))
+        spans, ["symbol"], ["etl_loading_ts"], load_day, reached=earlier(F.max, F.col("span"))
+    ).where("span.oldest < reached.newest")
     out_of_order = (
         join_null_safe(history, overtaken, load)
-        .where(produced < F.col("reached"))
+        .where(produced < F.col("reached.newest"))
         .groupBy(load_day)
         .agg(F.count("*").alias("out_of_order"))
     )

@@ -3,24 +3,33 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.times import period_start, seconds_between
+from pricelake.functions.times import seconds_between
 from pricelake.operators.as_of import with_previous_close
-from pricelake.operators.bars import BAR_VALUES, merge_bars, single_tick_bars
+from pricelake.operators.bars import merge_bars, single_tick_bars
 from pricelake.operators.latest import is_well_filed, latest_ticks, recency
 from pricelake.operators.running import earlier, later, with_running
 from pricelake.schemas import TICK
 
-_LONG_BAR_MINUTES = {"hour": 60, "day": 24 * 60}
-
 
 def tick_bars(history: DataFrame) -> DataFrame:
-    """Return minute, hour and day bars. Each size is merged from the one before, not from ticks."""
-    bars = merge_bars(single_tick_bars(history, 1))
-    sizes = bars.withColumn("bar_size", F.lit("minute"))
-    for size, minutes in _LONG_BAR_MINUTES.items():
-        bars = merge_bars(bars.withColumn("bar_start", period_start(F.col("bar_start"), minutes)))
-        sizes = sizes.unionByName(bars.withColumn("bar_size", F.lit(size)))
-    return sizes.select("symbol", "bar_size", "bar_start", *BAR_VALUES)
+    """Return minute, hour and day bars. The ticks are aggregated once, into minutes."""
+    minute = F.col("minute")
+    midnight = F.to_date(minute).cast("timestamp_ntz")
+    starts = [minute, midnight + F.make_dt_interval(hours=F.hour(minute)), midnight]
+    sizes = F.map_from_arrays(F.lit(["minute", "hour", "day"]), F.array(*starts))
+    return (
+        merge_bars(single_tick_bars(history, 1))
+        .withColumnRenamed("bar_start", "minute")
+        .select("*", F.explode(sizes).alias("bar_size", "bar_start"))
+        .groupBy("symbol", "bar_size", "bar_start")
+        .agg(
+            F.min_by("open_price", minute).alias("open_price"),
+            F.max("high_price").alias("high_price"),
+            F.min("low_price").alias("low_price"),
+            F.max_by("close_price", minute).alias("close_price"),
+            F.sum("tick_count").alias("tick_count"),
+        )
+    )
 
 
 def time_weighted_price(history: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ import sys
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from pricelake.cli import loads, reports, streams, tables
 from pricelake.cli.command import Command
 from pricelake.errors import LakeError
@@ -20,7 +22,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("pricelake").setLevel(logging.INFO)
     try:
         report = args.run(args)
-    except LakeError as error:
+    except (LakeError, AnalysisException) as error:
         print(f"pricelake: {error}", file=sys.stderr)
         return 1
     if report is not None:

@@ -10,7 +10,7 @@ from pricelake.cli.command import LAKE, LAYOUT, PARSERS, command, open_lake, opt
 from pricelake.functions.times import utc_now
 from pricelake.lake import snapshot_table
 from pricelake.plans.corrections import replay_missing_ticks
-from pricelake.session import build_session
+from pricelake.session import batched_listing, build_session
 from pricelake.sources import records
 from pricelake.streaming import alerts, loads, summaries, transport
 from pricelake.streaming.delivery_check import DeliveryCheck
@@ -140,5 +140,6 @@ def _schedule(args: Namespace) -> Schedule:
 def _wait(*queries: StreamingQuery) -> None:
     """Wait for all queries to end, and raise as soon as any of them fails."""
     running = list(queries)
-    while running:
-        running = [query for query in running if not query.awaitTermination(1)]
+    with batched_listing(build_session()):
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]

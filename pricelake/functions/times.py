@@ -38,7 +38,8 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def period_start(time: Column, minutes: int) -> Column:
-    """Round ``time`` down to a multiple of ``minutes`` since midnight."""
-    minute_of_day = F.hour(time) * 60 + F.minute(time)
-    midnight = F.to_date(time).cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(mins=minute_of_day - minute_of_day % minutes)
+    """Round ``time`` down to a multiple of ``minutes`` since midnight.
+
+    This is a tumbling window, so it may occur once per projection and drops rows without a time.
+    """
+    return F.window(time, f"{minutes} minutes")["start"]

@@ -5,7 +5,6 @@ the series and spreads the companies over tasks, which evaluate many parameter s
 """
 
 from collections.abc import Iterator
-from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -17,10 +16,13 @@ _FITTED = ["omega", "alpha", "beta", "log_likelihood", "next_variance"]
 
 # A candidate is alpha, beta and the log of its long-run variance over the mean squared return.
 _GRID = np.array([(a / 20, b / 20, 0.0) for a in range(20) for b in range(20 - a)])
-_NEIGHBOURS = np.array(list(product((0, -1, 1), repeat=3)))
+_MOVES = np.array([(1, 0, 0), (0, 1, 0), (1, -1, 0), (0, 0, 1)])
+_NEIGHBOURS = np.vstack([(0, 0, 0), _MOVES, -_MOVES])
 _FIRST_STEP = np.array([0.025, 0.025, 0.5])
 _REFINEMENTS = 16
 _MAX_PERSISTENCE = 0.999
+# Powers stop shrinking at e to this: as good as zero, without the cost of subnormal arithmetic.
+_LEAST_EXPONENT = -200
 
 
 def fit_volatility_model(closes: DataFrame, min_returns: int = 100) -> DataFrame:
@@ -59,20 +61,24 @@ def _evaluate(squares: np.ndarray, candidates: np.ndarray) -> np.ndarray:
 
     Unrolled, the recurrence is linear in ``omega`` and ``alpha``, so it is run once per ``beta``.
     """
-    alpha, beta, level = candidates.T
+    alpha, beta, level = np.hsplit(candidates, 3)
     first = squares.mean()
     omega = first * (1 - alpha - beta) * np.exp(level)
-    betas, which = np.unique(beta, return_inverse=True)
-    faded = np.vander(betas, len(squares) + 1, increasing=True)[which].T
-    past_squares = _faded_sums(squares, betas)[which].T
-    variance = first * faded + omega / (1 - beta) * (1 - faded) + alpha * past_squares
-    surprise = np.log(2 * np.pi * variance[:-1]) + squares[:, None] / variance[:-1]
-    return np.column_stack([omega, alpha, beta, -surprise.sum(axis=0) / 2, variance[-1]])
-
-
-def _faded_sums(values: np.ndarray, betas: np.ndarray) -> np.ndarray:
-    """Sum, for each beta and position, the values before it, each faded by beta per step back."""
+    floor = omega / (1 - beta)
+    betas, which = np.unique(beta.ravel(), return_inverse=True)
+    powers, past_squares = _fade(squares, betas)
+    variance = floor + (first - floor) * powers[which] + alpha * past_squares[which]
+    before = variance[:, :-1]
+    surprise = np.log(2 * np.pi * before).sum(axis=1) + (squares / before).sum(axis=1)
+    return np.column_stack([omega, alpha, beta, -surprise / 2, variance[:, -1]])
+
+
+def _fade(values: np.ndarray, betas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return each beta's powers, and at each position the earlier values weighted by them."""
+    steps = np.arange(len(values) + 1)
+    logs = np.log(betas.clip(min=np.exp(_LEAST_EXPONENT)))
+    powers = np.exp(np.outer(logs, steps).clip(min=_LEAST_EXPONENT))
     sums = np.tile(np.concatenate([[0.0], values]), (len(betas), 1))
-    for lag in 2 ** np.arange(len(values).bit_length()):
-        sums[:, lag:] += betas[:, None] ** lag * sums[:, :-lag]
-    return sums
+    for lag in (2**n for n in range(len(values).bit_length())):
+        sums[:, lag:] += powers[:, lag, None] * sums[:, :-lag]
+    return powers, sums

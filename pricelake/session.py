@@ -1,7 +1,7 @@
 """Session set-up, and the shared scratch space that jobs use for intermediate results."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
@@ -9,13 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.errors import MissingSettingError
 
+_DEFAULTS = {
+    "spark.app.name": "pricelake",
+    "spark.ui.enabled": "false",
+    # Loads run the same small plans again and again. These let them reuse their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
-def build_session(app_name: str = "pricelake") -> SparkSession:
-    """Return a session for the command line; the master and sizing come from spark-submit."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return the running session, or start one. The master and sizing come from spark-submit."""
+    spark = SparkSession.getActiveSession()
+    return spark or SparkSession.builder.config(map=_DEFAULTS | dict(settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.functions.times import period_start, utc_now
+from pricelake.functions.times import utc_now
 from pricelake.functions.values import moves_more_than
 from pricelake.operators.as_of import with_previous_close
 from pricelake.operators.cleaning import valid
@@ -95,7 +95,7 @@ def price_jumps(ticks: DataFrame, current: DataFrame, percent: int) -> DataFrame
         first_copies.unionByName(current.select(*TICK), allowMissingColumns=True),
         keys=["symbol"],
         order=["arrived_at", "record_id"],
-        slices=period_start(F.col("arrived_at"), 60),
+        slices=F.struct(F.to_date("arrived_at"), F.hour("arrived_at")),
         previous=earlier(F.max, recency()),
     ).select(
         "record_id",

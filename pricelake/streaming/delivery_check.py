@@ -80,9 +80,9 @@ def match_loads(records: DataFrame, loads: DataFrame) -> DataFrame:
     meets one row, holding at most the load times of two hours, however many copies its tick has.
     """
     loaded_at, arrived_at = F.col("etl_loading_ts"), F.col("arrived_at")
-    served = F.array(period_start(loaded_at - F.lit(DEADLINE), 60), period_start(loaded_at, 60))
     by_hour = (
-        loads.withColumn("hour", F.explode(served))
+        loads.withColumn("hour", period_start(loaded_at, 60))
+        .withColumn("hour", F.explode(F.array("hour", F.col("hour") - F.lit(DEADLINE))))
         .groupBy(*TICK, "hour")
         .agg(F.collect_set(loaded_at).alias("load_times"))
     )

@@ -4,9 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from pricelake.lake import PriceLake
+from pricelake.session import build_session
 from pricelake.streaming.schedule import Schedule
 from tests import awkward_data
 
@@ -15,18 +15,18 @@ from tests import awkward_data
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.master": "local[4]",
         "spark.driver.memory": "4g",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         # A zone with clock changes, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
+    session = build_session(settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

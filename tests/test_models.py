@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pricelake.models import anomalies, clusters, forecast, market_factor
+from pricelake.models import anomalies, clusters, forecast, market_factor, volatility
 from pricelake.queries import models
 from pricelake.queries import shared_sql as sql
 from pricelake.queries.dataset import Dataset
@@ -60,6 +60,19 @@ def test_volatility_fits_are_consistent_and_beat_a_grid(spark, data_dir):
     assert not series
 
 
+def test_the_volatility_fit_recovers_the_parameters_of_a_made_up_series(spark):
+    rng, (omega, alpha, beta) = random.Random(10), (1e-5, 0.12, 0.83)
+    variance, level, rows = 2e-4, 1e9, []
+    for n in range(8000):
+        move = rng.gauss(0, math.sqrt(variance))
+        variance, level = omega + alpha * move**2 + beta * variance, level * math.exp(move)
+        rows.append(("A", str(TEST_FROM + timedelta(n)), int(level)))
+    fit = volatility.fit_volatility_model(daily_of(spark, *rows)).first()
+    assert (fit.alpha, fit.beta) == pytest.approx((alpha, beta), abs=0.03)
+    returns = np.diff(np.log([price for _, _, price in rows]))
+    assert fit.log_likelihood >= garch(returns, omega, alpha, beta)[0]
+
+
 def test_clusters_are_settled_and_beat_the_median_split(spark, data_dir):
     series = returns_by_company(data_dir, 60)
     found = models.cluster_companies(spark, data_dir).toPandas().set_index("company")

@@ -43,6 +43,15 @@ def test_no_window_sorts_all_ticks_of_a_symbol(spark, datasets, plan, query):
     assert "windowspecdefinition(symbol, produced_at" not in text
 
 
+@pytest.mark.parametrize(
+    "query", [ticks.tick_bars, ticks.rank_ticks_by_recency, ticks.snapshot_change_log]
+)
+def test_plans_with_several_branches_scan_the_history_once(spark, datasets, plan, query):
+    result = query(spark, datasets["given"])
+    result.collect()
+    assert plan(result).partition("== Initial Plan ==")[0].count("Scan parquet") == 1
+
+
 def test_a_period_reads_only_its_years(spark, datasets, plan):
     text = plan(closes.period_performance(spark, datasets["given"]))
     assert re.search(r"PartitionFilters: .*p_year >= 2023.*p_year <= 2024", text)
