@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricelake.errors import required
 from pricelake.functions.csv_text import csv_fields, csv_records, csv_value, ends_inside_quotes
 from pricelake.session import batched_listing
+from pricelake.sources.file_rows import split_evenly
 from pricelake.sources.folders import literal_path
 
 # Header names in the files, and the raw columns that they become.
@@ -43,7 +44,7 @@ def read_daily_files(
     is_small = F.col("_metadata.file_size") <= small_file_bytes
     with batched_listing(spark):
         texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-    rows = daily_rows(texts.where(is_small).selectExpr(*_ORIGIN, "value AS file_text"))
+    rows = _values(_data_records(texts.where(is_small).selectExpr(*_ORIGIN, "value AS file_text")))
     if not texts.where(~is_small).rdd.getNumPartitions():
         return rows
     lines = spark.read.text(paths, recursiveFileLookup=True).where(~is_small)
@@ -57,19 +58,27 @@ def daily_rows(files: DataFrame) -> DataFrame:
 
     Each file's own header says where the columns are. One that it lacks is null in all its rows.
     """
-    kept = [name for name in files.columns if name != "file_text"]
+    return _values(split_evenly(files, _data_records))
+
+
+def _data_records(files: DataFrame) -> DataFrame:
+    """Return each ``record`` after the header, with the ``places`` of its file's columns."""
     text = F.regexp_replace("file_text", _BYTE_ORDER_MARK, "")
-    values = [
-        csv_value(F.get("fields", F.col("places")[n])).alias(column)
-        for n, column in enumerate(HEADER.values())
-    ]
     return (
-        files.select(*kept, csv_records(text).alias("records"))
+        files.withColumn("records", csv_records(text))
         .withColumn("places", _places(F.get("records", 0)))
-        .select(*kept, "places", F.posexplode_outer("records").alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .withColumn("fields", csv_fields(F.col("record")))
-        .select(*kept, *values)
+        .select("*", F.posexplode_outer("records").alias("place_in_file", "record"))
+        .where(F.col("place_in_file") > 0)
+        .drop("file_text", "records", "place_in_file")
+    )
+
+
+def _values(records: DataFrame) -> DataFrame:
+    fields = (F.get("fields", F.col("places")[n]) for n in range(len(HEADER)))
+    return (
+        records.withColumn("fields", csv_fields(F.col("record")))
+        .withColumns(dict(zip(HEADER.values(), map(csv_value, fields))))
+        .drop("record", "places", "fields")
     )
 
 

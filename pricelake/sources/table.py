@@ -84,9 +84,12 @@ class Table:
         self.view = view
         self.partition_columns = [partition_by] if partition_by else []
         self._columns = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schema)}
+        self._published: Version | None = None
 
     def version(self) -> Version:
-        """Return the current version."""
+        """Return the current version. The writer of the last one finds it without any listing."""
+        if self._published and not self.root.exists(_version_file(self._published.number + 1)):
+            return self._published
         if name := self.root.last_matching("_versions/*.json"):
             return Version(**json.loads(self.root.read_text(name)))
         if self.root.last_matching(f"{{*.parquet,{self.partition_by}=*}}"):
@@ -200,9 +203,9 @@ class Table:
             loads=base.loads | ({load.source: load.number} if load else {}),
             notes=base.notes | dict(notes or {}),
         )
-        name = f"_versions/{version.number:010d}.json"
-        if not self.root.create_text(name, json.dumps(asdict(version))):
+        if not self.root.create_text(_version_file(version.number), json.dumps(asdict(version))):
             raise TableConflictError(f"another job wrote to {self.root.uri} at the same time")
+        self._published = version
         if self.view:
             self.register()
 
@@ -247,6 +250,10 @@ def partitions_of(folders: Iterable[str]) -> list[str]:
     return sorted({_partition(folder) for folder in folders})
 
 
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010d}.json"
+
+
 def _partition(folder: str) -> str:
     return folder.partition("/")[2].partition("=")[2]
 

@@ -16,8 +16,10 @@ from pricelake.functions.json_text import (
     parsed_object,
 )
 from pricelake.operators.columns import with_columns_once
+from pricelake.operators.running import earlier, with_running
 from pricelake.schemas import TICK
 from pricelake.session import batched_listing
+from pricelake.sources.file_rows import is_large_file, split_evenly
 from pricelake.sources.folders import watch
 
 # Turns rows with a ``line`` into raw ticks.
@@ -30,6 +32,7 @@ _USUAL_LAYOUT = (
     rf'"produced_at": ?{_PLAIN_STRING}\}}\n?\z'
 )
 _NOT_BLANK = r"\S"
+_LINES_PER_SLICE = 10_000
 _JSON_OUTPUT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
@@ -62,8 +65,14 @@ def _lines_of(text: DataFrame) -> DataFrame:
 
 
 def tick_lines(files: DataFrame) -> DataFrame:
-    """Turn each ``file_text`` into non-blank ``line`` rows, keeping the file's other columns."""
-    lines = files.withColumn("line", F.explode(split_lines(F.col("file_text"))))
+    """Turn each ``file_text`` into non-blank ``line`` rows, in the order of their ``line_no``."""
+    return split_evenly(files, _numbered_lines)
+
+
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    lines = files.select(
+        "*", F.posexplode(split_lines(F.col("file_text"))).alias("line_no", "line")
+    )
     return lines.drop("file_text").where(F.col("line").rlike(_NOT_BLANK))
 
 
@@ -101,11 +110,27 @@ def parse_unframed_ticks(lines: DataFrame) -> DataFrame:
 
 
 def numbered_pieces(files: DataFrame) -> DataFrame:
-    """Like `parse_unframed_ticks` for each ``file_text``, with each row's ``piece_no`` from 1."""
+    """Like `parse_unframed_ticks` for each ``file_text``, with a ``piece_no`` per ``file_id``.
+
+    A small file is numbered within its row. The lines of a large one are parsed by many tasks, and
+    each line's pieces count on from those of the lines before it.
+    """
     lines = F.filter(split_lines(F.col("file_text")), lambda line: line.rlike(_NOT_BLANK))
-    pieces = F.flatten(F.transform(lines, lambda line: json_objects(line, _tick_object)))
-    numbered = files.select("*", F.posexplode(pieces).alias("piece_no", "parsed"))
-    return _with_fields(numbered.drop("file_text").withColumn("piece_no", F.col("piece_no") + 1))
+    all_pieces = F.flatten(F.transform(lines, lambda line: json_objects(line, _tick_object)))
+    small = files.where(~is_large_file()).select("file_id", all_pieces.alias("pieces"))
+
+    line_pieces = json_objects(F.col("line"), _tick_object).alias("pieces")
+    large = with_running(
+        tick_lines(files.where(is_large_file())).select("file_id", "line_no", line_pieces),
+        keys=["file_id"],
+        order=["line_no"],
+        slices=F.floor(F.col("line_no") / _LINES_PER_SLICE),
+        before=earlier(F.sum, F.size("pieces")),
+    )
+    both = small.unionByName(large, allowMissingColumns=True)
+    pieces = both.select("*", F.posexplode_outer("pieces").alias("place", "parsed"))
+    piece_no = (F.zeroifnull("before") + F.col("place") + 1).cast("int").alias("piece_no")
+    return _with_fields(pieces.where(F.isnotnull("place")).select("file_id", piece_no, "parsed"))
 
 
 def _tick_object(text: Column) -> Column:

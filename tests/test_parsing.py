@@ -17,7 +17,7 @@ from pricelake.queries.tick_loads import read_unframed_ticks
 from pricelake.schemas import TICK
 from pricelake.sources.daily_files import daily_rows, read_daily_files
 from pricelake.sources.notifications import announced_paths
-from pricelake.sources.tick_files import numbered_pieces, parse_ticks
+from pricelake.sources.tick_files import numbered_pieces, parse_ticks, tick_lines
 from tests import plain
 from tests.support import at, bag, put, run_sql
 
@@ -125,6 +125,21 @@ def test_unframed_query_recovers_every_piece(spark, data_dir):
     assert bag(read_unframed_ticks(spark, data_dir)) == expected
 
 
+def test_the_lines_of_a_dominant_file_are_parsed_by_many_tasks(spark):
+    count = 30_000
+    lines = (json.dumps({"price": n, "note": "x" * 40}) * 2 for n in range(count))
+    rows = [(1, "\n \n".join(lines)), (2, '{"price": 7}')]
+    files = spark.createDataFrame(rows, "file_id int, file_text string")
+    assert max(bag(tick_lines(files), F.spark_partition_id()).values()) < count / 2
+    expected = Counter((1, n + 1, str(n // 2)) for n in range(2 * count)) + Counter([(2, 1, "7")])
+    assert bag(numbered_pieces(files), "file_id", "piece_no", "price") == expected
+
+    text = "company,date\n" + f"A,{'d' * 80}\n" * count
+    closes = daily_rows(spark.createDataFrame([(text,)], "file_text string"))
+    tasks = bag(closes.where("company = 'A'"), F.spark_partition_id())
+    assert tasks.total() == count and max(tasks.values()) < count / 2
+
+
 def test_very_long_values_are_parsed_whole(spark):
     note = 'a "quoted", {braced} \\ text' * 40_000
     line = json.dumps({"note": note, "list": [{"a": [1]}] * 40_000, "symbol": note, "price": 7.5})

@@ -42,6 +42,13 @@ def test_a_second_writer_is_refused(spark, lake):
     assert bag(lake.daily.read()) == bag(daily_of(spark, NEW))
 
 
+def test_writers_that_take_turns_see_each_other(spark, lake):
+    other = daily_table(spark, lake.daily.root.uri)
+    for table in (lake.daily, other, other, lake.daily):
+        table.append(daily_of(spark, OLD))
+    assert other.read().count() == 4
+
+
 def test_columns_can_be_added_but_not_retyped(spark, lake):
     lake.daily.append(daily_of(spark, OLD))
     lake.daily.append(daily_of(spark, NEW).withColumn("note", F.lit("x")))
