@@ -2,6 +2,8 @@
 
 import io
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -89,3 +91,5 @@ def test_closes_arrive_by_path_by_watching_and_by_event(run, tmp_path, monkeypat
 
 def test_every_query_is_listed_with_its_purpose(run):
     assert [line.split()[0] for line in run("queries").splitlines()] == list(QUERIES)
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(QUERIES)
