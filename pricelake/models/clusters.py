@@ -1,8 +1,8 @@
 """Four groups of companies with similar risk and return, by k-means.
 
 The search starts from the four quadrants around the features' medians. That makes it repeatable,
-and since no step raises the total distance, it ends at least as well as that simple split. Spark's
-own k-means takes no starting point, so each step is one small aggregate here.
+and since no step raises the total distance, it ends at least as well as that simple split. The
+k-means of ``pyspark.ml`` takes no starting point, so each step is one small aggregate here.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ CLUSTERS = 4
 
 _FEATURES = {"x": "mean_return", "y": "volatility"}
 _MEDIAN_ACCURACY = 100_000
-# Log returns are of order 1 at most, so a feature that varies by less than this is constant.
+# A feature whose deviation is below this varies only by rounding, and counts as constant.
 _ROUNDING = 1e-14
 
 Centre = tuple[float, float]

@@ -94,7 +94,7 @@ class Folder:
         return not self.exists(name) and self._store.rename(draft, self._path(name))
 
     def _glob(self, pattern: str) -> list[JavaObject]:
-        return self._store.globStatus(self._path(pattern)) or []
+        return self._store.globStatus(self._path_class(f"{literal_path(self.uri)}/{pattern}")) or []
 
     def _name(self, status: JavaObject) -> str:
         return status.getPath().toString().removeprefix(f"{self.uri}/")

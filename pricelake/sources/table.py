@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from pricelake.errors import MissingTableError, TableConflictError, required
 from pricelake.session import batched_listing
-from pricelake.sources.folders import Folder
+from pricelake.sources.folders import Folder, literal_path
 
 _WRITE = "write"
 _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -45,11 +45,6 @@ class Version:
     loads: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
-    @property
-    def schema(self) -> str:
-        """The columns as DDL."""
-        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
-
     def has(self, load: LoadId | None) -> bool:
         """Tell whether that load has been published already."""
         return load is not None and self.loads.get(load.source, -1) >= load.number
@@ -104,9 +99,9 @@ class Table:
         folders = version.folders if folders is None else folders
         if not folders:
             return self.spark.sql(_no_rows(version.columns))
-        reader = self.spark.read.schema(version.schema).option("basePath", self.root.uri)
+        reader = self.spark.read.schema(_ddl(version.columns)).option("basePath", self.root.uri)
         with batched_listing(self.spark):
-            rows = reader.parquet(*(self.root / folder for folder in sorted(folders)))
+            rows = reader.parquet(*(literal_path(self.root / folder) for folder in sorted(folders)))
         return rows.select(*version.columns)
 
     def added_since(self, earlier: Version) -> DataFrame:
@@ -119,9 +114,13 @@ class Table:
         The stream sees files, not versions: rewritten rows come again, and so do those of a write
         that stopped just before it was published.
         """
-        version = self.version()
-        reader = self.spark.readStream.schema(f"{version.schema}, {_WRITE} string")
-        return reader.parquet(self.root.uri).select(*version.columns)
+        columns = self.version().columns
+        # A stream that starts on an empty folder binds columns by position, in the files' order.
+        in_path = [_WRITE, *self.partition_columns]
+        in_order = [name for name in columns if name not in in_path] + in_path
+        schema = _ddl({name: columns.get(name, "string") for name in in_order})
+        reader = self.spark.readStream.schema(schema).option("basePath", self.root.uri)
+        return reader.parquet(literal_path(self.root.uri)).select(*columns)
 
     def require(self) -> None:
         """Fail unless the table exists and all its folders can be listed. No row is scanned."""
@@ -233,7 +232,7 @@ class Table:
             return _no_rows(self._columns)
         partition = f", '/{self.partition_by}=', {self.partition_by}" if self.partition_by else ""
         return (
-            f"SELECT {', '.join(self._columns)} FROM parquet.`{self.root.uri}` "
+            f"SELECT {', '.join(self._columns)} FROM parquet.`{literal_path(self.root.uri)}` "
             f"WHERE concat('{_WRITE}=', {_WRITE}{partition}) IN ({', '.join(map(repr, folders))})"
         )
 
@@ -258,6 +257,10 @@ def _partition(folder: str) -> str:
     return folder.partition("/")[2].partition("=")[2]
 
 
+def _ddl(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
 def _no_rows(columns: Mapping[str, str]) -> str:
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
     return f"SELECT {nulls} WHERE false"

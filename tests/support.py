@@ -80,6 +80,12 @@ def files_below(folder: Path):
     return sorted(folder.rglob("*"))
 
 
+def catch_up(query):
+    """Wait for a running query. The first wait may end with a listing from before the new input."""
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 class Inbox:
     """A folder that a test feeds and a streaming job reads."""
 

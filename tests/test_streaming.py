@@ -1,6 +1,7 @@
 """Streaming jobs survive a crash between their write and their checkpoint. Inputs are made up."""
 
 import json
+from dataclasses import replace
 
 import pytest
 
@@ -11,7 +12,17 @@ from pricelake.operators.cleaning import type_ticks
 from pricelake.sources.records import FolderStream, publish_ticks
 from pricelake.streaming import alerts, loads, summaries, transport
 from pricelake.streaming.delivery_check import DeliveryCheck
-from tests.support import Inbox, at, bag, batch, daily_of, history_of, put, stopped_at_publish
+from tests.support import (
+    Inbox,
+    at,
+    bag,
+    batch,
+    catch_up,
+    daily_of,
+    history_of,
+    put,
+    stopped_at_publish,
+)
 
 
 @pytest.fixture
@@ -195,6 +206,27 @@ def test_publishing_keeps_a_key_in_one_shard_and_reports_counts(spark, tmp_path)
         publish_ticks(ticks, "")
 
 
+def test_the_whole_path_runs_continuously_from_empty_folders(spark, lake, raw, tmp_path, schedule):
+    always = replace(schedule, every="0 seconds")
+    stream, staging = FolderStream(str(tmp_path / "stream")), str(tmp_path / "staging")
+    queries = [transport.publish_stream(raw.stream, stream, always.of("publish"))]
+    try:
+        published = stream.read(spark, streaming=True)
+        queries += transport.deliver_records(published, staging, str(tmp_path / "aside"), always)
+        queries += [
+            loads.stream_tick_files(staging, lake.history, always.of("load"), lake.snapshot)
+        ]
+        for price in (1, 2):
+            raw.send(batch(price, "2025-01-01", ("A", str(price), f"202{price}-01-01")))
+            for query in queries:
+                catch_up(query)
+            assert bag(lake.snapshot.read(), "price") == {(price,): 1}
+    finally:
+        for query in queries:
+            query.stop()
+    assert lake.history.read().count() == 2
+
+
 def test_batch_and_streaming_publishers_do_not_share_a_folder(spark, raw, tmp_path, schedule):
     ticks = history_of(spark, ("A", 1, "2024-01-01"))
     streamed, batched = FolderStream(str(tmp_path / "a")), FolderStream(str(tmp_path / "b"))

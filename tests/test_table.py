@@ -1,13 +1,16 @@
 """Tables change in one step, take each load once and are visible to SQL."""
 
+from collections import Counter
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from pricelake.errors import MissingSettingError, MissingTableError, TableConflictError
 from pricelake.lake import PriceLake, daily_table
-from pricelake.sources.table import LoadId
-from tests.support import bag, daily_of, history_of
+from pricelake.sources.table import LoadId, read_table
+from tests.support import bag, catch_up, daily_of, history_of
 
 OLD, NEW = ("A", "2023-01-02", 1), ("B", "2024-01-02", 2)
 
@@ -49,6 +52,27 @@ def test_writers_that_take_turns_see_each_other(spark, lake):
     assert other.read().count() == 4
 
 
+def test_a_path_is_not_taken_for_a_pattern(spark, tmp_path):
+    path = str(tmp_path / "lake [a] {b} 5%")
+    daily_table(spark, path, "odd_path.daily").append(daily_of(spark, OLD))
+    assert bag(read_table(spark, path)) == bag(daily_of(spark, OLD))
+    assert bag(spark.table("odd_path.daily")) == bag(daily_of(spark, OLD))
+
+
+def test_a_table_can_be_followed_from_before_its_first_row(spark, lake, schedule):
+    seen = Counter()
+    stream = lake.daily.import_rows(daily_of(spark)).follow()
+    query = replace(schedule, every="0 seconds").for_each_batch(
+        stream, lambda rows, _: seen.update(bag(rows))
+    )
+    try:
+        lake.daily.append(daily_of(spark, OLD, NEW))
+        catch_up(query)
+    finally:
+        query.stop()
+    assert seen == bag(daily_of(spark, OLD, NEW))
+
+
 def test_columns_can_be_added_but_not_retyped(spark, lake):
     lake.daily.append(daily_of(spark, OLD))
     lake.daily.append(daily_of(spark, NEW).withColumn("note", F.lit("x")))
