@@ -21,10 +21,23 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def is_one_of_days(column: str, days: Collection[date]) -> Column:
+def day_literal(day: date | None) -> Column:
+    """Return ``day`` as a literal. Unlike ``lit``, this also works for the earliest years."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def is_one_of_days(column: str, days: Collection[date | str]) -> Column:
     """Like ``isin``, but built in one call to Spark instead of several for each date."""
-    literals = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"{column} IN ({literals})") if days else F.lit(False)
+    return F.expr(f"{column} IN ({_day_list(days)})") if days else F.lit(False)
+
+
+def earliest_of_days(days: Collection[date | str]) -> Column:
+    """Return the earliest of some dates as a literal."""
+    return F.expr(f"array_min(array({_day_list(days)}))")
+
+
+def _day_list(days: Collection[date | str]) -> str:
+    return ", ".join(f"DATE '{day}'" for day in days)
 
 
 def in_utc(instant: Column) -> Column:

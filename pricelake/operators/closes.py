@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pricelake.functions.times import day_literal
 from pricelake.schemas import DAILY_KEY
 
 
@@ -30,7 +31,7 @@ def closes_before(daily: DataFrame, first_day: date | None, last_day: date | Non
 
     All that a company has before the range is reduced to its last close before the shuffle.
     """
-    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    first, last = day_literal(first_day), day_literal(last_day)
     return (
         daily.where(_is_usable() & (F.col("close_date") < last))
         .groupBy("company", F.greatest("close_date", F.date_sub(first, 1)))

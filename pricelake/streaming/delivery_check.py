@@ -4,7 +4,7 @@ Every record has a verdict as soon as it arrives, and a later load revises it. S
 memory for the input to end, and it doesn't matter which of the two streams is ahead.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +68,7 @@ class DeliveryCheck:
     def _filed(self, rows: DataFrame, time: Column) -> DataFrame:
         return rows.withColumn("period", period_of(time, self.period))
 
-    def _periods(self, rows: DataFrame, *times: Column) -> list[date]:
+    def _periods(self, rows: DataFrame, *times: Column) -> list[str]:
         periods = F.array(*(period_of(time, self.period) for time in times))
         return distinct_periods(rows.select(F.explode(periods).alias("period")).dropna())
 

@@ -6,14 +6,14 @@ touches are read and rewritten.
 """
 
 from abc import ABC, abstractmethod
-from datetime import date, timedelta
+from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.functions.times import is_one_of_days, period_start
+from pricelake.functions.times import earliest_of_days, is_one_of_days, period_start
 from pricelake.functions.values import exact
 from pricelake.operators.bars import merge_bars, single_tick_bars
 from pricelake.operators.cleaning import BAD_PRICE, BAD_TIME, valid
@@ -30,9 +30,12 @@ def period_of(time: Column | str, period: Period) -> Column:
     return F.to_date(time) if period == "day" else F.trunc(time, period)
 
 
-def distinct_periods(rows: DataFrame) -> list[date]:
-    """Return the values of the ``period`` column, of which the calendar allows only few."""
-    return [row.period for row in rows.select("period").distinct().collect()]
+def distinct_periods(rows: DataFrame) -> list[str]:
+    """Return the values of the ``period`` column, of which the calendar allows only few.
+
+    They come as text, because a window around a tick in year 1 or 9999 leaves Python's dates.
+    """
+    return [period for (period,) in rows.selectExpr("string(period)").distinct().collect()]
 
 
 class Summary(ABC):
@@ -53,7 +56,7 @@ class Summary(ABC):
     def merge(self, parts: DataFrame) -> DataFrame:
         """Combine the summary rows that belong together."""
 
-    def touched(self, new: DataFrame) -> list[date]:
+    def touched(self, new: DataFrame) -> list[str]:
         """Return the periods whose stored rows may have to merge with ``new``."""
         return distinct_periods(new)
 
@@ -152,12 +155,12 @@ class FeedSessions(Summary):
         )
         return self._unite(cells, F.count_if("after_pause").over(in_order))
 
-    def touched(self, new: DataFrame) -> list[date]:
+    def touched(self, new: DataFrame) -> list[str]:
         # A session can reach into other periods than the one that it is stored in.
         near_new = distinct_periods(new.withColumn("period", self._reach(self.longest_pause)))
         if not near_new:
             return []
-        stored = self.table.read().where(F.col("period") >= min(near_new))
+        stored = self.table.read().where(F.col("period") >= earliest_of_days(near_new))
         reaching = stored.withColumn("reach", self._reach(timedelta(0)))
         return distinct_periods(reaching.where(is_one_of_days("reach", near_new)))
 

@@ -9,7 +9,7 @@ from pricelake import schemas
 from pricelake.errors import MissingSettingError, TableConflictError
 from pricelake.functions.times import utc_now
 from pricelake.operators.cleaning import type_ticks
-from pricelake.sources.records import FolderStream, publish_ticks
+from pricelake.sources.records import FolderStream, decode_records, publish_ticks
 from pricelake.streaming import alerts, loads, summaries, transport
 from pricelake.streaming.delivery_check import DeliveryCheck
 from tests.support import (
@@ -129,6 +129,24 @@ def test_late_ticks_unite_sessions_across_midnight(spark, raw, tmp_path, schedul
         assert sorted(row.tick_count for row in sessions.table.read().collect()) == expected_counts
 
 
+def test_ticks_at_the_ends_of_the_calendar_stop_no_job(spark, lake, records, tmp_path, schedule):
+    kinds = (summaries.LiveBars, summaries.SlidingAverages, summaries.FeedSessions)
+    jobs = {kind.__name__: kind(spark, str(tmp_path / kind.__name__)) for kind in kinds}
+    table = alerts.band_alert_table(spark, str(tmp_path / "alerts"))
+    lake.daily.append(daily_of(spark, ("A", "1582-10-09", 100)))
+    times = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59"]
+    for wave in (0, 3):
+        records.send([record(wave + n, 5, time) for n, time in enumerate(times)])
+        ticks = decode_records(records.stream)
+        queries = [job.start(ticks, schedule.of(name)) for name, job in jobs.items()]
+        queries += [alerts.stream_band_alerts(records.stream, lake.daily.read, table, schedule)]
+        for query in queries:
+            query.awaitTermination()
+    counts = [bag(job.table.read(), "tick_count") for job in jobs.values()]
+    assert counts == [{(2,): 3}, {(2,): 9}, {(2,): 3}]
+    assert table.read().count() == 4
+
+
 def test_band_alerts_are_stored_once_and_see_new_closes(spark, lake, records, tmp_path, schedule):
     def start():
         return alerts.stream_band_alerts(records.stream, lake.daily.read, table, schedule)
