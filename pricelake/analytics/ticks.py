@@ -35,26 +35,43 @@ def tick_bars(history: DataFrame) -> DataFrame:
 def time_weighted_price(history: DataFrame) -> DataFrame:
     """Return each symbol's daily mean price, weighted by how long each price held.
 
-    The ticks of one instant are a single point at their highest price, so the window sees at most
-    one row per instant of one day.
+    The ticks of one instant are a single point at their highest price. Points are joined up into
+    hours and those into days, so no task sorts more than one hour of one symbol.
     """
     points = (
         history.where(F.isnotnull("symbol"))
-        .groupBy("symbol", "produced_at")
-        .agg(F.max("price").alias("price"))
-        .withColumn("price_day", F.to_date("produced_at"))
+        .groupBy("symbol", F.col("produced_at").alias("first_at"))
+        .agg(F.max("price").alias("last_price"))
+        .selectExpr("*", "first_at AS last_at", "1 AS point_count", "0 AS area")
+        .withColumn("price_day", F.to_date("first_at"))
     )
-    time = F.col("produced_at")
-    next_time = F.lead(time).over(Window.partitionBy("symbol", "price_day").orderBy(time))
-    weighted = F.try_divide(F.sum(F.col("price") * F.col("held")).cast("double"), F.sum("held"))
-    return (
-        points.withColumn("held", seconds_between(time, next_time).cast("decimal(11,6)"))
-        .groupBy("symbol", "price_day")
-        .agg(
-            F.count("*").alias("point_count"),
-            seconds_between(F.min(time), F.max(time)).cast("bigint").alias("span_seconds"),
-            F.coalesce(weighted, F.max("price")).alias("weighted_price"),
-        )
+    hours = _join_up(points.withColumn("hour", F.hour("first_at")), "symbol", "price_day", "hour")
+    span = seconds_between(F.col("first_at"), F.col("last_at"))
+    mean = F.try_divide(F.col("area").cast("double"), span)
+    return _join_up(hours, "symbol", "price_day").select(
+        "symbol",
+        "price_day",
+        "point_count",
+        span.cast("bigint").alias("span_seconds"),
+        F.coalesce(mean, "last_price").alias("weighted_price"),
+    )
+
+
+def _join_up(stretches: DataFrame, *group: str) -> DataFrame:
+    """Merge a group's stretches of time. Each one's last price holds until the next one starts.
+
+    ``area`` is the exact sum of price times seconds.
+    """
+    next_start = F.lead("first_at").over(Window.partitionBy(*group).orderBy("first_at"))
+    held = seconds_between(F.col("last_at"), next_start).cast("decimal(11,6)")
+    groups = stretches.withColumn("area_after", F.col("last_price") * held).groupBy(*group)
+    area = F.sum(F.col("area") + F.zeroifnull("area_after")).cast("decimal(31,6)")
+    return groups.agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.max_by("last_price", "last_at").alias("last_price"),
+        F.sum("point_count").alias("point_count"),
+        area.alias("area"),
     )
 
 

@@ -81,7 +81,5 @@ def _archive(args: Namespace) -> None:
 
 @command("unused", *LAKE)
 def _unused(args: Namespace) -> Any:
-    """List the folders that no table uses any more. Nothing is deleted."""
-    return [
-        folder for table in open_lake(args).tables.values() for folder in table.unused_folders()
-    ]
+    """List the files and folders that no table uses any more. Nothing is deleted."""
+    return [path for table in open_lake(args).tables.values() for path in table.unused_paths()]

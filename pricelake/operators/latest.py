@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.functions.times import period_start
 from pricelake.operators.copies import count_copies, expand_copies
 from pricelake.operators.keys import candidates
 from pricelake.operators.running import later, with_running
@@ -49,14 +50,14 @@ def last_prices_by_day(history: DataFrame) -> DataFrame:
 def rank_by_recency(history: DataFrame) -> DataFrame:
     """Number each symbol's well-filed ticks from 1, newest first, without gaps or shared numbers.
 
-    Copies are ranked as one row, and no task sorts more than one day of one symbol.
+    Copies are ranked as one row, and no task sorts more than one hour of one symbol.
     """
     distinct = count_copies(history.where(is_well_filed()), TICK)
     counted = with_running(
         distinct,
         keys=["symbol"],
         order=["produced_at", "price"],
-        slices=F.to_date("produced_at"),
+        slices=period_start(F.col("produced_at"), 60),
         newer=later(F.sum, F.col("copies")),
     )
     ranking = (F.zeroifnull("newer") + F.col("copy_no")).alias("ranking")

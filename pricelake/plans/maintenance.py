@@ -41,15 +41,18 @@ def compact(
 ) -> list[Compaction]:
     """Merge each partition's small files into files near ``target_bytes``, changing no row.
 
-    Each new file covers one stretch of ``time``, so that readers can skip it by its statistics.
+    Folders whose files average half that size are left alone, so a regular run rewrites only the
+    recent loads. Each new file covers one stretch of ``time`` and is sorted by ``ticker``.
     """
     report = []
     for partition in partitions_of(table.version().folders):
         version = table.version()
-        folders = version.folders_of([partition])
-        before = after = table.root.usage(*folders)
-        files = math.ceil(before.size / target_bytes)
-        if files < before.files:
+        usage = {folder: table.root.usage(folder) for folder in version.folders_of([partition])}
+        folders = [name for name, (count, size) in usage.items() if size < count * target_bytes / 2]
+        before = after = sum(used.files for used in usage.values())
+        small_files = sum(usage[folder].files for folder in folders)
+        files = math.ceil(sum(usage[folder].size for folder in folders) / target_bytes)
+        if files < small_files:
             rows = table.read(folders)
             # A row's place in its old file spreads very many rows of one instant over the files.
             place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
@@ -58,8 +61,8 @@ def compact(
             staged = table.stage(in_order)
             _check_count(table.read(staged.folders), rows.count())
             table.publish(staged, version, folders)
-            after = table.root.usage(*staged.folders)
-        report.append(Compaction(partition, before.files, after.files))
+            after += sum(table.root.usage(new).files for new in staged.folders) - small_files
+        report.append(Compaction(partition, before, after))
         _log.info("%s", report[-1])
     return report
 
@@ -80,16 +83,15 @@ def dedupe_history(history: Table) -> None:
 
 
 def repair_year_partitions(history: Table) -> DataFrame:
-    """Move rows into the partition of their event year, rewriting only the years that lose rows.
+    """Move rows into the partition of their event year, rewriting only folders that lose rows.
 
     Return ``rows_before``, ``moved_out`` and ``moved_in`` for each ``p_year``.
     """
-    version = history.version()
     event_year = F.year("produced_at")
-    flows = checkpointed(history.read().groupBy("p_year", event_year.alias("event_year")).count())
+    places = ["folder", "p_year", event_year.alias("event_year")]
+    flows = checkpointed(history.read_with_folder().groupBy(places).count())
     misfiled = F.col("p_year") != F.col("event_year")
-    losing = flows.where(misfiled).select("p_year").distinct()
-    if folders := version.folders_of(year for (year,) in losing.collect()):
+    if folders := _folders(flows.where(misfiled)):
         history.replace(history.read(folders).withColumn("p_year", event_year), folders)
 
     moved = F.when(misfiled, F.col("count"))
@@ -109,16 +111,16 @@ def archive_old_ticks(history: Table, archive: Table, cutoff: datetime) -> None:
     number, last_copy = target.notes.get(history.root.uri, (0, []))
     unfinished = [] if source.has(LoadId(archive.root.uri, number)) else last_copy
 
-    rows = history.read(source.folders)
+    rows = history.read_with_folder(source.folders)
     is_old = F.col("produced_at") < time_literal(cutoff)
     key = [*TICK, "p_year"]
     old_latest = latest_prices(rows).where(is_old).withColumn("p_year", F.year("produced_at"))
     with cached(old_latest) as protected:
-        moved = archive.stage(join_null_safe(rows.where(is_old), protected, key, "left_anti"))
-        folders = source.folders_of(partitions_of(moved.folders))
+        folders = _folders(join_null_safe(rows.where(is_old), protected, key, "left_anti"))
         if not folders and not unfinished:
             return
         touched = history.read(folders)
+        moved = archive.stage(join_null_safe(touched.where(is_old), protected, key, "left_anti"))
         spared = join_null_safe(touched.where(is_old), protected, key, "left_semi")
         remaining = history.stage(touched.where(~is_old).unionByName(spared))
 
@@ -128,6 +130,10 @@ def archive_old_ticks(history: Table, archive: Table, cutoff: datetime) -> None:
     history.publish(remaining, source, folders, load=move)
 
 
+def _folders(rows: DataFrame) -> list[str]:
+    return [folder for (folder,) in rows.select("folder").distinct().collect()]
+
+
 def _check_count(written: DataFrame, expected: int) -> None:
     if (found := written.count()) != expected:
         raise RowCountError(f"the new files hold {found} rows instead of {expected}")

@@ -36,7 +36,7 @@ def watch(spark: SparkSession, folder: str, file_format: str, max_files: int | N
 
 
 class Usage(NamedTuple):
-    """How many files some folders hold, and how many bytes."""
+    """How many files a folder holds, and how many bytes."""
 
     files: int
     size: int
@@ -67,13 +67,10 @@ class Folder:
         found = self._glob(pattern)
         return self._name(found[-1]) if found else None
 
-    def usage(self, *names: str) -> Usage:
-        """Count the files and bytes below the named folders."""
-        summaries = [self._store.getContentSummary(self._path(name)) for name in names]
-        return Usage(
-            files=sum(summary.getFileCount() for summary in summaries),
-            size=sum(summary.getLength() for summary in summaries),
-        )
+    def usage(self, name: str) -> Usage:
+        """Count the files and bytes below the named folder."""
+        summary = self._store.getContentSummary(self._path(name))
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def read_text(self, name: str) -> str:
         """Return the content of a small UTF-8 file."""

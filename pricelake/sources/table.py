@@ -95,14 +95,18 @@ class Table:
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """Return the current rows, or those of some folders. An unwritten table has no rows."""
+        return self.read_with_folder(folders).drop("folder")
+
+    def read_with_folder(self, folders: Collection[str] | None = None) -> DataFrame:
+        """Like `read`, and name each row's ``folder``, so that a job can rewrite just those."""
         version = self.version()
         folders = version.folders if folders is None else folders
         if not folders:
-            return self.spark.sql(_no_rows(version.columns))
+            return self.spark.sql(_no_rows(version.columns | {"folder": "string"}))
         reader = self.spark.read.schema(_ddl(version.columns)).option("basePath", self.root.uri)
         with batched_listing(self.spark):
             rows = reader.parquet(*(literal_path(self.root / folder) for folder in sorted(folders)))
-        return rows.select(*version.columns)
+        return rows.select(*version.columns, F.expr(self._folder_sql()).alias("folder"))
 
     def added_since(self, earlier: Version) -> DataFrame:
         """Return the rows of the folders that ``earlier`` didn't have."""
@@ -220,20 +224,26 @@ class Table:
         else:
             self.read().createOrReplaceTempView(view)
 
-    def unused_folders(self) -> list[str]:
-        """List the replaced and abandoned folders, to be removed while no job is running."""
-        pattern = f"{_WRITE}=*/*=*" if self.partition_by else f"{_WRITE}=*"
-        used = set(self.version().folders)
-        return [self.root / folder for folder in self.root.matching(pattern) if folder not in used]
+    def unused_paths(self) -> list[str]:
+        """List old folders and version files, which can be removed while no job is running."""
+        version = self.version()
+        folders = self.root.matching(f"{_WRITE}=*/*=*" if self.partition_by else f"{_WRITE}=*")
+        names = folders + self.root.matching("_versions/*")
+        used = {*version.folders, _version_file(version.number)}
+        return [self.root / name for name in names if name not in used]
 
     def _as_sql(self) -> str:
         folders = self.version().folders
         if not folders:
             return _no_rows(self._columns)
-        partition = f", '/{self.partition_by}=', {self.partition_by}" if self.partition_by else ""
         return (
             f"SELECT {', '.join(self._columns)} FROM parquet.`{literal_path(self.root.uri)}` "
-            f"WHERE concat('{_WRITE}=', {_WRITE}{partition}) IN ({', '.join(map(repr, folders))})"
+            f"WHERE {self._folder_sql()} IN ({', '.join(map(repr, folders))})"
+        )
+
+    def _folder_sql(self) -> str:
+        return " || '/' || ".join(
+            f"'{name}=' || {name}" for name in [_WRITE, *self.partition_columns]
         )
 
 

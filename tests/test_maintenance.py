@@ -41,6 +41,24 @@ def test_compaction_spreads_copies_of_one_tick_over_files_of_the_target_size(spa
     assert max(bag(lake.history.read(), F.input_file_name()).values()) < 600
 
 
+@pytest.mark.parametrize("job", ["compact", "repair", "archive"])
+def test_a_sound_folder_is_not_rewritten_with_the_rest_of_its_year(spark, lake, tmp_path, job):
+    many = history_of(spark, *((f"S{n}", n, "2024-09-01") for n in range(2000)))
+    (sound,) = lake.history.append(many)
+    for _ in range(2):
+        lake.history.append(history_of(spark, *TICKS, ("A", 1, "2024-01-01")))
+    before = lake.history.version().folders_of([2024])
+    if job == "compact":
+        assert compact(lake.history, lake.history.root.usage(sound).size)[-1] == ("2024", 3, 2)
+    elif job == "repair":
+        repair_year_partitions(lake.history)
+    else:
+        archive_old_ticks(
+            lake.history, history_table(spark, str(tmp_path / "old")), at("2024-07-01")
+        )
+    assert set(before) & set(lake.history.version().folders) == {sound}
+
+
 def test_an_unpartitioned_table_skips_empty_appends_and_is_compacted_whole(spark, lake):
     for ticks in (TICKS, [], TICKS):
         lake.snapshot.append(history_of(spark, *ticks).drop("p_year"))

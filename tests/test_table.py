@@ -28,7 +28,8 @@ def test_a_reader_keeps_the_version_it_started_with(spark, lake):
     lake.daily.replace(daily_of(spark, NEW))
     assert bag(earlier) == bag(daily_of(spark, OLD))
     assert bag(lake.daily.read()) == bag(daily_of(spark, NEW))
-    assert [folder.rpartition("/")[2] for folder in lake.daily.unused_folders()] == ["p_year=2023"]
+    unused = [path.rpartition("/")[2] for path in lake.daily.unused_paths()]
+    assert unused == ["p_year=2023", "0000000001.json"]
 
 
 def test_each_load_is_taken_once(spark, lake):
