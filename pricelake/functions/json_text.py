@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricelake.functions.binding import let
+
 # Text that nests objects and arrays deeper than this counts as malformed.
 MAX_DEPTH = 64
 
@@ -70,7 +72,7 @@ def json_objects(line: Column, parse: Callable[[Column], Column]) -> Column:
     The first piece that isn't an object stands for the whole rest of the line and ends the array.
     """
     pieces = F.regexp_extract_all(line, F.lit(_NEXT_PIECE), 1)
-    return _let(F.transform(pieces, parse), _through_first_failure)
+    return let(F.transform(pieces, parse), _through_first_failure)
 
 
 def _through_first_failure(parsed: Column) -> Column:
@@ -85,7 +87,7 @@ def json_members(text: Column) -> Column:
     """
     names = F.json_object_keys(text).alias("name")
     values = F.regexp_extract_all(text, F.lit(_NEXT_VALUE), 1).alias("json")
-    return _let(F.reverse(F.arrays_zip(names, values)), _first_by_name)
+    return let(F.reverse(F.arrays_zip(names, values)), _first_by_name)
 
 
 def _first_by_name(members: Column) -> Column:
@@ -94,11 +96,6 @@ def _first_by_name(members: Column) -> Column:
     return F.when(F.size(F.array_distinct(names)) == F.size(names), members).otherwise(first)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def json_type(value: Column) -> Column:
     """Name the type of a valid JSON value, which its first character gives away."""
     first = F.substring(value, 1, 1)

@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.errors import MissingSettingError
+from pricelake.sources.folders import literal_path
 
 _DEFAULTS = {
     "spark.app.name": "pricelake",
@@ -20,6 +21,7 @@ _DEFAULTS = {
 }
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -56,6 +58,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, by default in the shared folder, and read it back.
+
+    Unlike a checkpoint, the table is compressed, has a size that the planner knows, and can be
+    read column by column. Spark releases the shuffle files of the write as soon as it ends.
+    """
+    spark = rows.sparkSession
+    path = path or scratch_folder(spark)
+    with _setting(spark, _RELEASE_SHUFFLES, True):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a block. Lost parts are recomputed from lineage."""
