@@ -5,6 +5,7 @@ in MapReduce and Beyond" (2014). Long chains shrink geometrically, and no step g
 neighbours of a node in one place.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,17 @@ def component_roots(links: DataFrame) -> DataFrame:
         edges = _small_star(_large_star(edges))
 
 
+def lowest_linked(count: int, ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
+    """Inside a task, return for each of ``count`` nodes the lowest that the links lead to."""
+    lowest = np.arange(count)
+    while (apart := lowest[ends_a] != lowest[ends_b]).any():
+        ends_a, ends_b = lowest[ends_a[apart]], lowest[ends_b[apart]]
+        np.minimum.at(lowest, np.maximum(ends_a, ends_b), np.minimum(ends_a, ends_b))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+    return lowest
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("lowest"))
 
