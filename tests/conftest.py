@@ -1,14 +1,12 @@
 """The Spark session and the datasets that the tests share."""
 
-import os
-from pathlib import Path
-
 import pytest
 
 from pricelake.lake import PriceLake
 from pricelake.session import build_session
 from pricelake.streaming.schedule import Schedule
 from tests import awkward_data
+from tests.support import given_folder
 
 
 @pytest.fixture(scope="session")
@@ -31,14 +29,20 @@ def spark(tmp_path_factory):
     return session
 
 
+class Datasets(dict):
+    """Made-up dataset folders by name, and the smallest given one only when it is asked for."""
+
+    def __missing__(self, name):
+        return given_folder({"given": "sf0.001"}[name])
+
+
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
     """Dataset folders by name: the smallest given one, one full of corner cases, an empty one."""
-    return {
-        "given": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"),
-        "awkward": awkward_data.write(tmp_path_factory.mktemp("awkward")),
-        "empty": awkward_data.write(tmp_path_factory.mktemp("empty"), empty=True),
-    }
+    return Datasets(
+        awkward=awkward_data.write(tmp_path_factory.mktemp("awkward")),
+        empty=awkward_data.write(tmp_path_factory.mktemp("empty"), empty=True),
+    )
 
 
 @pytest.fixture(params=["given", "awkward", "empty"])

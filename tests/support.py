@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import math
+import os
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -17,6 +18,13 @@ at = datetime.fromisoformat
 day = date.fromisoformat
 
 
+def given_folder(name):
+    """Return one of the given datasets, or fail the test that needs it with a clear reason."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def bag(frame, *columns):
     """Return a DataFrame's rows, or some of its columns, as a multiset of tuples."""
     return Counter(map(tuple, frame.select(*(columns or ["*"])).collect()))

@@ -12,12 +12,12 @@ from tests.support import assert_same_rows, run_sql
 def results(request, spark, datasets):
     """Run the selected cases a few at a time, since each alone leaves most cores idle."""
 
-    def run(query, folder):
-        result = query(spark.newSession(), folder)
+    def run(query, name):
+        result = query(spark.newSession(), datasets[name])
         return result.columns, result.collect()
 
     cases = [
-        (item.callspec.params["query"], datasets[item.callspec.params["data_dir"]])
+        (item.callspec.params["query"], item.callspec.params["data_dir"])
         for item in request.session.items
         if item.module is request.module
     ]
@@ -27,8 +27,8 @@ def results(request, spark, datasets):
 
 
 @pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(results, data_dir, query):
-    columns, rows = results[query, data_dir].result()
+def test_query_equals_its_sql(request, results, data_dir, query):
+    columns, rows = results[query, request.node.callspec.params["data_dir"]].result()
     expected_columns, expected_rows = run_sql(data_dir, STATED_RESULTS[query])
     assert columns == expected_columns
     assert_same_rows(rows, expected_rows)
