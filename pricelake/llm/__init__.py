@@ -2,10 +2,3 @@
 
 Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks receive this package's array code with the job, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

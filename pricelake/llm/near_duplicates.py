@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.joins import broadcast_if_small, rows_listed
-from pricelake.llm.set_overlap import intersection_sizes, lowest_linked
+from pricelake.llm.set_overlap import intersection_sizes
 from pricelake.llm.sketches import band_hashes, bands_needed, sketch_sets
 from pricelake.llm.words import Words, mix, text_slices
-from pricelake.operators.components import component_roots
+from pricelake.operators.components import component_roots, lowest_linked
 from pricelake.session import stored
 
 

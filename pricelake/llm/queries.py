@@ -102,7 +102,7 @@ TEXT_STATISTICS_SQL = f"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS} AS w,
         list_filter(string_split(coalesce(text, ''), chr(10)),
-            line -> regexp_matches(line, '{WORD_PATTERN}')) AS lines
+            lambda line: regexp_matches(line, '{WORD_PATTERN}')) AS lines
     FROM documents
 ),
 repeats AS (

@@ -45,17 +45,6 @@ def intersection_sizes(shingles: Runs, left: np.ndarray, right: np.ndarray) -> n
     return sizes
 
 
-def lowest_linked(count: int, ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
-    """Return for each of ``count`` nodes the lowest node that the links lead to."""
-    lowest = np.arange(count)
-    while (apart := lowest[ends_a] != lowest[ends_b]).any():
-        ends_a, ends_b = lowest[ends_a[apart]], lowest[ends_b[apart]]
-        np.minimum.at(lowest, np.maximum(ends_a, ends_b), np.minimum(ends_a, ends_b))
-        while (lowest != lowest[lowest]).any():
-            lowest = lowest[lowest]
-    return lowest
-
-
 def _incidence(rows: np.ndarray, columns: np.ndarray, height: int, span: range) -> np.ndarray:
     inside = (columns >= span.start) & (columns < span.stop)
     matrix = np.zeros((height, len(span)), np.float32)
