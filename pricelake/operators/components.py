@@ -2,13 +2,14 @@
 
 The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014). Long chains shrink geometrically, and no step gathers the
-neighbours of a node in one place.
+neighbours of a node in one place: minima are aggregated, and Spark splits the joins of a hub.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.operators.keys import join_null_safe
 from pricelake.session import checkpointed
 
 
@@ -37,19 +38,20 @@ def lowest_linked(count: int, ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndar
     return lowest
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("lowest"))
+def _with_lowest_neighbour(edges: DataFrame, of: str) -> DataFrame:
+    lowest = edges.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("lowest"))
+    return join_null_safe(edges, lowest, [of], "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the higher neighbours of every node to its lowest neighbour."""
-    joined = edges.join(_lowest_neighbours(edges), F.col("root") == F.col("centre"), "left")
+    joined = _with_lowest_neighbour(edges, of="root")
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
-    joined = edges.join(_lowest_neighbours(edges), F.col("node") == F.col("centre"))
+    joined = _with_lowest_neighbour(edges, of="node")
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(moved.alias("node"), F.col("lowest").alias("root"))
 
