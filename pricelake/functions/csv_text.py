@@ -2,25 +2,39 @@
 
 Spark's CSV reader applies one header to every file of a scan, and would silently swap the columns
 of a file that orders them differently. These expressions let each file keep its own header.
+
+A quoted field may span lines only if its closing quote ends the field. Any other quote that is left
+open is a stray one and counts as text, so it cannot swallow the rows after it.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"((?:[^"]++|"")*+)"'
-_FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
+_FIELD_END = r"(?![^,\r\n])"
+_CONTENT = r'(?:[^"]++|"")*+'
+_QUOTED = rf'"({_CONTENT})"'
+_FIELD = rf'(?:"(?:[^"\r\n]++|"")*+"|"{_CONTENT}"{_FIELD_END})?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
 def csv_records(text: Column) -> Column:
-    """Split a file at CR, LF or CRLF outside quotes, leaving out empty lines."""
+    """Split text at CR, LF or CRLF outside quotes, leaving out empty lines."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Tell whether a line opens a quoted field that it doesn't close."""
-    closed = rf'(?:{_QUOTED}|(?!"))[^,]*+'
-    return line.contains('"') & ~line.rlike(rf"\A{closed}(?:,{closed})*+\z")
+def has_quote(line: Column) -> Column:
+    """Tell whether a line has a quote that isn't doubled, which no quoted field can pass over."""
+    return line.contains('"') & line.rlike(rf'\A{_CONTENT}"')
+
+
+def may_open_field(line: Column) -> Column:
+    """Tell whether a line's last such quote stands at the start of a field."""
+    return line.contains('"') & line.rlike(rf'(?<![^,\r\n])"{_CONTENT}\z')
+
+
+def may_close_field(line: Column) -> Column:
+    """Tell whether a line's first such quote stands at the end of a field."""
+    return line.rlike(rf'\A{_CONTENT}"{_FIELD_END}')
 
 
 def csv_fields(record: Column) -> Column:

@@ -1,8 +1,8 @@
 """CSV files of daily closes: reading them by header name, and exporting them."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -10,18 +10,23 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.errors import required
-from pricelake.functions.csv_text import csv_fields, csv_records, csv_value, ends_inside_quotes
-from pricelake.session import batched_listing
-from pricelake.sources.file_rows import split_evenly
-from pricelake.sources.folders import literal_path
+from pricelake.functions import csv_text
+from pricelake.functions.csv_text import csv_fields, csv_records, csv_value
+from pricelake.operators.running import Running, earlier, later, with_running
+from pricelake.session import batched_listing, stored
+from pricelake.sources.file_rows import split_evenly, without_byte_order_mark
+from pricelake.sources.folders import Folder, literal_path
 
 # Header names in the files, and the raw columns that they become.
 HEADER = {"company": "company", "date": "price_date", "close_price": "close_price"}
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
-_ORIGIN = ("_metadata.file_path AS file_path", "_metadata.file_modification_time AS modified_at")
-_BYTE_ORDER_MARK = r"\A\ufeff"
+FILE_ORIGIN = (
+    "_metadata.file_path AS file_path", "_metadata.file_modification_time AS modified_at"
+)
+_FILE = ["file_path", "modified_at"]
+_SNIFFED_BYTES = 1024 * 1024
 
 
 class Export(NamedTuple):
@@ -37,20 +42,18 @@ def read_daily_files(
 ) -> DataFrame:
     """Read files or folders as raw closes with their ``file_path`` and ``modified_at``.
 
-    Small files are read whole in a single scan, each with its own header. Larger ones are grouped
-    by their header and go through Spark's CSV reader, which splits them between tasks.
+    Every file binds by its own header and is parsed by the same expressions. Its size decides only
+    whether one task reads it whole or many share it.
     """
     paths = sorted(set(required(paths, "a CSV path")))
     is_small = F.col("_metadata.file_size") <= small_file_bytes
     with batched_listing(spark):
         texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-    rows = _values(_data_records(texts.where(is_small).selectExpr(*_ORIGIN, "value AS file_text")))
-    if not texts.where(~is_small).rdd.getNumPartitions():
-        return rows
-    lines = spark.read.text(paths, recursiveFileLookup=True).where(~is_small)
-    for (places, multi_line), large_paths in _layouts(lines).items():
-        rows = rows.unionByName(_read_layout(spark, large_paths, places, multi_line))
-    return rows
+    records = _data_records(texts.where(is_small).selectExpr(*FILE_ORIGIN, "value AS file_text"))
+    if texts.where(~is_small).rdd.getNumPartitions():
+        lines = spark.read.text(paths, recursiveFileLookup=True).where(~is_small)
+        records = records.unionByName(_shared_records(lines))
+    return _values(records)
 
 
 def daily_rows(files: DataFrame) -> DataFrame:
@@ -63,9 +66,8 @@ def daily_rows(files: DataFrame) -> DataFrame:
 
 def _data_records(files: DataFrame) -> DataFrame:
     """Return each ``record`` after the header, with the ``places`` of its file's columns."""
-    text = F.regexp_replace("file_text", _BYTE_ORDER_MARK, "")
     return (
-        files.withColumn("records", csv_records(text))
+        files.withColumn("records", csv_records(without_byte_order_mark(F.col("file_text"))))
         .withColumn("places", _places(F.get("records", 0)))
         .select("*", F.posexplode_outer("records").alias("place_in_file", "record"))
         .where(F.col("place_in_file") > 0)
@@ -88,31 +90,78 @@ def _places(header: Column) -> Column:
     return F.array(*(F.array_position(names, name).cast("int") - 1 for name in HEADER))
 
 
-def _layouts(lines: DataFrame) -> dict[tuple[tuple[int, ...], bool], list[str]]:
-    """Group files by where their columns are, and by whether a quoted field spans lines."""
-    line = F.col("value")
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    header = F.regexp_replace(F.min_by(line, "position"), _BYTE_ORDER_MARK, "")
-    files = (
-        lines.where(line != "")
-        .select("_metadata.file_path", line, position.alias("position"))
-        .groupBy("file_path")
-        .agg(header.alias("header"), F.bool_or(ends_inside_quotes(line)).alias("multi_line"))
-        .select("file_path", _places(F.col("header")), "multi_line")
+def _shared_records(lines: DataFrame) -> DataFrame:
+    """Like `_data_records`, for files that many tasks read line by line.
+
+    A line is a record, except in the rare files that leave a quote open at the end of one.
+    """
+    records = _numbered(lines.where(F.col("value") != "")).withColumnRenamed("line", "record")
+    left_open = records.where(csv_text.may_open_field(F.col("record"))).select("file_path")
+    if uris := [uri for (uri,) in left_open.distinct().collect()]:
+        rejoined = stored(_rejoined_records(_exact_lines(lines.sparkSession, uris)))
+        records = records.where(~F.col("file_path").isin(uris)).unionByName(rejoined)
+
+    first = F.min(F.struct("position", "record")).alias("first")
+    headers = records.groupBy("file_path").agg(first)
+    headers = headers.withColumn("places", _places(F.col("first.record")))
+    after_header = F.col("position") > F.col("first.position")
+    return records.join(stored(headers), "file_path").where(after_header).drop("position", "first")
+
+
+def _numbered(lines: DataFrame, line_end: str = "") -> DataFrame:
+    """Store each ``line`` with a ``position`` that sorts as the lines stand in their file."""
+    position = F.struct(
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.lit(0).alias("record_no"),
+    )
+    line = F.concat("value", F.lit(line_end)).alias("line")
+    return stored(lines.select(*map(F.expr, FILE_ORIGIN), position.alias("position"), line))
+
+
+def _exact_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """Read files as lines that keep their line ends, which a quoted field must get back."""
+    by_line_end: dict[str, list[str]] = {}
+    for path in map(unquote, uris):
+        folder, _, name = path.rpartition("/")
+        start = Folder(spark, f"{folder}/").read_bytes(name, _SNIFFED_BYTES)
+        by_line_end.setdefault(chr(max(b"\n\r", key=start.count)), []).append(literal_path(path))
+    return reduce(
+        DataFrame.union,
+        (_numbered(spark.read.text(paths, lineSep=end), end) for end, paths in by_line_end.items()),
     )
-    layouts = defaultdict(list)
-    for uri, places, multi_line in files.collect():
-        layouts[tuple(places), multi_line].append(literal_path(unquote(uri)))
-    return layouts
 
 
-def _read_layout(
-    spark: SparkSession, paths: list[str], places: Sequence[int], multi_line: bool
-) -> DataFrame:
-    schema = ", ".join(f"field_{n} string" for n in range(max(0, *places) + 1))
-    rows = spark.read.csv(paths, schema, header=True, escape='"', multiLine=multi_line)
-    fields = (f"field_{place}" if place >= 0 else "string(NULL)" for place in places)
-    return rows.selectExpr(*_ORIGIN, *fields).toDF("file_path", "modified_at", *HEADER.values())
+def _rejoined_records(lines: DataFrame) -> DataFrame:
+    """Join the lines that a quoted field might span, and split the joined text into records.
+
+    A field can reach from one line into the next only if the last quote before may open it and the
+    next quote may close it. Everywhere else a record certainly begins.
+    """
+    line, position = F.col("line"), F.col("position")
+
+    def quote(is_of_kind: Column) -> Column:
+        return F.when(csv_text.has_quote(line), F.struct(position, is_of_kind.alias("fits")))
+
+    def along_file(rows: DataFrame, **columns: Running) -> DataFrame:
+        return with_running(rows, _FILE, ["position"], position["block"], **columns)
+
+    between_quotes = along_file(
+        lines,
+        opening=earlier(F.max, quote(csv_text.may_open_field(line))),
+        closing=later(F.min, quote(csv_text.may_close_field(line))),
+    )
+    closing = F.coalesce(quote(csv_text.may_close_field(line)), "closing")
+    begins = ~(F.col("opening.fits") & closing["fits"]).eqNullSafe(True)
+    marked = between_quotes.select(*lines.columns, F.when(begins, position).alias("start"))
+    return (
+        along_file(marked, earlier_start=earlier(F.max, F.col("start")))
+        .groupBy(*_FILE, F.coalesce("start", "earlier_start").alias("start"))
+        .agg(F.sort_array(F.collect_list(F.struct(position, line)))["line"].alias("lines"))
+        .select("*", F.posexplode(csv_records(F.array_join("lines", ""))).alias("place", "record"))
+        .withColumn("position", F.col("start").withField("record_no", F.col("place")))
+        .select(*_FILE, position, "record")
+    )
 
 
 def export_daily_csv(

@@ -13,6 +13,11 @@ def is_large_file() -> Column:
     return F.octet_length("file_text") > LARGE_TEXT_BYTES
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    """Drop the mark that some writers put first in a file, as Spark's line reader does."""
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def split_evenly(files: DataFrame, split: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Cut files into lines with ``split``, and shuffle just the lines of the large files."""
     cores = files.sparkSession.sparkContext.defaultParallelism

@@ -1,10 +1,12 @@
 """Small file operations through the file system that Spark itself is configured for."""
 
+import os
 import re
 from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.errors import required
@@ -62,11 +64,6 @@ class Folder:
         """Return the names that match a glob pattern, in order."""
         return [self._name(status) for status in self._glob(pattern)]
 
-    def last_matching(self, pattern: str) -> str | None:
-        """Return the greatest name that matches a glob pattern, if there is one."""
-        found = self._glob(pattern)
-        return self._name(found[-1]) if found else None
-
     def usage(self, name: str) -> Usage:
         """Count the files and bytes below the named folder."""
         summary = self._store.getContentSummary(self._path(name))
@@ -74,9 +71,13 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """Return the content of a small UTF-8 file."""
+        return self.read_bytes(name, 2**31 - 1).decode()
+
+    def read_bytes(self, name: str, limit: int) -> bytes:
+        """Return the first ``limit`` bytes of a file."""
         stream = self._store.open(self._path(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(limit))
         finally:
             stream.close()
 
@@ -88,7 +89,45 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists(name) and self._store.rename(draft, self._path(name))
+        try:
+            return self._claim(draft, self._path(name))
+        finally:
+            self._store.delete(draft, False)
+
+    def changed_at(self, name: str) -> float:
+        """Return when the named folder or any file below it last changed, in seconds since 1970."""
+        newest = self._store.getFileStatus(self._path(name)).getModificationTime()
+        pattern = f"{name}/*"
+        while found := self._glob(pattern):
+            newest = max(newest, *(status.getModificationTime() for status in found))
+            pattern += "/*"
+        return newest / 1000
+
+    def move(self, name: str, destination: str) -> None:
+        """Move a file or folder to a new address in the same store."""
+        target = self._path_class(destination)
+        self._store.mkdirs(target.getParent())
+        if not self._store.rename(self._path(name), target):
+            raise OSError(f"{self / name} could not be moved to {destination}")
+
+    def _claim(self, draft: JavaObject, target: JavaObject) -> bool:
+        """Give a finished draft its name in a single call that fails if the name is taken.
+
+        Hadoop specifies that for a rename, but on a mounted disk a rename overwrites. A hard link
+        doesn't.
+        """
+        if not self.uri.startswith("file:"):
+            try:
+                return self._store.rename(draft, target)
+            except Py4JJavaError:
+                if self._store.exists(target):
+                    return False
+                raise
+        try:
+            os.link(draft.toUri().getPath(), target.toUri().getPath())
+        except FileExistsError:
+            return False
+        return True
 
     def _glob(self, pattern: str) -> list[JavaObject]:
         return self._store.globStatus(self._path_class(f"{literal_path(self.uri)}/{pattern}")) or []
