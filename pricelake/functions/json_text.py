@@ -3,6 +3,9 @@
 ``from_json`` alone loses data silently in two ways: it ignores whatever follows the first object,
 and it passes fractions through a double even when asked for text. Here regular expressions find
 where values begin and end, and ``from_json`` still validates and decodes them.
+
+Both can only follow so many levels of brackets. Text that may nest more deeply first has its deep
+parts checked and cut out, innermost first, so there is no limit on depth.
 """
 
 from collections.abc import Callable
@@ -12,25 +15,31 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.binding import let
 
-# Text that nests objects and arrays deeper than this counts as malformed.
-MAX_DEPTH = 64
+# Deep text is cut at every so many levels. The patterns follow twice as many.
+_LAYER = 8
 
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
+# Control characters, which valid JSON never holds: one marks a cut, and four stand in for brackets.
+_CUT, _BRACKETS, _HIDDEN_BRACKETS = "\x05", "[]{}", "\x01\x02\x03\x04"
+
 
 def _bracketed(depth: int) -> str:
     inner = f"|{_bracketed(depth - 1)}" if depth > 1 else ""
     return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{inner})*+[\]}}]'
 
 
-_CONTAINER = _bracketed(MAX_DEPTH)
+_MANY_BRACKETS = rf"\A(?:[^\[{{]*+[\[{{]){{{2 * _LAYER + 1}}}"
+_SHALLOW_RUN_OR_BRACKET = rf'(?s)(?:[^"\[\]{{}}]++|{_STRING}|{_bracketed(_LAYER)})++|".*+|.'
+_CONTAINER = _bracketed(2 * _LAYER)
 _ONE_OBJECT = rf"\A{_SPACE}(?=\{{){_CONTAINER}{_SPACE}\z"
 _NEXT_PIECE = rf"(?s)\G{_SPACE}((?=\{{){_CONTAINER}|.++)"
 _NEXT_VALUE = (
     rf"\G{_SPACE}[{{,]{_SPACE}{_STRING}{_SPACE}:{_SPACE}({_STRING}|{_CONTAINER}|[^\s,}}]++)"
 )
+_NEXT_ELEMENT = rf"\G{_SPACE}[\[,]{_SPACE}({_STRING}|{_CONTAINER}|[^\s,\]]++)"
 _NEXT_NUMBER = (
     rf'\G((?:\A{_SPACE}\{{)?+(?:[^"\[{{:]++|{_STRING}|:{_SPACE}(?![-\d])|{_CONTAINER})*+:{_SPACE})'
     rf"({_NUMBER})"
@@ -50,11 +59,52 @@ def json_object(text: Column, fields: str) -> Column:
     ``fields`` is a DDL list. Numbers in string fields come out as written, and the last of two
     members with one name counts.
     """
+    return let(shallow(text), lambda cut: _shallow_object(cut, fields))
+
+
+def _shallow_object(text: Column, fields: str) -> Column:
     quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
     whole = F.when(text.rlike(_ONE_OBJECT), quoted)
     return F.from_json(whole, f"{fields}, {_UNREADABLE} string", _STRICT)
 
 
+def shallow(text: Column) -> Column:
+    """Empty the arrays and objects far down in a text. It stays as valid or invalid as it was."""
+
+    def emptied(part: Column) -> Column:
+        wrapped = F.concat(F.lit('{"part":'), part, F.lit("}"))
+        checked = F.from_json(wrapped, f"other string, {_UNREADABLE} string", _STRICT)
+        return F.when(let(checked, is_parsed), "[]").otherwise("!")
+
+    return _with_deep_parts(text, emptied)
+
+
+def _with_deep_parts(text: Column, rewrite: Callable[[Column], Column]) -> Column:
+    """Count brackets outside strings, and ``rewrite`` what is enclosed at every `_LAYER` levels.
+
+    Whatever nests no deeper than one layer passes as a single token, so few brackets are counted.
+    """
+
+    def step(state: Column, token: Column) -> Column:
+        depth, done = state["depth"], state["done"]
+        opens, closes = token.isin("[", "{"), token.isin("]", "}")
+        outer = depth - closes.cast("int")
+        is_cut = (outer > 0) & (outer % _LAYER == 0)
+        part = F.substring_index(done, _CUT, -1)
+        before = F.left(done, F.length(done) - F.length(part) - 1)
+        done = (
+            F.when(opens & is_cut, F.concat(done, F.lit(_CUT), token))
+            .when(closes & is_cut, F.concat(before, rewrite(F.concat(part, token))))
+            .otherwise(F.concat(done, token))
+        )
+        return F.struct((outer + opens.cast("int")).alias("depth"), done.alias("done"))
+
+    tokens = F.regexp_extract_all(text, F.lit(_SHALLOW_RUN_OR_BRACKET), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("done"))
+    rewritten = F.aggregate(tokens, start, step)["done"]
+    return F.when(text.rlike(_MANY_BRACKETS), rewritten).otherwise(text)
+
+
 def parsed_object(**fields: Column) -> Column:
     """Build a successful `json_object` result from fields that were found in another way."""
     values = fields | {_UNREADABLE: F.lit(None).cast("string")}
@@ -71,7 +121,7 @@ def json_objects(line: Column, parse: Callable[[Column], Column]) -> Column:
 
     The first piece that isn't an object stands for the whole rest of the line and ends the array.
     """
-    pieces = F.regexp_extract_all(line, F.lit(_NEXT_PIECE), 1)
+    pieces = F.regexp_extract_all(shallow(line), F.lit(_NEXT_PIECE), 1)
     return let(F.transform(pieces, parse), _through_first_failure)
 
 
@@ -85,9 +135,18 @@ def json_members(text: Column) -> Column:
 
     Of two members with one name, only the last is listed.
     """
-    names = F.json_object_keys(text).alias("name")
-    values = F.regexp_extract_all(text, F.lit(_NEXT_VALUE), 1).alias("json")
-    return let(F.reverse(F.arrays_zip(names, values)), _first_by_name)
+    names = F.json_object_keys(shallow(text)).alias("name")
+    flat = _with_deep_parts(text, lambda part: F.translate(part, _BRACKETS, _HIDDEN_BRACKETS))
+    values = F.transform(
+        F.regexp_extract_all(flat, F.lit(_NEXT_VALUE), 1),
+        lambda value: F.translate(value, _HIDDEN_BRACKETS, _BRACKETS),
+    )
+    return let(F.reverse(F.arrays_zip(names, values.alias("json"))), _first_by_name)
+
+
+def json_elements(value: Column) -> Column:
+    """List the elements of a valid, `shallow` array as they are written; null for other values."""
+    return F.when(value.startswith("["), F.regexp_extract_all(value, F.lit(_NEXT_ELEMENT), 1))
 
 
 def _first_by_name(members: Column) -> Column:

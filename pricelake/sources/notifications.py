@@ -5,13 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.json_text import is_parsed, json_object
+from pricelake.functions.binding import let
+from pricelake.functions.json_text import (
+    is_parsed,
+    json_elements,
+    json_members,
+    json_object,
+    shallow,
+)
 from pricelake.operators.columns import with_columns_once
 
 TEST_EVENT = "s3:TestEvent"
 
 # Records are parsed one by one, so that a misshapen record doesn't hide its neighbours.
-_BODY = "Event string, Records array<string>"
 _RECORD = "s3 struct<bucket: struct<name: string>, object: struct<key: string>>"
 _BROKEN_ESCAPE = "%(?![0-9A-Fa-f]{2})"
 
@@ -28,13 +34,10 @@ def announcements(notifications: DataFrame) -> DataFrame:
     It has ``record_no``, from 1, ``bucket_name``, ``encoded_key`` and the decoded ``object_key``,
     each null where it can't be read. A body without a readable list gives one such row of nulls.
     """
-    body = F.col("body")
-    is_test = is_parsed(body) & body["Event"].eqNullSafe(TEST_EVENT)
-    listed = F.coalesce(F.when(is_parsed(body), body["Records"]), F.array(F.lit(None)))
     records = (
-        with_columns_once(notifications, body=json_object(body, _BODY))
-        .where(~is_test)
-        .select("*", F.posexplode(listed).alias("record_no", "record"))
+        with_columns_once(notifications, body=let(shallow(F.col("body")), _listed_records))
+        .select("*", F.posexplode("body").alias("record_no", "record"))
+        .withColumn("record", F.when(F.col("record").startswith("{"), F.col("record")))
     )
     key = F.col("record.s3.object.key")
     return (
@@ -51,6 +54,17 @@ def announcements(notifications: DataFrame) -> DataFrame:
     )
 
 
+def _listed_records(body: Column) -> Column:
+    """Return the elements of a body's list of records: none for a test, one null without a list."""
+    member = F.get(F.filter(json_members(body), lambda item: item["name"] == "Records"), 0)
+
+    def listed(parsed: Column) -> Column:
+        records = F.when(parsed["Event"] == TEST_EVENT, F.array())
+        return F.when(is_parsed(parsed), records.otherwise(let(member["json"], json_elements)))
+
+    return F.coalesce(let(json_object(body, "Event string"), listed), F.array(F.lit(None)))
+
+
 def announced_paths(
     notifications: DataFrame, kept: Sequence[str], prefix: str = "s3://"
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from pricelake.operators.columns import with_columns_once
 from pricelake.operators.running import earlier, with_running
 from pricelake.schemas import TICK
 from pricelake.session import batched_listing
-from pricelake.sources.file_rows import is_large_file, split_evenly
+from pricelake.sources.file_rows import is_large_file, split_evenly, without_byte_order_mark
 from pricelake.sources.folders import watch
 
 # Turns rows with a ``line`` into raw ticks.
@@ -70,12 +70,14 @@ def tick_lines(files: DataFrame) -> DataFrame:
 
 
 def _numbered_lines(files: DataFrame) -> DataFrame:
-    lines = files.select(
-        "*", F.posexplode(split_lines(F.col("file_text"))).alias("line_no", "line")
-    )
+    lines = files.select("*", F.posexplode(_file_lines()).alias("line_no", "line"))
     return lines.drop("file_text").where(F.col("line").rlike(_NOT_BLANK))
 
 
+def _file_lines() -> Column:
+    return split_lines(without_byte_order_mark(F.col("file_text")))
+
+
 def split_lines(text: Column) -> Column:
     """Return the non-empty pieces of ``text`` between CR and LF characters."""
     return F.regexp_extract_all(text, F.lit(r"[^\r\n]++"), 0)
@@ -115,7 +117,7 @@ def numbered_pieces(files: DataFrame) -> DataFrame:
     A small file is numbered within its row. The lines of a large one are parsed by many tasks, and
     each line's pieces count on from those of the lines before it.
     """
-    lines = F.filter(split_lines(F.col("file_text")), lambda line: line.rlike(_NOT_BLANK))
+    lines = F.filter(_file_lines(), lambda line: line.rlike(_NOT_BLANK))
     all_pieces = F.flatten(F.transform(lines, lambda line: json_objects(line, _tick_object)))
     small = files.where(~is_large_file()).select("file_id", all_pieces.alias("pieces"))
 

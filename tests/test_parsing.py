@@ -15,9 +15,16 @@ from pricelake.functions.json_text import json_content, json_members, json_type
 from pricelake.operators.cleaning import type_ticks
 from pricelake.queries.tick_loads import read_unframed_ticks
 from pricelake.schemas import TICK
-from pricelake.sources.daily_files import daily_rows, read_daily_files
-from pricelake.sources.notifications import announced_paths
-from pricelake.sources.tick_files import numbered_pieces, parse_ticks, tick_lines
+from pricelake.sources.daily_files import SMALL_FILE_BYTES, daily_rows, read_daily_files
+from pricelake.sources.notifications import announced_paths, announcements
+from pricelake.sources.records import decode_records
+from pricelake.sources.tick_files import (
+    numbered_pieces,
+    parse_ticks,
+    parse_ticks_with_extras,
+    read_tick_lines,
+    tick_lines,
+)
 from tests import plain
 from tests.support import at, bag, put, run_sql
 
@@ -191,6 +198,84 @@ def test_csv_files_bind_by_their_own_header(spark, tmp_path, small_file_bytes):
     assert bag(rows, "company", "price_date", "close_price") == expected
 
 
+def test_corrupted_csv_reads_the_same_whole_in_splits_and_from_a_table(spark, tmp_path):
+    sample = 'company,date,close_price\n"A" B,d,1\r\n"C" ,d,2\n   \n"x\r\n\n""y""",",",3\nD,"d",4\n'
+    texts = corrupted([sample * 3, sample.replace("\n", "\r") * 3], '""",\n\r ', 150)
+    texts += ['company\n"A" B\n"C" \n \n', '\ufeff\n"com\npany",company\n1,2']
+    for n, text in enumerate(texts):
+        put(tmp_path / f"{n}", text)
+    table = spark.createDataFrame(enumerate(texts), "name string, file_text string")
+    expected = bag(daily_rows(table))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 100)
+    session.conf.set("spark.sql.files.maxPartitionNum", 5)
+    name = F.substring_index("file_path", "/", -1)
+    for small_file_bytes in (0, 10**6):
+        rows = read_daily_files(session, [str(tmp_path)], small_file_bytes)
+        assert bag(rows, name, "company", "price_date", "close_price") == expected
+
+
+def test_a_stray_quote_in_a_large_file_costs_no_other_row(spark, tmp_path):
+    count, rng = 100_000, random.Random(3)
+    lines = [f"C{n},2024-01-02,1,{rng.randbytes(85).hex()}" for n in range(count)]
+    lines = ["company,date,close_price", '"STRAY,2024-01-02,1', *lines, '"Q, Inc",2024-01-02,1']
+    path = put(tmp_path / "large.csv", "\n".join(lines))
+    assert (tmp_path / "large.csv").stat().st_size > SMALL_FILE_BYTES
+    good = read_daily_files(spark, [path]).where("price_date = '2024-01-02' AND close_price = '1'")
+    tasks = bag(good, F.spark_partition_id())
+    assert tasks.total() == count + 2 and len(tasks) > 1
+
+
+@pytest.mark.parametrize("depth", [16, 17, 65, 500, 3000])
+def test_nesting_has_no_limit(spark, depth):
+    deep = '[1, "]", {"k\\"": ' * (depth // 2) + "[" * (depth % 2) + "0.10"
+    deep += "]" * (depth % 2) + "}]" * (depth // 2)
+    line = f'{{"symbol": "A", "deep": {deep}, "price": 7.50, "produced_at": "2025-01-02"}}'
+    broken = [line.replace("0.10", fault) for fault in ("0,", "[0}", "[0", "'a'", "\x05")]
+    lines = spark.createDataFrame([(text,) for text in [line, *broken]], "line string")
+    parsed = parse_ticks_with_extras(lines)
+    assert bag(parsed, "price", "extra_fields.deep") == {("7.50", deep): 1, (None, None): 5}
+    payloads = decode_records(lines.select(F.col("line").cast("binary").alias("value")))
+    assert bag(payloads, "price") == {(7,): 1, (None,): 5}
+
+    text = f'{{"price": 1}}{line} {line}{{"price": 2}}{broken[0]}{line}'
+    pieces = numbered_pieces(spark.createDataFrame([(1, text)], "file_id int, file_text string"))
+    prices = ["1", "7.50", "7.50", "2", None]
+    assert bag(pieces, "piece_no", "price") == Counter(enumerate(prices, 1))
+
+
+def test_corrupted_deep_lines_agree_with_a_plain_parser(spark):
+    sample = '{"a": ' + '[{"b": "]", "c": ' * 14 + "[]" + "}, 2]" * 14 + ', "price": 1.50}'
+    lines = corrupted([sample], '{}[]":,\\ 0', 1500)
+    parsed = parse_ticks(spark.createDataFrame([(line,) for line in lines], "line string"))
+    expected = Counter((line, plain.one_object(line) is not None) for line in lines)
+    assert bag(parsed, "line", "well_formed") == expected
+
+
+def test_a_byte_order_mark_is_dropped_from_files_and_from_tables_of_files(spark, tmp_path):
+    text = '\ufeff{"price": 1}\n\ufeff{"price": 2}'
+    files = spark.createDataFrame([(1, text)], "file_id int, file_text string")
+    staged = read_tick_lines(spark, [put(tmp_path / "ticks.json", text)])
+    for ticks in (parse_ticks(staged), parse_ticks(tick_lines(files)), numbered_pieces(files)):
+        assert bag(ticks, "price") == {("1",): 1, (None,): 1}
+
+
+def test_only_objects_in_a_list_are_records_and_any_test_event_is_skipped(spark):
+    record = {"s3": {"bucket": {"name": "b"}, "object": {"key": "k"}}}
+    deep = json.loads("[" * 200 + "]" * 200)
+    bodies = {
+        "mixed": {"Records": [json.dumps(record), [record], record | {"more": deep}], "x": deep},
+        "text": {"Records": json.dumps([record])},
+        **{f"test {n}": {"Event": "s3:TestEvent", "Records": n} for n in (5, "x", {}, [record])},
+    }
+    rows = [(name, json.dumps(body)) for name, body in bodies.items()]
+    found = announcements(spark.createDataFrame(rows, "name string, body string"))
+    assert bag(found, "name", "record_no", "object_key") == Counter(
+        [("mixed", 1, None), ("mixed", 2, None), ("mixed", 3, "k"), ("text", 1, None)]
+    )
+
+
 def test_keys_are_url_decoded_once(spark):
     decoded = {"a+b%3D%2B": "a b=+", "%C3%BC%2520": "ü%20", "%FF": "\ufffd"}
     decoded |= dict.fromkeys(["5%", "%4", "%+1", "%zz"])
