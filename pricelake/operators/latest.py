@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.times import period_start
 from pricelake.operators.copies import count_copies, expand_copies
-from pricelake.operators.keys import candidates
 from pricelake.operators.running import later, with_running
 from pricelake.schemas import TICK
-from pricelake.session import checkpointed
 
 
 def recency() -> Column:
@@ -31,14 +29,8 @@ def latest_ticks(ticks: DataFrame, *periods: Column | str) -> DataFrame:
 
 
 def latest_prices(history: DataFrame) -> DataFrame:
-    """Return each symbol's most recent tick among the well-filed rows of all years.
-
-    Spark can only aggregate a struct by sorting. A much cheaper hash aggregate therefore finds each
-    symbol's newest time first, and only the ticks of that time are compared by price.
-    """
-    ticks = history.where(is_well_filed())
-    newest = checkpointed(ticks.groupBy("symbol").agg(F.max("produced_at").alias("produced_at")))
-    return latest_ticks(candidates(ticks, newest, newest.columns, "produced_at"))
+    """Return each symbol's most recent tick among the well-filed rows of all years, in one scan."""
+    return latest_ticks(history.where(is_well_filed()))
 
 
 def last_prices_by_day(history: DataFrame) -> DataFrame:

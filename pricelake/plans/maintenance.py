@@ -1,7 +1,7 @@
 """Rewrites that keep the tick history small and tidy.
 
 Each one writes new files beside the old ones and then switches the table over in one step. Readers
-never see rows missing or doubled, and a job that was stopped is simply run again.
+never see rows missing or doubled, loads can go on, and a job that was stopped is simply run again.
 """
 
 import logging
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pricelake.errors import RowCountError
 from pricelake.functions.times import time_literal
 from pricelake.operators.keys import join_null_safe
-from pricelake.operators.latest import latest_prices
+from pricelake.operators.latest import is_well_filed
+from pricelake.plans.snapshot import refresh_snapshot
 from pricelake.schemas import TICK
 from pricelake.session import cached, checkpointed
 from pricelake.sources.table import LoadId, Table, partitions_of
@@ -60,7 +61,7 @@ def compact(
             in_order = laid_out.sortWithinPartitions(*table.partition_columns, ticker, time)
             staged = table.stage(in_order)
             _check_count(table.read(staged.folders), rows.count())
-            table.publish(staged, version, folders)
+            table.publish(staged, version, folders, may_race=True, tidy=True)
             after += sum(table.root.usage(new).files for new in staged.folders) - small_files
         report.append(Compaction(partition, before, after))
         _log.info("%s", report[-1])
@@ -79,7 +80,7 @@ def dedupe_history(history: Table) -> None:
         F.sum(copies).alias("copies"),
         *(F.min_by(c, "etl_loading_ts").alias(c) for c in rows.columns if c not in known),
     )
-    history.replace(distinct, folders)
+    history.replace(distinct, folders, may_race=True)
 
 
 def repair_year_partitions(history: Table) -> DataFrame:
@@ -92,7 +93,8 @@ def repair_year_partitions(history: Table) -> DataFrame:
     flows = checkpointed(history.read_with_folder().groupBy(places).count())
     misfiled = F.col("p_year") != F.col("event_year")
     if folders := _folders(flows.where(misfiled)):
-        history.replace(history.read(folders).withColumn("p_year", event_year), folders)
+        refiled = history.read(folders).withColumn("p_year", event_year)
+        history.replace(refiled, folders, may_race=True)
 
     moved = F.when(misfiled, F.col("count"))
     leaving = flows.select("p_year", F.col("count").alias("rows_before"), moved.alias("moved_out"))
@@ -111,23 +113,51 @@ def archive_old_ticks(history: Table, archive: Table, cutoff: datetime) -> None:
     number, last_copy = target.notes.get(history.root.uri, (0, []))
     unfinished = [] if source.has(LoadId(archive.root.uri, number)) else last_copy
 
-    rows = history.read_with_folder(source.folders)
     is_old = F.col("produced_at") < time_literal(cutoff)
-    key = [*TICK, "p_year"]
-    old_latest = latest_prices(rows).where(is_old).withColumn("p_year", F.year("produced_at"))
-    with cached(old_latest) as protected:
-        folders = _folders(join_null_safe(rows.where(is_old), protected, key, "left_anti"))
-        if not folders and not unfinished:
-            return
-        touched = history.read(folders)
-        moved = archive.stage(join_null_safe(touched.where(is_old), protected, key, "left_anti"))
-        spared = join_null_safe(touched.where(is_old), protected, key, "left_semi")
-        remaining = history.stage(touched.where(~is_old).unionByName(spared))
+    tick = F.struct("produced_at", "price", "p_year")
+    by_folder = history.read_with_folder(source.folders).groupBy("symbol", "folder")
+    extremes = checkpointed(
+        by_folder.agg(
+            F.max(F.when(is_well_filed(), tick)).alias("latest"),
+            F.min(F.when(is_old, tick)).alias("first_old"),
+            F.max(F.when(is_old, tick)).alias("last_old"),
+        )
+    )
+    latest = extremes.groupBy("symbol").agg(F.max("latest").alias("spared"))
+    spared = latest.where(F.col("spared.produced_at") < time_literal(cutoff))
+    only_spared = F.expr("first_old <=> spared AND last_old <=> spared")
+    with_old = join_null_safe(extremes.where(F.isnotnull("first_old")), spared, ["symbol"], "left")
+    folders = _folders(with_old.where(~only_spared))
+    if not folders and not unfinished:
+        return
+
+    touched = join_null_safe(history.read(folders), spared, ["symbol"], "left")
+    moves = is_old & ~tick.eqNullSafe(F.col("spared"))
+    with cached(touched.withColumn("moves", moves).drop("spared")) as tagged:
+        moved = archive.stage(tagged.where("moves").drop("moves"))
+        remaining = history.stage(tagged.where("NOT moves").drop("moves"))
 
     move = LoadId(archive.root.uri, target.number + 1)
     note = {history.root.uri: (move.number, moved.folders)}
     archive.publish(moved, target, unfinished, notes=note)
-    history.publish(remaining, source, folders, load=move)
+    history.publish(remaining, source, folders, load=move, may_race=True, tidy=True)
+
+
+def roll_back_loads(
+    history: Table, snapshot: Table, start: datetime, end: datetime, load_time: datetime
+) -> DataFrame:
+    """Remove the rows loaded from ``start`` up to ``end``, and rebuild the snapshot without them.
+
+    Only the folders that hold such rows are rewritten. Return each symbol's ``removed_rows``.
+    """
+    loaded = F.col("etl_loading_ts")
+    is_faulty = (loaded >= time_literal(start)) & (loaded < time_literal(end))
+    faulty = history.read_with_folder().where(is_faulty)
+    removed = checkpointed(faulty.groupBy("symbol", "folder").count())
+    if folders := _folders(removed):
+        history.replace(history.read(folders).where(~is_faulty), folders, may_race=True)
+    refresh_snapshot(history, snapshot, load_time)
+    return removed.groupBy("symbol").agg(F.sum("count").alias("removed_rows"))
 
 
 def _folders(rows: DataFrame) -> list[str]:

@@ -4,13 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from pricelake.errors import TableConflictError
 from pricelake.functions.times import time_literal
 from pricelake.operators.latest import is_well_filed, latest_prices, latest_ticks
 from pricelake.schemas import TICK
-from pricelake.sources.table import LoadId, Table
+from pricelake.sources.table import LoadId, Table, Version
 
-# The note that lists the folders of the history that the snapshot shows, if that is known.
-_COVERED = "history_folders"
+# The note that holds the version of the history that the snapshot shows, if that is known.
+_COVERED = "history_version"
 
 
 def rebuild_snapshot(history: DataFrame, snapshot: Table, load_time: datetime) -> None:
@@ -22,30 +23,55 @@ def advance_snapshot(
     ticks: DataFrame, snapshot: Table, load_time: datetime, load: LoadId | None = None
 ) -> None:
     """Fold clean ticks into the snapshot. A late or repeated tick displaces no newer price."""
-    latest = _stamped(_folded(snapshot, ticks), load_time)
+    latest = _stamped(_folded(snapshot.read(), ticks), load_time)
     snapshot.replace(latest, load=load, notes={_COVERED: None})
 
 
 def refresh_snapshot(history: Table, snapshot: Table, load_time: datetime) -> None:
     """Bring the snapshot up to the current history, reading no more of it than needed.
 
-    If rows were only appended since the last refresh, just those are read, so the cost follows the
-    load and not the age of the table. That also completes a load that stopped before its snapshot.
-    After a rewrite of the history the snapshot is built anew.
+    If rows were only appended, compacted or archived since the last refresh, just the appended ones
+    are read, so the cost follows the load and not the age of the table. That also completes a load
+    that stopped before its snapshot. After any other rewrite the snapshot is built anew.
+
+    Refreshes may race. One that loses starts again from the winner's snapshot, so an older snapshot
+    never replaces a newer one.
     """
-    current, covered = history.version(), snapshot.version().notes.get(_COVERED)
-    if covered == current.folders or not current.number:
-        return
-    if covered is not None and set(covered) <= set(current.folders):
-        appended = history.read(set(current.folders) - set(covered))
-        latest = _folded(snapshot, appended.where(is_well_filed()))
-    else:
-        latest = latest_prices(history.read(current.folders))
-    snapshot.replace(_stamped(latest, load_time), notes={_COVERED: current.folders})
-
-
-def _folded(snapshot: Table, ticks: DataFrame) -> DataFrame:
-    return latest_ticks(snapshot.read().select(*TICK).unionByName(ticks.select(*TICK)))
+    while True:
+        shown, current = snapshot.version(), history.version()
+        covered = shown.notes.get(_COVERED)
+        if covered == current.number or not current.number:
+            return
+        appended = _appended_since(history, covered, current)
+        if appended is None:
+            latest = latest_prices(history.read(current.folders))
+        else:
+            ticks = history.read(appended).where(is_well_filed())
+            latest = _folded(snapshot.read(shown.folders), ticks)
+        staged = snapshot.stage(_stamped(latest, load_time))
+        try:
+            snapshot.publish(staged, shown, shown.folders, notes={_COVERED: current.number})
+            return
+        except TableConflictError:
+            if snapshot.version().number == shown.number:
+                raise
+
+
+def _appended_since(history: Table, covered: int | None, current: Version) -> list[str] | None:
+    """Return the folders that brought new rows, or None if they don't tell the whole story."""
+    if covered is None or covered > current.number:
+        return None
+    folders = []
+    for version in history.versions(covered, current):
+        if version.change == "rewrite":
+            return None
+        folders += version.added if version.change == "append" else []
+    tidied_away = set(folders).difference(current.folders)
+    return folders if all(map(history.root.exists, tidied_away)) else None
+
+
+def _folded(latest: DataFrame, ticks: DataFrame) -> DataFrame:
+    return latest_ticks(latest.select(*TICK).unionByName(ticks.select(*TICK)))
 
 
 def _stamped(latest: DataFrame, load_time: datetime) -> DataFrame:

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_settings_lock = Lock()
+_held_settings: dict[tuple[str, str], tuple[int, str]] = {}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one. The master and sizing come from spark-submit."""
@@ -98,9 +102,18 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
 
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Hold a setting for a block. Where threads overlap, the last to leave restores it."""
+    key = spark._jsparkSession.sessionUUID(), name
+    with _settings_lock:
+        holders, before = _held_settings.get(key) or (0, spark.conf.get(name))
+        _held_settings[key] = holders + 1, before
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _settings_lock:
+            holders, before = _held_settings.pop(key)
+            if holders > 1:
+                _held_settings[key] = holders - 1, before
+            else:
+                spark.conf.set(name, before)

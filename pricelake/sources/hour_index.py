@@ -1,0 +1,66 @@
+"""Find the folders of a table that can hold rows of given hours, without opening any other.
+
+Spark cannot skip Parquet data by a time without zone. A job that looks rows up by such a time
+therefore notes, with each write, the first and the last hour in every new folder.
+"""
+
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pricelake.sources.table import Staged, Table, Version
+
+
+def hours_in(rows: DataFrame, *times: Column | str) -> list[int]:
+    """Return the hours since 1970 that any of the times fall in. The calendar bounds how many."""
+    hours = rows.select(F.explode(F.array(*map(_hour, times)))).dropna().distinct()
+    return sorted(hour for (hour,) in hours.collect())
+
+
+def _hour(time: Column | str) -> Column:
+    return F.unix_date(F.to_date(time)) * 24 + F.hour(time)
+
+
+@dataclass(frozen=True)
+class HourIndex:
+    """The hours of the column ``time`` in each folder of a ``table``."""
+
+    table: Table
+    time: str
+
+    def unknown(self, version: Version) -> list[str]:
+        """Return the folders that weren't written through this index."""
+        spans = self._spans(version)
+        return [folder for folder in version.folders if folder not in spans]
+
+    def during(self, version: Version, hours: Sequence[int]) -> list[str]:
+        """Return the folders that may have rows in any of the sorted ``hours``."""
+        spans = self._spans(version).items()
+        known = [f for f, (a, b) in spans if bisect_left(hours, a) < bisect_left(hours, b + 1)]
+        return known + self.unknown(version) if hours else []
+
+    def write(
+        self,
+        parts: Sequence[DataFrame],
+        base: Version,
+        replacing: Collection[str] = (),
+        notes: dict[str, Any] | None = None,
+        **options: Any,
+    ) -> None:
+        """Stage each part on its own, and `Table.publish` them together with their hours."""
+        staged = [self.table.stage(rows) for rows in parts]
+        folders = [folder for part in staged for folder in part.folders]
+        hour = _hour(self.time)
+        by_folder = self.table.read_with_folder(folders).groupBy("folder")
+        spans = dict(by_folder.agg(F.array(F.min(hour), F.max(hour))).collect())
+        noted = {f"hours_of_{self.time}": self._spans(base) | spans, **(notes or {})}
+        whole = Staged(folders, staged[0].columns)
+        self.table.publish(whole, base, replacing, notes=noted, **options)
+
+    def _spans(self, version: Version) -> dict[str, list[int]]:
+        noted = version.notes.get(f"hours_of_{self.time}", {})
+        return {folder: noted[folder] for folder in version.folders if folder in noted}

@@ -6,14 +6,14 @@ So Spark always writes to a new folder, and a small version file then says which
     history/write=<id>/p_year=2024/part-00000.parquet
     history/_versions/0000000001.json
 
-Published files never change and are never deleted, so a reader keeps the version it started with.
-A table has one writer at a time.
+Published files never change, so a reader keeps the version it started with. Of two writers that
+race for a version one wins, and the other either follows it or fails.
 """
 
 import json
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
-from typing import Any, NamedTuple
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
+from typing import Any, Literal, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +22,20 @@ from pyspark.sql.types import StructType
 
 from pricelake.errors import MissingTableError, TableConflictError, required
 from pricelake.session import batched_listing
-from pricelake.sources.folders import Folder, literal_path
+from pricelake.sources.folders import Folder, literal_path, watch
+from pricelake.sources.objects import read_parquet_folders
+from pricelake.sources.views import CatalogView, folder_sql
+
+WRITE = "write"
+REFUSED = "_REFUSED"
+# The note that lists the unpublished writes which a clean-up has given up on.
+ABANDONED = "abandoned_writes"
 
-_WRITE = "write"
 _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# What a version did. A "tidy" brings no new row and removes none that is its key's latest.
+Change = Literal["append", "tidy", "rewrite"]
+
 
 class LoadId(NamedTuple):
     """Names a write, so that a repeat of it is recognised. One source's numbers must increase."""
@@ -44,6 +53,8 @@ class Version:
     folders: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    change: Change = "rewrite"
+    added: list[str] = field(default_factory=list)
 
     def has(self, load: LoadId | None) -> bool:
         """Tell whether that load has been published already."""
@@ -79,19 +90,27 @@ class Table:
         self.view = view
         self.partition_columns = [partition_by] if partition_by else []
         self._columns = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schema)}
-        self._published: Version | None = None
+        self._seen = Version(0, self._columns)
 
     def version(self) -> Version:
-        """Return the current version. The writer of the last one finds it without any listing."""
-        if self._published and not self.root.exists(_version_file(self._published.number + 1)):
-            return self._published
-        if name := self.root.last_matching("_versions/*.json"):
-            return Version(**json.loads(self.root.read_text(name)))
-        if self.root.last_matching(f"{{*.parquet,{self.partition_by}=*}}"):
+        """Return the current version. Versions are numbered without gaps, so none is listed."""
+        seen = self._seen
+        number, step = seen.number, 1
+        while step:
+            found = self.root.exists(_version_file(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        if number > seen.number:
+            self._seen = seen = self._version_at(number)
+        elif not number and self.root.matching(f"{{*.parquet,{self.partition_by}=*}}"):
             raise TableConflictError(
                 f"{self.root.uri} holds Parquet files from elsewhere; import them into a new table"
             )
-        return Version(0, self._columns)
+        return seen
+
+    def versions(self, after: int, through: Version) -> Iterator[Version]:
+        """Go through the versions that follow number ``after``, oldest first."""
+        yield from map(self._version_at, range(after + 1, through.number))
+        yield from [through] if after < through.number else []
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """Return the current rows, or those of some folders. An unwritten table has no rows."""
@@ -106,31 +125,38 @@ class Table:
         reader = self.spark.read.schema(_ddl(version.columns)).option("basePath", self.root.uri)
         with batched_listing(self.spark):
             rows = reader.parquet(*(literal_path(self.root / folder) for folder in sorted(folders)))
-        return rows.select(*version.columns, F.expr(self._folder_sql()).alias("folder"))
+        folder = F.expr(folder_sql([WRITE, *self.partition_columns]))
+        return rows.select(*version.columns, folder.alias("folder"))
 
     def added_since(self, earlier: Version) -> DataFrame:
         """Return the rows of the folders that ``earlier`` didn't have."""
         return self.read(set(self.version().folders) - set(earlier.folders))
 
     def follow(self) -> DataFrame:
-        """Stream every row that is written to the table, at least once.
+        """Stream the published rows, the present ones first, each at least once.
 
-        The stream sees files, not versions: rewritten rows come again, and so do those of a write
-        that stopped just before it was published.
+        The stream follows the version files, so it never sees a refused or abandoned write.
+        Rewritten rows come again, and so do those that were tidied while it was stopped.
         """
-        columns = self.version().columns
-        # A stream that starts on an empty folder binds columns by position, in the files' order.
-        in_path = [_WRITE, *self.partition_columns]
-        in_order = [name for name in columns if name not in in_path] + in_path
-        schema = _ddl({name: columns.get(name, "string") for name in in_order})
-        reader = self.spark.readStream.schema(schema).option("basePath", self.root.uri)
-        return reader.parquet(literal_path(self.root.uri)).select(*columns)
+        now, added = self.version(), F.col("added")
+        log = watch(self.spark, f"{literal_path(self.root.uri)}/_versions/*.json", "text", None)
+        entry = F.from_json("value", "number bigint, change string, added array<string>")
+        versions = log.select(entry.alias("entry")).select("entry.*")
+        present = F.array_intersect(added, F.split(F.lit("\n".join(now.folders)), "\n"))
+        news = F.when(F.col("number") <= now.number, present).when(F.col("change") != "tidy", added)
+        folders = versions.select(F.explode(news).alias("folder"))
+        return read_parquet_folders(folders, self.root.uri, StructType.fromDDL(_ddl(now.columns)))
+
+    def probe(self) -> Version:
+        """Return the current version, but fail if its newest folder cannot be listed."""
+        version = self.version()
+        self.read(version.folders[-1:])
+        return version
 
     def require(self) -> None:
-        """Fail unless the table exists and all its folders can be listed. No row is scanned."""
-        if not self.version().number:
+        """Fail unless the table exists and can be read. No row is scanned."""
+        if not self.probe().number:
             raise MissingTableError(f"there is no table at {self.root.uri}")
-        self.read()
 
     def import_rows(self, rows: DataFrame) -> "Table":
         """Create the table from rows stored elsewhere, as they are and without a shuffle."""
@@ -140,17 +166,22 @@ class Table:
         self.publish(self.stage(rows), version)
         return self
 
-    def append(self, rows: DataFrame, load: LoadId | None = None) -> list[str]:
-        """Add rows, unless there are none or ``load`` is in already; return the new folders."""
-        version = self.version()
+    def append(
+        self, rows: DataFrame, load: LoadId | None = None, checked_against: Version | None = None
+    ) -> list[str]:
+        """Add rows, unless there are none or ``load`` is in already; return the new folders.
+
+        Appends may race. But rows that were ``checked_against`` a version can only follow that one.
+        """
+        version = checked_against or self.version()
         if version.has(load):
             return []
         staged = self.stage(self.balanced(rows))
         # Without rows, Spark writes no partition folder but does write an unpartitioned file.
         if not staged.folders or (not self.partition_by and self.read(staged.folders).isEmpty()):
             return []
-        self.publish(staged, version, load=load)
-        return staged.folders
+        is_new = self.publish(staged, version, load=load, may_race=not checked_against)
+        return staged.folders if is_new else []
 
     def replace(
         self,
@@ -158,11 +189,12 @@ class Table:
         folders: Collection[str] | None = None,
         load: LoadId | None = None,
         notes: Mapping[str, Any] | None = None,
+        may_race: bool = False,
     ) -> None:
         """Put rows in place of the whole table or of some folders. They may be read from it."""
         version = self.version()
         replacing = version.folders if folders is None else folders
-        self.publish(self.stage(rows), version, replacing, load, notes)
+        self.publish(self.stage(rows), version, replacing, load, notes, may_race)
 
     def balanced(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that they make few files of a good size.
@@ -174,7 +206,7 @@ class Table:
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows, as they are laid out, to a new folder that readers don't see yet."""
-        folder = f"{_WRITE}=w{uuid4().hex}"
+        folder = f"{WRITE}=w{uuid4().hex}"
         writer = rows.write.option(_SUCCESS_MARKER, False).partitionBy(*self.partition_columns)
         writer.parquet(self.root / folder)
         written = self.root.matching(f"{folder}/*=*") if self.partition_by else [folder]
@@ -187,64 +219,84 @@ class Table:
         replacing: Collection[str] = (),
         load: LoadId | None = None,
         notes: Mapping[str, Any] | None = None,
-    ) -> None:
+        may_race: bool = False,
+        tidy: bool = False,
+    ) -> bool:
         """Make staged rows visible, and ``replacing`` invisible, as the version after ``base``.
 
         New columns join the table and are null in earlier rows. ``notes`` are small JSON values
-        that a job needs to remember together with its rows.
+        that a job needs to remember together with its rows. If another writer came first, that is
+        an error unless the write ``may_race``. It then follows that writer, provided that the
+        folders to replace are still there, or returns False if that was the same ``load``.
+        """
+        change = "tidy" if tidy else "rewrite" if replacing else "append"
+        while True:
+            version = self._next(base, staged, set(replacing), load, notes or {}, change)
+            if self.root.create_text(_version_file(version.number), json.dumps(vars(version))):
+                break
+            if not may_race:
+                self.refuse(staged)
+                raise TableConflictError(f"another job wrote to {self.root.uri} at the same time")
+            if (base := self.version()).has(load):
+                self.refuse(staged)
+                return False
+        self._seen = version
+        if self.view:
+            self.register()
+        return True
+
+    def refuse(self, staged: Staged) -> None:
+        """Mark staged rows as never to be published, so that a clean-up need not wait for them."""
+        for write in set(map(write_of, staged.folders)):
+            self.root.create_text(f"{write}/{REFUSED}", "")
+
+    def register(self) -> None:
+        """Point the table's view at the current version.
+
+        A name with a database makes a lasting catalog view, whose upkeep costs only what changed.
+        A bare name makes a view for this session, which lists the whole table each time.
         """
-        replaced = set(replacing)
+        name = required(self.view, "the view name")
+        if "." not in name:
+            self.read().createOrReplaceTempView(name)
+            return
+        levels = [WRITE, *self.partition_columns]
+        view = CatalogView(self.spark, name, self.root.uri, self._columns, levels)
+        shown = view.version_shown()
+        while (version := self.version()).number != shown:
+            before = self._version_at(shown).folders if shown and shown < version.number else None
+            view.show(version.number, version.folders, before)
+            shown = version.number
+
+    def _next(
+        self,
+        base: Version,
+        staged: Staged,
+        replaced: set[str],
+        load: LoadId | None,
+        notes: Mapping[str, Any],
+        change: Change,
+    ) -> Version:
+        columns = base.columns | staged.columns
         if not replaced <= set(base.folders):
             raise TableConflictError(f"{self.root.uri} was rewritten since the job read it")
-        columns = base.columns | staged.columns
         if not base.columns.items() <= columns.items():
             raise TableConflictError(f"{staged.columns} don't fit the table's {base.columns}")
-        version = Version(
+        for write in set(map(write_of, staged.folders)):
+            if write in base.notes.get(ABANDONED, ()) or not self.root.exists(write):
+                raise TableConflictError(f"{self.root / write} was retired before it was published")
+        return Version(
             number=base.number + 1,
             columns=columns,
             folders=[folder for folder in base.folders if folder not in replaced] + staged.folders,
             loads=base.loads | ({load.source: load.number} if load else {}),
-            notes=base.notes | dict(notes or {}),
+            notes=base.notes | dict(notes),
+            change=change,
+            added=staged.folders,
         )
-        if not self.root.create_text(_version_file(version.number), json.dumps(asdict(version))):
-            raise TableConflictError(f"another job wrote to {self.root.uri} at the same time")
-        self._published = version
-        if self.view:
-            self.register()
 
-    def register(self) -> None:
-        """Point the table's view at the current version.
-
-        A name with a database makes a lasting catalog view; a bare name, a view for this session.
-        """
-        view = required(self.view, "the view name")
-        if "." in view:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {view.rpartition('.')[0]}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._as_sql()}")
-        else:
-            self.read().createOrReplaceTempView(view)
-
-    def unused_paths(self) -> list[str]:
-        """List old folders and version files, which can be removed while no job is running."""
-        version = self.version()
-        folders = self.root.matching(f"{_WRITE}=*/*=*" if self.partition_by else f"{_WRITE}=*")
-        names = folders + self.root.matching("_versions/*")
-        used = {*version.folders, _version_file(version.number)}
-        return [self.root / name for name in names if name not in used]
-
-    def _as_sql(self) -> str:
-        folders = self.version().folders
-        if not folders:
-            return _no_rows(self._columns)
-        return (
-            f"SELECT {', '.join(self._columns)} FROM parquet.`{literal_path(self.root.uri)}` "
-            f"WHERE {self._folder_sql()} IN ({', '.join(map(repr, folders))})"
-        )
-
-    def _folder_sql(self) -> str:
-        return " || '/' || ".join(
-            f"'{name}=' || {name}" for name in [_WRITE, *self.partition_columns]
-        )
+    def _version_at(self, number: int) -> Version:
+        return Version(**json.loads(self.root.read_text(_version_file(number))))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -259,6 +311,11 @@ def partitions_of(folders: Iterable[str]) -> list[str]:
     return sorted({_partition(folder) for folder in folders})
 
 
+def write_of(folder: str) -> str:
+    """Return the folder of the write that a table's folder came from."""
+    return folder.partition("/")[0]
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from pricelake.errors import MissingSettingError, MissingTableError, TableConflictError
 from pricelake.lake import PriceLake, daily_table
+from pricelake.plans.maintenance import compact
+from pricelake.plans.retirement import dead_folders
+from pricelake.schemas import DAILY_KEY
 from pricelake.sources.table import LoadId, read_table
 from tests.support import bag, catch_up, daily_of, history_of
 
@@ -28,8 +31,7 @@ def test_a_reader_keeps_the_version_it_started_with(spark, lake):
     lake.daily.replace(daily_of(spark, NEW))
     assert bag(earlier) == bag(daily_of(spark, OLD))
     assert bag(lake.daily.read()) == bag(daily_of(spark, NEW))
-    unused = [path.rpartition("/")[2] for path in lake.daily.unused_paths()]
-    assert unused == ["p_year=2023", "0000000001.json"]
+    assert [(dead.reason, dead.files) for dead in dead_folders(lake.daily)] == [("replaced", 1)]
 
 
 def test_each_load_is_taken_once(spark, lake):
@@ -74,6 +76,23 @@ def test_a_table_can_be_followed_from_before_its_first_row(spark, lake, schedule
     assert seen == bag(daily_of(spark, OLD, NEW))
 
 
+def test_a_follower_sees_only_published_rows_and_no_tidying(spark, tmp_path, schedule):
+    daily, seen = daily_table(spark, str(tmp_path / "a [b] 5%")), Counter()
+    daily.append(daily_of(spark, ("GONE", "2024-01-02", 1)))
+    daily.replace(daily_of(spark, NEW))
+    query = replace(schedule, every="0 seconds").for_each_batch(
+        daily.follow(), lambda rows, _: seen.update(bag(rows))
+    )
+    try:
+        daily.stage(daily_of(spark, ("UNPUBLISHED", "2024-01-02", 1)))
+        daily.append(daily_of(spark, OLD, NEW))
+        assert compact(daily, 10**6, *DAILY_KEY)[-1].files_after == 1
+        catch_up(query)
+    finally:
+        query.stop()
+    assert seen == bag(daily_of(spark, OLD, NEW, NEW))
+
+
 def test_columns_can_be_added_but_not_retyped(spark, lake):
     lake.daily.append(daily_of(spark, OLD))
     lake.daily.append(daily_of(spark, NEW).withColumn("note", F.lit("x")))
