@@ -6,7 +6,7 @@ them all to `pricelake.plans.announced_loads` as a table instead.
 
 import json
 import time
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,30 +16,47 @@ from pricelake.functions.times import utc_now
 from pricelake.lake import PriceLake
 from pricelake.plans.announced_loads import load_daily_from_notifications, load_ticks_from_queue
 from pricelake.sources.objects import FileStore
+from pricelake.sources.tick_files import TickParser, parse_ticks
 
 Event = Mapping[str, Any]
 
 
-def on_daily_notification(event: Event, lake: PriceLake, store: FileStore) -> dict[str, Any]:
+def on_daily_notification(
+    event: Event, lake: PriceLake, store: FileStore, formats: Sequence[str] = ()
+) -> dict[str, Any]:
     """Load the CSV files that a file notification names."""
     started = time.monotonic()
     row = (0, utc_now(), json.dumps(event))
     notifications = lake.daily.spark.createDataFrame([row], schemas.NOTIFICATIONS)
-    report = load_daily_from_notifications(notifications, store, lake.daily)
+    report = load_daily_from_notifications(notifications, store, lake.daily, formats)
     return _outcome(report.drop("notification_id"), started)
 
 
-def on_tick_notification(event: Event, lake: PriceLake, store: FileStore) -> dict[str, Any]:
+def on_tick_notification(
+    event: Event,
+    lake: PriceLake,
+    store: FileStore,
+    formats: Sequence[str] = (),
+    parse: TickParser = parse_ticks,
+) -> dict[str, Any]:
     """Load the JSON-lines files that a file notification names."""
-    return on_tick_messages({"Records": [{"body": json.dumps(event)}]}, lake, store)
+    return on_tick_messages({"Records": [{"body": json.dumps(event)}]}, lake, store, formats, parse)
 
 
-def on_tick_messages(event: Event, lake: PriceLake, store: FileStore) -> dict[str, Any]:
+def on_tick_messages(
+    event: Event,
+    lake: PriceLake,
+    store: FileStore,
+    formats: Sequence[str] = (),
+    parse: TickParser = parse_ticks,
+) -> dict[str, Any]:
     """Load the files named by a batch of queue messages, whose bodies are file notifications."""
     started, now = time.monotonic(), utc_now()
     messages = [(message.get("messageId"), message.get("body")) for message in event["Records"]]
     envelopes = lake.history.spark.createDataFrame([(0, now, messages)], schemas.ENVELOPES)
-    report = load_ticks_from_queue(envelopes, store, lake.history, lake.snapshot, now)
+    report = load_ticks_from_queue(
+        envelopes, store, lake.history, lake.snapshot, now, parse=parse, time_formats=formats
+    )
     return _outcome(report.drop("envelope_id"), started)
 
 

@@ -59,11 +59,12 @@ def type_closes(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     return typed.withColumn("fault", fault("close_price", "close_date"))
 
 
-def type_closes_strictly(raw: DataFrame) -> DataFrame:
-    """Like `type_closes`, but only a bare ISO date is valid, and a missing price is no fault."""
+def type_closes_strictly(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Like `type_closes`, but an ISO date must be bare, and a missing price is no fault."""
+    text = F.col("price_date")
     typed = with_columns_once(
         raw,
-        close_date=exact_day(F.col("price_date")),
+        close_date=F.coalesce(exact_day(text), formatted_day(text, date_formats)),
         close_price=whole_price(F.col("close_price")),
         has_price=F.isnotnull("close_price"),
     )

@@ -16,18 +16,18 @@ from pricelake.operators.reports import FAILED, NO_MESSAGES, load_status
 from pricelake.plans.daily_load import load_deliveries
 from pricelake.plans.snapshot import refresh_snapshot
 from pricelake.schemas import TICK
-from pricelake.session import cached, checkpointed
+from pricelake.session import cached, checkpointed, stored
 from pricelake.sources.daily_files import daily_rows
 from pricelake.sources.notifications import announcements, queue_messages
 from pricelake.sources.objects import ADDRESS, FileStore
 from pricelake.sources.table import LoadId, Table
-from pricelake.sources.tick_files import parse_ticks, tick_lines
+from pricelake.sources.tick_files import TickParser, parse_ticks, tick_lines
 
 _FILE = [*ADDRESS, "file_id"]
 
 
 def load_daily_from_notifications(
-    notifications: DataFrame, store: FileStore, daily: Table
+    notifications: DataFrame, store: FileStore, daily: Table, date_formats: Sequence[str] = ()
 ) -> DataFrame:
     """Load the CSV files that notifications name, in order of receipt and then as listed.
 
@@ -41,7 +41,7 @@ def load_daily_from_notifications(
         # Only a file's first turn can append anything; later turns merely read it.
         first_turns = _granted(resolved).groupBy(_FILE).agg(F.min("turn").alias("first_turn"))
         rows = daily_rows(files.join(first_turns, _FILE))
-        per_file = load_deliveries(rows, daily, order=["first_turn", "file_id"])
+        per_file = load_deliveries(rows, daily, ["first_turn", "file_id"], date_formats)
 
     appended = F.when(F.col("turn") == F.col("first_turn"), F.col("records_appended"))
     counts = first_turns.join(per_file, ["first_turn", "file_id"])
@@ -56,6 +56,8 @@ def load_ticks_from_queue(
     snapshot: Table,
     load_time: datetime,
     load: LoadId | None = None,
+    parse: TickParser = parse_ticks,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Load the distinct files that each envelope names, even those that were loaded before.
 
@@ -67,13 +69,14 @@ def load_ticks_from_queue(
     named = announcements(queue_messages(envelopes)).select(request, *ADDRESS).distinct()
     with cached(named), cached(_fetch(named, store)) as files:
         resolved = _resolve(named, files, request)
-        typed = type_ticks(parse_ticks(tick_lines(files))).select(*_FILE, *TICK, "fault")
-        with cached(typed):
-            per_file = checkpointed(delivery_counts(typed, _FILE))
-            once_per_request = valid(typed).join(_granted(resolved), _FILE)
-            history.append(as_history(once_per_request, load_time), load)
+        raw = parse(tick_lines(files))
+        extras = ["extra_fields"] if "extra_fields" in raw.columns else []
+        typed = stored(type_ticks(raw, time_formats).select(*_FILE, *TICK, *extras, "fault"))
+    once_per_request = valid(typed).join(_granted(resolved), _FILE)
+    history.append(as_history(once_per_request, load_time, *extras), load)
     refresh_snapshot(history, snapshot, load_time)
 
+    per_file = delivery_counts(typed, _FILE)
     loads = resolved.join(per_file.withColumnRenamed("valid", "records_appended"), _FILE, "left")
     counts = ["ingested", "bad_price", "bad_time", "records_appended"]
     return _statuses(envelopes, loads, request, counts)

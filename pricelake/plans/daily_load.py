@@ -30,10 +30,15 @@ BY_RECEIPT = ("received_at", "batch_id")
 
 
 def load_daily_files(
-    paths: Sequence[str], daily: Table, order: Sequence[str] = BY_FILE_TIME, strict: bool = False
+    paths: Sequence[str],
+    daily: Table,
+    order: Sequence[str] = BY_FILE_TIME,
+    strict: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> LoadReport:
     """Load CSV files or folders into ``daily``, which is created if it is absent."""
-    return load_daily(read_daily_files(daily.spark, paths), daily, order, strict=strict)
+    raw = read_daily_files(daily.spark, paths)
+    return load_daily(raw, daily, order, strict=strict, date_formats=date_formats)
 
 
 def load_daily(
@@ -42,29 +47,36 @@ def load_daily(
     order: Sequence[str] = (),
     nulls_match: bool = True,
     strict: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> LoadReport:
     """Load raw closes. The columns in ``order`` tell deliveries apart; without any, there is one.
 
     With ``nulls_match`` off, keys compare as in SQL: a row without a company is always new. A
     ``strict`` load stores missing prices as null, but fails as a whole on an unparseable value.
+    Dates are ISO, or else in one of ``date_formats``.
     """
     started = time.monotonic()
-    with cached(_typed(raw, order, strict)) as typed:
+    with cached(_typed(raw, order, strict, date_formats)) as typed:
         counts = typed.agg(*quality_counts()).first().asDict()
         if strict:
             refuse_faults(counts)
-        with cached(as_daily(new_closes(valid(typed), daily.read(), order, nulls_match))) as new:
+        version = daily.version()
+        stored = daily.read(version.folders)
+        with cached(as_daily(new_closes(valid(typed), stored, order, nulls_match))) as new:
             appended = new.count()
             if appended:
-                daily.append(new)
+                daily.append(new, checked_against=version)
     return finish_load(counts, appended, started)
 
 
-def load_deliveries(raw: DataFrame, daily: Table, order: Sequence[str]) -> DataFrame:
+def load_deliveries(
+    raw: DataFrame, daily: Table, order: Sequence[str], date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Like `load_daily`, but return a report row for each delivery that has rows."""
-    with cached(_typed(raw, order)) as typed:
-        with cached(new_closes(valid(typed), daily.read(), order)) as new:
-            daily.append(as_daily(new))
+    version = daily.version()
+    with cached(_typed(raw, order, date_formats=date_formats)) as typed:
+        with cached(new_closes(valid(typed), daily.read(version.folders), order)) as new:
+            daily.append(as_daily(new), checked_against=version)
             return checkpointed(daily_report(typed, new, order))
 
 
@@ -78,9 +90,10 @@ def preview_batches(raw: DataFrame, stored: DataFrame) -> DataFrame:
 def load_daily_strict(raw: DataFrame, daily: Table) -> DataFrame:
     """Load only the batches without any unparseable value; return a report row for each batch."""
     with cached(type_closes_strictly(raw).drop("price_date")) as typed:
-        verdicts = checkpointed(strict_verdicts(typed))
-        with cached(new_closes(accepted_rows(typed, verdicts), daily.read(), BY_RECEIPT)) as new:
-            daily.append(as_daily(new))
+        verdicts, version = checkpointed(strict_verdicts(typed)), daily.version()
+        stored = daily.read(version.folders)
+        with cached(new_closes(accepted_rows(typed, verdicts), stored, BY_RECEIPT)) as new:
+            daily.append(as_daily(new), checked_against=version)
             report = checkpointed(with_appended(verdicts, new, ["batch_id"]))
     return report.select("batch_id", "ingested", "first_bad_line", "records_appended", "status")
 
@@ -98,6 +111,8 @@ def new_closes(
     return named.unionByName(closes.where("company IS NULL"))
 
 
-def _typed(raw: DataFrame, order: Sequence[str], strict: bool = False) -> DataFrame:
-    typed = type_closes_strictly(raw) if strict else type_closes(raw)
+def _typed(
+    raw: DataFrame, order: Sequence[str], strict: bool = False, date_formats: Sequence[str] = ()
+) -> DataFrame:
+    typed = (type_closes_strictly if strict else type_closes)(raw, date_formats)
     return typed.select(*order, *DAILY_KEY, "close_price", "fault")

@@ -1,11 +1,13 @@
 """The tick load: clean ticks, append them to the history and refresh the snapshot.
 
 Ticks have no key, so repeated and late ones all go in. To make a load safe to run again, give it
-a `LoadId`: the history takes each id once, and a second run only finishes the snapshot.
+a `LoadId`: the history takes each id once, and a second run only finishes the snapshot. Any number
+of loads can run at once.
 """
 
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
 
@@ -38,15 +40,16 @@ def load_tick_files(
     load: LoadId | None = None,
     parse: TickParser = parse_ticks,
     strict: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> LoadReport:
     """Load JSON-lines files or folders as one load. Tables that are absent are created.
 
     Both tables are opened first, so that an unreadable one stops the load before it writes.
     """
-    history.read()
-    snapshot.read()
+    history.probe()
+    snapshot.probe()
     raw = parse(read_tick_lines(history.spark, paths))
-    return load_ticks(raw, history, snapshot, load_time or utc_now(), load, strict)
+    return load_ticks(raw, history, snapshot, load_time or utc_now(), load, strict, time_formats)
 
 
 def load_ticks(
@@ -56,10 +59,11 @@ def load_ticks(
     load_time: datetime,
     load: LoadId | None = None,
     strict: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> LoadReport:
     """Append raw ticks to the history, then refresh the snapshot. Empty input changes neither."""
     started = time.monotonic()
-    report = append_ticks(raw, history, load_time, load, strict)
+    report = append_ticks(raw, history, load_time, load, strict, time_formats)
     if report.ingested:
         refresh_snapshot(history, snapshot, load_time)
     return replace(report, duration_seconds=round(time.monotonic() - started))
@@ -71,15 +75,17 @@ def append_ticks(
     load_time: datetime,
     load: LoadId | None = None,
     strict: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> LoadReport:
     """Append the valid ticks, and their ``extra_fields`` if they have that column.
 
     The input is parsed once. Rows are counted in the stage that writes them, where a task that
-    has to be run again isn't counted twice. A ``strict`` load fails if any tick is invalid.
+    has to be run again isn't counted twice. A ``strict`` load fails if any tick is invalid. Times
+    are ISO, or else in one of ``time_formats``.
     """
     started = time.monotonic()
     version = history.version()
-    typed = type_ticks(raw)
+    typed = type_ticks(raw, time_formats)
     if version.has(load) or raw.isEmpty():
         return finish_load(typed.agg(*quality_counts()).first().asDict(), 0, started)
 
@@ -88,11 +94,33 @@ def append_ticks(
     rows = as_history(typed, load_time, "fault", *extras)
     counted = history.balanced(rows).observe(counts, *quality_counts())
     staged = history.stage(valid(counted))
-    if strict:
+    if strict and count_valid(counts.get) < counts.get["ingested"]:
+        history.refuse(staged)
         refuse_faults(counts.get)
-    if staged.folders:
-        history.publish(staged, version, load=load)
-    return finish_load(counts.get, count_valid(counts.get), started)
+    landed = staged.folders and history.publish(staged, version, load=load, may_race=True)
+    return finish_load(counts.get, count_valid(counts.get) if landed else 0, started)
+
+
+def load_concurrently(
+    deliveries: Mapping[str, DataFrame],
+    history: Table,
+    snapshot: Table,
+    load_time: datetime | None = None,
+    max_loaders: int = 4,
+    time_formats: Sequence[str] = (),
+) -> dict[str, LoadReport]:
+    """Run a load of raw ticks under each name, at most ``max_loaders`` at once; report on each.
+
+    The loaders meet only at the tables' version files, just as separate applications would. A name
+    is its load's id, so after a failure the same call loads only what is missing.
+    """
+
+    def load(name: str) -> LoadReport:
+        raw, now = deliveries[name], load_time or utc_now()
+        return load_ticks(raw, history, snapshot, now, LoadId(name), time_formats=time_formats)
+
+    with ThreadPoolExecutor(max_loaders) as loaders:
+        return dict(zip(deliveries, loaders.map(load, deliveries)))
 
 
 def load_each_file(
@@ -122,24 +150,3 @@ def load_ticks_strict(
         verdicts = checkpointed(strict_verdicts(typed))
         refusals.append(verdicts.where(F.col("status") == FAILED).drop("status"), load)
         history.append(as_history(accepted_rows(typed, verdicts), load_time), load)
-
-
-def quarantine_table(spark: SparkSession, path: str) -> Table:
-    """Return the table of rejected raw ticks at ``path``."""
-    return Table(spark, path, f"{schemas.RAW_TICKS}, reason string")
-
-
-def load_ticks_with_quarantine(
-    raw: DataFrame,
-    history: Table,
-    quarantine: Table,
-    load_time: datetime,
-    load: LoadId | None = None,
-) -> None:
-    """Append valid ticks to the history, and the others, unchanged, to the quarantine."""
-    typed = type_ticks(raw.select(*schemas.TICK, F.struct("*").alias("original")))
-    rejected = F.isnotnull("fault")
-    with cached(typed.withColumn("original", F.when(rejected, F.col("original")))) as ticks:
-        reasons = ticks.where(rejected).select("original.*", F.col("fault").alias("reason"))
-        quarantine.append(reasons, load)
-        history.append(as_history(valid(ticks), load_time), load)

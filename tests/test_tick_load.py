@@ -11,6 +11,7 @@ from pricelake import handlers, schemas
 from pricelake.errors import BadValueError, MissingTableError
 from pricelake.plans import snapshot, tick_load
 from pricelake.plans.corrections import replay_missing_ticks
+from pricelake.plans.quarantine import load_ticks_with_quarantine, tick_quarantine
 from pricelake.sources.objects import bucket_store, write_files
 from pricelake.sources.records import encode_records
 from pricelake.sources.table import LoadId
@@ -143,10 +144,10 @@ def test_refused_batches_are_reported_and_rejected_rows_kept(spark, lake, tmp_pa
     assert bag(refusals.read(), "batch_id", "first_bad_line") == {(1, 2): 1}
     assert bag(lake.history.read(), "price") == {(3,): 1}
 
-    quarantine = tick_load.quarantine_table(spark, str(tmp_path / "quarantine"))
+    quarantine = tick_quarantine(spark, str(tmp_path / "quarantine"))
     with stopped_at_publish(lake.history):
-        tick_load.load_ticks_with_quarantine(raw, lake.history, quarantine, NOW, LoadId("raw"))
-    tick_load.load_ticks_with_quarantine(raw, lake.history, quarantine, NOW, LoadId("raw"))
+        load_ticks_with_quarantine(raw, lake.history, quarantine, NOW, LoadId("raw"))
+    load_ticks_with_quarantine(raw, lake.history, quarantine, NOW, LoadId("raw"))
     assert bag(quarantine.read(), "price", "reason") == {
         ("x", "bad_price"): 1, ("2", "bad_time"): 1
     }
