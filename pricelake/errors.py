@@ -25,6 +25,10 @@ class BadValueError(LakeError):
     """A strict load met a value that it cannot parse."""
 
 
+class SplitBatchError(LakeError):
+    """A batch that must be judged whole came in parts that cannot be put together any more."""
+
+
 class RowCountError(LakeError):
     """A rewrite that must keep every row came out with a different number of rows."""
 

@@ -4,14 +4,11 @@ A series has at most one row per date. Windows and arrays over one company's ser
 bounded by the calendar, however many rows that company has in the stored table.
 """
 
-from datetime import date
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricelake.functions.times import day_literal
 from pricelake.schemas import DAILY_KEY
 
 
@@ -26,20 +23,6 @@ def usable_closes(daily: DataFrame) -> DataFrame:
     return keys.agg(F.max("close_price").alias("close_price"))
 
 
-def closes_before(daily: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
-    """Return the usable closes that can be the previous close of a day in the given range.
-
-    All that a company has before the range is reduced to its last close before the shuffle.
-    """
-    first, last = day_literal(first_day), day_literal(last_day)
-    return (
-        daily.where(_is_usable() & (F.col("close_date") < last))
-        .groupBy("company", F.greatest("close_date", F.date_sub(first, 1)))
-        .agg(F.max(F.struct("close_date", "close_price")).alias("close"))
-        .select("company", "close.*")
-    )
-
-
 def join_by_date(rows: DataFrame, calendar: DataFrame, on: str) -> DataFrame:
     """Join a table that has at most one row per date, without shuffling ``rows``.
 

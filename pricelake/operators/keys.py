@@ -37,10 +37,17 @@ def candidates(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], time
     ).first()
     kind = stored.schema[time].dataType
     in_range = stored.where(F.col(time).between(F.lit(first).cast(kind), F.lit(last).cast(kind)))
-    if count > MAX_BROADCAST_KEYS:
-        return in_range
+    return sharing_a_key(in_range, incoming, keys, count)
+
+
+def sharing_a_key(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], incoming_rows: int
+) -> DataFrame:
+    """Filter a scan by the key hashes of ``incoming`` if those are few, and else leave it whole."""
+    if incoming_rows > MAX_BROADCAST_KEYS:
+        return stored
     hashes = incoming.select(F.xxhash64(*keys).alias("key_hash"))
-    return in_range.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
+    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
 
 
 def new_records(

@@ -10,14 +10,14 @@ from pricelake.functions.times import utc_now
 from pricelake.functions.values import moves_more_than
 from pricelake.operators.as_of import with_previous_close
 from pricelake.operators.cleaning import valid
-from pricelake.operators.closes import closes_before
 from pricelake.operators.latest import recency
-from pricelake.operators.running import earlier, with_running
+from pricelake.operators.running import earlier, with_even_slices, with_running
 from pricelake.plans.snapshot import advance_snapshot
 from pricelake.schemas import TICK
 from pricelake.session import cached
 from pricelake.sources.records import decode_records
 from pricelake.sources.table import LoadId, Table
+from pricelake.streaming.close_lookup import CloseLookup
 from pricelake.streaming.schedule import Schedule
 
 _ALERT = "record_id bigint, symbol string, price bigint, produced_at timestamp_ntz"
@@ -42,14 +42,15 @@ def stream_band_alerts(
 ) -> StreamingQuery:
     """Store an alert for each tick more than ``percent`` away from its previous daily close.
 
-    ``read_daily`` is called for every batch, so closes loaded in the meantime are used.
+    ``read_daily`` is called for every batch, so closes loaded in the meantime are used. Its rows
+    are read only when its files have changed.
     """
+    lookup = CloseLookup(read_daily)
 
     def check(batch: DataFrame, load: LoadId) -> None:
         with cached(batch) as ticks:
-            day = F.to_date("produced_at")
-            closes = closes_before(read_daily(), *ticks.agg(F.min(day), F.max(day)).first())
-            alerts.append(outside_band(ticks, closes, percent), load)
+            days = [day for (day,) in ticks.select(F.to_date("produced_at")).distinct().collect()]
+            alerts.append(outside_band(ticks, lookup.in_force_on(days), percent), load)
 
     return schedule.for_each_batch(valid(decode_records(records)).select("record_id", *TICK), check)
 
@@ -87,17 +88,15 @@ def stream_price_jumps(
 def price_jumps(ticks: DataFrame, current: DataFrame, percent: int) -> DataFrame:
     """Compare each tick with the most recent one among ``current`` and its earlier arrivals.
 
-    A repeated tick is never newer than its first copy, so only first copies are compared.
+    A repeated tick is never newer than its first copy, so only first copies are compared. They are
+    sorted in slices of equal size, so many tasks share even a burst that arrived in one instant.
     """
     arrival = F.min(F.struct("arrived_at", "record_id")).alias("arrival")
     first_copies = ticks.groupBy(*TICK).agg(arrival).select(*TICK, "arrival.*")
-    compared = with_running(
-        first_copies.unionByName(current.select(*TICK), allowMissingColumns=True),
-        keys=["symbol"],
-        order=["arrived_at", "record_id"],
-        slices=F.struct(F.to_date("arrived_at"), F.hour("arrived_at")),
-        previous=earlier(F.max, recency()),
-    ).select(
+    both = first_copies.unionByName(current.select(*TICK), allowMissingColumns=True)
+    keys, order = ["symbol"], ["arrived_at", "record_id"]
+    sliced, previous = with_even_slices(both, keys, order), earlier(F.max, recency())
+    compared = with_running(sliced, keys, order, F.col("slice_no"), previous=previous).select(
         "record_id",
         *TICK,
         F.col("previous.price").alias("previous_price"),

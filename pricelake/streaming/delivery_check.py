@@ -6,7 +6,7 @@ memory for the input to end, and it doesn't matter which of the two streams is a
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,10 +16,11 @@ from pricelake.operators.cleaning import valid
 from pricelake.operators.keys import candidates, join_null_safe
 from pricelake.schemas import TICK
 from pricelake.session import cached
+from pricelake.sources.hour_index import HourIndex, hours_in
 from pricelake.sources.records import decode_records
 from pricelake.sources.table import LoadId, Table
 from pricelake.streaming.schedule import Schedule
-from pricelake.streaming.summaries import Period, distinct_periods, period_of
+from pricelake.streaming.summaries import Period, period_of
 
 DEADLINE = timedelta(hours=1)
 
@@ -46,31 +47,51 @@ class DeliveryCheck:
         return schedule.for_each_batch(both, self._add)
 
     def _add(self, batch: DataFrame, load: LoadId) -> None:
+        """Match new records with the loads of their hour, and stored verdicts with new loads."""
         version = self.verdicts.version()
         if version.has(load):
             return
-        loaded_at, arrived_at = F.col("etl_loading_ts"), F.col("arrived_at")
+        by_arrival = HourIndex(self.verdicts, "arrived_at")
         with cached(batch):
-            loads = batch.where(loaded_at.isNotNull()).select(_LOAD)
-            self.loads.append(self._filed(loads, loaded_at), load)
-
-            affected = self._periods(batch, arrived_at, loaded_at - F.lit(DEADLINE), loaded_at)
-            folders = version.folders_of(affected)
-            new = batch.where(arrived_at.isNotNull()).select(_RECORD)
-            records = new.unionByName(self.verdicts.read(folders).select(_RECORD))
-
-            relevant = self._periods(records, arrived_at, arrived_at + F.lit(DEADLINE))
-            seen = self.loads.read(self.loads.version().folders_of(relevant))
-            matched = match_loads(records, candidates(seen, records, TICK, "produced_at"))
-            verdicts = self.verdicts.balanced(self._filed(matched, arrived_at))
-            self.verdicts.replace(verdicts, folders, load, notes={"period": self.period})
-
-    def _filed(self, rows: DataFrame, time: Column) -> DataFrame:
+            loads = batch.where(F.isnotnull("etl_loading_ts")).select(_LOAD)
+            new = self._judged(batch.where(F.isnotnull("arrived_at")).select(_RECORD), loads, load)
+
+            hours = hours_in(loads, F.col("etl_loading_ts") - F.lit(DEADLINE), "etl_loading_ts")
+            nearby = self.verdicts.read_with_folder(by_arrival.during(version, hours))
+            changed = _revised(nearby, loads).where("is_revised").select("folder").distinct()
+            folders = [folder for (folder,) in changed.collect()]
+            rows = new.unionByName(_revised(self.verdicts.read(folders), loads).select(new.columns))
+
+            # Waiting records get folders of their own, so settled ones are rarely written again.
+            with cached(self._filed(rows, "arrived_at")) as verdicts:
+                kinds = [verdicts.where("delivered"), verdicts.where("NOT delivered")]
+                parts = [self.verdicts.balanced(kind) for kind in kinds]
+                by_arrival.write(parts, version, folders, {"period": self.period}, load=load)
+
+    def _judged(self, records: DataFrame, loads: DataFrame, load: LoadId) -> DataFrame:
+        """Store new loads, and give new records their verdict from all loads so far."""
+        by_load_time = HourIndex(self.loads, "etl_loading_ts")
+        if not (version := self.loads.version()).has(load):
+            filed = self.loads.balanced(self._filed(loads, "etl_loading_ts"))
+            by_load_time.write([filed], version, load=load)
+        hours = hours_in(records, "arrived_at", F.col("arrived_at") + F.lit(DEADLINE))
+        seen = self.loads.read(by_load_time.during(self.loads.version(), hours))
+        return match_loads(records, candidates(seen, records, TICK, "produced_at"))
+
+    def _filed(self, rows: DataFrame, time: str) -> DataFrame:
         return rows.withColumn("period", period_of(time, self.period))
 
-    def _periods(self, rows: DataFrame, *times: Column) -> list[str]:
-        periods = F.array(*(period_of(time, self.period) for time in times))
-        return distinct_periods(rows.select(F.explode(periods).alias("period")).dropna())
+
+def _revised(verdicts: DataFrame, loads: DataFrame) -> DataFrame:
+    """Apply further loads to verdicts, and say of each whether it ``is_revised``."""
+    matched = match_loads(
+        verdicts.drop("delivered").withColumnRenamed("loaded_at", "before"), loads
+    )
+    first = F.least("loaded_at", "before")
+    is_revised = ~first.eqNullSafe(F.col("before"))
+    return matched.withColumns(
+        {"loaded_at": first, "delivered": first.isNotNull(), "is_revised": is_revised}
+    )
 
 
 def match_loads(records: DataFrame, loads: DataFrame) -> DataFrame:

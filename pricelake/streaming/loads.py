@@ -1,28 +1,32 @@
 """Run the daily load and the tick load continuously."""
 
 from collections.abc import Callable, Sequence
+from datetime import date, timedelta
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake import schemas
 from pricelake.functions.times import is_one_of_days, utc_now
-from pricelake.operators.cleaning import as_history, clean_ticks, type_ticks
-from pricelake.operators.deliveries import strict_verdicts
+from pricelake.operators.cleaning import as_history, clean_ticks
 from pricelake.operators.keys import candidates, new_records
-from pricelake.operators.reports import LOADED, LoadReport
+from pricelake.operators.reports import LoadReport
 from pricelake.plans.daily_load import BY_FILE_TIME, load_daily_files
 from pricelake.plans.snapshot import advance_snapshot
 from pricelake.plans.tick_load import append_ticks, load_ticks
 from pricelake.schemas import TICK
 from pricelake.session import cached
+from pricelake.sources.daily_files import FILE_ORIGIN
 from pricelake.sources.folders import literal_path, watch
+from pricelake.sources.hour_index import HourIndex, hours_in
 from pricelake.sources.table import LoadId, Table
 from pricelake.sources.tick_files import TickParser, parse_ticks, watch_tick_lines
 from pricelake.streaming.schedule import Schedule
 
-# Receives the report of each micro-batch, which is logged in any case.
+FILES_PER_LOAD = 10_000
+
+# Receives the report of each load, which is logged in any case.
 ReportListener = Callable[[LoadReport], object]
 
 
@@ -33,18 +37,22 @@ def stream_daily_files(
     max_files: int | None = None,
     order: Sequence[str] = BY_FILE_TIME,
     on_report: ReportListener = lambda report: None,
+    date_formats: Sequence[str] = (),
 ) -> StreamingQuery:
     """Run the daily load on the CSV files that arrive in ``folder``.
 
-    The stream carries only the names of new files, because how a file is best read depends on its
-    size and header. A replayed batch adds nothing, since all its keys are stored by then.
+    The stream carries only the names of all new files. Spark would throttle them in an order of its
+    own where their times are equal, so they are sorted here and then loaded ``max_files`` at a
+    time, by default `FILES_PER_LOAD`. A replayed batch adds nothing, since its keys are stored.
     """
 
     def load_batch(files: DataFrame, _: LoadId) -> None:
-        if paths := [literal_path(file.path) for file in files.collect()]:
-            on_report(load_daily_files(paths, daily, order))
+        in_order = files.orderBy(*order, "file_path").select("path").toLocalIterator()
+        remaining = (literal_path(file.path) for file in in_order)
+        while paths := list(islice(remaining, max_files or FILES_PER_LOAD)):
+            on_report(load_daily_files(paths, daily, order, date_formats=date_formats))
 
-    arrivals = watch(daily.spark, folder, "binaryFile", max_files).select("path")
+    arrivals = watch(daily.spark, folder, "binaryFile", None).selectExpr("path", *FILE_ORIGIN)
     return schedule.for_each_batch(arrivals, load_batch)
 
 
@@ -56,14 +64,16 @@ def stream_tick_files(
     max_files: int | None = None,
     parse: TickParser = parse_ticks,
     on_report: ReportListener = lambda report: None,
+    time_formats: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append each JSON-lines file that arrives in ``folder`` once, and refresh any ``snapshot``."""
 
     def load_batch(lines: DataFrame, load: LoadId) -> None:
+        raw, now = parse(lines), utc_now()
         if snapshot:
-            on_report(load_ticks(parse(lines), history, snapshot, utc_now(), load))
+            on_report(load_ticks(raw, history, snapshot, now, load, time_formats=time_formats))
         else:
-            on_report(append_ticks(parse(lines), history, utc_now(), load))
+            on_report(append_ticks(raw, history, now, load, time_formats=time_formats))
 
     return schedule.for_each_batch(watch_tick_lines(history.spark, folder, max_files), load_batch)
 
@@ -71,22 +81,40 @@ def stream_tick_files(
 def stream_distinct_ticks(raw: DataFrame, history: Table, schedule: Schedule) -> StreamingQuery:
     """Append each tick only once. The history itself tells a repeat, however late it comes.
 
-    Spark can skip Parquet data by a date but not by a time without zone. So the rows also get an
-    ``event_day``, and a batch reads only the days that its own ticks fall on.
+    Spark can skip Parquet data by a date but not by a time without zone. So the rows are stored in
+    the order of an added ``event_day``, and a batch reads only the folders and pages that hold the
+    days of its own ticks. Folders that other jobs wrote are laid out like that when first met.
     """
+    index, event_day = HourIndex(history, "produced_at"), F.to_date("produced_at")
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("event_day", event_day)
+        days = dated.hint("rebalance", F.col("p_year"), F.col("event_day"))
+        return days.sortWithinPartitions("p_year", "event_day")
 
     def append_new(batch: DataFrame, load: LoadId) -> None:
-        with cached(batch.distinct().withColumn("event_day", F.to_date("produced_at"))) as ticks:
-            stored = history.read()
-            if "event_day" in stored.columns:
-                days = [day for (day,) in ticks.select("event_day").distinct().collect()]
-                stored = stored.where(F.isnull("event_day") | is_one_of_days("event_day", days))
+        version = history.version()
+        if version.has(load):
+            return
+        if foreign := index.unknown(version):
+            index.write([by_day(history.read(foreign))], version, foreign, may_race=True, tidy=True)
+            version = history.version()
+        with cached(batch.distinct()) as ticks:
+            hours = hours_in(ticks, "produced_at")
+            stored = _on_days_of(history.read(index.during(version, hours)), hours)
             new = new_records(ticks, candidates(stored, ticks, TICK, "produced_at"), TICK)
-            history.append(as_history(new, utc_now(), "event_day"), load)
+            index.write([by_day(as_history(new, utc_now()))], version, load=load)
 
     return schedule.for_each_batch(clean_ticks(raw).select(*TICK), append_new)
 
 
+def _on_days_of(stored: DataFrame, hours: Sequence[int]) -> DataFrame:
+    if "event_day" not in stored.columns:
+        return stored
+    days = {date(1970, 1, 1) + timedelta(hour // 24) for hour in hours}
+    return stored.where(F.isnull("event_day") | is_one_of_days("event_day", days))
+
+
 def stream_latest_prices(raw: DataFrame, snapshot: Table, schedule: Schedule) -> StreamingQuery:
     """Fold every batch of raw ticks into the snapshot, without reading any history."""
 
@@ -95,26 +123,3 @@ def stream_latest_prices(raw: DataFrame, snapshot: Table, schedule: Schedule) ->
             advance_snapshot(ticks, snapshot, utc_now(), load)
 
     return schedule.for_each_batch(clean_ticks(raw).select(*TICK), advance)
-
-
-def last_batch_table(spark: SparkSession, path: str) -> Table:
-    """Return the unpartitioned snapshot of the last accepted batch at ``path``."""
-    return Table(spark, path, schemas.HISTORY)
-
-
-def stream_last_batch(raw: DataFrame, snapshot: Table, schedule: Schedule) -> StreamingQuery:
-    """Keep in ``snapshot`` the last received batch without a bad row, as it is and unranked.
-
-    A ``batch_id`` must not span micro-batches. One that comes after a newer one is passed over.
-    """
-
-    def show_newest(batch: DataFrame, _: LoadId) -> None:
-        with cached(batch) as typed:
-            accepted = strict_verdicts(typed).where(F.col("status") == LOADED)
-            (newest,) = accepted.agg(F.max(F.struct("received_at", "batch_id"))).first()
-            place = [newest.received_at.isoformat(), newest.batch_id] if newest else []
-            if place > snapshot.version().notes.get("batch", []):
-                ticks = typed.where(F.col("batch_id") == newest.batch_id)
-                snapshot.replace(as_history(ticks, utc_now()), notes={"batch": place})
-
-    return schedule.for_each_batch(type_ticks(raw), show_newest)

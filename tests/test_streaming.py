@@ -1,6 +1,7 @@
 """Streaming jobs survive a crash between their write and their checkpoint. Inputs are made up."""
 
 import json
+import os
 from dataclasses import replace
 
 import pytest
@@ -10,7 +11,7 @@ from pricelake.errors import MissingSettingError, TableConflictError
 from pricelake.functions.times import utc_now
 from pricelake.operators.cleaning import type_ticks
 from pricelake.sources.records import FolderStream, decode_records, publish_ticks
-from pricelake.streaming import alerts, loads, summaries, transport
+from pricelake.streaming import alerts, last_batch, loads, summaries, transport
 from pricelake.streaming.delivery_check import DeliveryCheck
 from tests.support import (
     Inbox,
@@ -92,17 +93,51 @@ def test_a_repeated_tick_is_recognised_after_a_restart(spark, lake, raw, schedul
 
 
 def test_the_last_batch_snapshot_never_goes_back(spark, raw, tmp_path, schedule):
-    table = loads.last_batch_table(spark, str(tmp_path / "last"))
+    table = last_batch.last_batch_table(spark, str(tmp_path / "last"))
     for rows in (
         batch(1, "2025-01-02", ("A", "1", "2024-01-01"), ("A", "1", "2024-01-01")),
         batch(2, "2025-01-01", ("A", "2", "2024-01-01")),
         batch(3, "2025-01-03", ("A", "3", "2024-01-01"), ("A", None, "2024-01-01")),
     ):
         raw.send(rows)
-        loads.stream_last_batch(raw.stream, table, schedule).awaitTermination()
+        last_batch.stream_last_batch(raw.stream, table, schedule).awaitTermination()
     assert bag(table.read(), "price") == {(1,): 2}
 
 
+@pytest.mark.parametrize("prices", ["12", "1x", "x2"])
+def test_a_split_batch_is_completed_or_refused(spark, raw, tmp_path, schedule, prices):
+    def start():
+        return last_batch.stream_last_batch(raw.stream, table, schedule)
+
+    table = last_batch.last_batch_table(spark, str(tmp_path / "last"))
+    first, second = batch(1, "2025-01-01", *(("A", price, "2024-01-01") for price in prices))
+    raw.send([first])
+    start().awaitTermination()
+    raw.send([second])
+    if prices.isdigit():
+        crash_and_resume(start, table)
+        assert bag(table.read(), "price") == {(1,): 1, (2,): 1}
+    else:
+        with pytest.raises(Exception, match="SplitBatchError"):
+            start().awaitTermination()
+
+
+@pytest.mark.parametrize("max_files, loads_made", [(1, 5), (2, 3), (None, 1)])
+def test_files_of_one_instant_load_alike_in_any_batches(
+    lake, tmp_path, schedule, max_files, loads_made
+):
+    for n in (3, 1, 5, 2, 4):
+        path = put(tmp_path / "in" / f"{n}.csv", f"company,date,close_price\nA,01/02/2024,{n}")
+        os.utime(path, (10**9, 10**9))
+    reports = []
+    options = {"on_report": reports.append, "date_formats": ["MM/dd/yyyy"]}
+    query = loads.stream_daily_files(
+        str(tmp_path / "in"), lake.daily, schedule, max_files, **options
+    )
+    query.awaitTermination()
+    assert bag(lake.daily.read(), "close_price") == {(1,): 1} and len(reports) == loads_made
+
+
 def test_a_late_tick_revises_its_bar_and_no_other_day(spark, raw, tmp_path, schedule):
     bars = summaries.LiveBars(spark, str(tmp_path / "bars"))
     raw.send(batch(1, "2025-01-01", ("A", "5", "2020-01-01 10:04:00"), ("A", "1", "2024-01-01")))
