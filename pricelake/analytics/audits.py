@@ -12,6 +12,7 @@ from pricelake.operators.keys import join_null_safe
 from pricelake.operators.latest import is_well_filed, last_prices_by_day
 from pricelake.operators.running import earlier, with_running
 from pricelake.schemas import DAILY_KEY, TICK
+from pricelake.session import checkpointed
 
 
 def audit_stored_tables(daily: DataFrame, history: DataFrame) -> DataFrame:
@@ -89,31 +90,35 @@ def stale_symbols(history: DataFrame, daily: DataFrame, max_silent_days: int = 7
 def late_ticks_by_day(history: DataFrame, late_after: timedelta = timedelta(hours=1)) -> DataFrame:
     """Count, per day of loading, the ticks that came late, early or after a newer one.
 
-    Ticks are first reduced to a row per symbol and load. Only the loads that hold a tick older than
-    what their symbol had reached before are matched with the ticks again.
+    Ticks are first reduced to a row per symbol and load, which gives all but one of the counts.
+    Only the loads with a tick older than what their symbol had reached meet the ticks again.
     """
     load = ["symbol", "etl_loading_ts"]
     produced, loaded = F.col("produced_at"), F.col("etl_loading_ts")
     load_day = F.to_date(loaded).alias("load_day")
 
-    span = F.struct(F.max(produced).alias("newest"), F.min(produced).alias("oldest"))
-    spans = history.groupBy(load).agg(span.alias("span"))
+    counts = {
+        "tick_count": F.count("*"),
+        "late_ticks": F.count_if(loaded - produced > F.lit(late_after)),
+        "future_ticks": F.count_if(loaded < produced),
+    }
+    summary = counts | {"newest": F.max(produced), "oldest": F.min(produced)}
+    spans = checkpointed(history.groupBy(load).agg(*(v.alias(name) for name, v in summary.items())))
     overtaken = with_running(
-        spans, ["symbol"], ["etl_loading_ts"], load_day, reached=earlier(F.max, F.col("span"))
-    ).where("span.oldest < reached.newest")
+        spans, ["symbol"], ["etl_loading_ts"], load_day, reached=earlier(F.max, F.col("newest"))
+    ).where("oldest < reached")
     out_of_order = (
         join_null_safe(history, overtaken, load)
-        .where(produced < F.col("reached.newest"))
+        .where(produced < F.col("reached"))
         .groupBy(load_day)
         .agg(F.count("*").alias("out_of_order"))
     )
 
-    days = history.groupBy(load_day).agg(
+    longest = F.floor(F.max(seconds_between(F.col("oldest"), loaded))).cast("bigint")
+    days = spans.groupBy(load_day).agg(
         F.count_distinct(loaded).alias("loads"),
-        F.count("*").alias("tick_count"),
-        F.count_if(loaded - produced > F.lit(late_after)).alias("late_ticks"),
-        F.count_if(loaded < produced).alias("future_ticks"),
-        F.floor(F.max(seconds_between(produced, loaded))).cast("bigint").alias("max_delay_seconds"),
+        *(F.sum(name).alias(name) for name in counts),
+        longest.alias("max_delay_seconds"),
     )
     report = days.join(out_of_order, "load_day", "left").fillna(0, ["out_of_order"])
     return report.select(*days.columns[:-1], "out_of_order", "max_delay_seconds")

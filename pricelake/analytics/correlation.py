@@ -1,28 +1,42 @@
 """Companies whose log returns move together.
 
 A pair's correlation covers just the dates that both have, so no summary of a single series can rule
-a pair out. Pairs are therefore never rows. Companies are hashed into blocks, each combination of
-two blocks takes a few matrix products in a task, and only the pairs that pass leave that task.
+a pair out. Pairs are therefore never rows. Companies are packed into blocks by when they traded,
+each combination of two blocks that share enough days takes a few matrix products in a task, and
+only the pairs that pass leave that task.
+
+A block is sent to half of the other blocks, so it travels as small as it gets: a compressed matrix
+of whole prices, from which the receiving task works out the returns.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.operators.closes import as_matrix, return_series
-from pricelake.operators.components import component_roots
+from pricelake.operators.components import component_roots, lowest_linked
 from pricelake.operators.keys import join_null_safe
-from pricelake.session import checkpointed
+from pricelake.session import checkpointed, stored
 
-COMPANIES_PER_BLOCK = 1500
+COMPANIES_PER_BLOCK = 4000
 
-_TASKS_PER_CORE = 16
+_COMPANIES_PER_PRODUCT = 1000
 # Sums of squares that cancel to less than this share are recomputed around their mean.
 _CANCELLATION = 1e-4
+_BLOCK = "block int, companies array<string>, days array<int>, prices binary"
+
+
+class Links(NamedTuple):
+    """Correlated pairs, as two arrays of row numbers."""
+
+    first: np.ndarray
+    second: np.ndarray
+    shared_days: np.ndarray
+    correlation: np.ndarray
 
 
 def correlated_pairs(
@@ -33,14 +47,11 @@ def correlated_pairs(
 ) -> DataFrame:
     """Return every pair of companies with enough shared return dates and a high correlation."""
 
-    def pairs(tile: pd.DataFrame) -> pd.DataFrame:
-        first, second, shared, correlation = _links(tile, min_days, min_correlation)
-        names = tile.company.to_numpy()
-        linked = pd.DataFrame({"a": names[first], "b": names[second]})
-        return linked.assign(shared_days=shared, correlation=correlation)
+    def pairs(names: pa.Array, links: Links) -> list:
+        return [names.take(links.first), names.take(links.second), *links[2:]]
 
     schema = "a string, b string, shared_days bigint, correlation double"
-    return _map_tiles(closes, min_days, block_size, pairs, schema).selectExpr(
+    return _map_links(closes, min_days, min_correlation, block_size, pairs, schema).selectExpr(
         "least(a, b) AS company_a", "greatest(a, b) AS company_b", "shared_days", "correlation"
     )
 
@@ -53,15 +64,18 @@ def comovement_groups(
 ) -> DataFrame:
     """Group companies that chains of correlated pairs connect, named after their lowest member.
 
-    A task passes on at most one link per company, so a large, tight group yields no flood of pairs.
+    A product passes on at most one link per company, so a large, tight group yields no flood.
     """
 
-    def forest(tile: pd.DataFrame) -> pd.DataFrame:
-        first, second, _, _ = _links(tile, min_days, min_correlation)
-        names = tile.company.to_numpy()
-        return pd.DataFrame({"a": names, "b": names[_local_roots(len(names), first, second)]})
+    def forest(names: pa.Array, links: Links) -> list:
+        lowest = lowest_linked(len(names), links.first, links.second)
+        followers = np.flatnonzero(lowest != np.arange(len(names)))
+        return [names.take(followers), names.take(lowest[followers])]
 
-    roots = component_roots(_map_tiles(closes, min_days, block_size, forest, "a string, b string"))
+    forests = _map_links(
+        closes, min_days, min_correlation, block_size, forest, "a string, b string"
+    )
+    roots = component_roots(forests)
     members = (
         closes.select("company")
         .distinct()
@@ -74,35 +88,96 @@ def comovement_groups(
     )
 
 
-def _map_tiles(
+def block_pairs(closes: DataFrame, min_days: int, block_size: int) -> DataFrame:
+    """Return as ``left`` and ``right`` every two packed blocks whose dates overlap far enough.
+
+    Blocks stand in a circle, and each meets itself and those in the half that follows it.
+    """
+    point = F.struct(F.unix_date("close_date").alias("day"), "close_price")
+    series = closes.groupBy("company").agg(F.sort_array(F.collect_list(point)).alias("points"))
+    series = checkpointed(series.where(F.size("points") > min_days))
+    cores = closes.sparkSession.sparkContext.defaultParallelism
+    count = max(math.ceil(series.count() / block_size), cores) | 1
+
+    last_month, first_day = F.expr("element_at(points, -1).day div 30"), F.expr("points[0].day")
+    by_period = series.repartitionByRange(count, last_month, first_day, "company")
+    blocks = stored(by_period.withColumn("block", F.spark_partition_id()).mapInArrow(_pack, _BLOCK))
+
+    spans = blocks.select("block", F.array_min("days"), F.array_max("days"))
+    meetings = (
+        spans.toDF("block", "first", "last")
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count // 2))))
+        .withColumn("partner", (F.col("block") + F.col("step")) % count)
+        .join(spans.toDF("partner", "partner_first", "partner_last"), "partner")
+        .where(F.least("last", "partner_last") - F.greatest("first", "partner_first") >= min_days)
+    )
+    packed = blocks.select("block", F.struct("*").alias("packed"))
+    visitors = packed.toDF("block", "left").join(meetings.select("block", "partner"), "block")
+    hosts = packed.toDF("partner", "right").repartitionById(count, "partner").hint("shuffle_hash")
+    return visitors.repartitionById(count, "partner").join(hosts, "partner").select("left", "right")
+
+
+def _map_links(
     closes: DataFrame,
     min_days: int,
+    min_correlation: float,
     block_size: int,
-    function: Callable[[pd.DataFrame], pd.DataFrame],
+    describe: Callable[[pa.Array, Links], list],
     schema: str,
 ) -> DataFrame:
-    """Apply ``function`` to the series of every two blocks, and of every block on its own."""
-    series = checkpointed(return_series(closes, min_days))
-    cores = closes.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(series.count() / block_size), math.ceil(math.sqrt(cores)))
-    low, high = F.least("block", "partner"), F.greatest("block", "partner").cast("bigint")
-    return (
-        series.withColumn("block", F.pmod(F.hash("company"), F.lit(blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumn("tile", (high * (high + 1) / 2 + low).cast("int"))
-        .repartitionById(min(blocks * (blocks + 1) // 2, _TASKS_PER_CORE * cores), "tile")
-        .groupBy("tile")
-        .applyInPandas(function, schema)
-    )
-
-
-def _links(tile: pd.DataFrame, min_days: int, min_correlation: float) -> tuple[np.ndarray, ...]:
-    """Return the linked pairs as two arrays of row numbers, their shared days and correlations."""
-    returns = as_matrix(tile, np.unique(np.concatenate(tile.days.to_numpy())), absent=np.nan)
-    left = np.flatnonzero(tile.block <= tile.partner)
-    right = np.flatnonzero(tile.block >= tile.partner)
-    values, present = np.nan_to_num(returns), np.isfinite(returns).astype(float)
-    x, y, has_x, has_y = values[left], values[right].T, present[left], present[right].T
+    """Return the columns that ``describe`` makes of the links that each product finds."""
+    columns = [field.split()[0] for field in schema.split(",")]
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for left, right in (pair for batch in batches for pair in zip(*batch.columns)):
+            is_same = left["block"] == right["block"]
+            days = np.intersect1d(left["days"].values, right["days"].values)
+            x, y = _returns(left, days), _returns(right, days)
+            names = pa.concat_arrays([left["companies"].values, right["companies"].values])
+            for i in range(0, len(x), _COMPANIES_PER_PRODUCT):
+                for j in range(i if is_same else 0, len(y), _COMPANIES_PER_PRODUCT):
+                    some_x, some_y = x[i:][:_COMPANIES_PER_PRODUCT], y[j:][:_COMPANIES_PER_PRODUCT]
+                    found = _links(some_x, some_y, is_same and i == j, min_days, min_correlation)
+                    found = found._replace(first=found.first + i, second=found.second + len(x) + j)
+                    yield pa.record_batch(describe(names, found), names=columns)
+
+    return block_pairs(closes, min_days, block_size).mapInArrow(link, schema)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a partition's series into one matrix of prices, 0 where absent, stored byte by byte."""
+    parts = list(batches)
+    if not parts:
+        return
+    series = pa.concat_batches(parts)
+    owners = np.repeat(np.arange(len(series)), series["points"].value_lengths())
+    own_days, prices = (field.to_numpy() for field in series["points"].flatten().flatten())
+    days, places = np.unique(own_days, return_inverse=True)
+    matrix = np.zeros((len(series), len(days)), "<i8")
+    matrix[owners, places] = prices
+    packed = pa.compress(matrix.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+    row = {"companies": [series["company"].to_pylist()], "days": [days], "prices": [packed]}
+    yield pa.record_batch({"block": series["block"][:1], **row})
+
+
+def _returns(block: pa.StructScalar, days: np.ndarray) -> np.ndarray:
+    """Unpack a block's log returns on some of its days; NaN where a company has none."""
+    own_days = block["days"].values.to_numpy()
+    cells = len(block["companies"]) * len(own_days)
+    planes = np.frombuffer(pa.decompress(block["prices"].as_buffer(), 8 * cells, "zstd"), np.uint8)
+    prices = planes.reshape(8, -1).T.copy().view("<i8").reshape(-1, len(own_days))
+    prices = np.where(prices > 0, prices, np.nan)
+    latest = np.maximum.accumulate(np.where(prices > 0, np.arange(len(own_days)), 0), axis=1)
+    returns = np.full(prices.shape, np.nan)
+    returns[:, 1:] = np.log(prices[:, 1:] / np.take_along_axis(prices, latest[:, :-1], axis=1))
+    return returns[:, np.searchsorted(own_days, days)]
+
+
+def _links(
+    left: np.ndarray, right: np.ndarray, are_same: bool, min_days: int, min_correlation: float
+) -> Links:
+    x, has_x = np.nan_to_num(left), np.isfinite(left).astype(float)
+    y, has_y = np.nan_to_num(right).T, np.isfinite(right).astype(float).T
 
     shared = has_x @ has_y
     sum_x, sum_y, squares_x, squares_y = x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2
@@ -111,28 +186,17 @@ def _links(tile: pd.DataFrame, min_days: int, min_correlation: float) -> tuple[n
         correlation = (x @ y - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
 
     eligible = (shared >= min_days) & (squares_x > 0) & (squares_y > 0)
-    if np.array_equal(left, right):
+    if are_same:
         eligible = np.triu(eligible, 1)
     shaky = (spread_x < _CANCELLATION * squares_x) | (spread_y < _CANCELLATION * squares_y)
     for i, j in np.argwhere(eligible & shaky):
-        correlation[i, j] = _careful_correlation(returns[left[i]], returns[right[j]])
+        correlation[i, j] = _careful_correlation(left[i], right[j])
 
     i, j = np.nonzero(eligible & (correlation >= min_correlation))
-    return left[i], right[j], shared[i, j].astype(np.int64), correlation[i, j].clip(-1, 1)
+    return Links(i, j, shared[i, j].astype(np.int64), correlation[i, j].clip(-1, 1))
 
 
 def _careful_correlation(x: np.ndarray, y: np.ndarray) -> float:
     both = np.isfinite(x + y)
     x, y = x[both], y[both]
     return np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else np.nan
-
-
-def _local_roots(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Return for each row number the lowest one that the links connect it with."""
-    roots = np.arange(count)
-    while not np.array_equal(roots[first], roots[second]):
-        ends = roots[first], roots[second]
-        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-    return roots

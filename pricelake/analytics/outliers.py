@@ -1,13 +1,14 @@
 """Strip price spikes by sigma clipping within each symbol and month.
 
 Clipping only ever narrows a price range, so it works on counts per distinct price. Sums of squared
-64-bit prices exceed Spark's decimals, so the limits are worked out with Python's integers.
+64-bit prices exceed Spark's decimals, so the limits of the groups that may lose a tick are worked
+out with Python's integers.
 """
 
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,8 @@ _OUTCOME = pa.struct(
     }
 )
 _LIMB_BITS = 32
+# Up to this price and count, all products of the first pass fit 38 digits.
+_MODEST = 10**9
 
 
 def clip_price_outliers(
@@ -75,16 +78,37 @@ def _clip_group(prices: list[int], copies: list[int], sigmas: int) -> tuple:
 
 
 def _clip_in_tasks(prices: DataFrame, sigmas: int) -> DataFrame:
-    """Take each small group through all its passes in one go."""
+    """Take each small group through all its passes in one go, if it loses any tick at all."""
 
     @F.arrow_udf(from_arrow_type(_OUTCOME))
     def clip(values: pa.Array, copies: pa.Array) -> pa.Array:
-        return pa.array([_clip_group(*group, sigmas) for group in _rows(values, copies)], _OUTCOME)
+        return pa.array([_clip_group(*group, sigmas) for group in _lists(values, copies)], _OUTCOME)
 
     counts = F.sort_array(F.collect_list(F.struct("price", "copies"))).alias("counts")
-    groups = prices.groupBy(_GROUP).agg(counts)
-    clipped = groups.withColumn("outcome", clip("counts.price", "counts.copies"))
-    return clipped.select(*_GROUP, "outcome.*")
+    price = F.when(F.col("price").between(-_MODEST, _MODEST), F.col("price"))
+    groups = prices.groupBy(_GROUP).agg(
+        counts,
+        F.sum("copies").alias("kept"),
+        F.min("price").alias("low_price"),
+        F.max("price").alias("high_price"),
+        F.sum(exact(price) * F.col("copies")).alias("total"),
+        F.sum(exact(price * price) * F.col("copies")).alias("squares"),
+    )
+    mean = (F.col("total").cast("double") / F.col("kept")).alias("mean_price")
+    whole = F.struct("kept", F.lit(0), F.lit(0), "low_price", "high_price", mean)
+    outcome = clip("counts.price", "counts.copies")
+    settled = groups.where(_keeps_all(sigmas)).select(*_GROUP, whole.cast(clip.returnType))
+    clipped = groups.where(~_keeps_all(sigmas)).select(*_GROUP, outcome.alias("outcome"))
+    return clipped.union(settled).select(*_GROUP, "outcome.*")
+
+
+def _keeps_all(sigmas: int) -> Column:
+    """Tell exactly, where Spark's decimals suffice, that neither extreme price is an outlier."""
+    count, total, low, high = map(F.col, ("kept", "total", "low_price", "high_price"))
+    furthest = F.greatest(exact(count) * high - total, total - exact(count) * low)
+    spread = exact(count) * F.col("squares") - total * total
+    is_modest = (low >= -_MODEST) & (high <= _MODEST) & (count * sigmas <= _MODEST)
+    return F.when(is_modest, furthest * furthest <= sigmas**2 * spread).otherwise(False)
 
 
 def _clip_across_tasks(prices: DataFrame, sigmas: int) -> DataFrame:
@@ -140,5 +164,11 @@ def _moments() -> dict[str, Column]:
     }
 
 
+def _lists(*columns: pa.ListArray) -> Iterator[list[list[int]]]:
+    values = [column.flatten().to_numpy() for column in columns]
+    bounds = [0, *accumulate(columns[0].value_lengths().to_pylist())]
+    return ([flat[start:end].tolist() for flat in values] for start, end in pairwise(bounds))
+
+
 def _rows(*columns: pa.Array) -> Iterator[list]:
     return ([value.as_py() for value in row] for row in zip(*columns))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.values import exact
+from pricelake.functions.values import exact, exact_ratio
 from pricelake.operators.closes import by_date, usable_closes
 
 
@@ -64,7 +64,7 @@ def max_drawdown(closes: DataFrame) -> DataFrame:
     peak = F.min(F.struct((-price).alias("negated"), day)).over(by_date())
     peak_price = -F.col("peak.negated")
     fall = F.struct(
-        (price / peak_price).alias("share_left"),
+        exact_ratio(price, peak_price).alias("share_left"),
         day.alias("trough_date"),
         F.col("peak.close_date").alias("peak_date"),
         peak_price.alias("peak_price"),

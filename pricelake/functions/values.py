@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -89,6 +90,24 @@ def exact(number: Column | str) -> Column:
     return (F.col(number) if isinstance(number, str) else number).cast("decimal(38,0)")
 
 
+def quotient(dividend: Column, divisor: Column) -> Column:
+    """Divide whole numbers exactly, cutting toward zero. The result must fit 64 bits."""
+    return F.call_function("div", dividend, divisor)
+
+
+def exact_ratio(numerator: Column, denominator: Column) -> Column:
+    """Return a value that sorts exactly as the ratio of two positive 64-bit integers does.
+
+    It holds the whole part and 126 binary places, by which any two different ratios differ.
+    """
+    digits, rest = [quotient(numerator, denominator)], numerator % denominator
+    for _ in range(2):
+        shifted = exact(rest) * F.lit(Decimal(2**63))
+        digits.append(quotient(shifted, exact(denominator)))
+        rest = shifted % exact(denominator)
+    return F.array(*digits)
+
+
 def moves_more_than(percent: int, price: Column, base: Column) -> Column:
     """Tell, without rounding, if ``price`` is more than ``percent`` of ``base`` away from it."""
     return F.abs(exact(price) - exact(base)) * 100 > F.abs(exact(base)) * percent
