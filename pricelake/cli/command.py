@@ -45,3 +45,11 @@ PARSERS = {
     "extra-fields": tick_files.parse_ticks_with_extras,
 }
 LAYOUT = option("--layout", "how to read a line", choices=PARSERS, default="lines")
+FORMATS = option(
+    "--date-format",
+    "accepted besides ISO, such as MM/dd/yyyy or 'dd-MM-yyyy HH:mm:ss'; may be repeated",
+    action="append",
+    dest="formats",
+    default=[],
+)
+PREFIX = option("--prefix", "what stands before a bucket's name", default="s3://")

@@ -6,29 +6,34 @@ from argparse import Namespace
 from typing import Any
 
 from pricelake import handlers, schemas
-from pricelake.cli.command import LAKE, LAYOUT, PARSERS, command, open_lake, option
-from pricelake.plans import corrections, daily_load, tick_load
+from pricelake.cli.command import FORMATS, LAKE, LAYOUT, PARSERS, PREFIX, command, open_lake, option
+from pricelake.functions.times import utc_now
+from pricelake.plans import corrections, daily_load, quarantine, tick_load
+from pricelake.plans.snapshot import refresh_snapshot
 from pricelake.session import build_session
 from pricelake.sources.objects import bucket_store
 from pricelake.sources.table import LoadId
 
-_HANDLERS = {
-    "daily-notification": handlers.on_daily_notification,
+_TICK_HANDLERS = {
     "tick-notification": handlers.on_tick_notification,
     "tick-messages": handlers.on_tick_messages,
 }
 _PATHS = option("paths", "files or folders", nargs="+")
+_FEED = option("feed", "which kind of rows", choices=["ticks", "daily"])
+_QUARANTINE = option("--quarantine", "folder of the table of rejected rows", required=True)
 _STRICT = option("--strict", "load nothing if any value is unparseable", action="store_true")
 _LOAD_ID = option("--load-id", "name of the load, which makes running it again harmless")
 
 
-@command("load-daily", _PATHS, *LAKE, _STRICT)
+@command("load-daily", _PATHS, *LAKE, _STRICT, FORMATS)
 def _load_daily(args: Namespace) -> Any:
     """Load CSV files of closes, appending only keys that aren't stored."""
-    return daily_load.load_daily_files(args.paths, open_lake(args).daily, strict=args.strict)
+    return daily_load.load_daily_files(
+        args.paths, open_lake(args).daily, strict=args.strict, date_formats=args.formats
+    )
 
 
-@command("load-ticks", _PATHS, *LAKE, LAYOUT, _STRICT, _LOAD_ID)
+@command("load-ticks", _PATHS, *LAKE, LAYOUT, _STRICT, _LOAD_ID, FORMATS)
 def _load_ticks(args: Namespace) -> Any:
     """Load JSON-lines files of ticks into the history, and refresh the latest prices."""
     lake = open_lake(args)
@@ -39,18 +44,61 @@ def _load_ticks(args: Namespace) -> Any:
         load=LoadId(args.load_id) if args.load_id else None,
         parse=PARSERS[args.layout],
         strict=args.strict,
+        time_formats=args.formats,
     )
 
 
 @command(
     "handle",
-    option("kind", "what the event is", choices=_HANDLERS),
+    option("kind", "what the event is", choices=["daily-notification", *_TICK_HANDLERS]),
     *LAKE,
-    option("--prefix", "what stands before a bucket's name", default="s3://"),
+    PREFIX,
+    LAYOUT,
+    FORMATS,
 )
 def _handle(args: Namespace) -> Any:
     """Load the files that the JSON event on standard input names."""
-    return _HANDLERS[args.kind](json.load(sys.stdin), open_lake(args), bucket_store(args.prefix))
+    request = json.load(sys.stdin), open_lake(args), bucket_store(args.prefix), args.formats
+    if args.kind in _TICK_HANDLERS:
+        return _TICK_HANDLERS[args.kind](*request, PARSERS[args.layout])
+    return handlers.on_daily_notification(*request)
+
+
+@command(
+    "load-raw",
+    _FEED,
+    option("batches", "Parquet table of raw rows in numbered batches"),
+    _QUARANTINE,
+    *LAKE,
+    _LOAD_ID,
+    FORMATS,
+)
+def _load_raw(args: Namespace) -> None:
+    """Load raw ticks or closes, and keep the rejected rows in a quarantine."""
+    spark, lake, now = build_session(), open_lake(args), utc_now()
+    load = LoadId(args.load_id) if args.load_id else None
+    if args.feed == "ticks":
+        raw = spark.read.schema(schemas.RAW_TICKS).parquet(args.batches)
+        held = quarantine.tick_quarantine(spark, args.quarantine)
+        quarantine.load_ticks_with_quarantine(raw, lake.history, held, now, load, args.formats)
+        refresh_snapshot(lake.history, lake.snapshot, now)
+    else:
+        raw = spark.read.schema(schemas.RAW_DAILY).parquet(args.batches)
+        held = quarantine.daily_quarantine(spark, args.quarantine)
+        quarantine.load_daily_with_quarantine(raw, lake.daily, held, load, args.formats)
+
+
+@command("reload", _FEED, _QUARANTINE, *LAKE, FORMATS)
+def _reload(args: Namespace) -> Any:
+    """Load the quarantined rows that further date formats make valid."""
+    spark, lake = build_session(), open_lake(args)
+    if args.feed == "ticks":
+        held = quarantine.tick_quarantine(spark, args.quarantine)
+        added = quarantine.reload_ticks(held, lake.history, lake.snapshot, utc_now(), args.formats)
+    else:
+        held = quarantine.daily_quarantine(spark, args.quarantine)
+        added = quarantine.reload_closes(held, lake.daily, args.formats)
+    return {"records_appended": added.count(), "still_quarantined": held.read().count()}
 
 
 @command("correct", option("batches", "Parquet table of raw closes in numbered batches"), *LAKE)

@@ -6,14 +6,17 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.cli.command import LAKE, LAYOUT, PARSERS, command, open_lake, option
+from pricelake.cli.command import FORMATS, LAKE, LAYOUT, PARSERS, PREFIX, command, open_lake, option
 from pricelake.functions.times import utc_now
 from pricelake.lake import snapshot_table
 from pricelake.plans.corrections import replay_missing_ticks
+from pricelake.schemas import ENVELOPES
 from pricelake.session import batched_listing, build_session
 from pricelake.sources import records
+from pricelake.sources.objects import bucket_store
 from pricelake.streaming import alerts, loads, summaries, transport
 from pricelake.streaming.delivery_check import DeliveryCheck
+from pricelake.streaming.queue_consumer import QueueConsumer
 from pricelake.streaming.schedule import Schedule
 
 _SUMMARIES = {
@@ -38,23 +41,43 @@ _WATCH = (
 )
 
 
-@command("watch-daily", *_WATCH, *LAKE, *_SCHEDULE)
+@command("watch-daily", *_WATCH, *LAKE, *_SCHEDULE, FORMATS)
 def _watch_daily(args: Namespace) -> None:
     """Load CSV files of closes as they arrive."""
     daily = open_lake(args).daily
-    _wait(loads.stream_daily_files(args.folder, daily, _schedule(args), args.max_files))
+    query = loads.stream_daily_files(
+        args.folder, daily, _schedule(args), args.max_files, date_formats=args.formats
+    )
+    _wait(query)
 
 
-@command("watch-ticks", *_WATCH, *LAKE, *_SCHEDULE, LAYOUT)
+@command("watch-ticks", *_WATCH, *LAKE, *_SCHEDULE, LAYOUT, FORMATS)
 def _watch_ticks(args: Namespace) -> None:
     """Load JSON-lines files of ticks as they arrive, and keep the latest prices current."""
-    lake, parse = open_lake(args), PARSERS[args.layout]
+    lake = open_lake(args)
+    reading = {"parse": PARSERS[args.layout], "time_formats": args.formats}
     query = loads.stream_tick_files(
-        args.folder, lake.history, _schedule(args), lake.snapshot, args.max_files, parse
+        args.folder, lake.history, _schedule(args), lake.snapshot, args.max_files, **reading
     )
     _wait(query)
 
 
+@command(
+    "consume-queue",
+    option("envelopes", "folder in which batches of queue messages arrive as Parquet"),
+    option("folder", "folder for the outcomes, the dead letters and the list of loaded files"),
+    PREFIX,
+    *LAKE,
+    *_SCHEDULE,
+)
+def _consume_queue(args: Namespace) -> None:
+    """Load each tick file that the queue announces once, and set bad messages aside."""
+    spark, lake, store = build_session(), open_lake(args), bucket_store(args.prefix)
+    queue = spark.readStream.schema(ENVELOPES).parquet(args.envelopes)
+    consumer = QueueConsumer(spark, args.folder)
+    _wait(consumer.start(queue, store, lake.history, lake.snapshot, _schedule(args)))
+
+
 @command(
     "publish",
     option("ticks", "Parquet table with symbol, price and produced_at"),

@@ -1,17 +1,28 @@
 """Commands that create and maintain the stored tables."""
 
 from argparse import Namespace
-from datetime import datetime
+from collections.abc import Callable
+from datetime import datetime, timedelta
 from typing import Any
 
 from pricelake.cli.command import LAKE, command, open_lake, option
 from pricelake.functions.times import utc_now
-from pricelake.lake import history_table
-from pricelake.plans import maintenance
+from pricelake.lake import DAILY, HISTORY, SNAPSHOT, history_table
+from pricelake.plans import maintenance, retirement
 from pricelake.plans.snapshot import refresh_snapshot
 from pricelake.schemas import DAILY_KEY
 from pricelake.session import build_session
 
+_CLEAN_UP = (
+    option("--table", "only this table", choices=[DAILY, HISTORY, SNAPSHOT]),
+    option(
+        "--idle-hours",
+        "after how long without change an unpublished write counts as abandoned",
+        type=float,
+        default=retirement.ABANDONED_AFTER / timedelta(hours=1),
+    ),
+)
+
 
 @command(
     "init",
@@ -79,7 +90,34 @@ def _archive(args: Namespace) -> None:
     maintenance.archive_old_ticks(open_lake(args).history, archive, args.before)
 
 
-@command("unused", *LAKE)
+@command(
+    "roll-back",
+    option("--since", "first load time to take back", type=datetime.fromisoformat, required=True),
+    option("--until", "first load time to keep again", type=datetime.fromisoformat, required=True),
+    *LAKE,
+)
+def _roll_back(args: Namespace) -> Any:
+    """Take a period's tick loads back out of the history and the latest prices."""
+    lake, period = open_lake(args), (args.since, args.until)
+    removed = maintenance.roll_back_loads(lake.history, lake.snapshot, *period, utc_now())
+    return removed.selectExpr("zeroifnull(sum(removed_rows)) AS removed_rows").first().asDict()
+
+
+@command("unused", *LAKE, *_CLEAN_UP)
 def _unused(args: Namespace) -> Any:
-    """List the files and folders that no table uses any more. Nothing is deleted."""
-    return [path for table in open_lake(args).tables.values() for path in table.unused_paths()]
+    """List the folders of replaced, refused and abandoned writes."""
+    return _each_table(args, retirement.dead_folders)
+
+
+@command("retire", *LAKE, *_CLEAN_UP)
+def _retire(args: Namespace) -> Any:
+    """Move those folders to <table>_retired, so that any Parquet reader sees just the tables."""
+    return _each_table(args, retirement.retire_dead_folders)
+
+
+def _each_table(args: Namespace, job: Callable[..., list[retirement.DeadFolder]]) -> Any:
+    return {
+        name: [folder._asdict() for folder in job(table, timedelta(hours=args.idle_hours))]
+        for name, table in open_lake(args).tables.items()
+        if args.table in (None, name)
+    }

@@ -4,7 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.analytics import correlation, market, performance, trends
+from pricelake.analytics import (
+    correlation,
+    market,
+    momentum,
+    performance,
+    splits,
+    trends,
+    value_at_risk,
+)
 from pricelake.operators import closes
 from pricelake.queries import shared_sql as sql
 from pricelake.queries.dataset import Dataset
@@ -244,3 +252,93 @@ SELECT company, min(member) AS group_name, count(*) AS group_size FROM reached G
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the companies that highly correlated returns link, directly or through others."""
     return correlation.comovement_groups(Dataset(spark, data_dir).closes)
+
+
+SPLIT_ADJUSTED_CLOSES_SQL = f"""
+WITH {sql.CLOSES},
+near AS (
+    SELECT *, (2 * previous_price::HUGEINT + close_price) // (2 * close_price::HUGEINT) AS k,
+        list(close_price::HUGEINT) OVER (
+            PARTITION BY company ORDER BY close_date ROWS BETWEEN 5 PRECEDING AND 4 FOLLOWING
+        ) AS ten
+    FROM moves
+), marked AS (
+    SELECT company, close_date, close_price, if(
+        close_price >= 10 AND len(ten) = 10 AND 2 * list_min(ten[:5]) >= 3 * list_max(ten[6:])
+            AND 10 * abs(previous_price - k * close_price) <= k * close_price,
+        k, 1)::BIGINT AS split_factor
+    FROM near
+)
+SELECT *, close_price / coalesce(product(split_factor) OVER (
+    PARTITION BY company ORDER BY close_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1)
+    AS adjusted_price
+FROM marked
+"""
+
+
+def adjust_closes_for_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find share splits, store the closes adjusted for them as a table, and return that."""
+    adjusted = splits.adjusted_table(spark, Sandbox(spark).path("adjusted_closes"))
+    adjusted.replace(splits.adjust_for_splits(Dataset(spark, data_dir).closes))
+    return adjusted.read()
+
+
+MOMENTUM_PORTFOLIOS_SQL = f"""
+WITH {sql.CLOSES},
+months AS (
+    SELECT company, date_trunc('month', close_date)::DATE AS m,
+        arg_max(close_price, close_date) AS price
+    FROM closes GROUP BY ALL
+), members AS (
+    SELECT a.company, (a.m + INTERVAL 1 MONTH)::DATE AS month_start,
+        coalesce(c.price / a.price - 1, 0) AS gain,
+        (5 * (row_number() OVER (PARTITION BY a.m ORDER BY a.price / b.price, a.company) - 1)
+            // count(*) OVER (PARTITION BY a.m) + 1)::INT AS portfolio
+    FROM months a JOIN months b ON a.company = b.company AND b.m = a.m - INTERVAL 3 MONTH
+    LEFT JOIN months c ON a.company = c.company AND c.m = a.m + INTERVAL 1 MONTH
+    WHERE a.m < (SELECT max(m) FROM months)
+)
+SELECT n.month_start, n.portfolio, count(*) AS members, count(*) - count(o.company) AS entered,
+    avg(n.gain) AS mean_return,
+    product(1 + avg(n.gain)) OVER (PARTITION BY n.portfolio ORDER BY n.month_start) AS growth
+FROM members n LEFT JOIN members o ON n.company = o.company AND n.portfolio = o.portfolio
+    AND o.month_start = n.month_start - INTERVAL 1 MONTH
+GROUP BY n.month_start, n.portfolio
+"""
+
+
+def backtest_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort companies monthly into five portfolios by past return; track return and turnover."""
+    return momentum.backtest_momentum(Dataset(spark, data_dir).closes)
+
+
+VALUE_AT_RISK_SQL = f"""
+WITH {sql.CLOSES},
+days AS (
+    SELECT close_date, row_number() OVER (ORDER BY close_date) - 1 AS n,
+        close_date = max(close_date) OVER () AS is_last
+    FROM closes GROUP BY close_date
+), held AS (FROM closes JOIN days USING (close_date) WHERE n >= 250),
+losses AS (
+    SELECT h.n, -sum(h.close_price * r.daily_return) AS loss
+    FROM held h JOIN (FROM returns JOIN days USING (close_date)) r
+        ON h.company = r.company AND r.n BETWEEN h.n - 249 AND h.n
+    GROUP BY h.n, r.n
+), risks AS (
+    SELECT n, list_reverse_sort(list_resize(list(loss), 250, 0))[3] AS value_at_risk
+    FROM losses GROUP BY n
+)
+SELECT h.close_date, sum(h.close_price)::DECIMAL(38, 0) AS portfolio_value,
+    coalesce(any_value(r.value_at_risk), 0) AS value_at_risk,
+    if(h.is_last, NULL, coalesce(sum(h.close_price - x.close_price), 0))::DECIMAL(38, 0)
+        AS next_loss,
+    next_loss > coalesce(any_value(r.value_at_risk), 0) AS breached
+FROM held h LEFT JOIN held x ON h.company = x.company AND x.n = h.n + 1
+LEFT JOIN risks r ON r.n = h.n
+GROUP BY h.close_date, h.is_last
+"""
+
+
+def backtest_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return each day's 99% value at risk of one share per company, beside the next day's loss."""
+    return value_at_risk.backtest_value_at_risk(Dataset(spark, data_dir).closes)

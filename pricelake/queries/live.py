@@ -8,9 +8,11 @@ from pricelake.plans.snapshot import rebuild_snapshot
 from pricelake.queries import shared_sql as sql
 from pricelake.queries.dataset import Dataset
 from pricelake.queries.sandbox import RUN_TIME, Sandbox
+from pricelake.sources.objects import table_store
 from pricelake.sources.records import decode_records
-from pricelake.streaming import alerts, loads, summaries
+from pricelake.streaming import alerts, last_batch, loads, summaries
 from pricelake.streaming.delivery_check import DeliveryCheck
+from pricelake.streaming.queue_consumer import QueueConsumer
 
 # A replayed batch spans weeks, so its tables are partitioned by month rather than by day.
 _REPLAY_PERIOD = "month"
@@ -79,9 +81,9 @@ WHERE batch_id = (SELECT last(batch_id ORDER BY received_at, batch_id) FROM flaw
 def stream_last_batch_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite a snapshot with each flawless raw batch; return what it shows at the end."""
     box = Sandbox(spark)
-    snapshot = loads.last_batch_table(spark, box.path("last_batch"))
+    snapshot = last_batch.last_batch_table(spark, box.path("last_batch"))
     box.replay(
-        lambda raw: loads.stream_last_batch(raw, snapshot, box.schedule),
+        lambda raw: last_batch.stream_last_batch(raw, snapshot, box.schedule),
         batch_id=Dataset(spark, data_dir).table("raw_ticks"),
     )
     return snapshot.read().drop("etl_loading_ts")
@@ -250,3 +252,42 @@ def stream_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check.verdicts.read().select(
         "record_id", "symbol", "arrived_at", "loaded_at", "delivered"
     )
+
+
+MESSAGE_OUTCOMES_SQL = f"""
+WITH {sql.FILE_TICKS}, {sql.QUEUED},
+named AS (
+    SELECT DISTINCT envelope_id, message_no, received_at, file_id
+    FROM announced JOIN queue_envelopes USING (envelope_id)
+    LEFT JOIN tick_files USING (bucket_name, object_key)
+), judged AS (
+    SELECT envelope_id, message_no, bool_or(file_id IS NULL) AS is_dead FROM named GROUP BY ALL
+), loaders AS (
+    FROM named JOIN judged USING (envelope_id, message_no) WHERE NOT is_dead
+    QUALIFY 1 = rank() OVER (PARTITION BY file_id ORDER BY received_at, envelope_id, message_no)
+), loads AS (
+    SELECT envelope_id, message_no, count(doc) AS ticks, sum(len([
+        name FOR name IN list_distinct(json_keys(doc))
+        IF name NOT IN ('symbol', 'price', 'produced_at') AND (doc ->> name) IS NOT NULL
+    ])) AS extras
+    FROM loaders LEFT JOIN ticks USING (file_id) GROUP BY ALL
+)
+SELECT envelope_id, message_no,
+    CASE WHEN is_dead IS NULL THEN 'skipped' WHEN is_dead THEN 'dead'
+        WHEN ticks IS NULL THEN 'repeat' ELSE 'loaded' END AS outcome,
+    coalesce(ticks, 0) AS records_appended, coalesce(extras, 0)::BIGINT AS extra_values
+FROM ({sql.QUEUE_BODIES})
+LEFT JOIN judged USING (envelope_id, message_no) LEFT JOIN loads USING (envelope_id, message_no)
+"""
+
+
+def stream_queue_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the queue, loading each file once and setting bad messages aside; return outcomes."""
+    data, box = Dataset(spark, data_dir), Sandbox(spark)
+    consumer, lake = QueueConsumer(spark, box.path("queue")), box.lake
+    store = table_store(data.raw("tick_files"))
+    box.replay(
+        lambda queue: consumer.start(queue, store, lake.history, lake.snapshot, box.schedule),
+        received_at=data.table("queue_envelopes"),
+    )
+    return consumer.outcomes.read()

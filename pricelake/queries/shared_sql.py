@@ -131,9 +131,9 @@ IS_NOT_STORED = """NOT EXISTS (
 
 NOTIFIED = f"announced AS ({_announcements_in('FROM file_notifications')})"
 
-_QUEUE_BODIES = """
+QUEUE_BODIES = """
     SELECT envelope_id, generate_subscripts(messages, 1)::INT AS message_no,
         unnest([message.body FOR message IN messages]) AS body
     FROM queue_envelopes"""
 
-QUEUED = f"announced AS ({_announcements_in(_QUEUE_BODIES)})"
+QUEUED = f"announced AS ({_announcements_in(QUEUE_BODIES)})"

@@ -1,15 +1,18 @@
 """Loading ticks into the history and the snapshot."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake import lake
+from pricelake.functions.values import exact
 from pricelake.operators.cleaning import type_ticks
 from pricelake.operators.copies import count_copies
 from pricelake.operators.deliveries import tick_report
 from pricelake.operators.keys import join_null_safe
-from pricelake.plans import announced_loads, corrections, tick_load
+from pricelake.plans import announced_loads, corrections, quarantine, tick_load
 from pricelake.plans.snapshot import refresh_snapshot
 from pricelake.queries import shared_sql as sql
 from pricelake.queries.dataset import Dataset
@@ -20,6 +23,10 @@ from pricelake.sources import tick_files
 from pricelake.sources.objects import table_store
 from pricelake.sources.table import LoadId, Table
 
+RESCUE_FORMATS = tuple(
+    day + clock for day in ("MM/dd/yyyy", "dd-MM-yyyy", "yyyyMMdd") for clock in ("", " HH:mm:ss")
+)
+
 _AS_HISTORY = (
     f"symbol, price, produced_at, {sql.RUN_TIME_SQL} AS etl_loading_ts, "
     "year(produced_at)::INT AS p_year"
@@ -158,9 +165,61 @@ def quarantine_bad_ticks(
 ) -> DataFrame:
     """Split the raw ticks between a new history and a quarantine; return the quarantine."""
     raw, box = Dataset(spark, data_dir).raw("raw_ticks"), Sandbox(spark)
-    quarantine = tick_load.quarantine_table(spark, box.path("quarantine"))
-    tick_load.load_ticks_with_quarantine(raw, box.lake.history, quarantine, load_time)
-    return quarantine.read().drop("received_at")
+    rejected = quarantine.tick_quarantine(spark, box.path("quarantine"))
+    quarantine.load_ticks_with_quarantine(raw, box.lake.history, rejected, load_time)
+    return rejected.read().drop("received_at")
+
+
+def _rescued_time_of(text: str) -> str:
+    layouts = [day + clock for day in ("%m/%d/%Y", "%d-%m-%Y", "%Y%m%d") for clock in ("", " %X")]
+    return rf"""if(
+        regexp_full_match({text}, ' *(\d\d[/-]\d\d[/-]\d{{4}}|\d{{8}})( \d\d:\d\d:\d\d)? *'),
+        try_strptime(trim({text}), {layouts}), NULL)"""
+
+
+RESCUED_ROWS_SQL = f"""
+WITH {sql.RAW_CLOSES},
+rescued_closes AS (
+    SELECT company, {sql.price_of("close_price")} AS price,
+        ({_rescued_time_of("price_date")})::DATE AS close_date
+    FROM raw_daily_prices
+), rescued AS (
+    SELECT 'stream_prices_history' AS table_name, symbol, {sql.price_of("price")} AS price,
+        {_rescued_time_of("produced_at")} AS event_at
+    FROM raw_ticks
+    UNION ALL
+    SELECT 'price_by_date', company, price, close_date::TIMESTAMP FROM rescued_closes i
+    WHERE {sql.IS_NOT_STORED} AND NOT EXISTS (
+        FROM incoming f
+        WHERE f.company IS NOT DISTINCT FROM i.company AND f.close_date = i.close_date)
+)
+SELECT *, year(event_at)::INT AS p_year FROM rescued
+WHERE price IS NOT NULL AND event_at IS NOT NULL
+"""
+
+
+def reload_quarantined_rows(
+    spark: SparkSession,
+    data_dir: str,
+    formats: Sequence[str] = RESCUE_FORMATS,
+    load_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Load both raw feeds, then their rejected rows with ``formats``; return what that added."""
+    data, box = Dataset(spark, data_dir), Sandbox(spark)
+    history, daily = box.with_history(data.history), box.with_daily(data.daily)
+    bad_ticks = quarantine.tick_quarantine(spark, box.path("bad_ticks"))
+    bad_closes = quarantine.daily_quarantine(spark, box.path("bad_closes"))
+    quarantine.load_ticks_with_quarantine(data.raw("raw_ticks"), history, bad_ticks, load_time)
+    quarantine.load_daily_with_quarantine(data.raw("raw_daily_prices"), daily, bad_closes)
+
+    ticks = quarantine.reload_ticks(bad_ticks, history, box.lake.snapshot, load_time, formats)
+    closes = quarantine.reload_closes(bad_closes, daily, formats)
+    midnight = F.col("close_date").cast("timestamp_ntz")
+    return (
+        ticks.select(F.lit(lake.HISTORY), *TICK, "p_year")
+        .union(closes.select(F.lit(lake.DAILY), "company", "close_price", midnight, "p_year"))
+        .toDF("table_name", "symbol", "price", "event_at", "p_year")
+    )
 
 
 def read_unframed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,6 +257,34 @@ def resume_tick_load(
     return join_null_safe(snapshot.read().select(*TICK), sizes, ["symbol"])
 
 
+SNAPSHOT_WITH_HISTORY_TOTALS_SQL = f"""
+WITH {sql.RAW_TICKS},
+history AS (
+    SELECT *, count(*) OVER same AS history_rows, sum(price) OVER same::DECIMAL(38, 0) AS price_sum
+    FROM (FROM stream_prices_history UNION ALL SELECT {_AS_HISTORY} FROM ticks)
+    WINDOW same AS (PARTITION BY symbol)
+)
+SELECT symbol, price, produced_at, history_rows, price_sum
+FROM history WHERE p_year = year(produced_at) QUALIFY {sql.IS_LATEST}
+"""
+
+
+def load_ticks_concurrently(
+    spark: SparkSession, data_dir: str, loaders: int = 4, load_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Let several loaders share the raw batches at once; return the snapshot, with totals."""
+    data, box = Dataset(spark, data_dir), Sandbox(spark)
+    history, snapshot = box.with_history(data.history), box.lake.snapshot
+    refresh_snapshot(history, snapshot, load_time)
+    raw, loader = data.raw("raw_ticks"), F.pmod(F.xxhash64("batch_id"), F.lit(loaders))
+    shares = {f"loader {number}": raw.where(loader == number) for number in range(loaders)}
+    tick_load.load_concurrently(shares, history, snapshot, load_time, max_loaders=loaders)
+    totals = history.read().groupBy("symbol").agg(
+        F.count("*").alias("history_rows"), F.sum(exact("price")).alias("price_sum")
+    )
+    return join_null_safe(snapshot.read().select(*TICK), totals, ["symbol"])
+
+
 TICKS_MISSING_FROM_HISTORY_SQL = f"""
 WITH {sql.RECORD_TICKS}
 SELECT symbol, price, produced_at, count(record_id) AS in_stream, count(p_year) AS in_history,

@@ -1,14 +1,17 @@
 """Serving and maintaining the stored tables."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricelake import lake
+from pricelake.functions.times import time_literal
 from pricelake.functions.values import exact
-from pricelake.lake import history_table
 from pricelake.operators.closes import join_by_date
+from pricelake.operators.copies import count_copies
 from pricelake.plans import maintenance
+from pricelake.plans.retirement import retire_dead_folders
 from pricelake.plans.snapshot import rebuild_snapshot, refresh_snapshot
 from pricelake.queries import shared_sql as sql
 from pricelake.queries.dataset import Dataset
@@ -149,7 +152,7 @@ def archive_old_ticks(
     """Move ticks from before ``cutoff`` to an archive; return each symbol's rows in both tables."""
     box = Sandbox(spark)
     history = box.with_history(Dataset(spark, data_dir).history)
-    archive = history_table(spark, box.path("archive"))
+    archive = lake.history_table(spark, box.path("archive"))
     maintenance.archive_old_ticks(history, archive, cutoff)
     kept = history.read().select("symbol", F.col("produced_at").alias("kept_at"))
     both = kept.unionByName(archive.read().select("symbol"), allowMissingColumns=True)
@@ -158,3 +161,83 @@ def archive_old_ticks(
         F.count_if(F.isnull("kept_at")).alias("archived_rows"),
         F.min("kept_at").alias("oldest_kept_at"),
     )
+
+
+TOTALS_SEEN_IN_FOLDERS_SQL = f"""
+SELECT table_name, data_year, symbol, count(*) AS row_count,
+    sum(price)::DECIMAL(38, 0) AS price_sum, max(produced_at) AS last_at
+FROM (
+    SELECT 'stream_prices_history' AS table_name, p_year AS data_year, symbol, price, produced_at
+    FROM stream_prices_history
+    UNION ALL SELECT 'latest_prices', year(produced_at)::INT, symbol, price, produced_at
+    FROM ({LATEST_PRICES_SQL})
+) GROUP BY ALL
+"""
+
+
+def retire_dead_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, compact and clean up a history; return totals of what a plain Parquet reader sees."""
+    rows, box = Dataset(spark, data_dir).history, Sandbox(spark)
+    history, snapshot = box.lake.history, box.lake.snapshot
+    is_early = F.col("etl_loading_ts") < time_literal(datetime(2024, 7, 1))
+    for load in (rows.where(is_early), rows.where(~is_early)):
+        history.append(load)
+        refresh_snapshot(history, snapshot, RUN_TIME)
+    maintenance.compact(history)
+    history.stage(rows)
+
+    def seen_after_clean_up(name: str, year: Column) -> DataFrame:
+        table = box.lake.tables[name]
+        retire_dead_folders(table, abandoned_after=timedelta(0))
+        seen = spark.read.parquet(table.root.uri) if table.version().folders else table.read()
+        return seen.groupBy(F.lit(name).alias("table_name"), year.alias("data_year"), "symbol").agg(
+            F.count("*").alias("row_count"),
+            F.sum(exact("price")).alias("price_sum"),
+            F.max("produced_at").alias("last_at"),
+        )
+
+    in_history = seen_after_clean_up(lake.HISTORY, F.col("p_year"))
+    return in_history.union(seen_after_clean_up(lake.SNAPSHOT, F.year("produced_at")))
+
+
+SNAPSHOT_AFTER_ROLLBACK_SQL = """
+WITH marked AS (
+    SELECT symbol,
+        if(p_year = year(produced_at), {'at': produced_at, 'price': price}, NULL) AS tick,
+        etl_loading_ts >= TIMESTAMP '2024-12-09' AND etl_loading_ts < TIMESTAMP '2024-12-27' AS gone
+    FROM stream_prices_history
+), symbols AS (
+    SELECT symbol, count(*) FILTER (gone) AS removed_rows, count(*) FILTER (NOT gone) AS kept_rows,
+        max(tick) AS earlier, max(tick) FILTER (NOT gone) AS later
+    FROM marked GROUP BY symbol
+)
+SELECT symbol, removed_rows, kept_rows, later.price AS price, later['at'] AS produced_at,
+    earlier IS DISTINCT FROM later AS changed
+FROM symbols
+"""
+
+
+def roll_back_tick_loads(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2024, 12, 9),
+    end: datetime = datetime(2024, 12, 27),
+) -> DataFrame:
+    """Take a period's loads back out of the history; return each symbol's rows and new price."""
+    box = Sandbox(spark)
+    history, snapshot = box.with_history(Dataset(spark, data_dir).history), box.lake.snapshot
+    refresh_snapshot(history, snapshot, RUN_TIME)
+    tick = F.struct("price", "produced_at")
+    facts = snapshot.read().select("symbol", tick.alias("earlier"))
+    for more in (
+        maintenance.roll_back_loads(history, snapshot, start, end, RUN_TIME),
+        count_copies(history.read(), ["symbol"], "kept_rows"),
+        snapshot.read().select("symbol", tick.alias("later")),
+    ):
+        facts = facts.unionByName(more, allowMissingColumns=True)
+    later = F.max("later")
+    return facts.groupBy("symbol").agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("removed_rows", "kept_rows")),
+        *(later[name].alias(name) for name in ("price", "produced_at")),
+        (~later.eqNullSafe(F.max("earlier"))).alias("changed"),
+    )

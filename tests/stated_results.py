@@ -31,7 +31,9 @@ STATED_RESULTS = {
     tick_loads.load_ticks_strict: tick_loads.FLAWLESS_BATCH_TICKS_SQL,
     tick_loads.load_ticks_with_extra_fields: tick_loads.EXTRA_FIELDS_SQL,
     tick_loads.quarantine_bad_ticks: tick_loads.REJECTED_TICKS_SQL,
+    tick_loads.reload_quarantined_rows: tick_loads.RESCUED_ROWS_SQL,
     tick_loads.resume_tick_load: tick_loads.SNAPSHOT_AFTER_LOAD_SQL,
+    tick_loads.load_ticks_concurrently: tick_loads.SNAPSHOT_WITH_HISTORY_TOTALS_SQL,
     tick_loads.replay_missing_ticks: tick_loads.TICKS_MISSING_FROM_HISTORY_SQL,
     feeds.notification_paths: feeds.NOTIFIED_PATHS_SQL,
     feeds.queue_paths: feeds.QUEUED_PATHS_SQL,
@@ -56,12 +58,15 @@ STATED_RESULTS = {
     live.stream_band_alerts: live.BAND_ALERTS_SQL,
     live.stream_price_jumps: live.PRICE_JUMPS_SQL,
     live.stream_delivery_check: live.DELIVERY_VERDICTS_SQL,
+    live.stream_queue_dead_letters: live.MESSAGE_OUTCOMES_SQL,
     upkeep.latest_price_snapshot: upkeep.LATEST_PRICES_SQL,
     upkeep.register_price_tables: upkeep.TABLE_SIZES_SQL,
     upkeep.dedupe_tick_history: upkeep.DISTINCT_HISTORY_SQL,
     upkeep.repair_year_partitions: upkeep.YEAR_MOVES_SQL,
     upkeep.compact_tick_history: upkeep.YEARLY_SYMBOL_TOTALS_SQL,
     upkeep.archive_old_ticks: upkeep.KEPT_AND_ARCHIVED_SQL,
+    upkeep.retire_dead_files: upkeep.TOTALS_SEEN_IN_FOLDERS_SQL,
+    upkeep.roll_back_tick_loads: upkeep.SNAPSHOT_AFTER_ROLLBACK_SQL,
     audits.audit_stored_tables: audits.FAULT_COUNTS_SQL,
     audits.daily_key_conflicts: audits.REPEATED_KEYS_SQL,
     audits.fill_daily_gaps: audits.FILLED_SERIES_SQL,
@@ -83,6 +88,9 @@ STATED_RESULTS = {
     closes.market_index: closes.MARKET_INDEX_SQL,
     closes.correlated_pairs: closes.CORRELATED_PAIRS_SQL,
     closes.comovement_groups: closes.COMOVEMENT_GROUPS_SQL,
+    closes.adjust_closes_for_splits: closes.SPLIT_ADJUSTED_CLOSES_SQL,
+    closes.backtest_momentum: closes.MOMENTUM_PORTFOLIOS_SQL,
+    closes.backtest_value_at_risk: closes.VALUE_AT_RISK_SQL,
     ticks.rank_ticks_by_recency: ticks.RECENCY_RANKS_SQL,
     ticks.tick_bars: ticks.TICK_BARS_SQL,
     ticks.time_weighted_price: ticks.TIME_WEIGHTED_PRICE_SQL,

@@ -11,7 +11,7 @@ from pricelake import schemas
 from pricelake.cli import main
 from pricelake.queries.catalog import QUERIES
 from pricelake.sources.table import read_table
-from tests.support import bag, batch, history_of, put
+from tests.support import Inbox, at, bag, batch, history_of, put
 
 
 @pytest.fixture
@@ -41,7 +41,9 @@ def test_ticks_travel_from_the_publisher_to_sql(spark, lake, run, tmp_path):
     run("dedupe", *at_lake)
     run("archive", "@archive", "--before", "2024-06-01", *at_lake)
     assert bag(lake.history.read(), "price", "copies") == {(2, 4): 1}
-    assert run("unused", *at_lake)
+    unused = run("unused", *at_lake)
+    assert unused["stream_prices_history"] and run("retire", *at_lake) == unused
+    assert run("retire", "--table", "latest_prices", *at_lake) == {"latest_prices": []}
 
     assert "2024-01-01" in run("sql", "SELECT * FROM latest_prices", *at_lake)
     run("register", "--database", "cli_market", *at_lake)
@@ -89,6 +91,37 @@ def test_closes_arrive_by_path_by_watching_and_by_event(run, tmp_path, monkeypat
     run("sql", "SELECT * FROM latest_prices", *at_lake, code=1)
 
 
+def test_other_date_formats_and_extra_fields_reach_the_history(
+    spark, lake, run, tmp_path, monkeypatch
+):
+    at_lake, formats = ("--lake", "@lake"), ("--date-format", "MM/dd/yyyy")
+    run("init", *at_lake)
+    put(tmp_path / "in" / "a.json", '{"price": 1, "produced_at": "01/02/2024", "lot": 5}')
+    put(tmp_path / "in" / "b.json", '{"price": 2, "produced_at": "2024-01-02", "lot": 6}')
+    assert run("load-ticks", "@in/a.json", *formats, *at_lake)["records_appended"] == 1
+
+    body = json.dumps(
+        {"Records": [{"s3": {"bucket": {"name": "in"}, "object": {"key": "a.json"}}}]}
+    )
+    monkeypatch.setattr("sys.stdin", io.StringIO(body))
+    from_files = ("--prefix", "file://@", *at_lake)
+    run("handle", "tick-notification", "--layout", "extra-fields", *formats, *from_files)
+    envelopes = Inbox(spark, tmp_path / "queue", schemas.ENVELOPES)
+    envelopes.send([(1, at("2025-01-01"), [("m", body.replace("a.json", "b.json"))] * 2)])
+    run("consume-queue", "@queue", "@consumer", "--checkpoint", "@consumed", *from_files)
+
+    raw = Inbox(spark, tmp_path / "raw", schemas.RAW_TICKS)
+    raw.send(batch(1, "2025-01-01", ("A", "3", "01/02/2024"), ("A", "4", "?")))
+    run("load-raw", "ticks", "@raw", "--quarantine", "@held", *at_lake)
+    report = run("reload", "ticks", "--quarantine", "@held", *formats, *at_lake)
+    assert report == {"records_appended": 1, "still_quarantined": 1}
+    stored = bag(lake.history.read(), "price", "extra_fields.lot")
+    assert stored == {(1, None): 1, (1, "5"): 1, (2, "6"): 1, (3, None): 1}
+
+    period = ("--since", "2025-01-01", "--until", "9999-01-01")
+    assert run("roll-back", *period, *at_lake) == {"removed_rows": 4}
+
+
 def test_every_query_is_listed_with_its_purpose(run):
     assert [line.split()[0] for line in run("queries").splitlines()] == list(QUERIES)
     catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
