@@ -1,9 +1,9 @@
 """Compact windows: all subsequences of a text that have the same min-hash, in one record.
 
-In the Cartesian tree over a text's token hashes, a node at ``centre`` spans the widest range in which
-that token is the least. Every subsequence that lies in the range and contains the centre has the
-node's hash as its min-hash. A text of ``n`` tokens has only about ``2n / t`` nodes that span ``t``
-tokens or more (Peng, Wang and Deng, 2023).
+In the Cartesian tree over a text's token hashes, a node at ``centre`` spans the widest range in
+which that token is the least. Every subsequence that lies in the range and contains the centre has
+the node's hash as its min-hash. A text of ``n`` tokens has only about ``2n / t`` nodes that span
+``t`` tokens or more (Peng, Wang and Deng, 2023).
 """
 
 from typing import NamedTuple

@@ -177,5 +177,7 @@ def _overlap(tokens: Column, alignment: Column, seeds: SpacedSeeds) -> Column:
         fields = (alignment["item_id"], first + shift, first, length, matching(same, first, length))
         return F.when(F.size(starts) > 0, F.struct(*fields))
 
-    compared = F.transform(item, lambda token, place: token.eqNullSafe(F.get(tokens, place + shift)))
+    compared = F.transform(
+        item, lambda token, place: token.eqNullSafe(F.get(tokens, place + shift))
+    )
     return let(compared, lambda same: let(window_starts(same), lambda found: describe(same, found)))

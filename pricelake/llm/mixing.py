@@ -1,10 +1,11 @@
 """Mix sources to target weights by repeating and leaving out whole documents.
 
 A source that should grow 1.3 times takes every document once, and once more with probability 0.3.
-Independent coins would miss the target by chance. Pivotal rounding (Deville and Tillé, 1998) instead
-lets two undecided documents trade their expected words at random until one of them is decided, which
-keeps both every document's probability and the source's total. The undecided survivors meet in a
-reduction tree whose nodes are small, so a dominant source is spread over many tasks.
+Independent coins would miss the target by chance. Pivotal rounding (Deville and Tillé, 1998)
+instead lets two undecided documents trade their expected words at random until one of them is
+decided, which keeps both every document's probability and the source's total. The undecided
+survivors meet in a reduction tree whose nodes are small, so a dominant source is spread over many
+tasks.
 
 Only built-in Spark functions are used, and all randomness comes from hashes.
 """

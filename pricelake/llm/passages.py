@@ -114,7 +114,8 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         lambda start, end: _bytes(text.cast("binary"), start, end).cast("string"),
     )
     cut = F.col("row").withField("text", F.coalesce(F.array_join(pieces, ""), text))
-    return rows.select(name, "row").join(cuts, "name", "left").select(cut.alias("row")).select("row.*")
+    joined = rows.select(name, "row").join(cuts, "name", "left")
+    return joined.select(cut.alias("row")).select("row.*")
 
 
 def _recurring_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:

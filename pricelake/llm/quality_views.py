@@ -100,7 +100,9 @@ def _metadata(words: Words, batch: pa.RecordBatch) -> np.ndarray:
     owners = np.repeat(np.arange(len(batch)), tags.shape[1])
     codec, starts = pa.Codec("lz4_raw"), words.text_starts
     size = np.diff(starts)
-    compressed = np.array([codec.compress(words.data[a:b]).size for a, b in zip(starts, starts[1:])])
+    compressed = np.array(
+        [codec.compress(words.data[a:b]).size for a, b in zip(starts, starts[1:])]
+    )
     lines = np.diff(np.searchsorted(np.flatnonzero(words.data == 10), starts))
     return np.column_stack(
         [

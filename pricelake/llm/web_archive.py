@@ -42,7 +42,8 @@ def archive_pages(pages: DataFrame, folder: str, fetched_at: datetime) -> None:
     The payload is the html in UTF-8, and empty if that is null. Of the pages with equal payloads,
     the one with the smallest id is a response and the others revisit it. Null ids count as the
     largest, equal ids go by url, and of rows that are equal altogether one is the response. A null
-    url is written as ``about:blank``. Other columns are ignored, and no pages give an empty archive.
+    url is written as ``about:blank``. Other columns are ignored, and no pages give an empty
+    archive.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     described = pages.select(
@@ -91,7 +92,9 @@ def archive_records(records: DataFrame, folder: str) -> None:
     originals = own.where(F.isnull("refers_to")).groupBy(F.col("record_id").alias("refers_to"))
     linked = own.join(stored(originals.agg(F.min("sha256").alias("seen"))), "refers_to", "left")
     heads = linked.select(
-        "head", F.coalesce("seen", "sha256").alias("sha256"), F.isnotnull("seen").alias("is_revisit")
+        "head", F.coalesce("seen", "sha256").alias("sha256"), F.isnotnull("seen").alias(
+            "is_revisit"
+        )
     )
     _write(heads, split.select("payload"), folder)
 

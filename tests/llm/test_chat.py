@@ -70,7 +70,9 @@ def test_attachments_become_ordered_placeholders_with_their_token_counts(spark):
     unknown = [{"type": "image"}, {"type": "audio", "seconds": float("nan")}, {"type": "3d"}, None]
     rows = [(1, 0, "user", question), (1, 1, "assistant", answer), (2, 0, "user", unknown)]
     rows += [(2, 1, "assistant", None), (2, 2, "user", [])]
-    turns = spark.createDataFrame(rows, ROWS.replace("text string", f"parts array<struct<{PARTS}>>"))
+    turns = spark.createDataFrame(
+        rows, ROWS.replace("text string", f"parts array<struct<{PARTS}>>")
+    )
     segments = chat.format_conversations(turns).orderBy("conv_id")
     masked = chat.masked_text(F.col("formatted"), F.col("loss_spans"))
     first, second = segments.withColumn("masked", masked).collect()

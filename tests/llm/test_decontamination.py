@@ -54,7 +54,9 @@ def test_the_corpus_overlaps_equal_a_full_search(spark, corpus_dir):
 def test_any_two_substitutions_are_tolerated_and_no_three(spark, broadcast_bytes):
     rng, item = random.Random(4), prose(0, 13)
     edits = [*combinations(range(13), 2), *rng.sample(list(combinations(range(13), 3)), 40)]
-    texts = [prose(n + 1, n % 3) + replaced(item, at) + ["end"] * (n % 2) for n, at in enumerate(edits)]
+    texts = [
+        prose(n + 1, n % 3) + replaced(item, at) + ["end"] * (n % 2) for n, at in enumerate(edits)
+    ]
     texts += [rng.choices("ab", k=40) for _ in range(30)]
     items = benchmark(spark, [item, *(rng.choices("ab", k=length) for length in (7, 8, 12, 30))])
     docs = documents(spark, texts).select("doc_id", "text")

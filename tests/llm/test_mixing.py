@@ -60,7 +60,10 @@ def test_a_dominant_source_and_odd_rows_meet_their_targets_in_any_partitioning(s
 
 def test_every_unit_is_drawn_with_its_own_chance_whatever_its_size(spark):
     units = spark.range(30_000).selectExpr(
-        "'only' AS source", "xxhash64(id) AS lot", "1 + id % 2 * 49 AS size", "0.1D + id % 3 * 0.35 AS chance"
+        "'only' AS source",
+        "xxhash64(id) AS lot",
+        "1 + id % 2 * 49 AS size",
+        "0.1D + id % 3 * 0.35 AS chance",
     )
     drawn = units.join(pivotal_sample(units, 30_000), "lot")
     for (_, chance), count in bag(drawn, "size", "chance").items():

@@ -55,20 +55,25 @@ def assert_complete_and_sound(texts, passages):
 
 @pytest.mark.parametrize("alphabet", [1, 3, 10**6])
 def test_every_long_subsequence_lies_in_exactly_one_compact_window(alphabet):
-    hashes = np.random.default_rng(alphabet).integers(alphabet, size=200, dtype="u8") << np.uint64(40)
+    hashes = np.random.default_rng(alphabet).integers(alphabet, size=200, dtype="u8")
+    hashes <<= np.uint64(40)
     bounds = np.array([0, 0, 4, 120, 200])
     lefts, centres, ends = compact_windows(hashes, bounds, 10)
     for low, high in zip(bounds, bounds[1:]):
         for first in range(low, high):
             for end in range(first + 10, high + 1):
-                (centre,) = centres[(lefts <= first) & (first <= centres) & (centres < end) & (end <= ends)]
+                (centre,) = centres[
+                    (lefts <= first) & (first <= centres) & (centres < end) & (end <= ends)
+                ]
                 assert hashes[centre] == hashes[first:end].min()
     assert len(centres) < 60
 
 
 def test_the_corpus_has_every_verbatim_copy_and_its_original_reported(spark, corpus_dir):
     texts = dict(rows_of(corpus_dir, "SELECT doc_id, text FROM documents"))
-    found = queries.shared_passages(spark, corpus_dir).withColumnRenamed("source_doc_id", "source_id")
+    found = queries.shared_passages(spark, corpus_dir).withColumnRenamed(
+        "source_doc_id", "source_id"
+    )
     rows = found.collect()
     copies = [row for row in rows if row.role == "copy"]
     assert_complete_and_sound(texts, copies)
@@ -84,8 +89,10 @@ def test_earlier_fragments_hide_no_copy_and_near_copies_are_found(spark):
     near = range(len(texts), len(texts) + len(edited))
     texts += [replaced(words, {25, 130})[:80] + ["inserted"] + words[80:130] for words in edited]
     texts += [prose(90, 40)]
-    texts = [prose(1000 + n, rng.randint(20, 90)) + words + prose(2000 + n, 60) for n, words in enumerate(texts)]
-    texts = {n: " ".join(words) for n, words in enumerate(texts)}
+    texts = {
+        n: " ".join(prose(1000 + n, rng.randint(20, 90)) + words + prose(2000 + n, 60))
+        for n, words in enumerate(texts)
+    }
 
     passages = repeated_passages(documents(spark, texts.items())).collect()
     assert_complete_and_sound(texts, passages)

@@ -28,7 +28,8 @@ def test_each_stage_does_its_whole_job_on_its_own_input(spark, corpus_dir):
     assert sum((doc_id in good) != quality for doc_id, quality, _ in labels) <= 0.02 * len(labels)
     groups = test_near_duplicates.brute_force(frames[1], Similarity())
     assert distinct == Counter(doc_id for doc_id, *_, kept in groups if kept)
-    texts, items = frames[2].select("doc_id", "text").collect(), rows_of(corpus_dir, "FROM benchmark")
+    texts = frames[2].select("doc_id", "text").collect()
+    items = rows_of(corpus_dir, "FROM benchmark")
     leaks = {doc_id for doc_id, *_ in test_decontamination.brute_force(texts, items)}
     assert leaks and set(clean) == set(distinct) - leaks
     assert set(mixed) <= set(clean) and set(mixed.values()) == {1, 2}

@@ -64,7 +64,8 @@ def test_odd_rows_are_judged_each_on_their_own(spark):
     odd = [(600 + n, text) for n, text in enumerate(ODD_TEXTS)]
     bare = spark.createDataFrame([(700, " ".join(prose(700, 60)), None, None, None)], DOCUMENTS)
     docs = with_clashing_columns(documents(spark, [*texts, *twins, *twins, *odd]).union(bare))
-    votes = [(n, int(n % 4 > 0)) for n in range(80)] + [(1, 1), (2, 0), (3, None), (None, 0), (99, 0)]
+    votes = [(n, int(n % 4 > 0)) for n in range(80)]
+    votes += [(1, 1), (2, 0), (3, None), (None, 0), (99, 0)]
 
     kept = drop_low_quality(docs, spark.createDataFrame(votes, LABELS), CoTraining(exchanges=1))
     assert kept.dtypes == docs.dtypes

@@ -42,7 +42,9 @@ def test_statistics_equal_their_sql(spark, corpus_dir):
 
 def test_odd_rows_get_plain_counts_and_without_labels_only_the_fixed_rules(spark):
     at_limit = prose(1, 15) + prose(2, 70) + prose(1, 15)
-    texts = [*ODD_TEXTS, at_limit, at_limit[:20] + at_limit[21:], prose(3, 19), prose(3, 20), "<#é|>"]
+    texts = [
+        *ODD_TEXTS, at_limit, at_limit[:20] + at_limit[21:], prose(3, 19), prose(3, 20), "<#é|>"
+    ]
     rows = [*enumerate(texts), (None, "a b"), (0, "a b"), (0, "a b")]
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     docs = with_clashing_columns(documents(spark, rows))
@@ -68,7 +70,9 @@ def test_covering_recovers_conjunctions_from_noisy_labels(spark):
     table = pd.DataFrame(rng.random((6000, 4)), columns=list("abcd"))
     truth = ~((table.a > 0.8) & (table.b <= 0.5) | (table.c > 0.9)).to_numpy()
     noisy = truth ^ (rng.random(6000) < 0.03)
-    rules = learn_decision_list({name: table[name].to_numpy()[:4000] for name in table}, noisy[:4000])
+    rules = learn_decision_list(
+        {name: table[name].to_numpy()[:4000] for name in table}, noisy[:4000]
+    )
 
     tested = [sorted({c.feature for c in rule}) for rule in rules.rules]
     assert rules.default and sorted(tested[:2]) == [["a", "b"], ["c"]] and len(tested) <= 4

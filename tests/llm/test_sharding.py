@@ -16,8 +16,10 @@ from tests.support import bag
 
 def assert_even_and_gapless(rows, shards):
     loads = Counter(row.shard for row in rows)
-    assert {loads[shard] for shard in range(shards)} <= {len(rows) // shards, ceil(len(rows) / shards)}
-    assert {(row.shard, row.slot) for row in rows} == {(s, n) for s in loads for n in range(loads[s])}
+    assert all(abs(loads[shard] - len(rows) / shards) < 1 for shard in range(shards))
+    assert {(row.shard, row.slot) for row in rows} == {
+        (s, n) for s in loads for n in range(loads[s])
+    }
 
 
 def placement(rows, shards, **options):
@@ -67,7 +69,8 @@ def test_hot_keys_and_odd_rows_each_get_a_slot_in_any_partitioning(spark, tmp_pa
     assert bag(sharded, "doc_id", "text") == bag(docs, "doc_id", "text")
 
     write_shards(assign_shards(docs.repartition(5), 7), str(tmp_path / "shards"))
-    written, columns = spark.read.parquet(str(tmp_path / "shards")), ["doc_id", "text", "shard", "slot"]
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    columns = ["doc_id", "text", "shard", "slot"]
     assert bag(written, *columns) == bag(sharded, *columns)
 
 

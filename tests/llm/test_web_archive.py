@@ -39,7 +39,9 @@ def test_the_given_pages_read_back(spark, corpus_dir):
     described = queries.archived_pages(spark, corpus_dir)
     assert_same_rows(described.select(columns).collect(), expected)
     pages = rows_of(corpus_dir, "SELECT page_id, html FROM pages")
-    assert bag(described, "page_id", "payload_digest") == {(n, digest(html)): 1 for n, html in pages}
+    assert bag(described, "page_id", "payload_digest") == {
+        (n, digest(html)): 1 for n, html in pages
+    }
 
 
 def test_each_payload_is_stored_once_and_survives_a_trip_through_files(spark, tmp_path):
@@ -51,7 +53,9 @@ def test_each_payload_is_stored_once_and_survives_a_trip_through_files(spark, tm
     restored = restore_records(spark, first)
 
     described = describe_records(restored)
-    assert bag(described, "page_id", "payload_digest") == Counter((n, digest(h)) for n, _, h in rows)
+    assert bag(described, "page_id", "payload_digest") == Counter(
+        (n, digest(h)) for n, _, h in rows
+    )
     revisits = bag(described.where("record_type = 'revisit'"), "page_id", "refers_to")
     assert revisits == {(11, 10): 1, (-3, -3): 1, (None, -3): 1, (5, -3): 1}
 
@@ -89,7 +93,9 @@ def test_foreign_records_of_any_type_come_back_exactly(spark, tmp_path):
 @pytest.mark.parametrize("damage", ["changed", "missing"])
 def test_a_damaged_payload_fails_the_read(spark, tmp_path, damage):
     archive_pages(spark.createDataFrame([(1, "u", "a")], PAGES), str(tmp_path / "good"), FETCHED)
-    heads, payloads = (spark.read.parquet(str(tmp_path / "good" / n)) for n in ("heads", "payloads"))
+    heads, payloads = (
+        spark.read.parquet(str(tmp_path / "good" / n)) for n in ("heads", "payloads")
+    )
     payloads = payloads.withColumn("payload", F.lit(b"b")).limit(int(damage == "changed"))
     heads.write.parquet(str(tmp_path / "bad" / "heads"))
     payloads.write.parquet(str(tmp_path / "bad" / "payloads"))
