@@ -5,9 +5,9 @@
    node merge into a *crowd*, so that nodes which share many buckets meet only once.
 3. A crowd is cut into blocks of bounded size. A task compares the full sets of a block exactly, and
    passes on one link per node instead of the pairs. That settles every crowd of one block.
-4. In a larger crowd each node joins two blocks, which ties a group of near copies together in linear
-   time. Only nodes that remain outside the crowd's main group, and that share enough shingles with
-   other groups to be linked at all, are then compared with every block of it.
+4. In a larger crowd each node joins two blocks, which ties a group of near copies together in
+   linear time. Only nodes that remain outside the crowd's main group, and that share enough
+   shingles with other groups to be linked at all, are then compared with every block of it.
 
 No bucket is capped, and every link is confirmed on the full sets.
 """
@@ -109,13 +109,9 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     roots = _linked_groups(nodes, texts, similarity)
-
-    linked = roots.union(roots.select("root", "root").distinct())
-    grouped = stored(nodes.join(linked, "node").select("set_key", "name", "root"))
+    grouped = stored(_with_root(nodes, roots).select("set_key", "name", "root"))
     keepers = stored(grouped.groupBy("root").agg(F.min("name").alias("keeper")))
-    moved = grouped.join(broadcast_if_small(keepers), "root").select("set_key", "keeper")
-    keeper = F.coalesce("keeper", "name").alias("keeper")
-    by_set = stored(nodes.join(moved, "set_key", "left").select("set_key", keeper))
+    by_set = grouped.join(keepers, "root").select("set_key", "keeper")
     return sketches.join(by_set, "set_key", "left").select(
         "doc_id", "row_hash", "n_shingles", F.coalesce("keeper", _row_name()).alias("keeper")
     )
@@ -160,20 +156,25 @@ def _linked_groups(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -
         .select("node", "text")
         .dropDuplicates(["node"])
     )
-    members = stored(_with_blocks(members, similarity))
-    blocks = F.array_distinct(F.array(_block(0), _block(1)))
-    within = members.select("crowd", "node", F.explode(blocks).alias("tile"))
-    within = within.withColumns({"left": F.lit(True), "right": F.lit(True)})
+    members = members.join(_block_counts(members, similarity, "blocks"), "crowd")
+    tile = F.explode(F.array_distinct(F.array(_block(0), _block(1))))
+    within = _tile_side(members.withColumn("root", F.col("node")), tile, left=True, right=True)
     roots = component_roots(_links(within, node_texts, similarity))
 
     unsettled = members.where(F.col("blocks") > 1)
     if unsettled.isEmpty():
         return roots
-    labelled = unsettled.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    across = _tiles_across(stored(labelled), node_texts, similarity)
-    if across is None:
+    across = stored(_tiles_across(stored(_with_root(unsettled, roots)), node_texts, similarity))
+    if across.isEmpty():
         return roots
-    return component_roots(roots.union(_links(across, node_texts, similarity)))
+    merged = component_roots(_links(across, node_texts, similarity))
+    moved = roots.join(broadcast_if_small(merged.toDF("root", "new_root")), "root", "left")
+    return moved.select("node", F.coalesce("new_root", "root").alias("root")).union(merged)
+
+
+def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = nodes.join(broadcast_if_small(roots), "node", "left")
+    return joined.withColumn("root", F.coalesce("root", "node"))
 
 
 def _crowds(nodes: DataFrame) -> DataFrame:
@@ -184,12 +185,8 @@ def _crowds(nodes: DataFrame) -> DataFrame:
     return entries.join(broadcast_if_small(shared), "bucket").drop("bucket").distinct()
 
 
-def _with_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add into how many ``blocks`` each member's crowd must be cut."""
-    return members.join(_block_counts(members, similarity, "blocks"), "crowd")
-
-
 def _block_counts(members: DataFrame, similarity: Similarity, name: str) -> DataFrame:
+    """Return under ``name`` into how many blocks each crowd's members must be cut."""
     blocks = F.greatest(
         F.count("*") / similarity.block_nodes, F.sum("n_shingles") / similarity.block_shingles
     )
@@ -200,31 +197,37 @@ def _block(draw: int, blocks: str = "blocks") -> Column:
     return F.pmod(F.xxhash64(F.lit(draw), "crowd", "node"), F.col(blocks))
 
 
-def _tiles_across(
-    members: DataFrame, node_texts: DataFrame, similarity: Similarity
-) -> DataFrame | None:
-    """Pair each block of a crowd's strays, if there are any, with each block of the crowd."""
+def _tile_side(members: DataFrame, tile: Column, left: bool, right: bool) -> DataFrame:
+    sides = {"left": F.lit(left), "right": F.lit(right)}
+    return members.select("crowd", "node", "root", tile.alias("tile")).withColumns(sides)
+
+
+def _tiles_across(members: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair each block of a crowd's strays, the nodes outside its main group, with each block of it.
+
+    That is linear as long as the strays fit one block. Where they don't, the crowd is first cut
+    down to the nodes that could still be linked.
+    """
     sizes = members.groupBy("crowd", "root").count()
     main = sizes.groupBy("crowd").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
-    members = members.join(broadcast_if_small(stored(main)), "crowd")
+    members = members.drop("blocks").join(broadcast_if_small(stored(main)), "crowd")
     is_stray = F.col("root") != F.col("main")
-    if members.where(is_stray).isEmpty():
-        return None
-    members = stored(members.join(_linkable(members, node_texts, similarity), "node", "left_semi"))
-    if members.where(is_stray).isEmpty():
-        return None
-
     stray_blocks = _block_counts(members.where(is_stray), similarity, "stray_blocks")
-    members = _with_blocks(members.drop("blocks"), similarity).join(stray_blocks, "crowd")
+    if not (mixed := stray_blocks.where("stray_blocks > 1")).isEmpty():
+        doubtful = members.join(mixed, "crowd", "left_semi")
+        linkable = doubtful.join(_linkable(doubtful, node_texts, similarity), "node", "left_semi")
+        members = stored(members.join(mixed, "crowd", "left_anti").unionByName(linkable))
+        stray_blocks = _block_counts(members.where(is_stray), similarity, "stray_blocks")
+    counted = members.join(_block_counts(members, similarity, "blocks"), "crowd")
+    counted = counted.join(stray_blocks, "crowd")
 
-    def side(rows: DataFrame, is_left: bool, other_blocks: str, tile: Column) -> DataFrame:
-        others = F.explode(F.sequence(F.lit(0), F.col(other_blocks) - 1))
-        flags = (F.lit(is_left).alias("left"), F.lit(not is_left).alias("right"))
-        return rows.withColumn("other", others).select("crowd", "node", tile.alias("tile"), *flags)
+    def meeting(rows: DataFrame, other_blocks: str) -> DataFrame:
+        return rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col(other_blocks) - 1)))
 
     blocks, other = F.col("blocks"), F.col("other")
-    strays = side(members.where(is_stray), True, "blocks", _block(0, "stray_blocks") * blocks + other)
-    return strays.union(side(members, False, "stray_blocks", other * blocks + _block(0)))
+    strays, everyone = meeting(counted.where(is_stray), "blocks"), meeting(counted, "stray_blocks")
+    left = _tile_side(strays, _block(0, "stray_blocks") * blocks + other, left=True, right=False)
+    return left.union(_tile_side(everyone, other * blocks + _block(0), left=False, right=True))
 
 
 def _linkable(members: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -254,18 +257,19 @@ def _linkable(members: DataFrame, node_texts: DataFrame, similarity: Similarity)
 
 
 def _links(tiles: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the ``left`` nodes of each tile with its ``right`` ones; return a spanning forest."""
+    """Compare each tile's ``left`` nodes with its ``right`` ones, and link their roots."""
     width, percent = similarity.shingle_words, similarity.percent
 
     def link(tile: pa.Table) -> pa.Table:
         words = Words(tile["text"], lower=True)
         shingles = words.shingle_sets(width)
         sizes = words.per_text(shingles.owners)
-        nodes, left, right = (tile[name].to_numpy() for name in ("node", "left", "right"))
+        left, right = tile["left"].to_numpy(), tile["right"].to_numpy()
         common = intersection_sizes(shingles, left, right)
         a, b = np.nonzero(100 * common >= percent * (sizes[left, None] + sizes[right] - common))
-        lowest = nodes[lowest_linked(len(nodes), np.flatnonzero(left)[a], np.flatnonzero(right)[b])]
-        return pa.table({"node": nodes, "other": lowest}).filter(nodes != lowest)
+        roots, places = np.unique(tile["root"].to_numpy(), return_inverse=True)
+        lowest = roots[lowest_linked(len(roots), places[left][a], places[right][b])]
+        return pa.table({"node": roots, "other": lowest}).filter(roots != lowest)
 
     grouped = tiles.join(node_texts, "node").groupBy("crowd", "tile")
     return grouped.applyInArrow(link, "node bigint, other bigint")
