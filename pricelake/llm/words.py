@@ -37,7 +37,8 @@ class Runs(NamedTuple):
 
     def repeated(self, first_too: bool = False) -> np.ndarray:
         """Tell which runs equal an earlier run of their text, or with ``first_too`` any other."""
-        return pd.Index(self.keys()).duplicated(keep=False if first_too else "first")
+        keys = pd.Series(self.keys(), copy=False)
+        return keys.duplicated(keep=False if first_too else "first").to_numpy()
 
     def take(self, which: np.ndarray) -> "Runs":
         """Return the runs that a mask or a list of places selects."""
