@@ -1,4 +1,4 @@
-"""A log-frequency Bloom filter: approximate counts in a few bits per key (Talbot and Osborne, 2007).
+"""A log-frequency Bloom filter: counts in a few bits per key (Talbot and Osborne, 2007).
 
 A count is quantised to its level, 1 + floor(log2(count)), and stored in unary: the filter holds the
 pairs (key, 1) to (key, level). A reader probes level after level until one is absent. So a level is
@@ -12,46 +12,52 @@ import numpy as np
 
 from pricelake.llm.words import mix
 
-_BITS_PER_ENTRY = 14
-_BITS_SET = 6
 _MAX_LEVEL = 63
 
+# An entry's six bits are two words of three scattered bits each, which its hash picks from a table.
+_TRIPLE_BITS = 12
+_TRIPLE_MASK = np.uint64(2**_TRIPLE_BITS - 1)
+_TRIPLES = np.bitwise_or.reduce(
+    np.uint64(1) << mix(np.arange(3 * 2**_TRIPLE_BITS, dtype="u8")).reshape(3, -1) % np.uint64(64)
+)
+
 # The count that a level stands for: the geometric mean of its least and its greatest count.
 _LEVEL_COUNTS = np.sqrt([2.0 ** (level - 1) * (2.0**level - 1) for level in range(_MAX_LEVEL + 1)])
 
 
-def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Return the words of a filter that is sized for about 0.6% of false positives per probe."""
+def build_filter(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> np.ndarray:
+    """Return the words of a filter. At 14 bits per entry, about 0.6% of probes are false."""
     entries = int(np.frexp(counts)[1].sum())
-    words = np.zeros(entries * _BITS_PER_ENTRY // 64 + 1, np.uint64)
+    words = np.zeros(entries * bits_per_entry // 64 + 1, np.uint64)
     level = 0
     while len(keys):
         level += 1
-        np.bitwise_or.at(words, *_entry(keys, level, len(words)))
+        np.bitwise_or.at(words, *_entry(keys, level, np.uint64(len(words))))
         higher = counts >> level > 0
         keys, counts = keys[higher], counts[higher]
     return words
 
 
-def probe_counts(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Estimate each key's count; 0 for a key that the filter doesn't hold."""
+def probe_counts(
+    words: np.ndarray, keys: np.ndarray, firsts: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Estimate each key's count, or 0, from its filter: ``size`` of the words from ``first`` on."""
     levels = np.zeros(len(keys), np.int64)
-    present = np.arange(len(keys))
+    present, sizes = np.arange(len(keys)), sizes.astype(np.uint64)
     for level in range(1, _MAX_LEVEL + 1):
-        places, masks = _entry(keys[present], level, len(words))
-        present = present[words[places] & masks == masks]
-        if not len(present):
+        places, masks = _entry(keys, level, sizes)
+        found = np.flatnonzero(words[firsts + places] & masks == masks)
+        if not len(found):
             break
+        present, keys, firsts, sizes = present[found], keys[found], firsts[found], sizes[found]
         levels[present] = level
     return _LEVEL_COUNTS[levels]
 
 
-def _entry(keys: np.ndarray, level: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _entry(keys: np.ndarray, level: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the word, and the bits in it, that stand for each key at a level."""
     hashes = mix(keys, level)
-    masks = np.zeros(len(keys), np.uint64)
-    for _ in range(_BITS_SET):
-        masks |= np.uint64(1) << (hashes & np.uint64(63))
-        hashes >>= np.uint64(6)
-    places = hashes * np.uint64(size) >> np.uint64(64 - 6 * _BITS_SET)
+    masks = _TRIPLES[(hashes & _TRIPLE_MASK).view(np.int64)]
+    masks |= _TRIPLES[(hashes >> np.uint64(_TRIPLE_BITS) & _TRIPLE_MASK).view(np.int64)]
+    places = (hashes >> np.uint64(32)) * sizes >> np.uint64(32)
     return places.view(np.int64), masks

@@ -1,17 +1,17 @@
 """An n-gram language model whose counts live in log-frequency Bloom filters.
 
-Training counts every n-gram of the corpus. The range of n-gram hashes is cut into blocks, as many as
-the corpus needs, and one task turns each block's counts into a filter. A block also keeps the exact
-counts of its single tokens, for a unigram baseline to compare the model with.
+Training counts every n-gram of the corpus. The range of n-gram hashes is cut into blocks, as many
+as the corpus needs, and one task turns each block's counts into a filter. A block also keeps the
+exact counts of its single tokens, for a unigram baseline to compare the model with.
 
-A model that is measured to be small enough is broadcast, and scoring then shuffles nothing. A larger
-one stays distributed: each batch of documents sends its distinct n-grams to the blocks that hold
-them. Both ways give the same scores.
+A model that is measured to be small enough is broadcast, and scoring then shuffles nothing. A
+larger one stays distributed: each batch of documents sends its distinct n-grams to the blocks that
+hold them. Both ways give the same scores.
 
 Tokens are the words of a text, with A to Z lower-cased, and one end token.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 from typing import NamedTuple
@@ -31,12 +31,14 @@ MODEL_BROADCAST_BYTES = 256 * 1024 * 1024
 
 _SLICE_BYTES = 3 * 1024 * 1024
 _BATCH_ROW_BITS = 10
+_BLOCKS_PER_SHARD = 8
+_BLOCK_ARRAYS = ("filter", "tokens", "counts")
 _ORDER_BITS = 3
 _ORDER_MASK = np.uint64(2**_ORDER_BITS - 1)
 _BOUNDARY = np.uint64(2**63)
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
-# Takes sorted, distinct n-gram keys, and returns their estimated and their exact counts.
+# Takes distinct n-gram keys, and returns their estimated and their exact counts.
 Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -44,16 +46,17 @@ Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 class NgramSettings:
     """The model's ``order`` and its smoothing.
 
-    Single tokens get half a count extra. A longer n-gram's relative frequency is mixed with the next
-    lower order's probability, with a weight that grows towards ``trust`` as its context is seen more
-    often, and is half of that at ``half_trust_count``. A block holds the n-grams of about
-    ``block_text_bytes`` of text.
+    Single tokens get half a count extra. A longer n-gram's relative frequency is mixed with the
+    next lower order's probability, with a weight that grows towards ``trust`` as its context is
+    seen more often, and is half of that at ``half_trust_count``. A block holds the n-grams of about
+    ``block_text_bytes`` of text, in a filter with ``bits_per_entry``.
     """
 
     order: int = 2
     trust: float = 0.8
     half_trust_count: float = 200.0
     block_text_bytes: int = 12 * 1024 * 1024
+    bits_per_entry: int = 14
 
     def __post_init__(self) -> None:
         if not 1 <= self.order < 2**_ORDER_BITS:
@@ -73,20 +76,26 @@ class NgramModel(NamedTuple):
     settings: NgramSettings
 
 
-class Block(NamedTuple):
-    """The filter of one range of keys, and its single ``tokens``, sorted, with their ``counts``."""
+class Shard(NamedTuple):
+    """Neighbouring blocks in memory: their filters between ``bounds``, and their exact counts."""
 
-    filter: np.ndarray
+    first_block: int
+    n_blocks: int
+    bounds: np.ndarray
+    filters: np.ndarray
     tokens: np.ndarray
     counts: np.ndarray
 
     def lookup(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the filter's estimate for each key, and the exact count if it is a token."""
+        """Return the filters' estimate for each key, and the exact count if it is a token."""
         exact = np.zeros(len(keys), np.int64)
         singles = np.flatnonzero((keys & _ORDER_MASK == 1) & (keys <= self.tokens[-1:].sum()))
+        singles = singles[np.argsort(keys[singles])]
         places = np.searchsorted(self.tokens, keys[singles])
         exact[singles] = np.where(self.tokens[places] == keys[singles], self.counts[places], 0)
-        return probe_counts(self.filter, keys), exact
+        blocks = _block_of(keys, self.n_blocks) - self.first_block
+        sizes = np.diff(self.bounds)[blocks]
+        return probe_counts(self.filters, keys, self.bounds[blocks], sizes), exact
 
 
 class Ngrams:
@@ -132,10 +141,11 @@ def train_ngram_model(docs: DataFrame, settings: NgramSettings = NgramSettings()
         texts.mapInArrow(count, "block bigint, keys array<bigint>, counts array<int>")
         .groupBy("block")
         .applyInArrow(
-            _build_block, "block bigint, filter binary, tokens binary, counts binary, total bigint"
+            lambda parts: _build_block(parts, settings.bits_per_entry),
+            "block bigint, filter binary, tokens binary, counts binary, total bigint",
         )
     )
-    size = sum(F.octet_length(name).cast("bigint") for name in Block._fields)
+    size = sum(F.octet_length(name).cast("bigint") for name in _BLOCK_ARRAYS)
     totals = blocks.agg(F.sum(size), F.sum("total"), F.sum(F.octet_length("tokens"))).first()
     size_bytes, train_tokens, token_bytes = (total or 0 for total in totals)
     return NgramModel(blocks, n_blocks, size_bytes, train_tokens, token_bytes // 8, settings)
@@ -148,8 +158,9 @@ def score_texts(
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` of them that occur in training, the model's log10
     probability ``score``, and ``base_score``, that of the exact unigram model with half a count
-    added to each token and to one unknown. A null text is an empty one. Rows with a null or repeated
-    id are scored each on their own. Other columns are ignored, and no documents give no rows.
+    added to each token and to one unknown. A null text is an empty one. Rows with a null or
+    repeated id are scored each on their own. Other columns are ignored, and no documents give no
+    rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     scorer = _Scorer(model.settings, model.train_tokens + 0.5 * (model.distinct_tokens + 1))
@@ -163,7 +174,7 @@ class _Scorer(NamedTuple):
 
     def scores(self, docs: pa.RecordBatch, lookup: Lookup) -> pa.RecordBatch:
         ngrams = Ngrams(docs["text"], self.settings.order)
-        codes, keys = pd.factorize(ngrams.keys.ravel(), sort=True)
+        codes, keys = pd.factorize(ngrams.keys.ravel())
         estimates, exact = lookup(keys)
         codes = codes.reshape(ngrams.keys.shape)
         counts, exact = estimates[codes], exact[codes[0]]
@@ -193,21 +204,29 @@ class _Scorer(NamedTuple):
 def _score_with_broadcast(
     texts: DataFrame, blocks: DataFrame, n_blocks: int, scorer: _Scorer
 ) -> DataFrame:
-    context = texts.sparkSession.sparkContext
-    shared = {row.block: context.broadcast(_unpack(row)) for row in blocks.toLocalIterator()}
+    """Broadcast the model a shard at a time, store the scores, and free the executors of it."""
+    shards = []
+    for first in range(0, n_blocks, _BLOCKS_PER_SHARD):
+        numbers = range(first, min(first + _BLOCKS_PER_SHARD, n_blocks))
+        rows = blocks.where(F.col("block").between(first, numbers[-1])).collect()
+        shards.append(texts.sparkSession.sparkContext.broadcast(_shard(rows, numbers, n_blocks)))
 
     def lookup(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         estimates, exact = np.zeros(len(keys)), np.zeros(len(keys), np.int64)
-        numbers, bounds = _block_bounds(keys, n_blocks)
-        for number, part in zip(numbers, map(slice, bounds, bounds[1:])):
-            if number in shared:
-                estimates[part], exact[part] = shared[number].value.lookup(keys[part])
+        shard_no = _block_of(keys, n_blocks) // _BLOCKS_PER_SHARD
+        for number, shard in enumerate(shards):
+            part = np.flatnonzero(shard_no == number)
+            estimates[part], exact[part] = shard.value.lookup(keys[part])
         return estimates, exact
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (scorer.scores(docs, lookup) for docs in text_slices(batches, _SLICE_BYTES))
+        return (scorer.scores(docs, lookup) for docs in text_slices(batches))
 
-    return texts.mapInArrow(score, _SCORES)
+    try:
+        return stored(texts.mapInArrow(score, _SCORES))
+    finally:
+        for shard in shards:
+            shard.destroy()
 
 
 def _score_with_shuffle(
@@ -231,11 +250,10 @@ def _score_with_shuffle(
                 asked = _by_block(np.sort(pd.unique(ngrams.keys.ravel())), n_blocks)
                 yield asked.append_column("batch", pa.array(np.full(len(asked), number)))
 
-    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        lists = asked["keys"].combine_chunks()
-        keys = _flat(lists).view(np.uint64)
-        unknown = np.zeros(len(keys)), np.zeros(len(keys), np.int64)
-        found = _unpack(held.to_pylist()[0]).lookup(keys) if len(held) else unknown
+    def answer(group: tuple[pa.Scalar, ...], asked: pa.Table, held: pa.Table) -> pa.Table:
+        block, lists = group[0].as_py(), asked["keys"].combine_chunks()
+        shard = _shard(held.to_pylist(), range(block, block + 1), n_blocks)
+        found = shard.lookup(_flat(lists).view(np.uint64))
         bounds = np.append(0, np.cumsum(lists.value_lengths())).astype(np.int32)
         estimates, exact = (pa.ListArray.from_arrays(bounds, values) for values in found)
         return pa.table(
@@ -250,7 +268,7 @@ def _score_with_shuffle(
             found = places[np.searchsorted(known, keys)]
             return estimates[found], exact[found]
 
-        slices = text_slices(docs.to_batches(), _SLICE_BYTES)
+        slices = text_slices(docs.to_batches())
         return pa.Table.from_batches([scorer.scores(part, lookup) for part in slices])
 
     questions = batched.mapInArrow(ask, "block bigint, keys array<bigint>, batch bigint")
@@ -266,40 +284,40 @@ def _score_with_shuffle(
     return batched.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(score, _SCORES)
 
 
-def _block_bounds(keys: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the blocks that sorted keys fall in, and where the keys of each begin and end."""
-    numbers = ((keys >> np.uint64(32)) * np.uint64(n_blocks) >> np.uint64(32)).view(np.int64)
-    begins = np.flatnonzero(np.diff(numbers, prepend=-1))
-    return numbers[begins], np.append(begins, len(keys)).astype(np.int32)
+def _block_of(keys: np.ndarray, n_blocks: int) -> np.ndarray:
+    return ((keys >> np.uint64(32)) * np.uint64(n_blocks) >> np.uint64(32)).view(np.int64)
 
 
 def _by_block(keys: np.ndarray, n_blocks: int, **values: np.ndarray) -> pa.RecordBatch:
     """Return a row per ``block`` with its part of the sorted ``keys`` and of their values."""
-    numbers, bounds = _block_bounds(keys, n_blocks)
+    numbers = _block_of(keys, n_blocks)
+    begins = np.flatnonzero(np.diff(numbers, prepend=-1))
+    bounds = np.append(begins, len(keys)).astype(np.int32)
     columns = {"keys": keys.view(np.int64), **values}
     lists = {name: pa.ListArray.from_arrays(bounds, column) for name, column in columns.items()}
-    return pa.record_batch({"block": numbers, **lists})
+    return pa.record_batch({"block": numbers[begins], **lists})
 
 
-def _build_block(parts: pa.Table) -> pa.Table:
+def _build_block(parts: pa.Table, bits_per_entry: int) -> pa.Table:
     keys = _flat(parts["keys"]).view(np.uint64)
     order = np.argsort(keys)
     keys = keys[order]
     begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     keys, counts = keys[begins], np.add.reduceat(_flat(parts["counts"])[order], begins, dtype="i8")
     single = keys & _ORDER_MASK == 1
-    narrow = np.min_scalar_type(counts[single].max(initial=0))
-    block = Block(build_filter(keys, counts), keys[single], counts[single].astype(narrow))
-    packed = {name: [array.tobytes()] for name, array in block._asdict().items()}
+    arrays = build_filter(keys, counts, bits_per_entry), keys[single], counts[single]
+    packed = {name: [array.tobytes()] for name, array in zip(_BLOCK_ARRAYS, arrays)}
     return pa.table({"block": parts["block"][:1], **packed, "total": [int(counts[single].sum())]})
 
 
-def _unpack(row: dict) -> Block:
-    """Read a stored block. Its counts are only as wide as the largest of them needs."""
-    tokens = np.frombuffer(row["tokens"], np.uint64)
-    width = len(row["counts"]) // len(tokens) if len(tokens) else 1
-    counts = np.frombuffer(row["counts"], f"u{width}")
-    return Block(np.frombuffer(row["filter"], np.uint64), tokens, counts)
+def _shard(rows: Sequence[Mapping], numbers: range, n_blocks: int) -> Shard:
+    """Put stored blocks together. A block that no n-gram fell into gets an empty filter."""
+    held = {row["block"]: [row[name] for name in _BLOCK_ARRAYS] for row in rows}
+    blocks = [held.get(number, [bytes(8), b"", b""]) for number in numbers]
+    bounds = np.cumsum([0, *(len(block[0]) // 8 for block in blocks)])
+    filters, tokens, counts = (np.frombuffer(b"".join(parts), "u8") for parts in zip(*blocks))
+    narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    return Shard(numbers.start, n_blocks, bounds, filters, tokens, narrow)
 
 
 def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -11,7 +11,14 @@ import pytest
 from pricelake.llm import queries
 from pricelake.llm.count_filter import build_filter, probe_counts
 from pricelake.llm.language_model import NgramSettings, score_texts, train_ngram_model
-from tests.llm.corpora import ODD_TEXTS, documents, rows_of, runs_of, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    rows_of,
+    runs_of,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import assert_same_rows
 
 
@@ -38,7 +45,8 @@ class PlainModel:
 
     def base(self, text):
         counts = [self.counts[(token,)] for token in padded(text)[1:]]
-        return len(counts), sum(map(bool, counts)), sum(log10((c + 0.5) / self.mass) for c in counts)
+        score = sum(log10((count + 0.5) / self.mass) for count in counts)
+        return len(counts), sum(map(bool, counts)), score
 
     def chance(self, ngram):
         count = quantised(self.counts[ngram])
@@ -58,10 +66,11 @@ def test_a_count_is_never_too_low_and_seldom_too_high():
     rng = np.random.default_rng(1)
     keys, absent = rng.integers(2**64, size=(2, 100_000), dtype="u8")
     counts = rng.zipf(1.8, len(keys))
-    words = build_filter(keys, counts)
-    estimates, expected = probe_counts(words, keys), np.array(list(map(quantised, counts)))
+    words = build_filter(keys, counts, NgramSettings().bits_per_entry)
+    whole = np.zeros(len(keys), int), np.full(len(keys), len(words))
+    estimates, expected = probe_counts(words, keys, *whole), np.array(list(map(quantised, counts)))
     assert np.all(estimates >= expected) and np.mean(estimates > expected) < 0.01
-    assert np.mean(probe_counts(words, absent) > 0) < 0.01
+    assert np.mean(probe_counts(words, absent, *whole) > 0) < 0.01
     assert words.nbytes < 4 * len(keys)
 
 
@@ -71,13 +80,17 @@ def test_the_corpus_has_exact_base_scores_and_held_out_texts_gain(spark, corpus_
     plain = PlainModel([texts[n] for n in texts if n not in held_out], NgramSettings(order=1))
     rows = queries.language_model_scores(spark, corpus_dir).collect()
     expected = [(n, n in held_out, plain.tokens, *plain.base(text)) for n, text in texts.items()]
-    found = [(*row[:2], row.train_tokens, row.n_tokens, row.n_known, row.base_score) for row in rows]
+    found = [
+        (*row[:2], row.train_tokens, row.n_tokens, row.n_known, row.base_score) for row in rows
+    ]
     assert_same_rows(found, expected)
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
 def test_broadcast_and_shuffled_models_agree_with_each_other_and_with_exact_counts(spark):
-    rng, settings = random.Random(2), NgramSettings(order=3, block_text_bytes=9000)
+    # Filters this roomy give no false positive, so the scores can be compared exactly.
+    settings = NgramSettings(order=3, block_text_bytes=9000, bits_per_entry=1000)
+    rng = random.Random(2)
 
     def counting(length):
         first = rng.randrange(30)
@@ -89,18 +102,19 @@ def test_broadcast_and_shuffled_models_agree_with_each_other_and_with_exact_coun
     rows = [*enumerate([fluent, shuffled, *ODD_TEXTS]), (None, fluent), (0, fluent)]
     docs = with_clashing_columns(documents(spark, rows))
 
-    model, plain = train_ngram_model(documents(spark, training), settings), PlainModel(training, settings)
+    model = train_ngram_model(documents(spark, training), settings)
+    plain = PlainModel(training, settings)
     scores = score_texts(docs, model).collect()
     assert model.n_blocks > 5
     assert_same_rows(score_texts(docs, model, broadcast_bytes=0).collect(), scores)
-    assert_same_rows([row[:4] for row in scores], [(n, *plain.base(text)) for n, text in rows])
-    for row, (_, text) in zip(scores, rows):
-        assert row.score == pytest.approx(plain.score(text), rel=0.05, abs=0.5)
-    assert scores[0].score > scores[1].score + 100
+    assert_same_rows(scores, [(n, *plain.base(text), plain.score(text)) for n, text in rows])
+    by_id = {row.doc_id: row.score for row in scores}
+    assert by_id[0] > by_id[1] + 100
 
 
 @pytest.mark.parametrize("broadcast_bytes", [10**6, -1], ids=["broadcast", "shuffled"])
 def test_an_empty_corpus_gives_an_empty_model(spark, broadcast_bytes):
     model = train_ngram_model(documents(spark, []))
-    assert score_texts(documents(spark, ["a b"]), model, broadcast_bytes).collect() == [(0, 3, 0, 0, 0)]
+    scores = score_texts(documents(spark, ["a b"]), model, broadcast_bytes)
+    assert scores.collect() == [(0, 3, 0, 0, 0)]
     assert score_texts(documents(spark, []), model, broadcast_bytes).isEmpty()
