@@ -31,6 +31,17 @@ _LOWER_WORDS = (
 )
 
 
+def _runs_in(table: str, width: int) -> str:
+    """Return SQL for the ``run`` of up to ``width`` of the ``n`` words ``w`` from each place."""
+    following = ", ".join(f"lead(word, {step}) OVER along" for step in range(width))
+    return f"""
+    SELECT doc_id, i, n, concat_ws(' ', {following}) AS run
+    FROM (
+        SELECT doc_id, len(w) AS n, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM {table}
+    )
+    WINDOW along AS (PARTITION BY doc_id ORDER BY i)"""
+
+
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Return one table of a dataset folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -67,9 +78,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 SHINGLE_COMPONENTS_SQL = f"""
 WITH RECURSIVE words AS (SELECT doc_id, {_LOWER_WORDS} AS w FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, array_to_string(w[i:i + 2], ' ') AS shingle
-    FROM (SELECT doc_id, w, unnest(range(1, greatest(len(w) - 1, 2))) AS i FROM words)
-    WHERE len(w) > 0
+    SELECT DISTINCT doc_id, run AS shingle FROM ({_runs_in("words", 3)}) WHERE i = 1 OR i + 2 <= n
 ),
 sizes AS (
     SELECT doc_id, count(shingle) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -106,8 +115,8 @@ WITH split AS (
     FROM documents
 ),
 repeats AS (
-    SELECT doc_id, i FROM (SELECT doc_id, w, unnest(range(1, len(w) - 6)) AS i FROM split)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, array_to_string(w[i:i + 7], ' ')) > 1
+    SELECT doc_id, i FROM ({_runs_in("split", 8)}) WHERE i + 7 <= n
+    QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
 ),
 covered AS (
     SELECT doc_id, count(DISTINCT place) AS n
