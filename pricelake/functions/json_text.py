@@ -116,13 +116,17 @@ def is_parsed(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[_UNREADABLE].isNull()
 
 
+def json_pieces(line: Column) -> Column:
+    """Cut a line after each pair of braces. A rest that isn't in braces is the last piece."""
+    return F.regexp_extract_all(shallow(line), F.lit(_NEXT_PIECE), 1)
+
+
 def json_objects(line: Column, parse: Callable[[Column], Column]) -> Column:
     """Split objects that stand back to back, and ``parse`` each into a `json_object` result.
 
     The first piece that isn't an object stands for the whole rest of the line and ends the array.
     """
-    pieces = F.regexp_extract_all(shallow(line), F.lit(_NEXT_PIECE), 1)
-    return let(F.transform(pieces, parse), _through_first_failure)
+    return let(F.transform(json_pieces(line), parse), _through_first_failure)
 
 
 def _through_first_failure(parsed: Column) -> Column:

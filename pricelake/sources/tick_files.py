@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +12,20 @@ from pricelake.functions.json_text import (
     json_members,
     json_object,
     json_objects,
+    json_pieces,
     parsed_object,
 )
 from pricelake.operators.columns import with_columns_once
+from pricelake.operators.keys import join_null_safe
 from pricelake.operators.running import earlier, with_running
 from pricelake.schemas import TICK
 from pricelake.session import batched_listing
-from pricelake.sources.file_rows import is_large_file, split_evenly, without_byte_order_mark
+from pricelake.sources.file_rows import (
+    LARGE_TEXT_BYTES,
+    is_large_file,
+    split_evenly,
+    without_byte_order_mark,
+)
 from pricelake.sources.folders import watch
 
 # Turns rows with a ``line`` into raw ticks.
@@ -47,9 +53,14 @@ def read_tick_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def files_behind(lines: DataFrame) -> DataFrame:
-    """Return the ``file_path`` of every file that `read_tick_lines` found, empty ones included."""
-    uris = pa.table({"file_path": pa.array(lines.inputFiles(), pa.string())})
-    files = lines.sparkSession.createDataFrame(uris)
+    """Return the ``file_path`` of every file that `read_tick_lines` found, empty ones included.
+
+    A scan gives no row for an empty file, so this makes a table of the scan's own listing.
+    """
+    spark, jvm = lines.sparkSession, lines.sparkSession._jvm
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(lines._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING())
+    files = DataFrame(uris.toDF(), spark).toDF("file_path")
     # The listing writes an address without a host as file:///a, and the scan as file:/a.
     return files.withColumn("file_path", F.regexp_replace("file_path", r"\A(\w+):///", "$1:/"))
 
@@ -107,32 +118,53 @@ def parse_ticks_with_extras(lines: DataFrame) -> DataFrame:
 
 def parse_unframed_ticks(lines: DataFrame) -> DataFrame:
     """Like `parse_ticks`, but a line may hold many objects back to back, and each gives a row."""
-    pieces = lines.withColumn("parsed", F.explode(json_objects(F.col("line"), _tick_object)))
-    return _with_fields(pieces.drop("line"))
+    is_long = F.octet_length("line") > LARGE_TEXT_BYTES
+    in_row = F.explode(json_objects(F.col("line"), _tick_object))
+    short = lines.where(~is_long).withColumn("parsed", in_row).drop("line")
+    return _with_fields(short.unionByName(_dealt_pieces(lines.where(is_long)).drop("place")))
 
 
 def numbered_pieces(files: DataFrame) -> DataFrame:
     """Like `parse_unframed_ticks` for each ``file_text``, with a ``piece_no`` per ``file_id``.
 
-    A small file is numbered within its row. The lines of a large one are parsed by many tasks, and
+    A small file is numbered within its row. The pieces of a large one are parsed by many tasks, and
     each line's pieces count on from those of the lines before it.
     """
     lines = F.filter(_file_lines(), lambda line: line.rlike(_NOT_BLANK))
     all_pieces = F.flatten(F.transform(lines, lambda line: json_objects(line, _tick_object)))
-    small = files.where(~is_large_file()).select("file_id", all_pieces.alias("pieces"))
+    in_row = F.posexplode(all_pieces).alias("place", "parsed")
+    small = files.where(~is_large_file()).select("file_id", in_row)
 
-    line_pieces = json_objects(F.col("line"), _tick_object).alias("pieces")
-    large = with_running(
-        tick_lines(files.where(is_large_file())).select("file_id", "line_no", line_pieces),
+    line = ["file_id", "line_no"]
+    dealt = _dealt_pieces(_numbered_lines(files.where(is_large_file())).select(*line, "line"))
+    offsets = with_running(
+        dealt.groupBy(line).count(),
         keys=["file_id"],
         order=["line_no"],
         slices=F.floor(F.col("line_no") / _LINES_PER_SLICE),
-        before=earlier(F.sum, F.size("pieces")),
+        before=earlier(F.sum, F.col("count")),
     )
-    both = small.unionByName(large, allowMissingColumns=True)
-    pieces = both.select("*", F.posexplode_outer("pieces").alias("place", "parsed"))
+    both = small.unionByName(dealt.join(offsets, line), allowMissingColumns=True)
     piece_no = (F.zeroifnull("before") + F.col("place") + 1).cast("int").alias("piece_no")
-    return _with_fields(pieces.where(F.isnotnull("place")).select("file_id", piece_no, "parsed"))
+    return _with_fields(both.select("file_id", piece_no, "parsed"))
+
+
+def _dealt_pieces(lines: DataFrame) -> DataFrame:
+    """Replace ``line`` by each piece's ``place`` and ``parsed`` value, through the first fault.
+
+    One task only finds where a line's pieces end. All tasks share the parsing.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    pieces = (
+        lines.withColumn("line_key", F.sha2("line", 256))
+        .select("*", F.posexplode(json_pieces(F.col("line"))).alias("place", "parsed"))
+        .drop("line")
+        .repartition(cores)
+    )
+    parsed = with_columns_once(pieces, parsed=_tick_object(F.col("parsed")))
+    faults = parsed.where(~is_parsed(F.col("parsed"))).groupBy("line_key")
+    cut = join_null_safe(parsed, faults.agg(F.min("place").alias("last")), ["line_key"], "left")
+    return cut.where("last IS NULL OR place <= last").drop("line_key", "last")
 
 
 def _tick_object(text: Column) -> Column:

@@ -22,6 +22,7 @@ from pricelake.sources.tick_files import (
     numbered_pieces,
     parse_ticks,
     parse_ticks_with_extras,
+    parse_unframed_ticks,
     read_tick_lines,
     tick_lines,
 )
@@ -147,6 +148,15 @@ def test_the_lines_of_a_dominant_file_are_parsed_by_many_tasks(spark):
     assert tasks.total() == count and max(tasks.values()) < count / 2
 
 
+def test_the_objects_of_one_very_long_line_are_parsed_by_many_tasks(spark):
+    count = 30_000
+    objects = "".join(json.dumps({"price": n, "note": "x" * 60}) for n in range(count))
+    lines = spark.createDataFrame([(objects + '{"cut":}' + objects,), ("{}{}",)], "line string")
+    ticks = bag(parse_unframed_ticks(lines), "well_formed", F.spark_partition_id())
+    assert ticks.total() == count + 3 and max(ticks.values()) < count / 2
+    assert sum(rows for (well_formed, _), rows in ticks.items() if not well_formed) == 1
+
+
 def test_very_long_values_are_parsed_whole(spark):
     note = 'a "quoted", {braced} \\ text' * 40_000
     line = json.dumps({"note": note, "list": [{"a": [1]}] * 40_000, "symbol": note, "price": 7.5})
