@@ -70,9 +70,10 @@ def backfill_daily(history: DataFrame, daily: Table) -> DataFrame:
     closes = last_prices_by_day(history).withColumnsRenamed(
         {"symbol": "company", "price_day": "close_date", "price": "close_price"}
     )
-    stored_keys = daily.read().select(*DAILY_KEY).distinct()
+    version = daily.version()
+    stored_keys = daily.read(version.folders).select(*DAILY_KEY).distinct()
     missing = closes.join(stored_keys, list(DAILY_KEY), "left_anti")
-    return daily.read(daily.append(as_daily(missing)))
+    return daily.read(daily.append(as_daily(missing), checked_against=version))
 
 
 def replay_missing_ticks(

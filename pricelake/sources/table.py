@@ -13,6 +13,8 @@ race for a version one wins, and the other either follows it or fails.
 import json
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from pathlib import PurePosixPath
+from threading import Lock
 from typing import Any, Literal, NamedTuple
 from uuid import uuid4
 
@@ -32,6 +34,7 @@ REFUSED = "_REFUSED"
 ABANDONED = "abandoned_writes"
 
 _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_catalog_lock = Lock()
 
 # What a version did. A "tidy" brings no new row and removes none that is its key's latest.
 Change = Literal["append", "tidy", "rewrite"]
@@ -99,12 +102,10 @@ class Table:
         while step:
             found = self.root.exists(_version_file(number + step))
             number, step = (number + step, 2 * step) if found else (number, step // 2)
+        if not number:
+            number = self._last_listed()
         if number > seen.number:
             self._seen = seen = self._version_at(number)
-        elif not number and self.root.matching(f"{{*.parquet,{self.partition_by}=*}}"):
-            raise TableConflictError(
-                f"{self.root.uri} holds Parquet files from elsewhere; import them into a new table"
-            )
         return seen
 
     def versions(self, after: int, through: Version) -> Iterator[Version]:
@@ -262,11 +263,12 @@ class Table:
             return
         levels = [WRITE, *self.partition_columns]
         view = CatalogView(self.spark, name, self.root.uri, self._columns, levels)
-        shown = view.version_shown()
-        while (version := self.version()).number != shown:
-            before = self._version_at(shown).folders if shown and shown < version.number else None
-            view.show(version.number, version.folders, before)
-            shown = version.number
+        with _catalog_lock:
+            shown = view.version_shown()
+            while (now := self.version()).number != shown:
+                before = self._version_at(shown).folders if shown and shown < now.number else None
+                view.show(now.number, now.folders, before)
+                shown = now.number
 
     def _next(
         self,
@@ -295,6 +297,16 @@ class Table:
             added=staged.folders,
         )
 
+    def _last_listed(self) -> int:
+        """Make sure that a folder without a first version is not mistaken for an empty table."""
+        if names := self.root.matching("_versions/*.json"):
+            return int(PurePosixPath(names[-1]).stem)
+        if self.root.matching(f"{{*.parquet,{self.partition_by}=*}}"):
+            raise TableConflictError(
+                f"{self.root.uri} holds Parquet files from elsewhere; import them into a new table"
+            )
+        return 0
+
     def _version_at(self, number: int) -> Version:
         return Version(**json.loads(self.root.read_text(_version_file(number))))
 

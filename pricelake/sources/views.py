@@ -7,12 +7,10 @@ needs. Dropping a partition of an external table leaves its files alone.
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import SparkSession
 
 _ROOT, _VERSION = "pricelake.root", "pricelake.version"
-_one_change_at_a_time = Lock()
 
 
 def folder_sql(levels: Sequence[str]) -> str:
@@ -48,20 +46,19 @@ class CatalogView:
         Partitions cannot be added and dropped in one step. So the view hides the new ones while
         they are added, and then in one step hides the old ones instead.
         """
-        with _one_change_at_a_time:
-            if before is None:
-                self._create()
-            added, dropped = set(folders).difference(before or ()), set(before or ()) - set(folders)
-            if dropped:
-                self._record("")
-                self._define(hidden=added)
-            self._alter("ADD IF NOT EXISTS", " ", added)
-            if dropped:
-                self._define(hidden=dropped)
-                self._alter("DROP IF EXISTS", ", ", dropped)
-            if dropped or before is None:
-                self._define()
-            self._record(str(number))
+        if before is None:
+            self._create()
+        added, dropped = set(folders).difference(before or ()), set(before or ()) - set(folders)
+        if dropped:
+            self._record("")
+            self._define(hidden=added)
+        self._alter("ADD IF NOT EXISTS", " ", added)
+        if dropped:
+            self._define(hidden=dropped)
+            self._alter("DROP IF EXISTS", ", ", dropped)
+        if dropped or before is None:
+            self._define()
+        self._record(str(number))
 
     def _create(self) -> None:
         kinds = dict.fromkeys(self.levels, "string") | dict(self.columns)
