@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -43,6 +43,30 @@ def verbatim_copies(texts):
     return copied
 
 
+def near_copies(texts):
+    """Return the same for windows of similarity 0.8, by comparing all windows of related texts."""
+    shingles = {n: list(map(hash, runs_of(words_of(texts[n], True), 5))) for n in sorted(texts)}
+    holders, copied = defaultdict(set), defaultdict(set)
+    for doc_id, own in shingles.items():
+        for start in range(len(own) - 45):
+            window = set(own[start : start + 46])
+            if holders.keys().isdisjoint(window):
+                continue
+            shared = Counter(other for shingle in window for other in holders.get(shingle, ()))
+            related = (shingles[other] for other, n in shared.items() if n >= 0.8 * len(window))
+            if any(has_similar_window(other, window, start) for other in related):
+                copied[doc_id].update(range(start, start + 50))
+        for shingle in own:
+            holders[shingle].add(doc_id)
+    return copied
+
+
+def has_similar_window(shingles, window, likely_start):
+    starts = sorted(range(len(shingles) - 45), key=lambda start: abs(start - likely_start))
+    others = (set(shingles[start : start + 46]) for start in starts)
+    return any(len(window & other) >= 0.8 * len(window | other) for other in others)
+
+
 def assert_complete_and_sound(texts, passages):
     covered = covered_words(texts, passages)
     assert all(places <= covered[doc_id] for doc_id, places in verbatim_copies(texts).items())
@@ -69,7 +93,7 @@ def test_every_long_subsequence_lies_in_exactly_one_compact_window(alphabet):
     assert len(centres) < 60
 
 
-def test_the_corpus_has_every_verbatim_copy_and_its_original_reported(spark, corpus_dir):
+def test_the_corpus_has_all_verbatim_and_nearly_all_near_copies_reported(spark, corpus_dir):
     texts = dict(rows_of(corpus_dir, "SELECT doc_id, text FROM documents"))
     found = queries.shared_passages(spark, corpus_dir).withColumnRenamed(
         "source_doc_id", "source_id"
@@ -79,6 +103,12 @@ def test_the_corpus_has_every_verbatim_copy_and_its_original_reported(spark, cor
     assert_complete_and_sound(texts, copies)
     assert {row.source_id for row in copies} == {r.doc_id for r in rows if r.role == "original"}
 
+    # Copies only point back, so the first documents can be compared on their own.
+    covered = covered_words(texts, [row for row in copies if row.doc_id < 200])
+    expected = near_copies({doc_id: text for doc_id, text in texts.items() if doc_id < 200})
+    assert all(places <= expected[doc_id] for doc_id, places in covered.items())
+    assert sum(map(len, covered.values())) >= 0.99 * sum(map(len, expected.values()))
+
 
 def test_earlier_fragments_hide_no_copy_and_near_copies_are_found(spark):
     rng, texts = random.Random(3), []
