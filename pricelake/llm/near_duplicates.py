@@ -5,7 +5,7 @@
    node merge into a *crowd*, so that nodes which share many buckets meet only once.
 3. A crowd is cut into blocks of bounded size. A task compares the full sets of a block exactly, and
    passes on one link per node instead of the pairs. That settles every crowd of one block.
-4. In a larger crowd each node joins two blocks, which ties a group of near copies together in
+4. In a larger crowd each node joins two small tiles, which ties a group of near copies together in
    linear time. Only nodes that remain outside the crowd's main group, and that share enough
    shingles with other groups to be linked at all, are then compared with every block of it.
 
@@ -27,6 +27,8 @@ from pricelake.llm.words import Words, mix, text_slices
 from pricelake.operators.components import component_roots, lowest_linked
 from pricelake.session import stored
 
+_TILES_PER_BLOCK = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -157,8 +159,11 @@ def _linked_groups(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -
         .dropDuplicates(["node"])
     )
     members = members.join(_block_counts(members, similarity, "blocks"), "crowd")
-    tile = F.explode(F.array_distinct(F.array(_block(0), _block(1))))
-    within = _tile_side(members.withColumn("root", F.col("node")), tile, left=True, right=True)
+    # In a large crowd this pass only has to tie groups together, for which small tiles do.
+    tiles = F.when(F.col("blocks") > 1, _TILES_PER_BLOCK * F.col("blocks")).otherwise(1)
+    alone = members.withColumns({"root": F.col("node"), "tiles": tiles})
+    tile = F.explode(F.array_distinct(F.array(_block(0, "tiles"), _block(1, "tiles"))))
+    within = _tile_side(alone, tile, left=True, right=True)
     roots = component_roots(_links(within, node_texts, similarity))
 
     unsettled = members.where(F.col("blocks") > 1)
