@@ -195,7 +195,8 @@ def _block_counts(members: DataFrame, similarity: Similarity, name: str) -> Data
     blocks = F.greatest(
         F.count("*") / similarity.block_nodes, F.sum("n_shingles") / similarity.block_shingles
     )
-    return broadcast_if_small(stored(members.groupBy("crowd").agg(F.ceil(blocks).alias(name))))
+    count = F.least(F.ceil(blocks), F.count("*")).alias(name)
+    return broadcast_if_small(stored(members.groupBy("crowd").agg(count)))
 
 
 def _block(draw: int, blocks: str = "blocks") -> Column:
