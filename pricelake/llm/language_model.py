@@ -32,6 +32,7 @@ MODEL_BROADCAST_BYTES = 256 * 1024 * 1024
 _SLICE_BYTES = 3 * 1024 * 1024
 _BATCH_ROW_BITS = 10
 _BLOCKS_PER_SHARD = 8
+_MAX_BUILD_TASKS = 100_000
 _BLOCK_ARRAYS = ("filter", "tokens", "counts")
 _ORDER_BITS = 3
 _ORDER_MASK = np.uint64(2**_ORDER_BITS - 1)
@@ -138,11 +139,12 @@ def train_ngram_model(docs: DataFrame, settings: NgramSettings = NgramSettings()
             yield _by_block(keys, n_blocks, counts=counts.astype(np.int32))
 
     blocks = stored(
-        texts.mapInArrow(count, "block bigint, keys array<bigint>, counts array<int>")
+        texts.mapInArrow(count, "block int, keys array<bigint>, counts array<int>")
+        .repartitionById(min(n_blocks, _MAX_BUILD_TASKS), "block")
         .groupBy("block")
         .applyInArrow(
             lambda parts: _build_block(parts, settings.bits_per_entry),
-            "block bigint, filter binary, tokens binary, counts binary, total bigint",
+            "block int, filter binary, tokens binary, counts binary, total bigint",
         )
     )
     size = sum(F.octet_length(name).cast("bigint") for name in _BLOCK_ARRAYS)
@@ -271,7 +273,7 @@ def _score_with_shuffle(
         slices = text_slices(docs.to_batches())
         return pa.Table.from_batches([scorer.scores(part, lookup) for part in slices])
 
-    questions = batched.mapInArrow(ask, "block bigint, keys array<bigint>, batch bigint")
+    questions = batched.mapInArrow(ask, "block int, keys array<bigint>, batch bigint")
     questions = questions.withColumn("lane", F.pmod(F.xxhash64("batch"), F.lit(lanes)))
     copies = blocks.withColumn("lane", F.explode(F.expr(f"sequence(0L, {lanes - 1}L)")))
     answers = (
@@ -295,7 +297,7 @@ def _by_block(keys: np.ndarray, n_blocks: int, **values: np.ndarray) -> pa.Recor
     bounds = np.append(begins, len(keys)).astype(np.int32)
     columns = {"keys": keys.view(np.int64), **values}
     lists = {name: pa.ListArray.from_arrays(bounds, column) for name, column in columns.items()}
-    return pa.record_batch({"block": numbers[begins], **lists})
+    return pa.record_batch({"block": numbers[begins].astype(np.int32), **lists})
 
 
 def _build_block(parts: pa.Table, bits_per_entry: int) -> pa.Table:
