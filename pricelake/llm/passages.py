@@ -60,7 +60,8 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
 
     A row has the ``doc_id`` and ``row_hash`` of the copy with its range of UTF-8 bytes, from
     ``start_byte`` up to ``end_byte``; the ``source_id`` with ``source_start`` and ``source_end``;
-    and the lowest ``similarity`` among the passage's windows.
+    and the lowest ``similarity`` among the passage's windows. Pass a stored table, so that a task
+    which is run again sees its rows in the same order.
 
     A null text, or one shorter than a window, has no passages, and repeats within one document
     don't count. Rows that share an id are one document. Rows without an id take no part, since no

@@ -63,10 +63,10 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     passages = stored(repeated_passages(corpus_table(spark, data_dir, "documents")))
     copies = passages.withColumns({"source_doc_id": F.col("source_id"), "role": F.lit("copy")})
     originals = first_occurrences(passages).withColumns(
-        {"source_doc_id": F.col("doc_id"), "role": F.lit("original"), "similarity": F.lit(1.0)}
+        {"source_doc_id": F.col("doc_id"), "role": F.lit("original")}
     )
-    columns = ["doc_id", "source_doc_id", "role", "start_byte", "end_byte", "similarity"]
-    return copies.select(columns).union(originals.select(columns))
+    both = copies.unionByName(originals, allowMissingColumns=True)
+    return both.select("doc_id", "source_doc_id", "role", "start_byte", "end_byte", "similarity")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
