@@ -207,18 +207,19 @@ def _score_with_broadcast(
     texts: DataFrame, blocks: DataFrame, n_blocks: int, scorer: _Scorer
 ) -> DataFrame:
     """Broadcast the model a shard at a time, store the scores, and free the executors of it."""
-    shards = []
+    context, shards = texts.sparkSession.sparkContext, []
     for first in range(0, n_blocks, _BLOCKS_PER_SHARD):
         numbers = range(first, min(first + _BLOCKS_PER_SHARD, n_blocks))
         rows = blocks.where(F.col("block").between(first, numbers[-1])).collect()
-        shards.append(texts.sparkSession.sparkContext.broadcast(_shard(rows, numbers, n_blocks)))
+        # As a plain tuple, which workers can read without having this package.
+        shards.append(context.broadcast(tuple(_shard(rows, numbers, n_blocks))))
 
     def lookup(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         estimates, exact = np.zeros(len(keys)), np.zeros(len(keys), np.int64)
         shard_no = _block_of(keys, n_blocks) // _BLOCKS_PER_SHARD
         for number, shard in enumerate(shards):
             part = np.flatnonzero(shard_no == number)
-            estimates[part], exact[part] = shard.value.lookup(keys[part])
+            estimates[part], exact[part] = Shard(*shard.value).lookup(keys[part])
         return estimates, exact
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

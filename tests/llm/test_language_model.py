@@ -1,8 +1,10 @@
 """Filter counts are never too low, and scores follow exact counts. Built texts are made up."""
 
+import pickle
 import random
 from collections import Counter
 from math import log10, sqrt
+from unittest import mock
 from zlib import crc32
 
 import numpy as np
@@ -112,6 +114,13 @@ def test_broadcast_and_shuffled_models_agree_with_each_other_and_with_exact_coun
     assert by_id[0] > by_id[1] + 100
 
 
+def test_workers_can_read_the_broadcast_without_this_package(spark):
+    docs, context = documents(spark, ["a b"]), spark.sparkContext
+    with mock.patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
+        score_texts(docs, train_ngram_model(docs))
+    assert b"pricelake" not in pickle.dumps(broadcast.call_args.args)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [10**6, -1], ids=["broadcast", "shuffled"])
 def test_an_empty_corpus_gives_an_empty_model(spark, broadcast_bytes):
     model = train_ngram_model(documents(spark, []))
