@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pricelake.functions.values import exact
+from pricelake.operators.columns import with_columns_once
 from pricelake.operators.copies import count_copies
 from pricelake.operators.keys import join_null_safe
 from pricelake.session import checkpointed
@@ -35,8 +36,6 @@ _OUTCOME = pa.struct(
     }
 )
 _LIMB_BITS = 32
-# Up to this price and count, all products of the first pass fit 38 digits.
-_MODEST = 10**9
 
 
 def clip_price_outliers(
@@ -82,33 +81,37 @@ def _clip_in_tasks(prices: DataFrame, sigmas: int) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_OUTCOME))
     def clip(values: pa.Array, copies: pa.Array) -> pa.Array:
-        return pa.array([_clip_group(*group, sigmas) for group in _lists(values, copies)], _OUTCOME)
+        groups = _lists(values.drop_null(), copies.drop_null())
+        outcomes = pa.array([_clip_group(*group, sigmas) for group in groups], _OUTCOME)
+        is_open = values.is_valid().to_numpy(zero_copy_only=False)
+        return outcomes.take(pa.array(is_open.cumsum() - 1, mask=~is_open))
 
     counts = F.sort_array(F.collect_list(F.struct("price", "copies"))).alias("counts")
-    price = F.when(F.col("price").between(-_MODEST, _MODEST), F.col("price"))
-    groups = prices.groupBy(_GROUP).agg(
-        counts,
-        F.sum("copies").alias("kept"),
-        F.min("price").alias("low_price"),
-        F.max("price").alias("high_price"),
-        F.sum(exact(price) * F.col("copies")).alias("total"),
-        F.sum(exact(price * price) * F.col("copies")).alias("squares"),
-    )
-    mean = (F.col("total").cast("double") / F.col("kept")).alias("mean_price")
-    whole = F.struct("kept", F.lit(0), F.lit(0), "low_price", "high_price", mean)
-    outcome = clip("counts.price", "counts.copies")
-    settled = groups.where(_keeps_all(sigmas)).select(*_GROUP, whole.cast(clip.returnType))
-    clipped = groups.where(~_keeps_all(sigmas)).select(*_GROUP, outcome.alias("outcome"))
-    return clipped.union(settled).select(*_GROUP, "outcome.*")
-
-
-def _keeps_all(sigmas: int) -> Column:
-    """Tell exactly, where Spark's decimals suffice, that neither extreme price is an outlier."""
-    count, total, low, high = map(F.col, ("kept", "total", "low_price", "high_price"))
-    furthest = F.greatest(exact(count) * high - total, total - exact(count) * low)
-    spread = exact(count) * F.col("squares") - total * total
-    is_modest = (low >= -_MODEST) & (high <= _MODEST) & (count * sigmas <= _MODEST)
-    return F.when(is_modest, furthest * furthest <= sigmas**2 * spread).otherwise(False)
+    groups = prices.groupBy(_GROUP).agg(counts)
+    sorted_out = with_columns_once(groups, whole=_untouched(F.col("counts"), sigmas))
+    open_counts = F.when(F.isnull("whole"), F.col("counts"))
+    outcome = F.coalesce("whole", clip(open_counts["price"], open_counts["copies"]))
+    return sorted_out.withColumn("outcome", outcome).select(*_GROUP, "outcome.*")
+
+
+def _untouched(counts: Column, sigmas: int) -> Column:
+    """Return the `_OUTCOME` of a group if 64-bit sums show that it has no outlier; else null."""
+    low, high = counts[0]["price"], F.element_at(counts, -1)["price"]
+    count = F.aggregate(counts["copies"], F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+    def add(sums: Column, item: Column) -> Column:
+        above, copies = item["price"] - low, item["copies"]
+        return F.array(sums[0] + copies, sums[1] + copies * above, sums[2] + copies * above * above)
+
+    def outcome(sums: Column) -> Column:
+        ticks, total, squares = sums[0], sums[1], sums[2]
+        furthest = F.greatest(ticks * (high - low) - total, total)
+        mean = (exact(low) * ticks + total).cast("double") / ticks
+        whole = F.struct(ticks, F.lit(0), F.lit(0), low, high, mean).cast(from_arrow_type(_OUTCOME))
+        return F.when(furthest * furthest <= sigmas**2 * (ticks * squares - total * total), whole)
+
+    fits = F.try_subtract(high, low).cast("double") * count * sigmas < 2**31
+    return F.when(fits, F.aggregate(counts, F.lit([0, 0, 0]).cast("array<bigint>"), add, outcome))
 
 
 def _clip_across_tasks(prices: DataFrame, sigmas: int) -> DataFrame:
