@@ -17,7 +17,12 @@ REPORTS = [
     feeds.tick_field_drift,
     tick_loads.read_unframed_ticks,
 ]
-NEED_PYTHON = {closes.correlated_pairs, closes.comovement_groups, ticks.clip_price_outliers}
+NEED_PYTHON = {
+    closes.backtest_value_at_risk,
+    closes.correlated_pairs,
+    closes.comovement_groups,
+    ticks.clip_price_outliers,
+}
 
 
 @pytest.fixture
