@@ -59,10 +59,11 @@ def json_object(text: Column, fields: str) -> Column:
     ``fields`` is a DDL list. Numbers in string fields come out as written, and the last of two
     members with one name counts.
     """
-    return let(shallow(text), lambda cut: _shallow_object(cut, fields))
+    return let(shallow(text), lambda cut: shallow_object(cut, fields))
 
 
-def _shallow_object(text: Column, fields: str) -> Column:
+def shallow_object(text: Column, fields: str) -> Column:
+    """Like `json_object`, for text that is `shallow` already."""
     quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
     whole = F.when(text.rlike(_ONE_OBJECT), quoted)
     return F.from_json(whole, f"{fields}, {_UNREADABLE} string", _STRICT)
@@ -148,9 +149,14 @@ def json_members(text: Column) -> Column:
     return let(F.reverse(F.arrays_zip(names, values.alias("json"))), _first_by_name)
 
 
-def json_elements(value: Column) -> Column:
-    """List the elements of a valid, `shallow` array as they are written; null for other values."""
-    return F.when(value.startswith("["), F.regexp_extract_all(value, F.lit(_NEXT_ELEMENT), 1))
+def json_elements(text: Column, name: str) -> Column:
+    """List, as they are written, the elements of a member of a valid, `shallow` object.
+
+    The result is null unless the last member of that name is an array.
+    """
+    from_end = F.array_position(F.reverse(F.json_object_keys(text)), name).cast("int") - 1
+    member = F.get(F.reverse(F.regexp_extract_all(text, F.lit(_NEXT_VALUE), 1)), from_end)
+    return F.when(member.startswith("["), F.regexp_extract_all(member, F.lit(_NEXT_ELEMENT), 1))
 
 
 def _first_by_name(members: Column) -> Column:

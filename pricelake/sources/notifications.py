@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.binding import let
-from pricelake.functions.json_text import (
-    is_parsed,
-    json_elements,
-    json_members,
-    json_object,
-    shallow,
-)
+from pricelake.functions.json_text import is_parsed, json_elements, shallow, shallow_object
 from pricelake.operators.columns import with_columns_once
 
 TEST_EVENT = "s3:TestEvent"
@@ -56,13 +50,12 @@ def announcements(notifications: DataFrame) -> DataFrame:
 
 def _listed_records(body: Column) -> Column:
     """Return the elements of a body's list of records: none for a test, one null without a list."""
-    member = F.get(F.filter(json_members(body), lambda item: item["name"] == "Records"), 0)
 
     def listed(parsed: Column) -> Column:
         records = F.when(parsed["Event"] == TEST_EVENT, F.array())
-        return F.when(is_parsed(parsed), records.otherwise(let(member["json"], json_elements)))
+        return F.when(is_parsed(parsed), records.otherwise(json_elements(body, "Records")))
 
-    return F.coalesce(let(json_object(body, "Event string"), listed), F.array(F.lit(None)))
+    return F.coalesce(let(shallow_object(body, "Event string"), listed), F.array(F.lit(None)))
 
 
 def announced_paths(
