@@ -31,3 +31,11 @@ def rows_listed(docs: DataFrame, row_hash: Column, listed: DataFrame, how: str)
     name = F.struct("doc_id", row_hash.alias("row_hash"))
     packed = docs.select(name.alias("name"), F.struct("*").alias("row"))
     return packed.join(names, "name", how).select("row.*")
+
+
+def whole_row_hash(rows: DataFrame) -> Column:
+    """Hash all columns of a row, and which are null. Spark hashes no maps or variants itself."""
+    opaque = any("map<" in kind or "variant" in kind for _, kind in rows.dtypes)
+    row = F.struct("*")
+    nulls = F.array(*(row[name].isNull() for name in rows.columns))
+    return F.xxhash64(nulls, F.to_json(row) if opaque else row)

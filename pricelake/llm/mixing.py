@@ -5,7 +5,7 @@ Independent coins would miss the target by chance. Pivotal rounding (Deville and
 instead lets two undecided documents trade their expected words at random until one of them is
 decided, which keeps both every document's probability and the source's total. The undecided
 survivors meet in a reduction tree whose nodes are small, so a dominant source is spread over many
-tasks.
+tasks. Equal rows trade among themselves first, by arithmetic on their count, and send one survivor.
 
 Only built-in Spark functions are used, and all randomness comes from hashes.
 """
@@ -13,38 +13,44 @@ Only built-in Spark functions are used, and all randomness comes from hashes.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.joins import broadcast_if_small
+from pricelake.llm.joins import broadcast_if_small, whole_row_hash
 from pricelake.llm.words import WORD_PATTERN
+from pricelake.operators.copies import count_copies, expand_copies
+from pricelake.operators.running import earlier, with_even_slices, with_running
 from pricelake.session import stored
 
 # A node of the tree has up to 64 children, and a leaf at most that many documents on average.
 _FAN_IN_BITS = 6
+_SLICE_BITS = 12
 
-# Gives the weight of ``source`` in a table with one row per source.
-Weights = Callable[[], Column]
+# Adds a ``weight`` to a table with one row per ``source``.
+Weights = Callable[[DataFrame], DataFrame]
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weights:
     """Weigh sources by name. ``None`` names the null source."""
 
-    def weight() -> Column:
+    def weigh(sources: DataFrame) -> DataFrame:
         named = (F.when(F.col("source").eqNullSafe(n), float(w)) for n, w in weights.items())
-        return F.coalesce(*named, F.lit(float(default)))
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(float(default))))
 
-    return weight
+    return weigh
 
 
 def cyclic_weights(cycle: Sequence[float]) -> Weights:
     """Hand out weights in turn to the sources in code point order, the null source last."""
 
-    def weight() -> Column:
-        place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        return F.lit([float(value) for value in cycle])[place % len(cycle)]
+    def weigh(sources: DataFrame) -> DataFrame:
+        order = ["unnamed", "source"]
+        sliced = with_even_slices(sources.withColumn("unnamed", F.isnull("source")), [], order)
+        placed = with_running(sliced, [], order, F.col("slice_no"), place=earlier(F.sum, F.lit(1)))
+        weight = F.lit([float(value) for value in cycle])[F.zeroifnull("place") % len(cycle)]
+        return placed.select(*sources.columns, weight.alias("weight"))
 
-    return weight
+    return weigh
 
 
 @dataclass(frozen=True)
@@ -69,31 +75,12 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     target by at most half of one document. Reruns agree, however the input is partitioned.
 
     The null source is a source. A null or blank text has size 0 and gets no copy. Rows with a null
-    or repeated id are decided each on their own, but rows that are equal in id, text and source
-    are decided together, as one document. Other columns are ignored, and no rows give no rows.
+    or repeated id are decided each on their own, so of many equal rows some may get one copy more
+    than the others. Other columns are ignored, and no rows give no rows.
     """
-    size = F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("bigint")
-    sizes = stored(docs.select("doc_id", "source", mix.lot().alias("lot"), size.alias("size")))
-    targets = stored(source_targets(sizes, mix))
-    most_rows = targets.agg(F.max("source_rows")).first()[0] or 0
-
-    named = targets.withColumnRenamed("source", "name")
-    named = broadcast_if_small(named, 128 + 2 * F.zeroifnull(F.octet_length("name")))
-    rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rated = sizes.join(named, F.col("source").eqNullSafe(F.col("name"))).withColumn("rate", rate)
-
-    undecided = (
-        rated.withColumn("chance", F.col("rate") % 1)
-        .where(F.col("chance") > 0)
-        .groupBy("source", "lot", "chance")
-        .agg(F.sum("size").alias("size"))
-    )
-    winners = stored(pivotal_sample(undecided, most_rows)).withColumn("extra", F.lit(1))
-    copies = F.floor("rate") + F.zeroifnull("extra")
-    return rated.join(winners, "lot", "left").select(
-        *sizes.columns,
-        "source_size",
-        "target",
+    copies = F.col("each") + (F.col("copy_no") <= F.col("extras")).cast("int")
+    return expand_copies(_decisions(docs, mix), "rows").select(
+        *("doc_id", "source", "lot", "size", "source_size", "target"),
         copies.cast("int").alias("copies"),
         (copies * F.col("size")).alias("taken"),
     )
@@ -101,36 +88,92 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """Return each row, with all its columns, as many times as `plan_mix` says."""
-    plan = plan_mix(docs, mix).where(F.col("copies") != 1)
-    changed = stored(plan.groupBy("lot").agg(F.min("copies").alias("copies")))
-    packed = docs.select(mix.lot().alias("lot"), F.struct("*").alias("row"))
-    repeats = F.array_repeat(F.lit(True), F.coalesce("copies", F.lit(1)))
-    counted = packed.join(broadcast_if_small(changed), "lot", "left")
-    return counted.select("row", F.explode(repeats)).select("row.*")
+    each, extras, rows = F.col("each"), F.col("extras"), F.col("rows")
+    is_split = F.zeroifnull(extras % rows) > 0
+    copies = F.coalesce(each + F.floor(extras / rows), F.lit(1)).cast("int")
+    changed = stored(
+        _decisions(docs, mix)
+        .where(is_split | (copies != 1))
+        .select(F.struct("doc_id", "lot").alias("name"), each, extras, rows)
+    )
+    name = F.struct("doc_id", mix.lot().alias("lot")).alias("name")
+    packed = docs.select(name, F.struct("*").alias("row"), whole_row_hash(docs).alias("row_hash"))
+    decided = packed.join(broadcast_if_small(changed), "name", "left")
+    repeats = F.explode(F.array_repeat(F.lit(True), copies))
+    taken = decided.where(~is_split).select("row", repeats).select("row")
+    if not (split := changed.where(is_split)).isEmpty():
+        taken = taken.union(_split_groups(packed.join(broadcast_if_small(split), "name")))
+    return taken.select("row.*")
+
+
+def _decisions(docs: DataFrame, mix: Mix) -> DataFrame:
+    """Decide each group of ``rows`` that are equal in id, text and source.
+
+    All of them get ``each`` copies, and ``extras`` of them one more.
+    """
+    size = F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("bigint")
+    sizes = docs.select("doc_id", "source", mix.lot().alias("lot"), size.alias("size"))
+    groups = stored(count_copies(sizes, sizes.columns, "rows"))
+    words = F.sum(F.col("rows") * F.col("size")).alias("source_size")
+    sources = stored(groups.groupBy("source").agg(F.count("*").alias("groups"), words))
+    most_groups = sources.agg(F.max("groups")).first()[0] or 0
+
+    named = source_targets(sources, mix).withColumnRenamed("source", "name")
+    named = broadcast_if_small(named, 128 + 2 * F.zeroifnull(F.octet_length("name")))
+    rated = groups.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    expected_extras = F.col("rows") * (rate % 1)
+
+    undecided = rated.withColumn("chance", expected_extras % 1).where(F.col("chance") > 0)
+    winners = stored(pivotal_sample(undecided, most_groups).distinct()).withColumn("won", F.lit(1))
+    return rated.join(winners, "lot", "left").withColumns(
+        {"each": F.floor(rate), "extras": F.floor(expected_extras) + F.zeroifnull("won")}
+    )
 
 
-def source_targets(sizes: DataFrame, mix: Mix) -> DataFrame:
-    """Return each ``source`` with its ``source_rows``, ``source_size`` and ``target`` in words.
+def _split_groups(members: DataFrame) -> DataFrame:
+    """Repeat every ``row`` of groups in which only the first ``extras``, by hash, get a copy more.
 
-    Every source gets the same number of words per weight, up to its limit. That level is found in
-    one pass: suppose for each source in turn that it is the first not to reach its limit, and take
-    the highest level that results. The windows see one row per source.
+    Rows that are equal altogether travel as one with a count, and the others are ranked in slices.
     """
-    weight, limit = F.col("weight"), F.col("source_size") * float(mix.max_repeats)
-    everything = Window.partitionBy()
-    by_room = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source")
-    spent = F.sum(limit).over(by_room.rowsBetween(Window.unboundedPreceding, -1))
-    weight_before = F.sum(weight).over(by_room.rowsBetween(Window.unboundedPreceding, -1))
-    left = F.sum("source_size").over(everything) * float(mix.budget) - F.zeroifnull(spent)
-    level = F.try_divide(left, F.sum(weight).over(everything) - F.zeroifnull(weight_before))
-    target = F.least(limit, weight * F.zeroifnull(F.max("level").over(everything)))
-    return (
-        sizes.groupBy("source")
-        .agg(F.count("*").alias("source_rows"), F.sum("size").alias("source_size"))
-        .withColumn("weight", F.greatest(mix.weights(), F.lit(0.0)))
-        .withColumn("level", F.when(weight > 0, level))
-        .select("source", "source_rows", "source_size", target.alias("target"))
+    alike = F.col("alike")
+    variants = members.groupBy("name", "row_hash", "each", "extras").agg(
+        F.count("*").alias("alike"), F.any_value("row").alias("row")
     )
+    ranked = with_running(
+        stored(variants),
+        keys=["name"],
+        order=["row_hash"],
+        slices=F.shiftright("row_hash", 64 - _SLICE_BITS),
+        before=earlier(F.sum, alike),
+    )
+    extras_left = F.greatest(F.col("extras") - F.zeroifnull("before"), F.lit(0))
+    copies = alike * F.col("each") + F.least(extras_left, alike)
+    taken = ranked.select("row", copies.alias("copies")).where(F.col("copies") > 0)
+    return expand_copies(taken, "copies").select("row")
+
+
+def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
+    """Give each row of ``source`` and ``source_size`` its ``target`` in words.
+
+    Every source gets the same number of words per weight, up to its limit. What the full ones
+    leave raises that level for the others, until no further source fills up. Each step is one
+    aggregate, with exact sums, so there may be any number of sources.
+    """
+    weight, size = F.col("weight"), F.col("source_size")
+    weighed = stored(mix.weights(sources).withColumn("weight", F.greatest(weight, F.lit(0.0))))
+    limit = size * float(mix.max_repeats)
+    level, reached = 0.0, -1.0
+    while level > reached:
+        reached, is_full = level, weight * level >= limit
+        words, full_words, open_weight = weighed.agg(
+            F.sum(size),
+            F.sum(F.when(is_full, size).otherwise(0)),
+            F.sum(F.when(~is_full, weight.cast("decimal(38, 18)"))),
+        ).first()
+        if open_weight:
+            level = (mix.budget * words - mix.max_repeats * full_words) / float(open_weight)
+    return weighed.select("source", size, F.least(limit, weight * reached).alias("target"))
 
 
 def pivotal_sample(units: DataFrame, most_units: int) -> DataFrame:

@@ -16,9 +16,10 @@ from math import ceil
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.llm.joins import whole_row_hash
 from pricelake.operators.copies import count_copies, expand_copies
 from pricelake.operators.running import earlier, with_running
 
@@ -60,7 +61,9 @@ def assign_shards(
         raise ValueError("shards and virtual_nodes must be positive, and slack not negative")
     ring = build_ring(shards, virtual_nodes)
     packed = rows.select(
-        F.struct("*").alias("row"), F.xxhash64(key).alias("position"), _lot(rows).alias("lot")
+        F.struct("*").alias("row"),
+        F.xxhash64(key).alias("position"),
+        whole_row_hash(rows).alias("lot"),
     )
     placed = _with_arc(packed, ring)
     arc_rows = dict(placed.groupBy("arc").count().collect())
@@ -121,14 +124,6 @@ def share_out(ring: list[Point], arc_rows: Mapping[int, int], capacity: list[int
     return shares
 
 
-def _lot(rows: DataFrame) -> Column:
-    """Hash a whole row, to order the rows of an arc. Spark hashes no maps or variants itself."""
-    opaque = any("map<" in kind or "variant" in kind for _, kind in rows.dtypes)
-    row = F.struct("*")
-    nulls = F.array(*(row[name].isNull() for name in rows.columns))
-    return F.xxhash64(nulls, F.to_json(row) if opaque else row)
-
-
 def _with_arc(rows: DataFrame, ring: list[Point]) -> DataFrame:
     """Replace ``position`` by ``arc``, the number of the next point clockwise.
 

@@ -81,3 +81,35 @@ def test_rows_are_repeated_and_left_out_whole(spark):
     assert bag(mixed, "doc_id") == {(1,): 4, (None,): 2, (3,): 1}
     assert mix_sources(docs.limit(0), mix).isEmpty()
     assert mix_sources(docs, Mix(named_weights({}))).isEmpty()
+
+
+@pytest.mark.parametrize("budget", [0.4, 1.5])
+def test_a_large_group_of_equal_rows_is_split_to_meet_the_target(spark, budget):
+    rows = [(0, "a b c")] * 2001 + [(None, "d e")] * 7 + [(n, "f g h i") for n in range(1, 50)]
+    docs = with_clashing_columns(documents(spark, rows))
+    mix = Mix(named_weights({"web": 1}), budget=budget)
+    plan = plan_mix(docs, mix).collect()
+    assert len(plan) == len(rows) and all(abs(row.copies - budget) < 1 for row in plan)
+    assert sum(row.taken for row in plan) == pytest.approx(plan[0].target, abs=2)
+
+    mixed = mix_sources(docs, mix)
+    assert mixed.dtypes == docs.dtypes
+    assert bag(mixed, "doc_id") == Counter((row.doc_id,) for row in plan for _ in range(row.copies))
+
+
+def test_rows_that_differ_only_in_other_columns_are_taken_alike_in_any_partitioning(spark):
+    docs = spark.range(300).selectExpr(
+        "1L AS doc_id", "'a b' AS text", "'web' AS source", "least(id, 200) AS crawl"
+    )
+    mix = Mix(named_weights({"web": 1}), budget=1.5)
+    taken = bag(mix_sources(docs, mix), "crawl")
+    assert taken.total() == 450 and 100 <= taken[200,] <= 200
+    assert {taken[crawl,] for crawl in range(200)} == {1, 2}
+    assert bag(mix_sources(docs.repartition(7), mix), "crawl") == taken
+
+
+def test_thousands_of_sources_get_their_weights_in_turn_and_meet_their_targets(spark):
+    rng = random.Random(6)
+    texts = ["w " * rng.randint(1, 200) for _ in range(4000)]
+    docs = documents(spark, texts, [f"host{rng.randrange(3000)}" for _ in texts])
+    assert_meets_targets(plan_mix(docs, queries.MIX).collect(), dict(enumerate(texts)))
