@@ -125,8 +125,9 @@ def _candidates(
 ) -> DataFrame:
     """Return the ``alignments`` that seeds suggest for each distinct text, and their ``size``.
 
-    An alignment is an item with the ``shift`` from its token places to the document's. The keys
-    are hashes, but a collision only adds an alignment that then fails verification.
+    An item is listed once, with all ``shifts`` from its token places to the document's, however
+    often the text repeats a phrase of it. The keys are hashes, but a collision only adds an
+    alignment that then fails verification.
     """
     item_seeds = _seed_hashes(items, "item_key", seeds).withColumnRenamed("place", "item_place")
     item_seeds = broadcast_if_small(stored(item_seeds.distinct()), limit=broadcast_bytes)
@@ -136,28 +137,31 @@ def _candidates(
     hits = (
         _seed_hashes(texts, "text_key", seeds)
         .join(item_seeds, "seed")
-        .select("text_key", "item_key", (F.col("place") - F.col("item_place")).alias("shift"))
-        .distinct()
+        .groupBy("text_key", "item_key")
+        .agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts"))
     )
     size = NARROW_ROW_BYTES + 16 * F.size("tokens") + F.octet_length(F.array_join("tokens", ""))
     return (
         hits.join(broadcast_if_small(items, size, broadcast_bytes), "item_key")
         .groupBy("text_key")
         .agg(
-            F.collect_list(F.struct("item_id", "shift", "tokens")).alias("alignments"),
-            F.sum(size).alias("size"),
+            F.collect_list(F.struct("item_id", "shifts", "tokens")).alias("alignments"),
+            F.sum(size + 4 * F.size("shifts")).alias("size"),
         )
     )
 
 
 def _verified(tokens: Column, seeds: SpacedSeeds) -> Column:
-    overlaps = F.transform("alignments", lambda alignment: _overlap(tokens, alignment, seeds))
-    return F.sort_array(F.filter(overlaps, lambda overlap: overlap.isNotNull()))
+    def overlaps_with(alignment: Column) -> Column:
+        tried = F.transform(alignment["shifts"], lambda by: _overlap(tokens, alignment, by, seeds))
+        return F.filter(tried, lambda overlap: overlap.isNotNull())
+
+    return F.sort_array(F.flatten(F.transform("alignments", overlaps_with)))
 
 
-def _overlap(tokens: Column, alignment: Column, seeds: SpacedSeeds) -> Column:
+def _overlap(tokens: Column, alignment: Column, shift: Column, seeds: SpacedSeeds) -> Column:
     """Compare an item with the document tokens that it is aligned to; null if no window matches."""
-    item, shift = alignment["tokens"], alignment["shift"]
+    item = alignment["tokens"]
     width = F.least(F.size(item), F.lit(seeds.window))
     needed = F.when(width < seeds.window, width).otherwise(seeds.window - seeds.substitutions)
 

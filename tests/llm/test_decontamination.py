@@ -81,6 +81,18 @@ def test_only_the_contaminated_of_odd_rows_go(spark):
     assert drop_contaminated(docs.limit(0), items).isEmpty()
 
 
+def test_a_phrase_that_many_items_share_costs_little_room_however_often_a_text_repeats_it(spark):
+    phrase = prose(0, 8)
+    items = [phrase + prose(n, 40) for n in range(1, 21)]
+    text = [word for n in range(100) for word in phrase + prose(100 + n, 5)] + items[3]
+    docs, tests = documents(spark, [text]).select("doc_id", "text"), benchmark(spark, items)
+
+    checked = with_overlaps(docs, tests, broadcast_bytes=100_000)
+    assert "strategy=broadcast" in checked._jdf.queryExecution().analyzed().toString()
+    found = bag(checked.select("doc_id", F.inline("overlaps")))
+    assert found and found == brute_force(docs.collect(), tests.collect())
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         SpacedSeeds(masks=("######",))
