@@ -91,11 +91,8 @@ def archive_records(records: DataFrame, folder: str) -> None:
     )
     originals = own.where(F.isnull("refers_to")).groupBy(F.col("record_id").alias("refers_to"))
     linked = own.join(stored(originals.agg(F.min("sha256").alias("seen"))), "refers_to", "left")
-    heads = linked.select(
-        "head", F.coalesce("seen", "sha256").alias("sha256"), F.isnotnull("seen").alias(
-            "is_revisit"
-        )
-    )
+    digest = F.coalesce("seen", "sha256").alias("sha256")
+    heads = linked.select("head", digest, F.isnotnull("seen").alias("is_revisit"))
     _write(heads, split.select("payload"), folder)
 
 
