@@ -1,5 +1,7 @@
 """Loads and reports give their stated results although shuffle output and caches keep vanishing."""
 
+import time
+
 import pytest
 
 from pricelake.queries import daily_loads, live, tick_loads, upkeep
@@ -15,6 +17,16 @@ JOBS = [
 ]
 
 
+def test_a_loss_makes_spark_run_finished_tasks_again(spark):
+    runs = spark.sparkContext.accumulator(0)
+    shuffled = spark.sparkContext.range(1, numSlices=1).keyBy(lambda _: runs.add(1)).groupByKey()
+    with losing_executor_state(spark, every=1):
+        shuffled.count()
+        spark.sparkContext.range(1, numSlices=1).foreach(lambda _: time.sleep(1))
+        shuffled.count()
+    assert runs.value > 1
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_no_row_is_lost_or_doubled(spark, datasets, job):
     with losing_executor_state(spark, every=2) as lost:
