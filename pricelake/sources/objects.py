@@ -40,7 +40,7 @@ def bucket_store(prefix: str = "s3://") -> FileStore:
     """Serve the files at ``<prefix><bucket_name>/<object_key>``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_bucket = cache(lambda bucket: _open(prefix + bucket))
+        open_bucket = cache(lambda bucket: open_store(prefix + bucket))
         for batch in batches:
             for address in batch.to_pylist():
                 store, bucket_path = open_bucket(address["bucket_name"])
@@ -77,7 +77,7 @@ def write_files(files: DataFrame, folder: str) -> None:
     uri = Folder(files.sparkSession, folder).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open(uri)
+        store, root = open_store(uri)
         for batch in batches:
             for name, text in zip(batch["file_name"], batch["file_text"]):
                 draft = f"{root}/.{uuid4().hex}"
@@ -87,13 +87,12 @@ def write_files(files: DataFrame, folder: str) -> None:
             yield batch.select(["file_name"])
 
     named = files.select("file_name", "file_text")
-    try:
-        store, root = _open(uri)
-    except (pa.ArrowInvalid, OSError):
-        named.write.mode("append").partitionBy("file_name").text(uri)
-    else:
+    if can_open_store(uri):
+        store, root = open_store(uri)
         store.create_dir(root)
         named.mapInArrow(write, "file_name string").count()
+    else:
+        named.write.mode("append").partitionBy("file_name").text(uri)
 
 
 def read_parquet_folders(folders: DataFrame, root: str, schema: StructType) -> DataFrame:
@@ -104,14 +103,14 @@ def read_parquet_folders(folders: DataFrame, root: str, schema: StructType) -> D
     columns = to_arrow_schema(schema)
 
     def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = _open(root)
+        store, base = open_store(root)
         for batch in batches:
             for folder in batch["folder"].to_pylist():
                 found = ds.dataset(f"{base}/{folder}", columns, filesystem=store).files
                 yield pa.record_batch({"path": pa.array(found, pa.string())})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = _open(root)
+        store, base = open_store(root)
         layout = {"partitioning": ds.HivePartitioning(columns), "partition_base_dir": base}
         for batch in batches:
             for path in batch["path"].to_pylist():
@@ -121,6 +120,15 @@ def read_parquet_folders(folders: DataFrame, root: str, schema: StructType) -> D
     return folders.mapInArrow(list_files, "path string").repartition(tasks).mapInArrow(read, schema)
 
 
-def _open(uri: str) -> tuple[FileSystem, str]:
+def open_store(uri: str) -> tuple[FileSystem, str]:
     """Open a store by its Hadoop address, in which S3 goes by the scheme s3a."""
     return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@="))
+
+
+def can_open_store(uri: str) -> bool:
+    """Tell whether Arrow can reach a store. Some have a connector only in Spark."""
+    try:
+        open_store(uri)
+    except (pa.ArrowInvalid, OSError):
+        return False
+    return True

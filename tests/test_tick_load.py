@@ -83,7 +83,7 @@ def test_a_strict_load_takes_all_ticks_or_none(lake, load):
 @pytest.mark.parametrize("arrow_knows_store", [True, False])
 def test_each_staged_file_gets_a_report(spark, lake, tmp_path, monkeypatch, arrow_knows_store):
     if not arrow_knows_store:
-        monkeypatch.setattr("pricelake.sources.objects._open", mock.Mock(side_effect=OSError))
+        monkeypatch.setattr("pricelake.sources.objects.open_store", mock.Mock(side_effect=OSError))
     texts = {"a b+5%.json": FIRST, "second.json": SECOND, "empty.json": ""}
     staging = str(tmp_path / "by hand")
     write_files(spark.createDataFrame(texts.items(), "file_name string, file_text string"), staging)
