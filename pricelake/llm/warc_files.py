@@ -3,6 +3,7 @@
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -11,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm.warc_format import BLANK_LINE
+from pricelake.sources.folders import Folder
+from pricelake.sources.objects import can_open_store, open_store
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d+)", re.IGNORECASE)
 _BATCH_BYTES = 8 * 1024 * 1024
+_READ_BYTES = 4 * 1024 * 1024
 
 
 def write_warc_files(records: DataFrame, folder: str, compression: str = "gzip") -> None:
@@ -26,26 +30,34 @@ def write_warc_files(records: DataFrame, folder: str, compression: str = "gzip")
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     """Return every ``record`` of the files at a path, with its ``file_path`` and ``record_no``.
 
-    A task holds one file as it is stored, and unpacks it record by record. A file that is cut off
-    or isn't WARC fails the job with its name.
+    Tasks stream the files record by record, so a file may have any size. On a store that only Spark
+    can open, a task instead holds each file as it is stored, which Spark allows up to 2 GB. An
+    empty file has no records. One that is cut off, damaged or not WARC fails the job with its name.
     """
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                yield from _record_batches(name, content.as_buffer())
-
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     schema = "file_path string, record_no bigint, record binary"
-    return files.select("path", "content").mapInArrow(unpack, schema)
+    if can_open_store(Folder(spark, path).uri):
+        return files.select("path").mapInArrow(_unpack_paths, schema)
+    return files.select("path", "content").mapInArrow(_unpack_contents, schema)
 
 
-def _record_batches(name: str, content: pa.Buffer) -> Iterator[pa.RecordBatch]:
-    stream = io.BufferedReader(pa.BufferReader(content))
-    if stream.peek(2).startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream, mode="rb")
+def _unpack_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name in batch["path"].to_pylist():
+            store, path = open_store(name)
+            with store.open_input_stream(path, compression=None) as file:
+                yield from _record_batches(name, file)
+
+
+def _unpack_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name, content in zip(batch["path"].to_pylist(), batch["content"]):
+            yield from _record_batches(name, pa.BufferReader(content.as_buffer()))
+
+
+def _record_batches(name: str, file: pa.NativeFile) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for record_no, record in enumerate(_records(stream, name), 1):
+    for record_no, record in enumerate(_unzipped_records(file, name), 1):
         rows.append({"file_path": name, "record_no": record_no, "record": record})
         size += len(record)
         if size >= _BATCH_BYTES:
@@ -55,6 +67,16 @@ def _record_batches(name: str, content: pa.Buffer) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows)
 
 
+def _unzipped_records(file: pa.NativeFile, name: str) -> Iterator[bytes]:
+    stream = io.BufferedReader(file, _READ_BYTES)
+    if stream.peek(2).startswith(_GZIP_MAGIC):
+        stream = gzip.GzipFile(fileobj=stream, mode="rb")
+    try:
+        yield from _records(stream, name)
+    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+        raise ValueError(f"{name} is not an intact gzip file: {error}") from error
+
+
 def _records(stream: BinaryIO, name: str) -> Iterator[bytes]:
     while first_line := stream.readline():
         if not first_line.strip():

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.errors import TableConflictError
-from pricelake.llm import queries, web_archive
+from pricelake.llm import queries, warc_files, web_archive
 from pricelake.llm.warc_files import read_warc_files, write_warc_files
 from pricelake.llm.web_archive import (
     archive_pages,
@@ -90,6 +90,35 @@ def test_foreign_records_of_any_type_come_back_exactly(spark, tmp_path):
         read_warc_files(spark, str(tmp_path / "cut.warc")).collect()
 
 
+def test_a_file_too_large_for_one_value_is_read_record_by_record(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", 1000)
+    records = [record("resource", n, bytes([n]) * 500) for n in range(20)]
+    (tmp_path / "large.warc").write_bytes(b"\r\n\r\n".join(records))
+    found = read_warc_files(session, str(tmp_path))
+    assert bag(found, "record_no", "record") == Counter(enumerate(records, 1))
+
+
+@pytest.mark.parametrize("streamed", [True, False], ids=["streamed", "read by Spark"])
+def test_files_give_the_same_records_on_any_store(spark, tmp_path, monkeypatch, streamed):
+    monkeypatch.setattr(warc_files, "can_open_store", lambda uri: streamed)
+    only = record("resource", 1, b"\xff\r\n")
+    files = {"a b%20#?[é].warc": only, "plain.warc.gz": only, "packed.warc": gzip.compress(only)}
+    for name, content in (files | {"empty.warc": b""}).items():
+        (tmp_path / name).write_bytes(content)
+    found = bag(read_warc_files(spark, f"{tmp_path}/*.warc*"))
+    assert found == {(f"file:{tmp_path}/{name}", 1, only): 1 for name in files}
+
+
+@pytest.mark.parametrize("ending", [b"", b"\xff" * 12], ids=["cut off", "overwritten"])
+def test_a_damaged_gzip_file_fails_with_its_name(spark, tmp_path, ending):
+    # The damage is made up for the test.
+    damaged = gzip.compress(record("resource", 1, bytes(range(256))))[:-12] + ending
+    (tmp_path / "damaged.warc.gz").write_bytes(damaged)
+    with pytest.raises(Exception, match="damaged.warc.gz"):
+        read_warc_files(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("damage", ["changed", "missing"])
 def test_a_damaged_payload_fails_the_read(spark, tmp_path, damage):
     archive_pages(spark.createDataFrame([(1, "u", "a")], PAGES), str(tmp_path / "good"), FETCHED)
