@@ -42,7 +42,7 @@ def matching_stretches(
     A stretch is a run of consecutive windows that all occur ``verbatim``, or that all reach the
     threshold without. Its ``similarity`` is the lowest among them.
     """
-    partners = _places_in(own.runs, other.runs)
+    partners = places_in(own.runs, other.runs)
     verbatim = partners >= 0
     similarities = verbatim.astype(np.float64)
     _match_roughly(own, other, shingle_words, threshold, partners, similarities)
@@ -77,7 +77,7 @@ def _match_roughly(
     """
     tokens = own.width - shingle_words + 1
     shingles, others = own.words.runs(shingle_words), other.words.runs(shingle_words)
-    places = _places_in(shingles, others)
+    places = places_in(shingles, others)
     common = np.flatnonzero(places >= 0)
     bounds = np.searchsorted(other.runs.owners, np.arange(len(other.words) + 1))
 
@@ -111,7 +111,7 @@ def _jaccard(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (size_a + size_b - union) / union
 
 
-def _places_in(runs: Runs, others: Runs) -> np.ndarray:
+def places_in(runs: Runs, others: Runs) -> np.ndarray:
     """Return where each run first occurs among the others of the same owner, or -1."""
     count = len(others.hashes)
     codes, _ = pd.factorize(np.concatenate([others.keys(), runs.keys()]))

@@ -9,10 +9,13 @@
 4. The first occurrence of a signature may hold just a fragment of a passage, and so hide that
    passage's copies from each other. Windows that are full of hits but still unexplained are
    therefore matched by their whole content, which makes the search complete for verbatim repeats.
+5. Near copies can be hidden in the same way. Every window that has enough recurring signatures but
+   no partner yet is therefore searched for, exactly, among all windows that have as many.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,7 +26,8 @@ from pyspark.sql import functions as F
 from pricelake.llm.compact_windows import compact_windows
 from pricelake.llm.joins import broadcast_if_small
 from pricelake.llm.passage_matching import Windows, matching_stretches
-from pricelake.llm.words import Words, mix, text_slices
+from pricelake.llm.similar_windows import PIECE_WINDOWS, Likeness, similar_windows
+from pricelake.llm.words import Words, enumerate_groups, mix, text_slices
 from pricelake.session import stored
 
 _HASH_NO_BITS = 4
@@ -68,21 +72,21 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     result could name them. Other columns are ignored, and no documents give no rows.
     """
     texts = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("bigint"), "text")
-    hits = stored(_hits(stored(_recurring_windows(texts, search))))
+    recurring = stored(_recurring_windows(texts, search))
+    hits = stored(_hits(recurring))
     candidates = stored(_candidates(hits, search))
     saturated = stored(_saturated_documents(hits, search))
 
     ids = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
     ids = broadcast_if_small(stored(ids.union(saturated.select("doc_id")).distinct()))
-    involved = stored(
-        texts.join(ids, "doc_id", "left_semi").select(
-            "doc_id", F.xxhash64("text").alias("row_hash"), F.col("text").cast("binary")
-        )
-    )
+    involved = _texts_of(ids, texts)
     verified = stored(_verify(candidates, involved, search))
     hidden = _hidden_repeats(saturated, verified, involved, search)
+    known = verified.unionByName(stored(hidden).withColumn("verbatim", F.lit(True)))
+    rule = Likeness(search.window_words, search.shingle_words, search.similarity)
+    near = similar_windows(stored(_pieces(recurring, known, texts, search)), rule)
     pair = ["doc_id", "row_hash", "source_id"]
-    stretches = verified.drop("verbatim").unionByName(hidden)
+    stretches = reduce(DataFrame.unionByName, near, known.drop("verbatim"))
     return (
         _with_island(stretches, pair, "start_byte", "end_byte", "island")
         .groupBy(*pair, "island")
@@ -178,10 +182,7 @@ def _hits(windows: DataFrame) -> DataFrame:
         windows.join(broadcast_if_small(firsts), "signature")
         .where(place != F.col("first"))
         .select(
-            F.col("signature").bitwiseAND(2**_HASH_NO_BITS - 1).cast("int").alias("hash_no"),
-            "doc_id",
-            F.shiftright("extent", 32).alias("start_byte"),
-            F.col("extent").bitwiseAND(_LOW_HALF).alias("end_byte"),
+            *_placed(),
             F.col("first.doc_id").alias("source_id"),
             F.shiftright("first.extent", 32).alias("source_start"),
             F.col("first.extent").bitwiseAND(_LOW_HALF).alias("source_end"),
@@ -210,6 +211,12 @@ def _saturated_documents(hits: DataFrame, search: PassageSearch) -> DataFrame:
     return by_document.where(F.col("votes") > search.hashes - search.votes).drop("votes")
 
 
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(ids, "doc_id", "left_semi").select(
+        "doc_id", F.xxhash64("text").alias("row_hash"), F.col("text").cast("binary")
+    )
+
+
 def _verify(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Cut out both excerpts of each candidate, and return the stretches in which they agree."""
 
@@ -278,6 +285,66 @@ def _hidden_repeats(
     return later.drop("content").withColumn("similarity", F.lit(1.0))
 
 
+def _pieces(
+    recurring: DataFrame, known: DataFrame, texts: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """Cut out the windows that have enough recurring signatures to be either side of a pair.
+
+    Verbatim copies are left to their originals, which are as similar to any window and earlier.
+    A window ``is_open`` if it lies in no ``known`` stretch.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            windows = Windows(batch["text"], search.window_words)
+            has_votes = windows.times_within(batch["ranges"]) >= search.votes
+            chosen = np.flatnonzero(has_votes & (windows.times_within(batch["copies"]) == 0))
+            owners, words, _ = windows.runs.take(chosen)
+            apart = np.diff(words, prepend=-search.window_words) >= search.window_words
+            part_no = (words - np.maximum.accumulate(words * apart)) // PIECE_WINDOWS
+            begins = np.flatnonzero(apart | (np.diff(part_no, prepend=0) != 0))
+
+            firsts, lasts = chosen[begins], np.maximum.reduceat(chosen, begins)
+            owners, starts = owners[begins], windows.start_bytes[firsts]
+            spans, whole = zip(owners, starts, windows.end_bytes[lasts]), batch["text"].to_pylist()
+            piece_no, places = enumerate_groups(lasts - firsts + 1)
+            is_open = windows.times_within(batch["matched"])[firsts[piece_no] + places] == 0
+            bounds = np.append(np.flatnonzero(places == 0), len(places))
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(owners),
+                    "row_hash": batch["row_hash"].take(owners),
+                    "start_byte": starts,
+                    "text": pa.array([whole[n][start:end] for n, start, end in spans], pa.binary()),
+                    "is_open": pa.ListArray.from_arrays(bounds.astype(np.int32), is_open),
+                }
+            )
+
+    span = F.struct("start_byte", "end_byte").alias("span")
+    ranges = stored(
+        recurring.select(_placed())
+        .groupBy("doc_id")
+        .agg(F.collect_list(span).alias("ranges"), _votes().alias("votes"))
+        .where(F.col("votes") >= search.votes)
+    )
+    stretches = F.collect_list(F.struct("row_hash", "verbatim", span)).alias("known")
+    documents = (
+        _texts_of(broadcast_if_small(ranges.select("doc_id")), texts)
+        .join(ranges.hint("merge"), "doc_id")
+        .join(known.groupBy("doc_id").agg(stretches).hint("merge"), "doc_id", "left")
+        .withColumn("known", F.filter("known", lambda found: found.row_hash == F.col("row_hash")))
+        .withColumn("copies", F.filter("known", lambda found: found.verbatim)["span"])
+        .withColumn("matched", F.col("known.span"))
+        .drop("known")
+    )
+    pieces = documents.mapInArrow(
+        cut,
+        "doc_id bigint, row_hash bigint, start_byte bigint, text binary, is_open array<boolean>",
+    )
+    name = F.xxhash64("doc_id", "row_hash", "start_byte")
+    return pieces.withColumn("piece", name).dropDuplicates(["piece"])
+
+
 def _with_island(
     rows: DataFrame, keys: Sequence[str], start: str, end: str, name: str
 ) -> DataFrame:
@@ -293,6 +360,16 @@ def _merged(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return islands.groupBy(*keys, "island").agg(*_extents()[:2]).drop("island")
 
 
+def _placed() -> list[Column]:
+    """Unpack a compact window's hash function, document and range of bytes."""
+    return [
+        F.col("signature").bitwiseAND(2**_HASH_NO_BITS - 1).cast("int").alias("hash_no"),
+        F.col("doc_id"),
+        F.shiftright("extent", 32).alias("start_byte"),
+        F.col("extent").bitwiseAND(_LOW_HALF).alias("end_byte"),
+    ]
+
+
 def _extents() -> list[Column]:
     return [
         F.min("start_byte").alias("start_byte"),

@@ -131,6 +131,33 @@ def test_earlier_fragments_hide_no_copy_and_near_copies_are_found(spark):
     assert {doc_id for doc_id in covered if covered[doc_id]} == {*verbatim_copies(texts), *near}
 
 
+def test_earlier_fragments_and_variants_hide_no_near_copy(spark):
+    texts = []
+    for seed in range(6):
+        words = prose(seed, 60)
+        texts += [words[:40], words[-40:], words, replaced(words, {30})]
+    template = prose(10, 70)
+    texts += [replaced(template, {22, 45}, f"old{n}-") for n in range(40)]
+    texts += [template, replaced(template, {34})]
+    texts = {
+        n: " ".join(prose(1000 + n, 30) + words + prose(2000 + n, 30))
+        for n, words in enumerate(texts)
+    }
+
+    passages = repeated_passages(documents(spark, texts.items())).collect()
+    assert_complete_and_sound(texts, passages)
+    expected = near_copies(texts)
+    assert {3, 7, 11, 15, 19, 23, 65} <= set(expected)
+    assert covered_words(texts, passages) == expected
+
+
+def test_a_partner_is_found_among_many_holders_of_the_same_lines(spark):
+    rng, lines = random.Random(5), [prose(n, 9 + n) for n in range(4)]
+    texts = {n: " ".join(sum(rng.choices(lines, k=6), [])) for n in range(200)}
+    passages = repeated_passages(documents(spark, texts.items())).collect()
+    assert covered_words(texts, passages) == near_copies(texts)
+
+
 def test_later_copies_are_cut_and_odd_rows_pass_through(spark):
     passage = " ".join(["Ünï", *prose(1, 60)])
     rows = [(1, passage), (1, passage), (2, passage.upper().replace("Ï", "ï")), (None, passage)]
