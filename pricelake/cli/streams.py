@@ -143,7 +143,7 @@ def _jump_alerts(args: Namespace) -> None:
 def _check_delivery(args: Namespace) -> None:
     """Keep a verdict for each record on whether it reached the history within an hour."""
     check = DeliveryCheck(build_session(), args.folder)
-    _wait(check.start(_live(args), open_lake(args).history.follow(), _schedule(args)))
+    _wait(check.follow(_live(args), open_lake(args).history, _schedule(args)))
 
 
 def _stream(args: Namespace) -> records.RecordStream:

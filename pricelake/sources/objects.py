@@ -10,12 +10,9 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-import pyarrow.dataset as ds
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from pricelake.sources.folders import Folder
 
@@ -95,31 +92,6 @@ def write_files(files: DataFrame, folder: str) -> None:
         named.write.mode("append").partitionBy("file_name").text(uri)
 
 
-def read_parquet_folders(folders: DataFrame, root: str, schema: StructType) -> DataFrame:
-    """Read the Parquet rows of each ``folder`` below ``root``, also from a stream of folders.
-
-    Columns that a folder's name holds come from there, and those that a file lacks are null.
-    """
-    columns = to_arrow_schema(schema)
-
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = open_store(root)
-        for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                found = ds.dataset(f"{base}/{folder}", columns, filesystem=store).files
-                yield pa.record_batch({"path": pa.array(found, pa.string())})
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = open_store(root)
-        layout = {"partitioning": ds.HivePartitioning(columns), "partition_base_dir": base}
-        for batch in batches:
-            for path in batch["path"].to_pylist():
-                yield from ds.dataset([path], columns, filesystem=store, **layout).to_batches()
-
-    tasks = folders.sparkSession.sparkContext.defaultParallelism
-    return folders.mapInArrow(list_files, "path string").repartition(tasks).mapInArrow(read, schema)
-
-
 def open_store(uri: str) -> tuple[FileSystem, str]:
     """Open a store by its Hadoop address, in which S3 goes by the scheme s3a."""
     return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@="))

@@ -25,7 +25,6 @@ from pyspark.sql.types import StructType
 from pricelake.errors import MissingTableError, TableConflictError, required
 from pricelake.session import batched_listing
 from pricelake.sources.folders import Folder, literal_path, watch
-from pricelake.sources.objects import read_parquet_folders
 from pricelake.sources.views import CatalogView, folder_sql
 
 WRITE = "write"
@@ -134,7 +133,7 @@ class Table:
         return self.read(set(self.version().folders) - set(earlier.folders))
 
     def follow(self) -> DataFrame:
-        """Stream the published rows, the present ones first, each at least once.
+        """Stream each published ``folder``, the present ones first, for `read_followed`.
 
         The stream follows the version files, so it never sees a refused or abandoned write.
         Rewritten rows come again, and so do those that were tidied while it was stopped.
@@ -145,8 +144,11 @@ class Table:
         versions = log.select(entry.alias("entry")).select("entry.*")
         present = F.array_intersect(added, F.split(F.lit("\n".join(now.folders)), "\n"))
         news = F.when(F.col("number") <= now.number, present).when(F.col("change") != "tidy", added)
-        folders = versions.select(F.explode(news).alias("folder"))
-        return read_parquet_folders(folders, self.root.uri, StructType.fromDDL(_ddl(now.columns)))
+        return versions.select(F.explode(news).alias("folder"))
+
+    def read_followed(self, batch: DataFrame) -> DataFrame:
+        """Return the rows of the folders that a micro-batch of `follow` names."""
+        return self.read({folder for (folder,) in batch.select("folder").dropna().collect()})
 
     def probe(self) -> Version:
         """Return the current version, but fail if its newest folder cannot be listed."""

@@ -6,7 +6,7 @@ memory for the input to end, and it doesn't matter which of the two streams is a
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,9 +16,8 @@ from pricelake.operators.cleaning import valid
 from pricelake.operators.keys import candidates, join_null_safe
 from pricelake.schemas import TICK
 from pricelake.session import cached
-from pricelake.sources.hour_index import HourIndex, hours_in
 from pricelake.sources.records import decode_records
-from pricelake.sources.table import LoadId, Table
+from pricelake.sources.table import LoadId, Staged, Table
 from pricelake.streaming.schedule import Schedule
 from pricelake.streaming.summaries import Period, period_of
 
@@ -46,18 +45,30 @@ class DeliveryCheck:
         both = published.unionByName(history.select(_LOAD), allowMissingColumns=True)
         return schedule.for_each_batch(both, self._add)
 
+    def follow(self, records: DataFrame, history: Table, schedule: Schedule) -> StreamingQuery:
+        """Like `start`, with the rows that are published in a history table."""
+
+        def add(batch: DataFrame, load: LoadId) -> None:
+            with cached(batch):
+                arrived = batch.where(F.isnull("folder")).select(_RECORD)
+                loads = history.read_followed(batch).select(_LOAD)
+                self._add(arrived.unionByName(loads, allowMissingColumns=True), load)
+
+        published = valid(decode_records(records)).select(_RECORD)
+        both = published.unionByName(history.follow(), allowMissingColumns=True)
+        return schedule.for_each_batch(both, add)
+
     def _add(self, batch: DataFrame, load: LoadId) -> None:
         """Match new records with the loads of their hour, and stored verdicts with new loads."""
         version = self.verdicts.version()
         if version.has(load):
             return
-        by_arrival = HourIndex(self.verdicts, "arrived_at")
         with cached(batch):
             loads = batch.where(F.isnotnull("etl_loading_ts")).select(_LOAD)
             new = self._judged(batch.where(F.isnotnull("arrived_at")).select(_RECORD), loads, load)
 
-            hours = hours_in(loads, F.col("etl_loading_ts") - F.lit(DEADLINE), "etl_loading_ts")
-            nearby = self.verdicts.read_with_folder(by_arrival.during(version, hours))
+            loaded_at = F.col("etl_loading_ts")
+            nearby = self._during(self.verdicts, loads, loaded_at - F.lit(DEADLINE), loaded_at)
             changed = _revised(nearby, loads).where("is_revised").select("folder").distinct()
             folders = [folder for (folder,) in changed.collect()]
             rows = new.unionByName(_revised(self.verdicts.read(folders), loads).select(new.columns))
@@ -65,21 +76,38 @@ class DeliveryCheck:
             # Waiting records get folders of their own, so settled ones are rarely written again.
             with cached(self._filed(rows, "arrived_at")) as verdicts:
                 kinds = [verdicts.where("delivered"), verdicts.where("NOT delivered")]
-                parts = [self.verdicts.balanced(kind) for kind in kinds]
-                by_arrival.write(parts, version, folders, {"period": self.period}, load=load)
+                settled, waiting = (self.verdicts.stage(self.verdicts.balanced(k)) for k in kinds)
+                staged = Staged(settled.folders + waiting.folders, settled.columns)
+                self.verdicts.publish(staged, version, folders, load, {"period": self.period})
 
     def _judged(self, records: DataFrame, loads: DataFrame, load: LoadId) -> DataFrame:
         """Store new loads, and give new records their verdict from all loads so far."""
-        by_load_time = HourIndex(self.loads, "etl_loading_ts")
         if not (version := self.loads.version()).has(load):
             filed = self.loads.balanced(self._filed(loads, "etl_loading_ts"))
-            by_load_time.write([filed], version, load=load)
-        hours = hours_in(records, "arrived_at", F.col("arrived_at") + F.lit(DEADLINE))
-        seen = self.loads.read(by_load_time.during(self.loads.version(), hours))
+            self.loads.publish(self.loads.stage(filed), version, load=load)
+        arrived_at = F.col("arrived_at")
+        seen = self._during(self.loads, records, arrived_at, arrived_at + F.lit(DEADLINE))
         return match_loads(records, candidates(seen, records, TICK, "produced_at"))
 
     def _filed(self, rows: DataFrame, time: str) -> DataFrame:
-        return rows.withColumn("period", period_of(time, self.period))
+        return rows.withColumns({"hour_no": _hour_no(time), "period": period_of(time, self.period)})
+
+    def _during(self, table: Table, rows: DataFrame, *times: Column) -> DataFrame:
+        """Read the periods that some ``times`` of the rows fall in, and of those only their hours.
+
+        Spark skips Parquet data by ``hour_no``, which it cannot by a time without zone. Rows that
+        were stored without that column are always read.
+        """
+        filed = self._filed(rows.select(F.explode(F.array(*times)).alias("time")), "time")
+        wanted = dict(filed.selectExpr("hour_no", "string(period)").dropna().distinct().collect())
+        stored = table.read_with_folder(table.version().folders_of(wanted.values()))
+        if not wanted or "hour_no" not in stored.columns:
+            return stored
+        return stored.where(f"hour_no IS NULL OR hour_no IN ({', '.join(map(str, wanted))})")
+
+
+def _hour_no(time: str) -> Column:
+    return F.unix_date(F.to_date(time)) * 24 + F.hour(time)
 
 
 def _revised(verdicts: DataFrame, loads: DataFrame) -> DataFrame:

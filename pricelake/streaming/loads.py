@@ -1,7 +1,6 @@
 """Run the daily load and the tick load continuously."""
 
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -19,8 +18,7 @@ from pricelake.schemas import TICK
 from pricelake.session import cached
 from pricelake.sources.daily_files import FILE_ORIGIN
 from pricelake.sources.folders import literal_path, watch
-from pricelake.sources.hour_index import HourIndex, hours_in
-from pricelake.sources.table import LoadId, Table
+from pricelake.sources.table import LoadId, Table, Version
 from pricelake.sources.tick_files import TickParser, parse_ticks, watch_tick_lines
 from pricelake.streaming.schedule import Schedule
 
@@ -82,10 +80,10 @@ def stream_distinct_ticks(raw: DataFrame, history: Table, schedule: Schedule) ->
     """Append each tick only once. The history itself tells a repeat, however late it comes.
 
     Spark can skip Parquet data by a date but not by a time without zone. So the rows are stored in
-    the order of an added ``event_day``, and a batch reads only the folders and pages that hold the
+    the order of an added ``event_day``, and a batch reads only the files and pages that hold the
     days of its own ticks. Folders that other jobs wrote are laid out like that when first met.
     """
-    index, event_day = HourIndex(history, "produced_at"), F.to_date("produced_at")
+    event_day = F.to_date("produced_at")
 
     def by_day(rows: DataFrame) -> DataFrame:
         dated = rows.withColumn("event_day", event_day)
@@ -96,22 +94,30 @@ def stream_distinct_ticks(raw: DataFrame, history: Table, schedule: Schedule) ->
         version = history.version()
         if version.has(load):
             return
-        if foreign := index.unknown(version):
-            index.write([by_day(history.read(foreign))], version, foreign, may_race=True, tidy=True)
+        if foreign := _undated_folders(history, version):
+            staged = history.stage(by_day(history.read(foreign)))
+            history.publish(staged, version, foreign, may_race=True, tidy=True)
             version = history.version()
         with cached(batch.distinct()) as ticks:
-            hours = hours_in(ticks, "produced_at")
-            stored = _on_days_of(history.read(index.during(version, hours)), hours)
+            days = [day for (day,) in ticks.select(event_day.cast("string")).distinct().collect()]
+            stored = _on_days(history.read(version.folders), days)
             new = new_records(ticks, candidates(stored, ticks, TICK, "produced_at"), TICK)
-            index.write([by_day(as_history(new, utc_now()))], version, load=load)
+            history.publish(history.stage(by_day(as_history(new, utc_now()))), version, load=load)
 
     return schedule.for_each_batch(clean_ticks(raw).select(*TICK), append_new)
 
 
-def _on_days_of(stored: DataFrame, hours: Sequence[int]) -> DataFrame:
+def _undated_folders(history: Table, version: Version) -> list[str]:
+    if "event_day" not in version.columns:
+        return version.folders
+    rows = history.read_with_folder(version.folders)
+    undated = rows.where(F.isnull("event_day") & F.isnotnull("produced_at"))
+    return [folder for (folder,) in undated.select("folder").distinct().collect()]
+
+
+def _on_days(stored: DataFrame, days: Sequence[str]) -> DataFrame:
     if "event_day" not in stored.columns:
         return stored
-    days = {date(1970, 1, 1) + timedelta(hour // 24) for hour in hours}
     return stored.where(F.isnull("event_day") | is_one_of_days("event_day", days))
 
 

@@ -90,6 +90,7 @@ def test_a_repeated_tick_is_recognised_after_a_restart(spark, lake, raw, schedul
     raw.send(batch(2, "2025-01-02", (None, "5.9", "2019-01-01"), ("B", "1", "2020-01-01")))
     start().awaitTermination()
     assert lake.history.read().count() == 3
+    assert lake.history.version().notes == {}
 
 
 def test_the_last_batch_snapshot_never_goes_back(spark, raw, tmp_path, schedule):
@@ -209,6 +210,22 @@ def test_price_jumps_remember_the_current_tick(spark, lake, records, tmp_path, s
     assert bag(table.read(), "record_id", "previous_price") == {(2, 100): 1}
 
 
+def test_a_delivery_check_follows_a_table_with_sparks_own_scans(
+    spark, lake, records, tmp_path, schedule, monkeypatch
+):
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", None)
+    check, time = DeliveryCheck(spark, str(tmp_path / "check")), "2024-01-01 23:30:00"
+    loaded = at("2024-01-02 00:10:00")
+    records.send([record(price, price, time) for price in (1, 2, 3)])
+    for price in (1, 2):
+        row = ("A", price, at(time), loaded, 2024)
+        lake.history.append(spark.createDataFrame([row], schemas.HISTORY))
+        check.follow(records.stream, lake.history, schedule).awaitTermination()
+    verdicts = bag(check.verdicts.read(), "record_id", "delivered")
+    assert verdicts == {(1, True): 1, (2, True): 1, (3, False): 1}
+    assert check.verdicts.version().notes == {"period": "day"} and not check.loads.version().notes
+
+
 @pytest.mark.parametrize("records_first", [True, False])
 def test_delivery_verdicts_do_not_depend_on_which_stream_leads(
     spark, records, tmp_path, schedule, records_first

@@ -66,7 +66,7 @@ def test_a_table_can_be_followed_from_before_its_first_row(spark, lake, schedule
     seen = Counter()
     stream = lake.daily.import_rows(daily_of(spark)).follow()
     query = replace(schedule, every="0 seconds").for_each_batch(
-        stream, lambda rows, _: seen.update(bag(rows))
+        stream, lambda folders, _: seen.update(bag(lake.daily.read_followed(folders)))
     )
     try:
         lake.daily.append(daily_of(spark, OLD, NEW))
@@ -81,7 +81,7 @@ def test_a_follower_sees_only_published_rows_and_no_tidying(spark, tmp_path, sch
     daily.append(daily_of(spark, ("GONE", "2024-01-02", 1)))
     daily.replace(daily_of(spark, NEW))
     query = replace(schedule, every="0 seconds").for_each_batch(
-        daily.follow(), lambda rows, _: seen.update(bag(rows))
+        daily.follow(), lambda folders, _: seen.update(bag(daily.read_followed(folders)))
     )
     try:
         daily.stage(daily_of(spark, ("UNPUBLISHED", "2024-01-02", 1)))
