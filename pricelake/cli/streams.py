@@ -11,7 +11,7 @@ from pricelake.functions.times import utc_now
 from pricelake.lake import snapshot_table
 from pricelake.plans.corrections import replay_missing_ticks
 from pricelake.schemas import ENVELOPES
-from pricelake.session import batched_listing, build_session
+from pricelake.session import batched_listing, build_session, direct_listing
 from pricelake.sources import records
 from pricelake.sources.objects import bucket_store
 from pricelake.streaming import alerts, loads, summaries, transport
@@ -45,10 +45,11 @@ _WATCH = (
 def _watch_daily(args: Namespace) -> None:
     """Load CSV files of closes as they arrive."""
     daily = open_lake(args).daily
-    query = loads.stream_daily_files(
-        args.folder, daily, _schedule(args), args.max_files, date_formats=args.formats
-    )
-    _wait(query)
+    with direct_listing(daily.spark, args.folder):
+        query = loads.stream_daily_files(
+            args.folder, daily, _schedule(args), args.max_files, date_formats=args.formats
+        )
+        _wait(query)
 
 
 @command("watch-ticks", *_WATCH, *LAKE, *_SCHEDULE, LAYOUT, FORMATS)
@@ -56,10 +57,11 @@ def _watch_ticks(args: Namespace) -> None:
     """Load JSON-lines files of ticks as they arrive, and keep the latest prices current."""
     lake = open_lake(args)
     reading = {"parse": PARSERS[args.layout], "time_formats": args.formats}
-    query = loads.stream_tick_files(
-        args.folder, lake.history, _schedule(args), lake.snapshot, args.max_files, **reading
-    )
-    _wait(query)
+    with direct_listing(lake.history.spark, args.folder):
+        query = loads.stream_tick_files(
+            args.folder, lake.history, _schedule(args), lake.snapshot, args.max_files, **reading
+        )
+        _wait(query)
 
 
 @command(

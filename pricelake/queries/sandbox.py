@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.lake import PriceLake
-from pricelake.session import batched_listing, scratch_folder, spread
+from pricelake.session import batched_listing, direct_listing, scratch_folder, spread
 from pricelake.sources.objects import write_files
 from pricelake.sources.table import Table
 from pricelake.streaming.schedule import Schedule
@@ -62,8 +62,9 @@ class Sandbox:
         self, files: DataFrame, extension: str, start: Callable[[str], Started]
     ) -> None:
         """Let files arrive in two waves, running the job that ``start`` begins after each."""
-        for (wave,) in _halves([files], ["modified_at"]):
-            self.run(lambda: start(self.stage(wave, extension)))
+        with direct_listing(self.spark, self.staging):
+            for (wave,) in _halves([files], ["modified_at"]):
+                self.run(lambda: start(self.stage(wave, extension)))
 
     def replay(self, start: Callable[..., Started], **tables: DataFrame) -> None:
         """Feed tables to a job as streams, each in the order of the column that its keyword names.

@@ -2,14 +2,14 @@
 
 import tempfile
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.errors import MissingSettingError
-from pricelake.sources.folders import literal_path
+from pricelake.sources.folders import Folder, literal_path
 
 _DEFAULTS = {
     "spark.app.name": "pricelake",
@@ -21,6 +21,7 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 _RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -100,6 +101,17 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return _setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
 
 
+def direct_listing(spark: SparkSession, folder: str) -> AbstractContextManager[None]:
+    """While a stream watches a folder on a mounted disk, look up its new files without a job.
+
+    Spark's file source lists the folder on the driver, and then has tasks send the driver the
+    status of each new file once more. That pays only on a remote store, where it is left as it is.
+    """
+    if not Folder(spark, folder).uri.startswith("file:"):
+        return nullcontext()
+    return _setting(spark, _LISTING_THRESHOLD, 2**31 - 1)
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
     """Hold a setting for a block. Where threads overlap, the last to leave restores it."""

@@ -15,7 +15,7 @@ from pricelake.functions.csv_text import csv_fields, csv_records, csv_value
 from pricelake.operators.running import Running, earlier, later, with_running
 from pricelake.session import batched_listing, stored
 from pricelake.sources.file_rows import split_evenly, without_byte_order_mark
-from pricelake.sources.folders import Folder, literal_path
+from pricelake.sources.folders import Folder, literal_path, watch
 
 # Header names in the files, and the raw columns that they become.
 HEADER = {"company": "company", "date": "price_date", "close_price": "close_price"}
@@ -27,6 +27,8 @@ FILE_ORIGIN = (
 )
 _FILE = ["file_path", "modified_at"]
 _SNIFFED_BYTES = 1024 * 1024
+# Any other extension might name a compression, which Spark's text reader undoes.
+_PLAIN_NAME = r"(?i)(\.csv|\.txt|/[^./]*)\z"
 
 
 class Export(NamedTuple):
@@ -56,6 +58,18 @@ def read_daily_files(
     return _values(records)
 
 
+def watch_daily_files(spark: SparkSession, folder: str, small_file_bytes: int) -> DataFrame:
+    """Stream the ``path``, ``file_path`` and ``modified_at`` of the files that arrive in a folder.
+
+    Small, uncompressed files bring their ``file_text``. The others are for `read_daily_files`.
+    """
+    files = watch(spark, folder, "binaryFile", None).selectExpr("*", *FILE_ORIGIN)
+    is_carried = (F.col("length") <= small_file_bytes) & F.col("path").rlike(_PLAIN_NAME)
+    texts = files.where(is_carried).selectExpr("path", *_FILE, "string(content) AS file_text")
+    names = files.where(~is_carried).select("path", *_FILE)
+    return texts.unionByName(names, allowMissingColumns=True)
+
+
 def daily_rows(files: DataFrame) -> DataFrame:
     """Turn each ``file_text`` into raw closes, keeping the file's other columns.
 

@@ -11,13 +11,18 @@ from pricelake.functions.times import is_one_of_days, utc_now
 from pricelake.operators.cleaning import as_history, clean_ticks
 from pricelake.operators.keys import candidates, new_records
 from pricelake.operators.reports import LoadReport
-from pricelake.plans.daily_load import BY_FILE_TIME, load_daily_files
+from pricelake.plans.daily_load import BY_FILE_TIME, load_daily, load_daily_files
 from pricelake.plans.snapshot import advance_snapshot
 from pricelake.plans.tick_load import append_ticks, load_ticks
 from pricelake.schemas import TICK
 from pricelake.session import cached
-from pricelake.sources.daily_files import FILE_ORIGIN
-from pricelake.sources.folders import literal_path, watch
+from pricelake.sources.daily_files import (
+    SMALL_FILE_BYTES,
+    daily_rows,
+    read_daily_files,
+    watch_daily_files,
+)
+from pricelake.sources.folders import literal_path
 from pricelake.sources.table import LoadId, Table, Version
 from pricelake.sources.tick_files import TickParser, parse_ticks, watch_tick_lines
 from pricelake.streaming.schedule import Schedule
@@ -39,18 +44,35 @@ def stream_daily_files(
 ) -> StreamingQuery:
     """Run the daily load on the CSV files that arrive in ``folder``.
 
-    The stream carries only the names of all new files. Spark would throttle them in an order of its
-    own where their times are equal, so they are sorted here and then loaded ``max_files`` at a
-    time, by default `FILES_PER_LOAD`. A replayed batch adds nothing, since its keys are stored.
+    All new files make one load. The stream carries the text of the small ones, so only the names of
+    large or compressed files come to the driver. A replayed batch adds nothing, since its keys are
+    stored.
+
+    Spark would throttle files in an order of its own where their times are equal. So to load
+    ``max_files`` at a time, or more than `FILES_PER_LOAD` by name, all names are sorted here.
     """
 
-    def load_batch(files: DataFrame, _: LoadId) -> None:
+    def load_in_turns(files: DataFrame) -> None:
         in_order = files.orderBy(*order, "file_path").select("path").toLocalIterator()
         remaining = (literal_path(file.path) for file in in_order)
         while paths := list(islice(remaining, max_files or FILES_PER_LOAD)):
             on_report(load_daily_files(paths, daily, order, date_formats=date_formats))
 
-    arrivals = watch(daily.spark, folder, "binaryFile", None).selectExpr("path", *FILE_ORIGIN)
+    def load_batch(batch: DataFrame, _: LoadId) -> None:
+        # A scan has a task for every few files, however small. Later steps need far fewer.
+        with cached(batch.hint("rebalance")) as files:
+            has_text = F.isnotnull("file_text")
+            carried, named = files.agg(F.count_if(has_text), F.count_if(~has_text)).first()
+            if max_files or not carried or named > FILES_PER_LOAD:
+                return load_in_turns(files)
+            raw = daily_rows(files.where(has_text).drop("path"))
+            if named:
+                names = files.where(~has_text).select("path").collect()
+                paths = [literal_path(path) for (path,) in names]
+                raw = raw.unionByName(read_daily_files(files.sparkSession, paths))
+            on_report(load_daily(raw, daily, order, date_formats=date_formats))
+
+    arrivals = watch_daily_files(daily.spark, folder, 0 if max_files else SMALL_FILE_BYTES)
     return schedule.for_each_batch(arrivals, load_batch)
 
 

@@ -1,4 +1,4 @@
-"""Count the Parquet rows that a block of code reads, from Spark's event log."""
+"""Tell what a block of code reads and what its tasks do, from Spark's event log."""
 
 import json
 from contextlib import contextmanager
@@ -8,8 +8,7 @@ from uuid import uuid4
 
 
 @contextmanager
-def rows_read(spark, log_folder: Path, below: str = ""):
-    """Yield an object whose ``count`` is set afterwards, for scans of paths holding ``below``."""
+def _events(spark, log_folder: Path):
     context, jvm, name = spark.sparkContext._jsc.sc(), spark._jvm, f"events-{uuid4().hex}"
     settings = context.getConf().set("spark.eventLog.compress", "false")
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -19,19 +18,36 @@ def rows_read(spark, log_folder: Path, below: str = ""):
         settings.set("spark.eventLog.rolling.enabled", "false"),
         context.hadoopConfiguration(),
     )
-    result = SimpleNamespace(count=None)
+    events = []
     spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
     listener.start()
     context.addSparkListener(listener)
     try:
-        yield result
+        yield events
     finally:
         context.listenerBus().waitUntilEmpty(60_000)
         context.removeSparkListener(listener)
         listener.stop()
         spark.conf.unset("spark.sql.maxMetadataStringLength")
+    events.extend(map(json.loads, (log_folder / name).read_text().split("\n")[:-1]))
+
+
+@contextmanager
+def task_metrics(spark, log_folder: Path):
+    """Yield a list that afterwards holds the metrics of every task."""
+    metrics = []
+    with _events(spark, log_folder) as events:
+        yield metrics
+    metrics.extend(event["Task Metrics"] for event in events if "Task Metrics" in event)
+
+
+@contextmanager
+def rows_read(spark, log_folder: Path, below: str = ""):
+    """Yield an object whose ``count`` is set afterwards, for scans of paths holding ``below``."""
+    result = SimpleNamespace(count=None)
+    with _events(spark, log_folder) as events:
+        yield result
 
-    events = list(map(json.loads, (log_folder / name).read_text().split("\n")[:-1]))
     plans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
     counters = {counter for plan in plans for counter in _scan_counters(plan, below)}
     tasks = [event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd"]
