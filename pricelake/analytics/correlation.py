@@ -5,12 +5,14 @@ a pair out. Pairs are therefore never rows. Companies are packed into blocks by
 each combination of two blocks that share enough days takes a few matrix products in a task, and
 only the pairs that pass leave that task.
 
-A block is sent to half of the other blocks, so it travels as small as it gets: a compressed matrix
-of whole prices, from which the receiving task works out the returns.
+A block is sent to half of the other blocks, so it travels as small as it gets: compressed matrices
+of whole prices, from which the receiving task works out the returns. Each holds the companies of
+one product, so the working arrays of a task don't grow with its blocks.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,10 +26,10 @@ from pricelake.session import checkpointed, stored
 
 COMPANIES_PER_BLOCK = 4000
 
-_COMPANIES_PER_PRODUCT = 1000
+_COMPANIES_PER_PRODUCT = 500
 # Sums of squares that cancel to less than this share are recomputed around their mean.
 _CANCELLATION = 1e-4
-_BLOCK = "block int, companies array<string>, days array<int>, prices binary"
+_BLOCK = "block int, companies array<string>, days array<int>, prices array<binary>"
 
 
 class Links(NamedTuple):
@@ -132,45 +134,61 @@ def _map_links(
         for left, right in (pair for batch in batches for pair in zip(*batch.columns)):
             is_same = left["block"] == right["block"]
             days = np.intersect1d(left["days"].values, right["days"].values)
-            x, y = _returns(left, days), _returns(right, days)
             names = pa.concat_arrays([left["companies"].values, right["companies"].values])
-            for i in range(0, len(x), _COMPANIES_PER_PRODUCT):
-                for j in range(i if is_same else 0, len(y), _COMPANIES_PER_PRODUCT):
-                    some_x, some_y = x[i:][:_COMPANIES_PER_PRODUCT], y[j:][:_COMPANIES_PER_PRODUCT]
-                    found = _links(some_x, some_y, is_same and i == j, min_days, min_correlation)
-                    found = found._replace(first=found.first + i, second=found.second + len(x) + j)
+            hosts = list(_returns(right, days))
+            for i, x in hosts if is_same else _returns(left, days):
+                for j, y in hosts:
+                    if is_same and j < i:
+                        continue
+                    found = _links(x, y, is_same and i == j, min_days, min_correlation)
+                    second = found.second + len(left["companies"]) + j
+                    found = found._replace(first=found.first + i, second=second)
                     yield pa.record_batch(describe(names, found), names=columns)
 
     return block_pairs(closes, min_days, block_size).mapInArrow(link, schema)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a partition's series into one matrix of prices, 0 where absent, stored byte by byte."""
-    parts = list(batches)
-    if not parts:
+    """Turn a partition's series into a block, whose matrices all have a column for each day."""
+    received = list(batches)
+    if not received:
         return
-    series = pa.concat_batches(parts)
-    owners = np.repeat(np.arange(len(series)), series["points"].value_lengths())
-    own_days, prices = (field.to_numpy() for field in series["points"].flatten().flatten())
-    days, places = np.unique(own_days, return_inverse=True)
-    matrix = np.zeros((len(series), len(days)), "<i8")
-    matrix[owners, places] = prices
-    packed = pa.compress(matrix.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+    series, step = pa.Table.from_batches(received), _COMPANIES_PER_PRODUCT
+    parts = [series["points"].slice(first, step) for first in range(0, len(series), step)]
+    own_days = (part.combine_chunks().flatten().field("day").unique() for part in parts)
+    days = reduce(np.union1d, own_days, np.empty(0, np.int32))
+    packed = [_packed_prices(part.combine_chunks(), days) for part in parts]
     row = {"companies": [series["company"].to_pylist()], "days": [days], "prices": [packed]}
-    yield pa.record_batch({"block": series["block"][:1], **row})
+    yield pa.record_batch({"block": received[0]["block"][:1], **row})
 
 
-def _returns(block: pa.StructScalar, days: np.ndarray) -> np.ndarray:
-    """Unpack a block's log returns on some of its days; NaN where a company has none."""
-    own_days = block["days"].values.to_numpy()
-    cells = len(block["companies"]) * len(own_days)
-    planes = np.frombuffer(pa.decompress(block["prices"].as_buffer(), 8 * cells, "zstd"), np.uint8)
-    prices = planes.reshape(8, -1).T.copy().view("<i8").reshape(-1, len(own_days))
+def _packed_prices(points: pa.ListArray, days: np.ndarray) -> bytes:
+    """Compress some series as a matrix of prices, 0 where absent, stored byte by byte."""
+    owners = np.repeat(np.arange(len(points)), points.value_lengths())
+    own_days, prices = (field.to_numpy() for field in points.flatten().flatten())
+    matrix = np.zeros((len(points), len(days)), "<i8")
+    matrix[owners, np.searchsorted(days, own_days)] = prices
+    return pa.compress(matrix.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _returns(block: pa.StructScalar, days: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Unpack a block matrix by matrix: its first company's number, and returns on some days."""
+    own_days, step = block["days"].values.to_numpy(), _COMPANIES_PER_PRODUCT
+    companies, wanted = len(block["companies"]), np.searchsorted(own_days, days)
+    for first, packed in zip(range(0, companies, step), block["prices"]):
+        shape = min(step, companies - first), len(own_days)
+        yield first, _log_returns(packed.as_buffer(), shape)[:, wanted]
+
+
+def _log_returns(packed: pa.Buffer, shape: tuple[int, int]) -> np.ndarray:
+    """Turn packed prices into log returns; NaN where a company has none."""
+    planes = np.frombuffer(pa.decompress(packed, 8 * math.prod(shape), "zstd"), np.uint8)
+    prices = planes.reshape(8, -1).T.copy().view("<i8").reshape(shape)
     prices = np.where(prices > 0, prices, np.nan)
-    latest = np.maximum.accumulate(np.where(prices > 0, np.arange(len(own_days)), 0), axis=1)
-    returns = np.full(prices.shape, np.nan)
+    latest = np.maximum.accumulate(np.where(prices > 0, np.arange(shape[1]), 0), axis=1)
+    returns = np.full(shape, np.nan)
     returns[:, 1:] = np.log(prices[:, 1:] / np.take_along_axis(prices, latest[:, :-1], axis=1))
-    return returns[:, np.searchsorted(own_days, days)]
+    return returns
 
 
 def _links(
