@@ -22,6 +22,7 @@ _DEFAULTS = {
 }
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 _RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -112,6 +113,14 @@ def direct_listing(spark: SparkSession, folder: str) -> AbstractContextManager[N
     return _setting(spark, _LISTING_THRESHOLD, 2**31 - 1)
 
 
+def unsorted_writing(spark: SparkSession, folders: int) -> AbstractContextManager[None]:
+    """Let a task write to so many partition folders at once.
+
+    Spark would otherwise sort all rows of the task by folder first, as it still does beyond those.
+    """
+    return _setting(spark, _OPEN_WRITERS, folders + 1)
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
     """Hold a setting for a block. Where threads overlap, the last to leave restores it."""

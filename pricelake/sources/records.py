@@ -15,10 +15,13 @@ from pricelake.errors import TableConflictError, required
 from pricelake.functions.times import in_utc
 from pricelake.operators.cleaning import type_ticks
 from pricelake.operators.columns import with_columns_once
+from pricelake.session import unsorted_writing
 from pricelake.sources.folders import Folder
 from pricelake.sources.tick_files import parse_ticks, tick_json
 
 _SINK_LOG = "_spark_metadata"
+# What the open files of one task may buffer together.
+_BUFFER_BYTES = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -47,10 +50,13 @@ class FolderStream:
         )
 
     def write(self, records: DataFrame) -> None:
-        """Append a batch of records."""
+        """Append a batch of records. Tasks pass them straight on to a file for each shard."""
         if Folder(records.sparkSession, self.name).exists(_SINK_LOG):
             raise TableConflictError(f"readers of {self.name} see only what a stream wrote to it")
-        self._sharded(records).write.parquet(self.name, mode="append", partitionBy="shard")
+        row_group_bytes = _BUFFER_BYTES // self.shards
+        writer = self._sharded(records).write.option("parquet.block.size", row_group_bytes)
+        with unsorted_writing(records.sparkSession, self.shards):
+            writer.parquet(self.name, mode="append", partitionBy="shard")
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """Return an exactly-once writer for a stream of records."""
