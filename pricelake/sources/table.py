@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelake.errors import MissingTableError, TableConflictError, required
-from pricelake.session import batched_listing
+from pricelake.session import batched_listing, unsorted_writing
 from pricelake.sources.folders import Folder, literal_path, watch
 from pricelake.sources.views import CatalogView, folder_sql
 
@@ -33,6 +33,7 @@ REFUSED = "_REFUSED"
 ABANDONED = "abandoned_writes"
 
 _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_OPEN_FOLDERS = 8
 _catalog_lock = Lock()
 
 # What a version did. A "tidy" brings no new row and removes none that is its key's latest.
@@ -211,7 +212,8 @@ class Table:
         """Write rows, as they are laid out, to a new folder that readers don't see yet."""
         folder = f"{WRITE}=w{uuid4().hex}"
         writer = rows.write.option(_SUCCESS_MARKER, False).partitionBy(*self.partition_columns)
-        writer.parquet(self.root / folder)
+        with unsorted_writing(rows.sparkSession, _OPEN_FOLDERS):
+            writer.parquet(self.root / folder)
         written = self.root.matching(f"{folder}/*=*") if self.partition_by else [folder]
         return Staged(written, dict(rows.dtypes))
 
