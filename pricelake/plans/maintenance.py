@@ -22,6 +22,7 @@ from pricelake.session import cached, checkpointed
 from pricelake.sources.table import LoadId, Table, partitions_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+ROWS_PER_RUN = 1_000_000
 
 _log = logging.getLogger(__name__)
 
@@ -43,7 +44,8 @@ def compact(
     """Merge each partition's small files into files near ``target_bytes``, changing no row.
 
     Folders whose files average half that size are left alone, so a regular run rewrites only the
-    recent loads. Each new file covers one stretch of ``time`` and is sorted by ``ticker``.
+    recent loads. Each new file covers one stretch of ``time`` and is sorted by ``ticker``, in runs
+    of about `ROWS_PER_RUN` rows if it has more.
     """
     report = []
     for partition in partitions_of(table.version().folders):
@@ -55,12 +57,10 @@ def compact(
         files = math.ceil(sum(usage[folder].size for folder in folders) / target_bytes)
         if files < small_files:
             rows = table.read(folders)
-            # A row's place in its old file spreads very many rows of one instant over the files.
-            place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-            laid_out = rows.repartitionByRange(files, time, place)
-            in_order = laid_out.sortWithinPartitions(*table.partition_columns, ticker, time)
-            staged = table.stage(in_order)
-            _check_count(table.read(staged.folders), rows.count())
+            count = rows.count()
+            order = [*table.partition_columns, ticker, time]
+            staged = table.stage(_in_sorted_runs(rows, count, files, time, order))
+            _check_count(table.read(staged.folders), count)
             table.publish(staged, version, folders, may_race=True, tidy=True)
             after += sum(table.root.usage(new).files for new in staged.folders) - small_files
         report.append(Compaction(partition, before, after))
@@ -68,6 +68,23 @@ def compact(
     return report
 
 
+def _in_sorted_runs(
+    rows: DataFrame, count: int, files: int, time: str, order: list[str]
+) -> DataFrame:
+    """Lay out rows as ``files`` stretches of time, each made of runs that are sorted on their own.
+
+    A file's rows take many times its size in memory, so the task that writes it only joins up runs.
+    """
+    runs = max(1, math.ceil(count / files / ROWS_PER_RUN))
+    # A row's place in its old file spreads very many rows of one instant over the runs.
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    in_order = rows.repartitionByRange(files * runs, time, place).sortWithinPartitions(*order)
+    if runs == 1:
+        return in_order
+    numbered = in_order.withColumn("_file_no", (F.spark_partition_id() / runs).cast("int"))
+    return numbered.repartitionById(files, "_file_no").drop("_file_no")
+
+
 def dedupe_history(history: Table) -> None:
     """Keep one row per tick, as first loaded and under its own year, and count its ``copies``."""
     folders = history.version().folders
