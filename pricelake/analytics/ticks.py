@@ -10,18 +10,28 @@ from pricelake.operators.latest import is_well_filed, latest_ticks, recency
 from pricelake.operators.running import earlier, later, with_running
 from pricelake.schemas import TICK
 
+TICKS_PER_TASK = 500_000
+
 
 def tick_bars(history: DataFrame) -> DataFrame:
-    """Return minute, hour and day bars. The ticks are aggregated once, into minutes."""
+    """Return minute, hour and day bars. The ticks are aggregated once, into minutes.
+
+    There may be nearly as many bars as ticks, so the ticks are counted and dealt out to tasks of
+    about `TICKS_PER_TASK`: first by symbol and minute, and their bars then by symbol and day.
+    """
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, history.count() // TICKS_PER_TASK)
     minute = F.col("minute")
     midnight = F.to_date(minute).cast("timestamp_ntz")
     starts = [minute, midnight + F.make_dt_interval(hours=F.hour(minute)), midnight]
     sizes = F.map_from_arrays(F.lit(["minute", "hour", "day"]), F.array(*starts))
     return (
-        merge_bars(single_tick_bars(history, 1))
+        merge_bars(single_tick_bars(history, 1).repartition(tasks, "symbol", "bar_start"))
         .withColumnRenamed("bar_start", "minute")
+        .withColumn("day", F.to_date(minute))
+        .repartition(tasks, "symbol", "day")
         .select("*", F.explode(sizes).alias("bar_size", "bar_start"))
-        .groupBy("symbol", "bar_size", "bar_start")
+        .groupBy("symbol", "day", "bar_size", "bar_start")
         .agg(
             F.min_by("open_price", minute).alias("open_price"),
             F.max("high_price").alias("high_price"),
@@ -29,6 +39,7 @@ def tick_bars(history: DataFrame) -> DataFrame:
             F.max_by("close_price", minute).alias("close_price"),
             F.sum("tick_count").alias("tick_count"),
         )
+        .drop("day")
     )
 
 
