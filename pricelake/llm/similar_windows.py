@@ -13,8 +13,9 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.joins import broadcast_if_small
@@ -54,7 +55,13 @@ def similar_windows(pieces: DataFrame, rule: Likeness) -> list[DataFrame]:
     key = ["shingle", "size"]
     length, head = F.count("*").alias("length"), F.min("source_id").alias("head")
     queues = broadcast_if_small(stored(holders.groupBy(key).agg(length, head)))
-    probes = stored(probes.join(queues, "shingle").where("size <= most AND head < doc_id"))
+    # A piece waits in a queue once, for all of its windows that ask there.
+    probes = stored(
+        probes.join(queues, "shingle")
+        .where("size <= most AND head < doc_id")
+        .groupBy("piece", "doc_id", *key, "length")
+        .agg(_all_windows())
+    )
     # Turns come from the pieces' hashes, so no task has to sort a frequent shingle's holders.
     drawn = F.pmod("source_piece", F.lit(2**32)) / 2**32 * F.col("length")
     turn = F.when(F.col("source_id") == F.col("head"), 0).otherwise(drawn).alias("turn")
@@ -67,7 +74,7 @@ def similar_windows(pieces: DataFrame, rule: Likeness) -> list[DataFrame]:
             probes.join(broadcast_if_small(block), key)
             .where("source_id < doc_id")
             .groupBy("piece", "source_piece")
-            .agg(F.array_distinct(F.flatten(F.collect_list("windows"))).alias("windows"))
+            .agg(_all_windows())
         )
         found.append(stored(_partners(stored(pairs), pieces, rule)))
         probes = stored(_still_open(probes.where(F.col("length") > upto), found[-1]))
@@ -86,13 +93,16 @@ class _Pieces:
         self.bounds = np.searchsorted(self.shingles.owners, np.arange(len(texts) + 1))
         self.window_bounds = np.searchsorted(self.offsets, self.bounds)
 
-        keys = self.shingles.keys()
-        repeats = np.flatnonzero(self.shingles.repeated(first_too=True))
-        repeats = repeats[np.argsort(keys[repeats], kind="stable")]
-        again = np.flatnonzero(np.diff(keys[repeats]) == 0)
-        self._previous = np.full(len(keys), -1)
+        codes, _ = pd.factorize(self.shingles.keys())
+        is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) != 0
+        # Where each shingle first stands in its piece.
+        self.first_places = np.flatnonzero(is_first)[codes]
+        repeats = np.flatnonzero(np.bincount(codes)[codes] > 1)
+        repeats = repeats[np.argsort(codes[repeats], kind="stable")]
+        again = np.flatnonzero(np.diff(codes[repeats]) == 0)
+        self._previous = np.full(len(codes), -1)
         self._previous[repeats[again + 1]] = repeats[again]
-        self.sizes = self.distinct(np.ones(len(keys), bool))
+        self.sizes = self.distinct(np.ones(len(codes), bool))
 
     def distinct(self, which: np.ndarray) -> np.ndarray:
         """Count in each window the different shingles that a mask selects."""
@@ -107,7 +117,7 @@ class _Pieces:
         origins = np.repeat(self.bounds[:-1], shared.value_lengths().to_numpy())
         weights = np.full(len(self.shingles.hashes), -1)
         weights[origins + entries.field("place").to_numpy()] = entries.field("weight").to_numpy()
-        return weights[places_in(self.shingles, self.shingles)]
+        return weights[self.first_places]
 
     def rows(self, values: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """Arrange a value for each shingle as a row for each of some windows."""
@@ -155,9 +165,12 @@ def _probes(pieces: DataFrame, rule: Likeness) -> DataFrame:
             is_open = batch["is_open"].flatten().to_numpy(zero_copy_only=False)
             windows = np.flatnonzero(hopeful & is_open)
 
-            by_rarity = np.lexsort((own.shingles.hashes, weights))
-            ranks = np.argsort(by_rarity)[places_in(own.shingles, own.shingles)]
-            ranks = np.sort(own.rows(ranks, windows))
+            held = np.flatnonzero(weights > 0)
+            held = held[np.lexsort((own.shingles.hashes[held], weights[held]))]
+            by_rarity = np.concatenate([np.flatnonzero(weights <= 0), held])
+            ranks = np.empty(len(by_rarity), np.int32)
+            ranks[by_rarity] = np.arange(len(by_rarity))
+            ranks = np.sort(own.rows(ranks[own.first_places], windows))
             is_new = np.diff(ranks, prepend=-1) != 0
             sizes = own.sizes[windows, None]
             left = sizes - np.cumsum(is_new, axis=1) + 1
@@ -192,7 +205,7 @@ def _holders(pieces: DataFrame, rule: Likeness) -> DataFrame:
             own = _Pieces(batch["text"], rule)
             is_shared = own.looked_up(batch["shared"]) >= 0
             windows = np.flatnonzero(own.distinct(is_shared) >= rule.threshold * own.sizes - _SLACK)
-            held = own.rows(places_in(own.shingles, own.shingles), windows)
+            held = own.rows(own.first_places, windows)
             sizes = np.full(len(is_shared), own.tokens + 1)
             np.minimum.at(sizes, held.ravel(), np.repeat(own.sizes[windows], own.tokens))
             chosen = is_shared & (sizes <= own.tokens)
@@ -252,7 +265,7 @@ def _partners(pairs: DataFrame, pieces: DataFrame, rule: Likeness) -> DataFrame:
 
 def _most_similar(own: _Pieces, other: _Pieces, asked: pa.ListArray) -> list[np.ndarray]:
     """Return the windows ``asked`` about, their best partners in the other piece, and the rates."""
-    own_places, other_places = (places_in(side.shingles, own.shingles) for side in (own, other))
+    own_places, other_places = own.first_places, places_in(other.shingles, own.shingles)
     found = []
     for n, numbers in enumerate(asked.to_numpy(zero_copy_only=False)):
         windows, others = own.window_bounds[n] + numbers, np.arange(*other.window_bounds[n : n + 2])
@@ -271,6 +284,10 @@ def _incidence(sets: np.ndarray, low: int, high: int) -> np.ndarray:
     return matrix[:, 1:-1]
 
 
+def _all_windows() -> Column:
+    return F.array_distinct(F.flatten(F.collect_list("windows"))).alias("windows")
+
+
 def _still_open(probes: DataFrame, partners: DataFrame) -> DataFrame:
     settled = partners.groupBy("piece").agg(F.collect_list("window").alias("settled"))
     windows = F.coalesce(F.array_except("windows", "settled"), "windows")

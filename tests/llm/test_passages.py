@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from pricelake.llm import queries
+from pricelake.llm import queries, similar_windows
 from pricelake.llm.compact_windows import compact_windows
 from pricelake.llm.passages import cut_passages, repeated_passages
 from pricelake.session import stored
@@ -158,6 +158,22 @@ def test_a_partner_is_found_among_many_holders_of_the_same_lines(spark):
     assert covered_words(texts, passages) == near_copies(texts)
 
 
+def test_a_piece_meets_the_holders_of_a_shingle_once_for_all_its_windows(spark, monkeypatch):
+    tables = []
+
+    def remembered(rows):
+        tables.append(stored(rows))
+        return tables[-1]
+
+    monkeypatch.setattr(similar_windows, "stored", remembered)
+    rng, lines = random.Random(5), [prose(n, 9 + n) for n in range(4)]
+    texts = {n: " ".join(sum(rng.choices(lines, k=6), [])) for n in range(30)}
+    passages = repeated_passages(documents(spark, texts.items())).collect()
+    assert covered_words(texts, passages) == near_copies(texts)
+    waiting = next(table for table in tables if {"windows", "length"} <= set(table.columns))
+    assert set(bag(waiting, "piece", "shingle", "size").values()) == {1}
+
+
 def test_later_copies_are_cut_and_odd_rows_pass_through(spark):
     passage = " ".join(["Ünï", *prose(1, 60)])
     rows = [(1, passage), (1, passage), (2, passage.upper().replace("Ï", "ï")), (None, passage)]
